@@ -33,7 +33,7 @@ COHORT_CORRELATION = 0.03
 _MAX_RATE = 0.99
 
 
-def _flag_arrivals(events: DataFrame, settle_days: int) -> DataFrame:
+def flag_arrivals(events: DataFrame, settle_days: int) -> DataFrame:
     """Installs counted by cohort and by the `lag` in days until the flag showed; null if never."""
 
     def first_landing(condition: Column) -> Column:
@@ -94,7 +94,7 @@ def forecast_young_cohorts(
     A cohort is young until `settle_days` after its date, and its rate on that day is what is
     forecast, for the installs known so far.
     """
-    arrivals = checkpoint(_flag_arrivals(events, settle_days))
+    arrivals = checkpoint(flag_arrivals(events, settle_days))
     overall_rate, landed_share = _overall_pattern(arrivals, settle_days)
     cohorts = (
         arrivals.groupBy(*COHORT, "age_days")

@@ -28,6 +28,13 @@ def count_device_events(
     return lookups.count_device_events(log, app_id, device_id)
 
 
+# SQL cannot decode the files, so this states the count over their events, given as `attribution`.
+TEST_HANDSET_EVENT_COUNT_SQL = f"""
+SELECT count(*) AS event_count FROM attribution
+WHERE app_id = '{TEST_APP}' AND network_id IS NULL
+    AND '{TEST_HANDSET}' IN (ios_ifa, android_id, open_udid)"""
+
+
 def lookup_device_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organic events of all requested devices."""
     watchlist = lookups.Watchlist(tables.read(spark, data_dir, "device_lookups"))

@@ -1,4 +1,4 @@
-"""Sketches and learned models."""
+"""Sketches and learned models. Their SQL gives the exact values they estimate or learn from."""
 
 from datetime import date
 
@@ -24,6 +24,12 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.daily_and_total_devices(daily, "app_id")
 
 
+EXACT_APP_DEVICES_SQL = f"""
+WITH {sql.CLEAN}
+SELECT app_id, d, count(DISTINCT device_id) FROM clean WHERE device_id IS NOT NULL
+GROUP BY app_id, ROLLUP (d)"""
+
+
 def approx_network_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated devices per network over every eight-day range, from stored daily sketches."""
     path = new_folder(spark, "sketches")
@@ -31,27 +37,60 @@ def approx_network_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.network_reach(spark, path)
 
 
+EXACT_NETWORK_REACH_SQL = f"""
+WITH {sql.CLEAN},
+visits AS (SELECT DISTINCT network_id, d, device_id FROM clean WHERE device_id IS NOT NULL)
+SELECT r.network_id, r.d, count(DISTINCT device_id)
+FROM (SELECT DISTINCT network_id, d FROM visits) r
+JOIN visits v ON {sql.matching("r", "v", "network_id")} AND v.d BETWEEN r.d AND r.d + 7
+GROUP BY ALL"""
+
+
 def approx_activity_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how long after install each app's activity happens."""
     return sketches.activity_age_quantiles(tables.events(spark, data_dir))
 
 
+SORTED_RETURN_AGES_SQL = f"""
+WITH {sql.ATTRIBUTION} SELECT app_id, list_sort(list(age)) FROM returns WHERE age >= 0 GROUP BY 1"""
+
+
 def approx_frequent_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that fill a thousandth of an identifier field: placeholders and clones."""
     return sketches.frequent_identifiers(tables.log(spark, data_dir))
 
 
+IDENTIFIER_COUNTS_SQL = """
+SELECT field_name, id_value, count(*)
+FROM attribution UNPIVOT (id_value FOR field_name IN (ios_ifa, android_id, open_udid))
+GROUP BY ALL"""
+
+
 def predict_late_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each install's predicted chance of returning after three days, beside what it did."""
     events, model_path = tables.events(spark, data_dir), new_folder(spark, "model")
     return late_return.backtest(events, HELD_OUT_FROM, HELD_OUT_UNTIL, model_path)
 
 
+LATE_RETURN_LABELS_SQL = f"""
+WITH {sql.ATTRIBUTION}
+SELECT app_id, device_id, install_time >= epoch(DATE '{HELD_OUT_FROM}') AS held_out,
+    max(CASE WHEN age > 259200 THEN 1 ELSE 0 END) AS label,
+    count(*) FILTER (age BETWEEN 0 AND 86400) AS early_returns
+FROM returns WHERE install_time < epoch(DATE '{HELD_OUT_UNTIL}') GROUP BY ALL"""
+
+
 def smoothed_site_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites' retention rates, pulled toward the common rate as far as they are uncertain."""
     return smoothing.smoothed_site_retention(tables.events(spark, data_dir))
 
 
+SITE_COUNTS_SQL = f"""
+WITH {sql.ATTRIBUTION}
+SELECT network_id, site_id, count(*) AS install_count, count(*) FILTER (mask > 0) AS retained_count
+FROM outcomes WHERE network_id IS NOT NULL AND site_id IS NOT NULL GROUP BY ALL"""
+
+
 def fit_retention_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's power-law retention decay and the active days it projects."""
     return decay.fit_retention_decay(tables.events(spark, data_dir), DECAY_INSTALLS_UNTIL)
@@ -79,6 +118,13 @@ def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.device_segments(tables.events(spark, data_dir))
 
 
+DEVICE_USAGE_SQL = f"""
+WITH {sql.CLEAN}
+SELECT app_id, device_id, count(*) AS event_count, count(DISTINCT d) AS day_count,
+    count(DISTINCT event_name) AS name_count
+FROM clean WHERE device_id IS NOT NULL GROUP BY ALL"""
+
+
 def suspicious_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid site's score for fake installs."""
     return fraud.suspicious_sites(tables.events(spark, data_dir))

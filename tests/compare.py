@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -63,3 +65,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     types = (_SPARK_TYPES[str(kind)] for kind in expected.types)
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
