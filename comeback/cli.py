@@ -19,11 +19,11 @@ from comeback.queries.catalogue import QUERIES
 from comeback.schema import LOG_SCHEMA, RETENTION_SCHEMA
 from comeback.session import build_session
 from comeback.sources import jdbc, tsv
-from comeback.sources.day_folders import DayRange
-from comeback.sources.event_log import read_log
+from comeback.sources.day_folders import DayRange, list_days
+from comeback.sources.event_log import holds_parquet_events, read_log
 from comeback.sources.versioned import VersionedTable
 from comeback.streaming import jobs
-from comeback.streaming.runner import stream_parquet
+from comeback.streaming.runner import stream_avro_log, stream_parquet
 
 
 def show_probe(
@@ -70,8 +70,11 @@ def update_retention(
 def stream_retention(
     spark: SparkSession, log_path: str, tracker_path: str, interval: str | None = None
 ) -> None:
-    """Take a Parquet log's new files into a stored retention table, once or at an interval."""
-    log = stream_parquet(spark, log_path, LOG_SCHEMA)
+    """Take a log's new files into a stored retention table, once or at an interval."""
+    if holds_parquet_events(spark, log_path):
+        log = stream_parquet(spark, log_path, LOG_SCHEMA)
+    else:
+        log = stream_avro_log(spark, log_path)
     jobs.track(log, RetentionTracker(spark, tracker_path), interval).awaitTermination()
 
 
@@ -143,7 +146,11 @@ def _open_table(spark: SparkSession, parameter: str, path: str) -> DataFrame:
     table = VersionedTable(spark, path)
     if table.exists():
         return table.read()
-    return read_log(spark, path) if parameter == "log" else spark.read.parquet(path)
+    if parameter == "log":
+        return read_log(spark, path)
+    if parameter == "lines" and list_days(spark, path):
+        return tsv.read_run_lines(spark, path)
+    return spark.read.parquet(path)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

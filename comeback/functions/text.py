@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 NULL_TEXT = "NULL"
 TAB = "\t"
 
+_BACKSLASH = "\\"
 # Characters that cannot stand in a field as they are, and what is written for them. A byte order
 # mark is among them because text readers drop one that opens a file.
 _ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r", "\N{BYTE ORDER MARK}": "\\\N{BYTE ORDER MARK}"}
@@ -21,9 +22,13 @@ def spell_null(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(NULL_TEXT))
 
 
+def _spelt(fields: tuple[Column, ...]) -> list[Column]:
+    return [spell_null(field.cast("string")) for field in fields]
+
+
 def join_fields(*fields: Column) -> Column:
     """The fields as one tab-separated line, with nulls spelt out and nothing escaped."""
-    return F.concat_ws(TAB, *(spell_null(field.cast("string")) for field in fields))
+    return F.concat_ws(TAB, *_spelt(fields))
 
 
 def split_fields(line: Column | str) -> Column:
@@ -35,20 +40,31 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def escape_field(text: Column) -> Column:
-    """Backslash-escape `text` so that it holds no tab or line break."""
-    text = _replace(text, "\\", "\\\\")
+def _escape(text: Column) -> Column:
+    text = _replace(text, _BACKSLASH, 2 * _BACKSLASH)
     for character, escape in _ESCAPES.items():
         text = _replace(text, character, escape)
     return text
 
 
-def unescape_field(text: Column) -> Column:
-    """Undo `escape_field`."""
+def _unescape(text: Column) -> Column:
     # An escaped field has no real tab, so one can keep a literal backslash apart from the letter
     # after it until the escapes are resolved.
-    guarded_backslash = "\\" + TAB
-    text = _replace(text, "\\\\", guarded_backslash)
+    text = _replace(text, 2 * _BACKSLASH, _BACKSLASH + TAB)
     for character, escape in _ESCAPES.items():
         text = _replace(text, escape, character)
-    return _replace(text, guarded_backslash, "\\")
+    return _replace(text, _BACKSLASH + TAB, _BACKSLASH)
+
+
+def join_escaped(*fields: Column) -> Column:
+    """`join_fields` with backslash escapes, so that no value adds a tab or a line break."""
+    escaped = F.concat_ws(TAB, F.transform(F.array(*_spelt(fields)), _escape))
+    # Few rows need any escape, and one search costs far less than replacing in every field.
+    is_special = F.concat(*_spelt(fields)).rlike(f"[{2 * _BACKSLASH}{''.join(_ESCAPES)}]")
+    return F.when(is_special, escaped).otherwise(join_fields(*fields))
+
+
+def split_escaped(line: Column) -> Column:
+    """The fields of a line from `join_escaped`, with nulls still spelt out."""
+    fields = split_fields(line)
+    return F.when(line.contains(_BACKSLASH), F.transform(fields, _unescape)).otherwise(fields)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.devices import device_id, is_real_identifier
 from comeback.functions.times import utc_date
+from comeback.operators.keyed import sort_order
 from comeback.operators.normalize import identified, timed
 from comeback.schema import DEVICE, DEVICE_SOURCE
 from comeback.workspace import checkpoint
@@ -18,7 +19,7 @@ def active_devices(events: DataFrame) -> DataFrame:
     A device's visit stands for it in the weekly counts until its next visit, or for a week at most.
     Each device is then counted once per week without a distinct count over every window.
     """
-    in_order = Window.partitionBy(*DEVICE).orderBy("visit")
+    in_order = Window.partitionBy(*sort_order(DEVICE)).orderBy("visit")
     days_to_next = F.datediff(F.lead("visit").over(in_order), "visit")
     visits = (
         timed(identified(events))
@@ -75,9 +76,9 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     """For every two apps with a real device in common, the exact overlap and Jaccard index.
 
     Devices are never paired or self-joined. They are first counted by their sorted list of apps.
-    Each list is then cut into an app and the apps after it, and equal tails are added up again, so
-    the last step's work depends on the catalogue of apps, not on the number of devices, and the
-    list of a handset that has tried every app is shared among many tasks.
+    Each list is then cut into an app and the apps after it, and equal tails are added up again
+    before they are opened. A list is no longer than the catalogue of apps, and it only ever yields
+    rows of the result, once for all the devices that share it.
     """
     portfolios = checkpoint(
         events.where(F.col("app_id").isNotNull())

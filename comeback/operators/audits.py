@@ -29,10 +29,15 @@ def field_profile(log: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataF
 
     present_rows = F.when(value.isNotNull(), rows)
     commonest = F.min(F.when(value.isNotNull(), F.struct(-rows, value)))
+    # These count for nothing, but give every field a row even if the log is empty.
+    every_field = log.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(fields))).alias("field_name"), F.lit(0).alias("count")
+    )
     return (
         log.unpivot([], list(fields), "field_name", "value")
         .groupBy("field_name", "value")
         .count()
+        .unionByName(every_field, allowMissingColumns=True)
         .groupBy("field_name")
         .agg(
             rows_where(value.isNull()).alias("null_count"),

@@ -16,7 +16,16 @@ MAX_HEAVY_KEYS = 1_000
 
 _SAMPLE_SHARE = 0.01
 _SALTS_PER_PARTITION = 4
-_SALT = "_salt"
+_ROUTE = "_route"
+
+
+def sort_order(keys: Sequence[str]) -> list[str]:
+    """`keys` with the device first, for windows, joins and aggregates that Spark runs by sorting.
+
+    Spark settles a comparison by the first eight bytes of the first key if it can. Devices differ
+    there, while most rows share an app.
+    """
+    return sorted(keys, key=lambda key: key not in (_ROUTE, "device_id"))
 
 
 def pick_per_key(
@@ -30,7 +39,7 @@ def pick_per_key(
     This is an aggregate, not a ranking window, so each task sends at most one row per key.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("picked"))
+    picked = rows.groupBy(*sort_order(keys)).agg(pick(F.struct(*order, *others)).alias("picked"))
     return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))
 
 
@@ -38,7 +47,7 @@ def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match. The keys appear once."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: f"_right_{key}" for key in sort_order(keys)}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
@@ -71,13 +80,17 @@ def join_lookup(
     copied to meet them. Adaptive execution alone is not enough: beyond 2,000 partitions Spark
     averages the block sizes from which it would detect the skew.
     """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"Both sides must have the same types for {', '.join(keys)} to hash alike")
     is_heavy = heavy_key_test(rows, keys)
     if is_heavy is None:
         return join_on_keys(rows, lookup, keys, how)
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition number spreads exact copies too, and a retried task arrives at the same salts.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn(_SALT, F.when(is_heavy, salt).otherwise(0))
-    last_salt = F.when(is_heavy, salts - 1).otherwise(0)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on_keys(salted, copied, [*keys, _SALT], how).drop(_SALT)
+    all_salts = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
+    # Mixed with the key's hash, salts stay distinct and make a quick first key for the join's sort.
+    route = F.hash(*keys).bitwiseXOR(F.col(_ROUTE))
+    salted = rows.withColumn(_ROUTE, F.when(is_heavy, salt).otherwise(0)).withColumn(_ROUTE, route)
+    copied = lookup.withColumn(_ROUTE, F.explode(all_salts)).withColumn(_ROUTE, route)
+    return join_on_keys(salted, copied, [_ROUTE, *keys], how).drop(_ROUTE)

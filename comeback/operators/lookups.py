@@ -14,6 +14,7 @@ from comeback.functions.devices import identifiers
 from comeback.operators.keyed import join_lookup
 from comeback.operators.probes import probe
 from comeback.schema import DAY, DEVICE, IDENTIFIER_FIELDS
+from comeback.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -46,16 +47,23 @@ class Watchlist:
 
     def events(self, log: DataFrame) -> DataFrame:
         """The log rows that match at least one request, unchanged and no more often."""
-        rows = probe(log, "organic")
+        organic = probe(log, "organic")
+        return self._filter_in_place(organic) if self._is_small else self._filter_by_join(organic)
+
+    def _filter_in_place(self, organic: DataFrame) -> DataFrame:
+        rows = organic
         for name in IDENTIFIER_FIELDS:
-            keys = ["app_id", name]
-            wanted = self._devices.toDF(*keys).withColumn(f"{name}_wanted", F.lit(True))
-            if self._is_small:
-                rows = rows.join(F.broadcast(wanted), keys, "left")
-            else:
-                rows = join_lookup(rows, wanted, keys, "left")
+            wanted = self._devices.toDF("app_id", name).withColumn(f"{name}_wanted", F.lit(True))
+            rows = rows.join(F.broadcast(wanted), ["app_id", name], "left")
         is_wanted = F.coalesce(*(f"{name}_wanted" for name in IDENTIFIER_FIELDS))
-        return rows.where(is_wanted).select(*log.columns)
+        return rows.where(is_wanted).select(*organic.columns)
+
+    def _filter_by_join(self, organic: DataFrame) -> DataFrame:
+        """Find the wanted combinations of identifiers first, so that rows are shuffled once."""
+        keys = ["app_id", *IDENTIFIER_FIELDS]
+        held = organic.select(*keys).distinct().withColumn("device_id", F.explode(identifiers()))
+        wanted = join_lookup(checkpoint(held), self._devices, DEVICE, "left_semi")
+        return join_lookup(organic, wanted.select(*keys), keys, "left_semi")
 
     def sightings(self, log: DataFrame) -> DataFrame:
         """`(app_id, device_id, d)` for every identifier of a row that may be requested.

@@ -15,7 +15,7 @@ INSTALL_ANNOTATION = "install"
 
 def event_fields(log: DataFrame) -> DataFrame:
     """The ten fields of an event and nothing else."""
-    require_columns(log, EVENT_FIELDS, "The event log")
+    require_columns(log.columns, EVENT_FIELDS, "The event log")
     return log.select(*EVENT_FIELDS)
 
 
@@ -31,7 +31,7 @@ def normalize(log: DataFrame, device: Column | None = None) -> DataFrame:
     `timestamp` becomes `event_time`, and `is_install` marks installs. Rows without a usable time
     stay, with a null `event_time`. Column `d` is carried along if the log has it.
     """
-    require_columns(log, EVENT_FIELDS, "The event log")
+    require_columns(log.columns, EVENT_FIELDS, "The event log")
     return log.select(
         parse_null("app_id").alias("app_id"),
         (device_id() if device is None else device).alias("device_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.times import day_number
-from comeback.operators.keyed import heavy_key_test, join_on_keys
+from comeback.operators.keyed import heavy_key_test, join_on_keys, sort_order
 from comeback.workspace import checkpoint
 
 # `monotonically_increasing_id` puts the partition above this many bits of row position.
@@ -44,7 +44,8 @@ def number_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number each key's rows from 1 without gaps, ascending by `order` with nulls first."""
-    by_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    in_order = Window.partitionBy(*sort_order(keys)).orderBy(*order)
+    by_window = F.row_number().over(in_order).cast("long")
     is_heavy = heavy_key_test(rows, keys)
     if is_heavy is None:
         return rows.withColumn(name, by_window)
@@ -65,7 +66,7 @@ def with_next(
     """
     following = F.lead(F.struct(time, *carried))
     day = day_number(F.col(time))
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    in_day = Window.partitionBy(*sort_order(keys), "_day").orderBy(time)
     is_inner = F.lag(time).over(in_day).isNotNull() & F.lead(time).over(in_day).isNotNull()
     return (
         rows.withColumn("_day", day)
@@ -89,7 +90,7 @@ def first_time_after(
     days = (
         marks.select(*keys, day, details.alias("mark"))
         .unionByName(moments.select(*keys, day, time), allowMissingColumns=True)
-        .groupBy(*keys, "day")
+        .groupBy(*sort_order(keys), "day")
         .agg(F.collect_list("mark").alias("marks"), F.collect_set(time).alias("times"))
     )
 
@@ -97,12 +98,11 @@ def first_time_after(
         later = F.filter("times", lambda second: second > mark[time])
         return F.struct(mark.alias("mark"), F.array_min(later).alias("own_day"))
 
-    later_days = (
-        Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    latest_first = Window.partitionBy(*sort_order(keys)).orderBy(F.desc("day"))
+    later_days = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.withColumn("marks", F.transform("marks", search_own_day))
-        .withColumn("later_day", F.min(F.array_min("times")).over(later_days))
+        days.withColumns({"marks": F.transform("marks", search_own_day), time: F.array_min("times")})
+        .withColumn("later_day", F.min(time).over(later_days))
         .select(*keys, "later_day", F.inline("marks"))
         .select(*keys, "mark.*", F.coalesce("own_day", "later_day").alias(name))
     )

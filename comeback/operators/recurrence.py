@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.bands import band
 from comeback.functions.text import join_fields
-from comeback.operators.keyed import join_lookup
+from comeback.operators.keyed import join_lookup, sort_order
 from comeback.operators.ordering import number_all
 from comeback.operators.spans import daily_spans, seen_bits
 from comeback.schema import EVENT_KIND
@@ -21,8 +21,9 @@ def kind_spans(events: DataFrame) -> DataFrame:
 
 def recurrence_masks(spans: DataFrame) -> DataFrame:
     """Each kind's `first_time` and the `mask` of the bands after it in which the kind recurred."""
+    by_kind = Window.partitionBy(*sort_order(EVENT_KIND))
     return (
-        spans.withColumn("first_time", F.min("first_seen").over(Window.partitionBy(*EVENT_KIND)))
+        spans.withColumn("first_time", F.min("first_seen").over(by_kind))
         .groupBy(*EVENT_KIND, "first_time")
         .agg(F.bit_or(seen_bits("first_time")).alias("mask"))
     )

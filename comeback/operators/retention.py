@@ -16,6 +16,7 @@ from comeback.functions.bands import band_bit, band_starts, pack_flags, unpack_m
 from comeback.functions.times import DAY_SECONDS, midnight, utc_date
 from comeback.operators import installs
 from comeback.operators.installs import INSTALL_FIELDS, Which
+from comeback.operators.keyed import sort_order
 from comeback.operators.normalize import activity, identified
 from comeback.operators.ordering import first_time_after
 from comeback.operators.spans import daily_spans, seen_bits
@@ -42,7 +43,7 @@ def measure_installs(
 
     The aggregates may use `install_time`. Each value of `scope` is treated as a log of its own.
     """
-    keys = [*scope, *DEVICE_SOURCE]
+    keys = sort_order([*DEVICE_SOURCE, *scope])
     candidate = "last_install" if which == "latest" else "first_install"
     anchor = installs.picker(which)(F.col(candidate)).over(Window.partitionBy(*keys))
     sources = (
@@ -111,7 +112,7 @@ def sliding_retention(events: DataFrame, run_days: Sequence[date], window_days:
     The log is reduced once, and a source's spans are handed only to runs that can see it install.
     """
     landed, reach = F.col(DAY), window_days - 1
-    by_source = Window.partitionBy(*DEVICE_SOURCE)
+    by_source = Window.partitionBy(*sort_order(DEVICE_SOURCE))
     install_landed = F.when(F.col("last_install").isNotNull(), landed)
     first_install, last_install = (end(install_landed).over(by_source) for end in (F.min, F.max))
     per_run = (

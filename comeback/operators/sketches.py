@@ -76,10 +76,14 @@ def frequent_identifiers(log: DataFrame, min_share: float = 0.001) -> DataFrame:
             for name in IDENTIFIER_FIELDS
         ]
 
+    # Spark cannot merge no sketches at all, so an uncounted row stands in for an empty log.
+    filler = log.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
     return (
-        log.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        log.withColumn("rows", F.lit(1))
+        .unionByName(filler, allowMissingColumns=True)
+        .withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("group")
-        .agg(F.count("*").alias("rows"), *each_field("approx_top_k_accumulate", tracked))
+        .agg(F.sum("rows").alias("rows"), *each_field("approx_top_k_accumulate", tracked))
         .agg(F.sum("rows").alias("rows"), *each_field("approx_top_k_combine", tracked))
         .select("rows", *each_field("approx_top_k_estimate", reported))
         .unpivot("rows", list(IDENTIFIER_FIELDS), "field_name", "items")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.times import day_number
+from comeback.operators.keyed import sort_order
 from comeback.operators.normalize import activity, identified, timed
 from comeback.operators.ordering import number_within
 from comeback.schema import DEVICE, EVENT_KIND, SOURCE
@@ -18,12 +19,13 @@ def event_timeline(events: DataFrame) -> DataFrame:
     limits a value to 2 GB, about 250 million times. `time_since_first_event` gives the same times
     as rows, without that limit.
     """
-    days = events.groupBy(*EVENT_KIND, day_number(F.col("event_time"))).agg(
+    kind = sort_order(EVENT_KIND)
+    days = events.groupBy(*kind, day_number(F.col("event_time"))).agg(
         F.sort_array(F.collect_list("event_time")).alias("times")
     )
     # Days do not overlap, so ordering the lists by their first element orders all the times.
     return (
-        days.groupBy(*EVENT_KIND)
+        days.groupBy(*kind)
         .agg(F.flatten(F.sort_array(F.collect_list("times"))).alias("event_times"))
         .select(*EVENT_KIND, F.get("event_times", 0).alias("first_time"), "event_times")
     )
@@ -52,7 +54,7 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
             F.bool_or("is_install").alias("has_install"),
         )
     )
-    in_order = Window.partitionBy(*DEVICE).orderBy("start_time")
+    in_order = Window.partitionBy(*sort_order(DEVICE)).orderBy("start_time")
     pause = F.col("start_time") - F.lag("end_time").over(in_order)
     return (
         slots.withColumn("after_pause", pause > gap_seconds)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from comeback.operators import recurrence, retention
 from comeback.operators.installs import INSTALL_ORDER
-from comeback.operators.keyed import join_on_keys, pick_per_key
+from comeback.operators.keyed import pick_per_key
 from comeback.operators.normalize import normalize
 from comeback.operators.spans import merge_spans
 from comeback.schema import DEVICE, DEVICE_SOURCE, EVENT_KIND, EVENT_SCHEMA, empty_frame
@@ -51,8 +51,11 @@ class Tracker(ABC):
         is_first = not self._spans.stored.exists()
         spans = self._spans.upsert(self._to_spans(normalize(log)))
         if not is_first:
-            touched = spans.select(*self.span_keys).distinct()
-            spans = join_on_keys(self._spans.stored.read(), touched, self.span_keys, "left_semi")
+            # Hashes are enough, since a collision only evaluates one more key. They are also small
+            # enough that Spark can mostly filter the stored spans without shuffling them.
+            key_hash = F.xxhash64(*self.span_keys)
+            touched = spans.select(key_hash.alias("touched")).distinct()
+            spans = self._spans.stored.read().join(touched, key_hash == touched.touched, "left_semi")
         self._results.upsert(self._evaluate(spans), marks)
 
     def catch_up(self, log_path: str, deliveries: Iterable[DayRange]) -> None:

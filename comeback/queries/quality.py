@@ -106,12 +106,13 @@ FIELD_PROFILE_SQL = f"""
 WITH cells AS (
     SELECT field_name, value, count(value) OVER (PARTITION BY field_name, value) AS copies
     FROM attribution UNPIVOT INCLUDE NULLS (value FOR field_name IN ({sql.EVENT_FIELDS})))
-SELECT field_name, count(*) FILTER (value IS NULL) AS null_count,
+SELECT field_name, count(copies) FILTER (value IS NULL) AS null_count,
     count(*) FILTER (value = 'NULL') AS null_text_count,
     count(*) FILTER (value = '') AS empty_count,
     count(DISTINCT value) AS distinct_count, CAST(max(length(value)) AS INT) AS max_length,
     first(value ORDER BY copies DESC, value) AS top_value, NULLIF(max(copies), 0) AS top_count
-FROM cells GROUP BY field_name"""
+FROM (SELECT column_name AS field_name FROM (DESCRIBE SELECT {sql.EVENT_FIELDS} FROM attribution))
+LEFT JOIN cells USING (field_name) GROUP BY field_name"""
 
 
 def event_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -220,18 +220,6 @@ def sink_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 SINK_TSV_SQL = f"WITH {sql.CLEAN} SELECT * FROM clean"
 
 
-def sink_replace_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The installs of a run folder that was written by first install and rerun by latest."""
-    events, root = tables.events(spark, data_dir), new_folder(spark, "runs")
-    for which in ("earliest", "latest"):
-        picked = installs.pick_installs(events, which)
-        tsv.replace_run(picked, root, tables.RUN_FIRST_DAY)
-    return tsv.read_run(spark, root, tables.RUN_FIRST_DAY, picked.schema)
-
-
-SINK_REPLACE_RUN_SQL = f"WITH {sql.ATTRIBUTION} SELECT * EXCLUDE (scope) FROM installs"
-
-
 def table_insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table with the fact table's schema, after all its rows were inserted."""
     return clone_table(tables.facts(spark, data_dir), new_folder(spark, "table")).read()

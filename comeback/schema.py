@@ -1,6 +1,6 @@
 """Column names and schemas shared by every job."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +55,9 @@ RESULT_LINE_SCHEMA = (
 LOOKUP_SCHEMA = T.StructType(_fields(T.LongType(), "lookup_id") + _fields(T.StringType(), *DEVICE))
 
 
-def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
-    """Raise a `ValueError` that names every one of `columns` which `rows` lacks."""
-    present = set(rows.columns)
-    missing = [name for name in columns if name not in present]
+def require_columns(present: Collection[str], required: Iterable[str], what: str) -> None:
+    """Raise a `ValueError` that names every required column which is not present."""
+    missing = [name for name in required if name not in present]
     if missing:
         raise ValueError(f"{what} lacks the required column(s): {', '.join(missing)}")
 

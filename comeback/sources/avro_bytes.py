@@ -82,10 +82,9 @@ class AvroFile:
         if self._body > len(data):
             raise ValueError("header is cut off")
         self._inflate = _CODECS[metadata.get(b"avro.codec", b"null")]
-        schema = json.loads(metadata[b"avro.schema"])
-        self._named = dict(_named_types(schema))
-        self._types = [field["type"] for field in schema["fields"]]
-        self.field_names = [str(field["name"]) for field in schema["fields"]]
+        self._schema, self._named = json.loads(metadata[b"avro.schema"]), {}
+        self._types = [field["type"] for field in self._schema["fields"]]
+        self.field_names = [str(field["name"]) for field in self._schema["fields"]]
 
     def blocks(self) -> Iterator[tuple[int, dict[str, list[str | None]]]]:
         """The record count and the columns of each complete block before any damage."""
@@ -157,4 +156,5 @@ class AvroFile:
                     _, at = self._text(part, data, at)
                 count, at = _item_count(data, at)
             return None, at
+        self._named = self._named or dict(_named_types(self._schema))
         return self._text(self._named[name.rpartition(".")[2]], data, at)

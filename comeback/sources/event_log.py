@@ -4,15 +4,18 @@
 - Raw Avro files as a collector lands them, in `d=<day>/<subfolder>/`.
 - A Parquet table of such Avro files, one per row (see `landed_files`).
 
-Every reader returns the ten text fields of an event, and `d` if the log has days.
+Every form is read with a fixed schema, so files may hold more fields than the jobs need. The result
+has the ten text fields of an event, and `d` if the log has days.
 """
 
 import json
 from importlib import resources
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
-from comeback.schema import DAY, EVENT_FIELDS, LOG_SCHEMA, empty_frame, require_columns
+from comeback import schema
+from comeback.schema import DAY, EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA
 from comeback.sources import files
 from comeback.sources.day_folders import DayRange, day_folder, list_days
 from comeback.sources.landed_files import decode_files
@@ -21,6 +24,7 @@ from comeback.sources.landed_files import decode_files
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _PARQUET_MAGIC = b"PAR1"
+_AVRO_MAGIC = b"Obj\x01"
 
 
 def reader_schema(spark: SparkSession, schema_file: str | None = None) -> str:
@@ -30,60 +34,74 @@ def reader_schema(spark: SparkSession, schema_file: str | None = None) -> str:
     return resources.files(__package__).joinpath("app_event.avsc").read_text()
 
 
-def _load(
-    spark: SparkSession, reader: DataFrameReader, path: str, days: DayRange | None
-) -> DataFrame:
-    """Load `days` of `path`. With day folders, other days are not even listed."""
-    if days is None:
-        return reader.load(path)
-    stored_days = list_days(spark, path)
-    if stored_days:
-        folders = [day_folder(path, day) for day in stored_days if day in days]
-        if not any(files.leading_bytes(spark, folder, 1) for folder in folders):
-            return empty_frame(spark, LOG_SCHEMA)
-        return reader.option("basePath", path).load(folders).where(days.condition())
-    rows = reader.load(path)
-    require_columns(rows, [DAY], f"The event log at {path}")
-    return rows.where(days.condition())
-
+def avro_options(spark: SparkSession, schema_file: str | None = None) -> dict[str, str]:
+    """Options that read any writer schema through one reader schema, up to a file's first damage."""
+    return {"avroSchema": reader_schema(spark, schema_file), "ignoreCorruptFiles": "true"}
 
-def _event_columns(rows: DataFrame, path: str) -> DataFrame:
-    require_columns(rows, EVENT_FIELDS, f"The event log at {path}")
-    return rows.select(*(name for name in LOG_SCHEMA.names if name in rows.columns))
-
-
-def read_avro(
-    spark: SparkSession, path: str, days: DayRange | None = None, schema_file: str | None = None
-) -> DataFrame:
-    """Read Avro files of any writer schemas through one reader schema.
 
-    A file gives the records before its first damage, so one bad file does not stop a run.
-    """
-    reader = spark.read.format(AVRO_FORMAT).options(
-        avroSchema=reader_schema(spark, schema_file),
-        ignoreCorruptFiles=True,
-        recursiveFileLookup=not list_days(spark, path),
-    )
-    return _event_columns(_load(spark, reader, path, days), path)
-
-
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    return files.leading_bytes(spark, path, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+def _parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns stored at `path`, going by its first file, or None if its files are Avro."""
+    unknown = None
+    for file in files.data_files(spark, path):
+        magic = files.read_start(spark, file, len(_PARQUET_MAGIC))
+        if magic == _PARQUET_MAGIC:
+            return spark.read.parquet(file).columns + ([DAY] if list_days(spark, path) else [])
+        if magic == _AVRO_MAGIC or file.endswith(".avro"):
+            return None
+        unknown = file
+    # Read as Avro, these would all be skipped as damaged, and a run would be replaced by nothing.
+    if unknown:
+        raise ValueError(f"{path} holds neither Parquet nor Avro files, but such as {unknown}")
+    return None
 
 
 def holds_parquet_events(spark: SparkSession, path: str) -> bool:
     """Whether any Parquet reader finds the event fields at `path`."""
-    return _is_parquet(spark, path) and set(EVENT_FIELDS) <= set(spark.read.parquet(path).columns)
+    return set(EVENT_FIELDS) <= set(_parquet_columns(spark, path) or ())
+
+
+def _load(
+    spark: SparkSession, reader: DataFrameReader, path: str, days: DayRange | None
+) -> DataFrame | None:
+    """Load `days` of `path`, or None if they have no files. Other days' folders are not listed."""
+    paths = [path]
+    if days and (stored_days := list_days(spark, path)):
+        paths = [day_folder(path, day) for day in stored_days if day in days]
+        reader = reader.option("basePath", path)
+    if files.exists(spark, path) and not any(any(files.data_files(spark, each)) for each in paths):
+        return None
+    rows = reader.load(paths)
+    if days is None:
+        return rows
+    schema.require_columns(rows.columns, [DAY], f"The event log at {path}")
+    return rows.where(days.condition())
 
 
 def read_log(
     spark: SparkSession, path: str, days: DayRange | None = None, schema_file: str | None = None
 ) -> DataFrame:
-    """Read the log at a path or glob, whatever its form. A day without a folder is no error."""
-    if not _is_parquet(spark, path):
-        return read_avro(spark, path, days, schema_file)
-    rows = _load(spark, spark.read.format("parquet"), path, days)
-    if {"file_id", "content"} <= set(rows.columns):
+    """Read the log at a path or glob, or just some `days` of it. A missing day is no error.
+
+    Avro files are read through the reader schema in `schema_file`. A damaged one gives the records
+    before the damage, so that one bad file does not stop a run.
+    """
+    stored = _parquet_columns(spark, path)
+    is_packed = stored is not None and {"file_id", "content"} <= set(stored)
+    if stored is None:
+        reader = spark.read.format(AVRO_FORMAT).options(
+            recursiveFileLookup=not list_days(spark, path), **avro_options(spark, schema_file)
+        )
+    elif is_packed:
+        reader = spark.read.format("parquet").schema(LANDED_FILE_SCHEMA)
+    else:
+        known = StructType([field for field in LOG_SCHEMA if field.name in stored])
+        reader = spark.read.format("parquet").schema(known)
+
+    rows = _load(spark, reader, path, days)
+    if rows is None:
+        return schema.empty_frame(spark, LOG_SCHEMA)
+    if is_packed:
         fields = json.loads(reader_schema(spark, schema_file))["fields"]
         rows = decode_files(rows, [field["name"] for field in fields])
-    return _event_columns(rows, path)
+    schema.require_columns(rows.columns, EVENT_FIELDS, f"The event log at {path}")
+    return rows.select(*(name for name in LOG_SCHEMA.names if name in rows.columns))

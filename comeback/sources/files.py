@@ -1,7 +1,7 @@
 """Folder and small-file operations on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,46 +51,40 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, such as a schema."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing. It must not exist yet."""
     draft = f"{path}.{uuid4().hex}.draft"
     file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     move(spark, draft, path)
 
 
-def leading_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
-    """The first bytes of the first data file at or below a path or glob; empty if it has none."""
+def read_start(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first `count` bytes of a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The non-empty files that Spark would read at a path or glob, listed only as far as asked."""
     file_system, location = _locate(spark, pattern)
 
-    def data_files(statuses):
-        for status in statuses:
-            if status.getPath().getName().startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from data_files(file_system.listStatus(status.getPath()))
-            elif status.getLen() >= count:
-                yield status.getPath()
-
-    first = next(data_files(file_system.globStatus(location) or []), None)
-    if first is None:
-        return b""
-    stream = file_system.open(first)
-    try:
-        return bytes(stream.readNBytes(count))
-    finally:
-        stream.close()
+    def walk(status) -> Iterator[str]:
+        if status.isDirectory():
+            for child in file_system.listStatus(status.getPath()):
+                if not child.getPath().getName().startswith(("_", ".")):
+                    yield from walk(child)
+        elif status.getLen():
+            yield status.getPath().toString()
+
+    for match in file_system.globStatus(location) or []:
+        yield from walk(match)
 
 
 @contextmanager

@@ -6,23 +6,17 @@ one line, so files of any size can be split among tasks.
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from comeback.functions import text
 from comeback.schema import DAY
 from comeback.sources.day_folders import day_folder, list_days, replacing_days
-
-
-def _line(fields: Iterable[StructField]) -> Column:
-    def encode(field: StructField) -> Column:
-        value = F.col(field.name)
-        return text.escape_field(value) if field.dataType == StringType() else value
-
-    return text.join_fields(*map(encode, fields))
+from comeback.workspace import cached
 
 
 def write_tsv(
@@ -33,35 +27,33 @@ def write_tsv(
     With a `key`, its columns come first and lines are in byte order of the key as written. The
     sort is range-partitioned: the part files, taken in name order, are one sorted file.
     """
-    schema = rows.schema
-    others = [field for field in schema if field.name not in (*key, *partition_by)]
-    pieces = {"key": [schema[name] for name in key], "others": others}
-    pieces = {name: _line(fields).alias(name) for name, fields in pieces.items() if fields}
-    lines = rows.select(*partition_by, *pieces.values())
-    if key:
-        lines = lines.orderBy(*partition_by, "key")
-    lines = lines.select(*partition_by, F.concat_ws(text.TAB, *pieces).alias("value"))
-    lines.write.partitionBy(*partition_by).text(path)
-
-
-def _parse(lines: DataFrame, schema: StructType, *carried: Column) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*key, *partition_by)]
+    halves = {half: names for half, names in (("key", key), ("others", others)) if names}
+    texts = (text.join_escaped(*map(F.col, names)).alias(half) for half, names in halves.items())
+    lines = rows.select(*partition_by, *texts)
+    with ExitStack() as stack:
+        if key:
+            # A range sort reads its input twice, first to choose the ranges.
+            lines = stack.enter_context(cached(lines)).orderBy(*partition_by, "key")
+        whole = lines.select(*partition_by, F.concat_ws(text.TAB, *halves))
+        whole.write.partitionBy(*partition_by).text(path)
+
+
+def _parse(lines: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     parts = F.col("parts")
     complaint = F.concat(
         F.lit(f"Expected {len(schema)} tab-separated fields in every line of "), F.col("file")
     )
     checked = F.when(F.size(parts) == len(schema), parts).otherwise(F.raise_error(complaint))
-
-    def decode(position: int, field: StructField) -> Column:
-        value = text.parse_null(parts[position])
-        if field.dataType == StringType():
-            return text.unescape_field(value).alias(field.name)
-        return value.cast(field.dataType).alias(field.name)
-
+    columns = (
+        text.parse_null(parts[position]).cast(field.dataType).alias(field.name)
+        for position, field in enumerate(schema)
+    )
     return (
         lines.withColumn("file", F.col("_metadata.file_path"))
-        .withColumn("parts", text.split_fields("value"))
+        .withColumn("parts", text.split_escaped(F.col("value")))
         .withColumn("parts", checked)
-        .select(*carried, *(decode(position, field) for position, field in enumerate(schema)))
+        .select(*carried, *columns)
     )
 
 
@@ -87,8 +79,18 @@ def read_run(spark: SparkSession, root: str, day: date, schema: StructType) -> D
     return read_tsv(spark, day_folder(root, day), schema)
 
 
+def _run_text(spark: SparkSession, root: str) -> DataFrame:
+    lines = spark.read.text([root] if list_days(spark, root) else [], lineSep="\n")
+    run_day = F.col(DAY) if DAY in lines.columns else F.lit(None)
+    return lines.withColumn("run_day", run_day.cast("date"))
+
+
 def read_runs(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The rows of all runs, each led by its `run_day`."""
-    lines = spark.read.text([root] if list_days(spark, root) else [])
-    run_day = F.col(DAY) if DAY in lines.columns else F.lit(None)
-    return _parse(lines, schema, run_day.cast("date").alias("run_day"))
+    return _parse(_run_text(spark, root), schema, "run_day")
+
+
+def read_run_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All runs' lines unparsed, as `(line_id, run_day, line_text)`, for output of unknown quality."""
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return _run_text(spark, root).select(line_id, "run_day", F.col("value").alias("line_text"))

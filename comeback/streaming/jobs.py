@@ -14,7 +14,7 @@ from comeback.schema import DAY, DEVICE, EVENT_FIELDS, empty_frame
 from comeback.sources.landed_files import decode_files
 from comeback.sources.versioned import MergedTable, VersionedTable
 from comeback.streaming.runner import append_once, start
-from comeback.workspace import checkpoint
+from comeback.workspace import cached
 
 
 def track(log: DataFrame, tracker: Tracker, interval: str | None = None) -> StreamingQuery:
@@ -83,8 +83,10 @@ def watch_devices(
     table.stored.create(watchlist.answer(empty_frame(log.sparkSession, counts.schema)).schema)
 
     def store(changed: DataFrame, _: int) -> None:
-        # The batch must be computed exactly once, whatever the optimizer makes of the join.
-        table.upsert(watchlist.answer(checkpoint(changed)))
+        with cached(changed):
+            # Computing all of the batch saves its state, whatever the optimizer makes of the join.
+            changed.count()
+            table.upsert(watchlist.answer(changed))
 
     return start(counts, table.stored.path, store, interval)
 

@@ -78,9 +78,9 @@ def test_device_resolution(spark, fields, device, real):
 @hypothesis_settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.text("\\\t\n\rtnr \N{BYTE ORDER MARK}", max_size=8), min_size=40, max_size=40))
 def test_escaping_is_reversible_and_leaves_no_separators(spark, values):
-    escaped = evaluate(spark, values, "string", text.escape_field)
+    escaped = evaluate(spark, values, "string", text.join_escaped)
     assert not set("".join(escaped)) & set("\t\n\r")
-    assert evaluate(spark, escaped, "string", text.unescape_field) == values
+    assert evaluate(spark, escaped, "string", text.split_escaped) == [[value] for value in values]
 
 
 def test_missing_event_columns_are_named(spark):

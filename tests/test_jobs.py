@@ -92,6 +92,30 @@ class TestCommandLine:
         cli.main(["collapse", str(tmp_path / "working"), str(tmp_path / "collapsed")])
         assert VersionedTable(spark, str(tmp_path / "collapsed")).read().count() == 2
 
+    def test_text_folders_of_old_runs_are_exported_line_by_line(self, spark, tmp_path):
+        target, quarantine = (VersionedTable(spark, str(tmp_path / name)) for name in "ab")
+        target.create(RETENTION_SCHEMA)
+        run = tmp_path / "runs" / f"d={day(0)}"
+        run.mkdir(parents=True)
+        (run / "part-r-00000").write_bytes(LINES[0] + b"\n" + LINES[1] + b"\r\n")
+        cli.main(["export-lines", str(run.parent), target.path, quarantine.path])
+        assert_same_rows(target.read(), [("app", "NULL", "net", "site", 0, 0, 1)])
+        assert_same_rows(quarantine.read().select("run_day", "reason"), [(day(0), "bad_flag")])
+
+    def test_input_in_another_format_is_an_error_and_not_an_empty_result(self, spark, tmp_path):
+        (tmp_path / "log.csv").write_text("app,phone\n")
+        with pytest.raises(ValueError, match="neither Parquet nor Avro"):
+            cli.main(["retention", str(tmp_path), str(tmp_path / "out")])
+
+    def test_a_log_must_have_the_ten_fields_and_may_have_more(self, spark, tmp_path):
+        wide, narrow, out = (str(tmp_path / name) for name in ("wide", "narrow", "out"))
+        frame(spark, LOG).withColumnRenamed("d", "surplus").write.parquet(wide)
+        frame(spark, LOG).drop("site_id").write.parquet(narrow)
+        with pytest.raises(ValueError, match="lacks the required column.*site_id"):
+            cli.main(["clean", narrow, out, str(tmp_path / "quarantine")])
+        cli.main(["retention", wide, out])
+        assert text_lines(tmp_path / "out") == LINES
+
 
 class TestBackfill:
     EXPECTED = (

@@ -1,15 +1,18 @@
 """The streaming jobs over several batches, with a stop after a table has taken a batch in."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from comeback.operators.lookups import Watchlist
 from comeback.plans.incremental import RecurrenceTracker, RetentionTracker
 from comeback.queries import streams, tables, warehouse
-from comeback.schema import LANDED_FILE_SCHEMA, LOG_SCHEMA
+from comeback.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA
 from comeback.sources.versioned import VersionedTable
-from comeback.streaming import jobs
-from comeback.streaming.runner import stream_parquet
-from tests.builders import HOUR, avro_file, day, event, install, write_parquet
+from comeback.streaming import jobs, runner
+from comeback.streaming.runner import stream_avro_log, stream_parquet
+from tests.builders import DAY, HOUR, avro_file, day, event, frame, install, land, write_parquet
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stop_at
 
@@ -90,6 +93,23 @@ def test_files_are_taken_in_once_whenever_they_land(spark, tmp_path):
     assert_same_rows(counts, [(1, day(5), 2), (3, day(6), 2), (4, day(0), 2)])
 
 
+def test_a_collectors_day_folders_can_be_streamed_from_before_the_first_file(spark, tmp_path):
+    table, root = VersionedTable(spark, str(tmp_path / "events")), tmp_path / "landing"
+    root.mkdir()
+    log = stream_avro_log(spark, str(root))
+    table.create(log.schema)
+    query = runner.start(log, table.path, partial(runner.append_once, table), "100 milliseconds")
+    old = avro_file([event(DAY)], fields=[name for name in EVENT_FIELDS if name != "site_id"])
+    staged = [(1, day(0), "00", avro_file([event(0)])), (2, day(1), "00", old), (3, day(1), "01", b"?")]
+    try:
+        for folder in Path(land(tmp_path / "staged", staged)).iterdir():
+            folder.rename(root / folder.name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(table.read(), frame(spark, [event(0), event(DAY, site_id=None)]))
+
+
 def test_late_rows_revise_what_earlier_batches_stored(spark, tmp_path):
     retention = RetentionTracker(spark, str(tmp_path / "retention"))
     recurrence = RecurrenceTracker(spark, str(tmp_path / "recurrence"))
