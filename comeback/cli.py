@@ -8,6 +8,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,12 @@ def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None
         result.show(truncate=False)
 
 
+def list_queries() -> None:
+    """Print the ready-made queries with their purposes."""
+    for name, query in QUERIES.items():
+        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+
+
 COMMANDS: dict[str, Callable] = {
     "retention": text_runs.retention_to_text,
     "recurrence": text_runs.recurrence_to_text,
@@ -109,6 +116,7 @@ COMMANDS: dict[str, Callable] = {
     "upsert-lines": exports.upsert_result_lines,
     "collapse": exports.store_collapsed_facts,
     "query": run_query,
+    "list": list_queries,
 }
 
 _PARSERS = {date: date.fromisoformat, int: int}
@@ -157,10 +165,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Wrong arguments end the program before Spark starts."""
     values = vars(build_parser().parse_args(arguments))
     command = values.pop("command")
-    spark = build_session(f"comeback {command}")
+    session = partial(build_session, f"comeback {command}")
     for name, parameter in inspect.signature(COMMANDS[command]).parameters.items():
         if parameter.annotation is SparkSession:
-            values[name] = spark
+            values[name] = session()
         elif _value_type(parameter) is DataFrame and values[name] is not None:
-            values[name] = _open_table(spark, name, values[name])
+            values[name] = _open_table(session(), name, values[name])
     COMMANDS[command](**values)

@@ -12,6 +12,12 @@ def device_id() -> Column:
     return parse_null(F.coalesce(*IDENTIFIER_FIELDS))
 
 
+def identifier_choice() -> Column:
+    """The position in `IDENTIFIER_FIELDS` of the field that gives `device_id`, if one does."""
+    held = (F.when(F.col(name) == device_id(), n) for n, name in enumerate(IDENTIFIER_FIELDS))
+    return F.coalesce(*held)
+
+
 def is_real_identifier(value: Column) -> Column:
     """Whether `value` can name a handset: not missing, empty or only zeros and hyphens."""
     return value.isNotNull() & (value != NULL_TEXT) & value.rlike("[^0-]")

@@ -1,4 +1,4 @@
-"""Health reports on what the collectors deliver: fields, clocks and files."""
+"""Health reports on what the collectors deliver: fields, clocks, days and files."""
 
 from collections.abc import Sequence
 
@@ -15,6 +15,10 @@ from comeback.workspace import checkpoint
 
 # Rows that land more than this many days after their event are stale rather than late.
 LATE_DAYS = 7
+# A day folder is thin below this share of the median of the days before it.
+THIN_DAY_SHARE = 0.5
+USUAL_DAYS = 7
+SPELLING_FIELDS = ("app_id", "network_id", "event_annotation")
 
 
 def field_profile(log: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
@@ -79,6 +83,59 @@ def event_time_audit(log: DataFrame) -> DataFrame:
     )
 
 
+def day_coverage(log: DataFrame) -> DataFrame:
+    """Every calendar day of the log with its rows, and whether it is `missing`, `thin` or `ok`.
+
+    Runs take a missing day as a day on which nobody came back, so check this before trusting one.
+    `usual_count` is the median of the previous week's folders.
+    """
+    counts = log.groupBy(DAY).count()
+    calendar = counts.agg(F.sequence(F.min(DAY), F.max(DAY)).alias("days"))
+    offset, count = F.col("offset"), F.col("event_count")
+    weeks = (
+        counts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(USUAL_DAYS))))
+        .groupBy(F.date_add(DAY, offset).alias(DAY))
+        .agg(
+            F.sum(F.when(offset == 0, F.col("count"))).alias("event_count"),
+            F.median(F.when(offset > 0, F.col("count"))).alias("usual_count"),
+        )
+    )
+    status = (
+        F.when(count == 0, "missing")
+        .when(count < THIN_DAY_SHARE * F.col("usual_count"), "thin")
+        .otherwise("ok")
+    )
+    return (
+        calendar.select(F.explode("days").alias(DAY))
+        .join(weeks, DAY, "left")
+        .fillna(0, ["event_count"])
+        .withColumn("status", status)
+    )
+
+
+def spelling_variants(log: DataFrame, fields: Sequence[str] = SPELLING_FIELDS) -> DataFrame:
+    """Values that differ from a commoner one only in case or outer spaces.
+
+    The jobs compare text as it stands, so each of these splits an app, loses a network its returns
+    or hides an install.
+    """
+    spellings = (
+        log.unpivot([], list(fields), "field_name", "variant")
+        .groupBy("field_name", "variant")
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("folded", F.lower(F.trim(parse_null("variant"))))
+    )
+    commonest = F.min(F.struct(-F.col("event_count"), "variant"))
+    usual = spellings.groupBy("field_name", "folded").agg(
+        commonest["variant"].alias("usual_spelling"), F.max("event_count").alias("usual_count")
+    )
+    return (
+        spellings.join(usual, ["field_name", "folded"])
+        .where(F.col("variant") != F.col("usual_spelling"))
+        .drop("folded")
+    )
+
+
 def landed_file_audit(files: DataFrame) -> DataFrame:
     """Per raw file: its status and records, its schema drift, and the first file like it."""
     # Inspecting decodes every record, and both sides of the join below need the outcome.

@@ -24,12 +24,15 @@ def event_time() -> Column:
     return epoch_seconds(F.col("timestamp"))
 
 
-def normalize(log: DataFrame, device: Column | None = None) -> DataFrame:
+def normalize(
+    log: DataFrame, device: Column | None = None, extra: Sequence[Column] = ()
+) -> DataFrame:
     """One clean event per log row.
 
     The identifiers become one `device_id` (or `device`, if given), the text `NULL` becomes null,
     `timestamp` becomes `event_time`, and `is_install` marks installs. Rows without a usable time
-    stay, with a null `event_time`. Column `d` is carried along if the log has it.
+    stay, with a null `event_time`. Column `d` is carried along if the log has it, followed by any
+    `extra` columns computed from the raw row.
     """
     require_columns(log.columns, EVENT_FIELDS, "The event log")
     return log.select(
@@ -39,6 +42,7 @@ def normalize(log: DataFrame, device: Column | None = None) -> DataFrame:
         event_time().alias("event_time"),
         F.col("event_annotation").eqNullSafe(INSTALL_ANNOTATION).alias("is_install"),
         *([DAY] if DAY in log.columns else []),
+        *extra,
     )
 
 

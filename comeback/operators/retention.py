@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.bands import band_bit, band_starts, pack_flags, unpack_mask
+from comeback.functions.devices import identifier_choice
 from comeback.functions.times import DAY_SECONDS, midnight, utc_date
 from comeback.operators import installs
 from comeback.operators.installs import INSTALL_FIELDS, Which
 from comeback.operators.keyed import sort_order
-from comeback.operators.normalize import activity, identified
+from comeback.operators.normalize import activity, identified, normalize
 from comeback.operators.ordering import first_time_after
 from comeback.operators.spans import daily_spans, seen_bits
-from comeback.schema import DAY, DEVICE, DEVICE_SOURCE, FLAGS
+from comeback.schema import DAY, DEVICE, DEVICE_SOURCE, FLAGS, IDENTIFIER_FIELDS, RETENTION_FIELDS
 
 
 def source_spans(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -106,6 +107,19 @@ def install_retention(
     return retained(flags) if retained_only else flags
 
 
+def retention_facts(log: DataFrame) -> DataFrame:
+    """`install_retention` as rows of the fact table, which also has `user_id_type`.
+
+    That is the name of the identifier field that gave the device on its install.
+    """
+    events = normalize(log, extra=[identifier_choice().alias("choice")])
+    on_install = F.when(F.col("last_install") == F.col("install_time"), F.col("choice"))
+    measures = {"mask": F.bit_or(seen_bits("install_time")), "choice": F.min(on_install)}
+    flags = retained(mask_to_flags(measure_installs(source_spans(events, ["choice"]), measures)))
+    field_name = F.get(F.lit(list(IDENTIFIER_FIELDS)), "choice")
+    return flags.select(*RETENTION_FIELDS, field_name.alias("user_id_type"))
+
+
 def sliding_retention(events: DataFrame, run_days: Sequence[date], window_days: int) -> DataFrame:
     """`install_retention` for many runs at once; `d` is the run, which sees `window_days` folders.
 

@@ -136,6 +136,41 @@ SELECT d,
 FROM lagged GROUP BY ALL"""
 
 
+def day_folder_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the log, marked if its folder is missing or far smaller than usual."""
+    return audits.day_coverage(tables.log(spark, data_dir))
+
+
+DAY_FOLDER_COVERAGE_SQL = """
+WITH counts AS (SELECT d, count(*) AS n FROM attribution GROUP BY d),
+calendar AS (
+    SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM counts),
+compared AS (
+    SELECT d, COALESCE(n, 0) AS event_count,
+        median(n) OVER (ORDER BY d ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_count
+    FROM calendar LEFT JOIN counts USING (d))
+SELECT *, CASE WHEN event_count = 0 THEN 'missing' WHEN event_count < usual_count / 2 THEN 'thin'
+    ELSE 'ok' END AS status
+FROM compared"""
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps, networks and annotations that arrive in the wrong case or with stray spaces."""
+    return audits.spelling_variants(tables.log(spark, data_dir))
+
+
+LABEL_SPELLING_VARIANTS_SQL = """
+WITH spellings AS (
+    SELECT field_name, variant, count(*) AS event_count
+    FROM attribution UNPIVOT (variant FOR field_name IN (app_id, network_id, event_annotation))
+    WHERE variant <> 'NULL' GROUP BY ALL)
+SELECT *, first(variant) OVER alike AS usual_spelling, first(event_count) OVER alike AS usual_count
+FROM spellings
+WINDOW alike AS (
+    PARTITION BY field_name, lower(trim(variant, ' ')) ORDER BY event_count DESC, variant)
+QUALIFY variant <> usual_spelling"""
+
+
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw Avro file is whole, how its schema has drifted, and what it repeats."""
     return audits.landed_file_audit(tables.read(spark, data_dir, "landed_files"))

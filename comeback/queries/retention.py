@@ -99,6 +99,24 @@ SELECT app_id, device_id, event_time AS install_time, network_id, site_id, {sql.
 FROM returns GROUP BY ALL"""
 
 
+def retention_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retained devices in all eight columns of the fact table, identifier type included."""
+    return retention.retention_facts(tables.log(spark, data_dir))
+
+
+RETENTION_FACTS_SQL = f"""
+WITH {sql.ATTRIBUTION},
+typed AS (
+    SELECT {sql.CLEAN_COLUMNS},
+        CASE WHEN device_id IS NOT NULL
+            THEN list_position([ios_ifa, android_id, open_udid], device_id) END AS choice
+    FROM attribution)
+SELECT {sql.RETENTION_FIELDS}, ['ios_ifa', 'android_id', 'open_udid'][(
+        SELECT min(choice) FROM typed e WHERE is_install AND event_time = install_time
+            AND {sql.matching("e", "o", "app_id, device_id, network_id, site_id")})] AS user_id_type
+FROM outcomes o WHERE mask > 0"""
+
+
 def retention_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard retention run, from raw Avro files to a text folder."""
     files, runs = tables.path(data_dir, "landed_files"), new_folder(spark, "runs")
