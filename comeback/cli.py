@@ -6,6 +6,7 @@ a DataFrame, the command takes the path of that table.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -165,6 +166,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Wrong arguments end the program before Spark starts."""
     values = vars(build_parser().parse_args(arguments))
     command = values.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     session = partial(build_session, f"comeback {command}")
     for name, parameter in inspect.signature(COMMANDS[command]).parameters.items():
         if parameter.annotation is SparkSession:

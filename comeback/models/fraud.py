@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from comeback.functions.devices import is_real_identifier
 from comeback.functions.times import DAY_SECONDS
 from comeback.operators.installs import age, source_histories
-from comeback.operators.keyed import join_lookup
+from comeback.operators.keyed import with_aggregates
 from comeback.operators.source_reports import spike_hours
 from comeback.schema import DEVICE, SOURCE
 from comeback.workspace import checkpoint
@@ -32,13 +32,12 @@ SUSPICIOUS_SCORE = 5.0
 
 def _sign_counts(events: DataFrame) -> DataFrame:
     claims = checkpoint(source_histories(events).where(F.col("install_time").isNotNull()))
-    contested = claims.groupBy(*DEVICE).agg(F.count("*").alias("claims")).where("claims > 1")
-    paid = claims.dropna(subset=SOURCE)
-    bursts = spike_hours(paid).groupBy(*SOURCE).agg(F.sum("install_count").alias("burst"))
+    bursts = spike_hours(claims).groupBy(*SOURCE).agg(F.sum("install_count").alias("burst"))
     lifetime = F.coalesce(age("last_return"), F.lit(0))
-    is_recycled = F.col("claims").isNotNull() | ~is_real_identifier(F.col("device_id"))
+    is_recycled = (F.col("claimants") > 1) | ~is_real_identifier(F.col("device_id"))
     return (
-        join_lookup(paid, contested, DEVICE, "left")
+        with_aggregates(claims, DEVICE, claimants=F.count("*"))
+        .dropna(subset=SOURCE)
         .groupBy(*SOURCE)
         .agg(
             F.count("*").alias("install_count"),

@@ -17,7 +17,7 @@ from comeback.operators.source_reports import PAYMENT_ANNOTATION, REGISTRATION_A
 from comeback.schema import DEVICE, DEVICE_SOURCE, SOURCE
 from comeback.workspace import checkpoint
 
-# Hashing keeps the model this size however many apps and sites there are, and lets it score new ones.
+# Hashing keeps the model this size for any number of apps and sites, and lets it score new ones.
 FEATURE_SLOTS = 2**16
 # The ridge penalty on the summed log loss: a normal prior on each weight with deviation 0.35.
 PRIOR_PRECISION = 8.0

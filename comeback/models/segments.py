@@ -24,7 +24,7 @@ MAX_STEPS = 100
 
 
 def device_usage(events: DataFrame) -> DataFrame:
-    """Per app and identified device, its events, different day folders and different event names."""
+    """Per app and identified device, its events and their different days and names."""
     return (
         identified(events)
         .groupBy(*DEVICE)

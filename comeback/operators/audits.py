@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.text import NULL_TEXT, parse_null
 from comeback.functions.times import TIME_DIGITS, parse_integer, utc_date
-from comeback.operators.keyed import join_lookup
+from comeback.operators.keyed import with_aggregates
 from comeback.operators.normalize import event_time
 from comeback.schema import DAY, EVENT_FIELDS
 from comeback.sources.landed_files import inspect_files
@@ -138,11 +138,10 @@ def spelling_variants(log: DataFrame, fields: Sequence[str] = SPELLING_FIELDS) -
 
 def landed_file_audit(files: DataFrame) -> DataFrame:
     """Per raw file: its status and records, its schema drift, and the first file like it."""
-    # Inspecting decodes every record, and both sides of the join below need the outcome.
+    # Inspecting decodes every record, and finding the copies reads its outcome more than once.
     inspected = checkpoint(inspect_files(files))
-    originals = inspected.groupBy("digest").agg(F.min("file_id").alias("first_copy_id"))
     expected, found = F.lit(list(EVENT_FIELDS)), F.col("field_names")
-    return join_lookup(inspected, originals, ["digest"]).select(
+    return with_aggregates(inspected, ["digest"], first_copy_id=F.min("file_id")).select(
         "file_id",
         DAY,
         "byte_count",

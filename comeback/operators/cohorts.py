@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.bands import BAND_OPENS, day_band, in_first_day
-from comeback.functions.times import DAY_SECONDS, day_end, day_number, utc_date
+from comeback.functions.times import day_end, day_number, utc_date
 from comeback.operators import installs
 from comeback.operators.installs import age
 from comeback.operators.keyed import join_on_keys
@@ -24,7 +24,7 @@ _MAX_CURVE_DAYS = 63
 
 
 def retention_by_install_day(events: DataFrame) -> DataFrame:
-    """Per app and install date, the flag rates and whether the cohort is old enough to judge."""
+    """Per app and install date, the flag rates and whether the cohort is old enough to trust."""
     return (
         install_flags(events)
         .groupBy("app_id", utc_date(F.col("install_time")).alias("install_day"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.devices import device_id, is_real_identifier, real_identifiers
 from comeback.operators.components import connected_components
-from comeback.operators.keyed import join_lookup
+from comeback.operators.keyed import join_lookup, with_aggregates
 from comeback.operators.normalize import normalize
 from comeback.schema import IDENTIFIER_FIELDS
 from comeback.workspace import checkpoint
@@ -20,8 +20,8 @@ def identifier_conflicts(log: DataFrame) -> DataFrame:
     return (
         log.groupBy(*IDENTIFIER_FIELDS)
         .count()
-        .select(F.explode(real_identifiers()).alias("id_value"), device_id().alias("device"), "count")
-        .groupBy("id_value", "device")
+        .withColumn("id_value", F.explode(real_identifiers()))
+        .groupBy("id_value", device_id())
         .agg(F.sum("count").alias("count"))
         .groupBy("id_value")
         .agg(F.count("*").alias("device_count"), F.sum("count").alias("event_count"))
@@ -37,13 +37,10 @@ def _identifier_sets(log: DataFrame) -> DataFrame:
 def _linked_handsets(identifier_sets: DataFrame) -> DataFrame:
     """`link_identifiers` for the identifiers that have a link."""
     stars = identifier_sets.select(F.array_min("ids").alias("a"), F.explode("ids").alias("b"))
-    members = connected_components(stars.where("a != b"))
-    handsets = members.groupBy("component").agg(
-        F.min("node").alias("handset_id"), F.count("*").alias("identifier_count")
-    )
-    return join_lookup(members, handsets, ["component"]).select(
-        F.col("node").alias("id_value"), "handset_id", "identifier_count"
-    )
+    members = connected_components(stars.where("a != b")).withColumnRenamed("node", "id_value")
+    return with_aggregates(
+        members, ["component"], handset_id=F.min("id_value"), identifier_count=F.count("*")
+    ).drop("component")
 
 
 def link_identifiers(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ and organic matches organic.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is heavy from about this many rows on.
@@ -71,6 +71,22 @@ def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
 
 
+def with_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Give every row the named aggregates over its key, as a window would, for any skew.
+
+    Heavy keys bypass the window: their rows stay where they are, and their aggregates, one row for
+    each of at most `MAX_HEAVY_KEYS`, are broadcast to them.
+    """
+    by_key = Window.partitionBy(*sort_order(keys))
+    by_window = {name: aggregate.over(by_key) for name, aggregate in aggregates.items()}
+    is_heavy = heavy_key_test(rows, keys)
+    if is_heavy is None:
+        return rows.withColumns(by_window)
+    light, heavy = rows.where(~is_heavy), rows.where(is_heavy)
+    totals = heavy.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return light.withColumns(by_window).unionByName(join_on_keys(heavy, F.broadcast(totals), keys))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -101,7 +101,8 @@ def first_time_after(
     latest_first = Window.partitionBy(*sort_order(keys)).orderBy(F.desc("day"))
     later_days = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.withColumns({"marks": F.transform("marks", search_own_day), time: F.array_min("times")})
+        days.withColumn("marks", F.transform("marks", search_own_day))
+        .withColumn(time, F.array_min("times"))
         .withColumn("later_day", F.min(time).over(later_days))
         .select(*keys, "later_day", F.inline("marks"))
         .select(*keys, "mark.*", F.coalesce("own_day", "later_day").alias(name))

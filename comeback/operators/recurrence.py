@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.bands import band
 from comeback.functions.text import join_fields
-from comeback.operators.keyed import join_lookup, sort_order
+from comeback.operators.keyed import sort_order, with_aggregates
 from comeback.operators.ordering import number_all
 from comeback.operators.spans import daily_spans, seen_bits
 from comeback.schema import EVENT_KIND
@@ -43,9 +43,8 @@ def time_since_first_event(events: DataFrame) -> DataFrame:
     """Every event with the `first_time` of its kind, and its `age_seconds` and `band` from then."""
     rows = events.select(*EVENT_KIND, "event_time")
     age = F.col("event_time") - F.col("first_time")
-    return join_lookup(rows, first_event_times(events), EVENT_KIND).withColumns(
-        {"age_seconds": age, "band": band(age)}
-    )
+    anchored = with_aggregates(rows, EVENT_KIND, first_time=F.min("event_time"))
+    return anchored.withColumns({"age_seconds": age, "band": band(age)})
 
 
 def numbered_lines(recurrence: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def measure_installs(
     return installs.choose_install(sources, which, scope)
 
 
-def install_masks(spans: DataFrame, which: Which = "latest", scope: Sequence[str] = ()) -> DataFrame:
+def install_masks(
+    spans: DataFrame, which: Which = "latest", scope: Sequence[str] = ()
+) -> DataFrame:
     """Each device's install with the `mask` of the bands in which it returned."""
     return measure_installs(spans, {"mask": F.bit_or(seen_bits("install_time"))}, which, scope)
 

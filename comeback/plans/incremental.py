@@ -55,7 +55,8 @@ class Tracker(ABC):
             # enough that Spark can mostly filter the stored spans without shuffling them.
             key_hash = F.xxhash64(*self.span_keys)
             touched = spans.select(key_hash.alias("touched")).distinct()
-            spans = self._spans.stored.read().join(touched, key_hash == touched.touched, "left_semi")
+            history = self._spans.stored.read()
+            spans = history.join(touched, key_hash == F.col("touched"), "left_semi")
         self._results.upsert(self._evaluate(spans), marks)
 
     def catch_up(self, log_path: str, deliveries: Iterable[DayRange]) -> None:

@@ -25,7 +25,7 @@ def _probe(spark: SparkSession, data_dir: str, name: str, days: DayRange) -> Dat
 def probe_missing_device(spark: SparkSession, data_dir: str, day: date = PROBE_DAY) -> DataFrame:
     """One day's events without any device identifier, from the named event table."""
     table, log_path = unique_name("events"), tables.path(data_dir, "attribution")
-    ingest.publish_event_table(spark, log_path, table, new_folder(spark, "events"))
+    ingest.publish_event_table(spark, log_path, table, new_folder(spark, "events"), day)
     return probes.probe(read_day_table(spark, table, DayRange.single(day)), "missing_device")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.functions import bands, devices, text, times
-from comeback.operators import installs, normalize, probes, recurrence, retention
+from comeback.operators import installs, normalize, recurrence, retention
 from comeback.plans.exports import clone_table
 from comeback.queries import definitions as sql
 from comeback.queries import tables

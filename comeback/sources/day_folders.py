@@ -1,5 +1,6 @@
 """Data laid out as `<root>/d=yyyy-MM-dd/`, where a day is the unit of reading and rerunning."""
 
+import logging
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from comeback.schema import DAY
 from comeback.sources import files
 
+logger = logging.getLogger(__name__)
+
 REPLACED = "_replaced"
 
 _DAY_FOLDER = re.compile(rf"{DAY}=(\d{{4}}-\d\d-\d\d)")
@@ -75,10 +78,12 @@ def replacing_days(spark: SparkSession, root: str, days: Iterable[date] = ()) ->
             target = day_folder(root, day)
             if day in present:
                 files.move(spark, target, day_folder(backup, day))
+                logger.info("The earlier %s is kept in %s", target, backup)
             if day in staged:
                 files.move(spark, day_folder(written, day), target)
             else:
                 files.make_folder(spark, target)
+            logger.info("Published %s", target)
 
 
 def write_days(rows: DataFrame, root: str, days: Iterable[date] = ()) -> None:

@@ -35,7 +35,7 @@ def reader_schema(spark: SparkSession, schema_file: str | None = None) -> str:
 
 
 def avro_options(spark: SparkSession, schema_file: str | None = None) -> dict[str, str]:
-    """Options that read any writer schema through one reader schema, up to a file's first damage."""
+    """Options that read any writer schema through one reader schema, up to any damage."""
     return {"avroSchema": reader_schema(spark, schema_file), "ignoreCorruptFiles": "true"}
 
 

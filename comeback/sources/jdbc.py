@@ -1,5 +1,6 @@
 """Tables in a relational database."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from comeback.schema import empty_frame
 from comeback.workspace import is_single_process, unique_name
 
+logger = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.comeback.jdbc."
 LOAD_ATTEMPTS = 3
 
@@ -79,9 +82,11 @@ def append_rows(rows: DataFrame, database: Database, table: str) -> None:
         create_table(spark, database, staging, rows.schema)
         try:
             _stage(rows, database, staging)
-            if _count_rows(spark, database, staging) == expected:
+            staged = _count_rows(spark, database, staging)
+            if staged == expected:
                 execute(spark, database, f"INSERT INTO {table} SELECT * FROM {staging}")
                 return
+            logger.warning("Staged %d rows for %s instead of %d", staged, table, expected)
         finally:
             execute(spark, database, f"DROP TABLE {staging}")
     raise RuntimeError(f"Could not stage exactly {expected} rows for {table}; it is unchanged")

@@ -91,6 +91,6 @@ def read_runs(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
 
 
 def read_run_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All runs' lines unparsed, as `(line_id, run_day, line_text)`, for output of unknown quality."""
+    """All runs' lines as `(line_id, run_day, line_text)`, for output that may not parse."""
     line_id = F.monotonically_increasing_id().alias("line_id")
     return _run_text(spark, root).select(line_id, "run_day", F.col("value").alias("line_text"))

@@ -12,7 +12,7 @@ knows what is already in the table. A table has one writer at a time.
 """
 
 import json
-import re
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from comeback.schema import empty_frame
 from comeback.sources import files
 
+logger = logging.getLogger(__name__)
+
 Marks = Mapping[str, int | bool]
 
 
@@ -41,9 +43,10 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._number: int | None = None
 
     def exists(self) -> bool:
-        return self._latest_file() is not None
+        return self._latest_number() is not None
 
     def marks(self) -> Marks:
         """What writers have recorded so far; nothing if the table does not exist."""
@@ -109,23 +112,34 @@ class VersionedTable:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
-    def _latest_file(self) -> str | None:
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        return max((name for name in names if re.fullmatch(r"\d+\.json", name)), default=None)
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010}.json"
+
+    def _latest_number(self) -> int | None:
+        """The versions are listed once; after that only the next one is looked for."""
+        if self._number is None:
+            names = files.list_names(self.spark, f"{self.path}/_versions")
+            numbers = (int(name.partition(".")[0]) for name in names if name.endswith(".json"))
+            self._number = max(numbers, default=None)
+            return self._number
+        while files.exists(self.spark, self._version_file(self._number + 1)):
+            self._number += 1
+        return self._number
 
     def _current(self) -> _Version:
-        name = self._latest_file()
-        if name is None:
+        number = self._latest_number()
+        if number is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return _Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{name}")))
+        return _Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def _publish(self, version: _Version) -> None:
-        path = f"{self.path}/_versions/{version.number:010}.json"
+        path = self._version_file(version.number)
         files.publish_text(self.spark, path, json.dumps(asdict(version)))
 
     def _commit(self, base: _Version, marks: Marks | None, **changes) -> None:
-        marks = {**base.marks, **(marks or {})}
-        self._publish(replace(base, number=base.number + 1, marks=marks, **changes))
+        all_marks = {**base.marks, **(marks or {})}
+        self._publish(replace(base, number=base.number + 1, marks=all_marks, **changes))
+        logger.info("%s is at version %d %s", self.path, base.number + 1, list(marks or ()))
 
     def _write(self, version: _Version, rows: DataFrame) -> str:
         schema, folder = StructType.fromJson(version.schema), f"part=p{uuid4().hex}"

@@ -60,7 +60,9 @@ def probe_counts_table(spark: SparkSession, path: str) -> MergedTable:
     return _running_counts(spark, path, "hour_start")
 
 
-def monitor_probes(log: DataFrame, table: MergedTable, interval: str | None = None) -> StreamingQuery:
+def monitor_probes(
+    log: DataFrame, table: MergedTable, interval: str | None = None
+) -> StreamingQuery:
     """Keep the findings of all data-quality probes counted by hour of event time."""
     counts = probes.findings_by_hour(log)
     table.stored.create(counts.schema)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,9 @@ from comeback.sources.versioned import VersionedTable
 _LAST_BATCH = "last batch"
 
 
-def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+def _reader(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
+) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
@@ -30,7 +33,9 @@ def stream_parquet(
     return _reader(spark, schema, files_per_batch).parquet(path)
 
 
-def stream_avro_log(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_avro_log(
+    spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The events of the raw Avro files in a collector's day folders, each file as it lands.
 
     A file must get its visible name only once it is closed, since it is read just once.

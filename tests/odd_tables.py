@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 from comeback.queries.tables import SCHEMAS
+from comeback.schema import IDENTIFIER_FIELDS
 from tests.builders import DAY, HOUR, START, event, install, write_parquet
 
 APPS = ["a", "a", "a", "b", "c", "A", "", "NULL", None]
@@ -38,16 +39,16 @@ def _log(rng: random.Random) -> list[dict]:
             "site_id": rng.choice(SITES),
             "ios_ifa": None,
         }
-        for field in rng.sample(["ios_ifa", "android_id", "open_udid"], rng.choice([0, *[1] * 30, 3])):
+        for field in rng.sample(IDENTIFIER_FIELDS, rng.choice([0, *[1] * 30, 3])):
             usual[field] = rng.choice(IDENTIFIERS)
         installed = rng.choice([*[origin] * 5, 0])
         rows.append(install(0, **usual, timestamp=str(installed), d=rng.choice(DAYS)))
         for _ in range(rng.randrange(10)):
-            changes = [{}] * 8 + [{"site_id": rng.choice(SITES)}, {"network_id": rng.choice(NETWORKS)}]
+            changes = [{"site_id": rng.choice(SITES)}, {"network_id": rng.choice(NETWORKS)}]
             row = event(
                 0,
                 rng.choice(ANNOTATIONS),
-                **usual | rng.choice(changes),
+                **usual | rng.choice([{}] * 8 + changes),
                 event_name=rng.choice(["open", "open", "buy\t", "NULL", None]),
                 timestamp=_timestamp(rng, origin),
             )

@@ -143,8 +143,9 @@ def test_the_reader_schema_comes_from_a_file(spark, store, tmp_path):
     schema = json.loads(reader_schema(spark))
     schema["fields"].pop()
     (tmp_path / "narrow.avsc").write_text(json.dumps(schema))
+    path = store([(1, day(0), "00", WHOLE)])
     with pytest.raises(ValueError, match="timestamp"):
-        read_log(spark, store([(1, day(0), "00", WHOLE)]), schema_file=str(tmp_path / "narrow.avsc"))
+        read_log(spark, path, schema_file=str(tmp_path / "narrow.avsc"))
 
 
 def test_other_days_are_not_opened_and_globs_work(spark, tmp_path):

@@ -6,7 +6,6 @@ from math import sqrt
 import pytest
 
 from comeback.operators import audience, probes
-from comeback.queries import definitions as sql
 from comeback.queries import devices, estimates, quality, tables
 from tests.compare import assert_same_rows, bag, connect
 

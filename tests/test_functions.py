@@ -49,7 +49,8 @@ def test_a_time_is_the_first_ten_characters_if_they_are_an_integer(spark, settin
 
 def test_days_and_hours_are_floored_before_1970(spark):
     assert evaluate(spark, [-1, 0, 3599], "long", times.hour_start) == [-3600, 0, 0]
-    assert evaluate(spark, [-1, 0], "long", times.utc_date) == [date(1969, 12, 31), date(1970, 1, 1)]
+    days = [date(1969, 12, 31), date(1970, 1, 1)]
+    assert evaluate(spark, [-1, 0], "long", times.utc_date) == days
 
 
 def test_bands_are_open_below_and_closed_above(spark):
@@ -72,7 +73,7 @@ def test_bands_are_open_below_and_closed_above(spark):
 )
 def test_device_resolution(spark, fields, device, real):
     row = frame(spark, [fields], "ios_ifa string, android_id string, open_udid string")
-    assert tuple(row.select(devices.device_id(), devices.real_identifiers()).first()) == (device, real)
+    assert row.select(devices.device_id(), devices.real_identifiers()).first() == (device, real)
 
 
 @hypothesis_settings(max_examples=15, deadline=None, database=None)

@@ -178,7 +178,7 @@ class TestIngest:
 
 class TestExports:
     @pytest.mark.parametrize("commit", [2, 3, 4, 5])
-    def test_an_export_stopped_at_any_step_loads_the_run_once(self, spark, log_path, tmp_path, commit):
+    def test_a_stop_at_any_step_loads_the_run_once(self, spark, log_path, tmp_path, commit):
         paths = str(tmp_path / "runs"), str(tmp_path / "table")
 
         def export():

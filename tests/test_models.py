@@ -91,8 +91,9 @@ class TestSmoothing:
         assert_matches_sql(result.select(*result.columns[:4]), estimates.SITE_COUNTS_SQL, data_dir)
         rows = result.collect()
         ((alpha, beta),) = {(row.prior_alpha, row.prior_beta) for row in rows}
-        self.assert_most_likely([row[2:4] for row in rows], alpha, beta)
-        expected = [(row.retained_count + alpha) / (row.install_count + alpha + beta) for row in rows]
+        counts = [(row.install_count, row.retained_count) for row in rows]
+        self.assert_most_likely(counts, alpha, beta)
+        expected = [(k + alpha) / (n + alpha + beta) for n, k in counts]
         assert [row.smoothed_rate for row in rows] == pytest.approx(expected)
 
 
@@ -164,9 +165,9 @@ class TestForecast:
         in_time = F.col("d") <= date(2014, 5, 24)
         early = forecast.forecast_young_cohorts(events.where(known)).toPandas()
         final = forecast.flag_arrivals(events.where(known | ~F.col("is_install") & in_time), 14)
-        final = final.dropna(subset="lag").groupBy(*forecast.COHORT).agg(F.sum("count").alias("flags"))
+        final = final.dropna(subset="lag").groupBy(*forecast.COHORT).sum("count")
         rows = early.merge(final.toPandas(), on=list(forecast.COHORT), how="left")
-        size, actual = rows.install_count, rows["flags"].fillna(0) / rows.install_count
+        size, actual = rows.install_count, rows["sum(count)"].fillna(0) / rows.install_count
 
         def error(rates):
             return np.average((rates - actual) ** 2, weights=size)

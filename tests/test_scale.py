@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comeback.operators import ordering
 from comeback.operators.components import connected_components
-from comeback.operators.keyed import heavy_key_test, join_lookup, join_on_keys
+from comeback.operators.keyed import heavy_key_test, join_lookup, join_on_keys, with_aggregates
 from comeback.operators.lookups import Watchlist
 from comeback.operators.recurrence import event_recurrence
 from comeback.operators.retention import install_retention, source_spans
@@ -58,6 +58,13 @@ def test_even_keys_are_not_salted(spark):
     assert heavy_key_test(spark.range(ROWS), ["id"]) is None
 
 
+def test_aggregates_beside_rows_equal_a_window(as_if_large, skewed):
+    result = with_aggregates(skewed, ["key"], total=F.sum("value"))
+    expected = F.sum("value").over(Window.partitionBy("key"))
+    assert_same_rows(result, skewed.withColumn("total", expected))
+    assert largest_partition_share(result) < 0.1
+
+
 def test_numbering_within_keys_equals_a_window(as_if_large, skewed):
     expected = F.row_number().over(Window.partitionBy("key").orderBy("value"))
     numbered = ordering.number_within(skewed, ["key"], ["value"], "n")
@@ -105,8 +112,8 @@ def test_exact_quantiles_equal_sorting(spark, times):
         values = sorted(value for k, value in rows if k == key)
         picks = (values[ceil(share * len(values)) - 1] for share in shares.values())
         expected.append((key, len(values), *picks))
-    result = ordering.exact_quantiles(frame(spark, rows, "key string, t long"), ["key"], "t", shares)
-    assert_same_rows(result, expected)
+    durations = frame(spark, rows, "key string, t long")
+    assert_same_rows(ordering.exact_quantiles(durations, ["key"], "t", shares), expected)
 
 
 def test_components_of_chains_and_hubs_that_span_many_pieces(spark):
@@ -141,7 +148,9 @@ def test_a_device_has_one_span_per_day_however_many_events_it_sends(spark):
     assert source_spans(clean(spark, [event(0)]).withColumn("event_time", seconds)).count() == 3
 
 
-@pytest.mark.parametrize("job, unread", [(install_retention, "event_name"), (event_recurrence, "site_id")])
+@pytest.mark.parametrize(
+    "job, unread", [(install_retention, "event_name"), (event_recurrence, "site_id")]
+)
 def test_the_main_jobs_scan_once_and_combine_before_shuffling(spark, small_dir, job, unread):
     plan = physical_plan(job(tables.events(spark, small_dir)))
     assert plan.count("FileScan") == 1

@@ -48,7 +48,8 @@ class TestText:
         for run_day in (day(0), day(0), day(1), day(2)):
             tsv.replace_run(rows, root, run_day)
         tsv.replace_run(rows.limit(0), root, day(1))
-        assert_same_rows(tsv.read_runs(spark, root, rows.schema), [(day(0), "a", 1), (day(2), "a", 1)])
+        runs = tsv.read_runs(spark, root, rows.schema)
+        assert_same_rows(runs, [(day(0), "a", 1), (day(2), "a", 1)])
         assert list_days(spark, root) == [day(0), day(1), day(2)]
         (kept,) = (tmp_path / REPLACED).glob(f"*/d={day(1)}")
         assert text_lines(kept) == [b"a\t1"]

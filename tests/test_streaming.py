@@ -100,7 +100,8 @@ def test_a_collectors_day_folders_can_be_streamed_from_before_the_first_file(spa
     table.create(log.schema)
     query = runner.start(log, table.path, partial(runner.append_once, table), "100 milliseconds")
     old = avro_file([event(DAY)], fields=[name for name in EVENT_FIELDS if name != "site_id"])
-    staged = [(1, day(0), "00", avro_file([event(0)])), (2, day(1), "00", old), (3, day(1), "01", b"?")]
+    current = avro_file([event(0)])
+    staged = [(1, day(0), "00", current), (2, day(1), "00", old), (3, day(1), "01", b"?")]
     try:
         for folder in Path(land(tmp_path / "staged", staged)).iterdir():
             folder.rename(root / folder.name)
