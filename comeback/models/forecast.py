@@ -27,8 +27,8 @@ COHORT = ("app_id", *SOURCE, "install_day", "flag")
 
 # An app or source starts out as if it had this many flags, exactly as expected.
 PRIOR_FLAGS = 6.0
-# The installs of one cohort rise and fall together by this much, which widens the intervals.
-COHORT_CORRELATION = 0.03
+# Keeps the interval of a very large cohort from shrinking to nothing.
+MIN_COHORT_CORRELATION = 0.001
 
 _MAX_RATE = 0.99
 
@@ -71,7 +71,7 @@ def _overall_pattern(arrivals: DataFrame, settle_days: int) -> tuple[Column, Col
             if lag is not None:
                 flagged += count
                 landed[lag] += count * (days == settle_days)
-        curve = landed.cumsum() / landed.sum()
+        curve = np.minimum(landed.cumsum() / landed.sum(), 1)
         rates += [F.lit(flag), F.lit(float((flagged + 1) / (installs @ curve + 2)))]
         curves += [F.lit(flag), F.lit(curve)]
     return F.create_map(*rates)[F.col("flag")], F.create_map(*curves)[F.col("flag")][age]
@@ -86,15 +86,8 @@ def _adjust_rate(cohorts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_on_keys(cohorts, factors, ["flag", *keys]).withColumn("rate", rate).drop("factor")
 
 
-def forecast_young_cohorts(
-    events: DataFrame, settle_days: int = 14, confidence: float = 0.9
-) -> DataFrame:
-    """Per app, source, install date and flag: the rate so far, its forecast and an interval.
-
-    A cohort is young until `settle_days` after its date, and its rate on that day is what is
-    forecast, for the installs known so far.
-    """
-    arrivals = checkpoint(flag_arrivals(events, settle_days))
+def _expectations(arrivals: DataFrame, by: Sequence[str], settle_days: int) -> DataFrame:
+    """Per cohort of `by`, the mean and variance of its flags up to now and of those to come."""
     overall_rate, landed_share = _overall_pattern(arrivals, settle_days)
     cohorts = (
         arrivals.groupBy(*COHORT, "age_days")
@@ -104,19 +97,60 @@ def forecast_young_cohorts(
         )
         .withColumns({"rate": overall_rate, "landed": landed_share})
     )
-    cohorts = _adjust_rate(_adjust_rate(cohorts, ["app_id"]), SOURCE)
 
-    installs, flagged, rate, landed = map(F.col, ("install_count", "flagged", "rate", "landed"))
+    def binomial(name: str, trials: Column, chance: Column) -> list[Column]:
+        mean = trials * chance
+        return [F.sum(mean).alias(name), F.sum(mean * (1 - chance)).alias(f"{name}_variance")]
+
+    installs, by_now = F.col("install_count"), F.col("rate") * F.col("landed")
+    later = (F.col("rate") - by_now) / (1 - by_now)
+    return (
+        _adjust_rate(_adjust_rate(cohorts, ["app_id"]), SOURCE)
+        .groupBy(*by, "install_day", "flag", "age_days")
+        .agg(
+            F.sum(installs).alias("install_count"),
+            F.sum("flagged").alias("flagged"),
+            *binomial("by_now", installs, by_now),
+            *binomial("to_come", installs - F.col("flagged"), later),
+        )
+    )
+
+
+def _cohort_correlation(cohorts: DataFrame) -> Column:
+    """How much a cohort's installs rise and fall together, from their scatter beyond chance."""
+    variance = F.col("by_now_variance")
+    excess = F.sum((F.col("flagged") - F.col("by_now")) ** 2 - variance)
+    estimate = F.try_divide(excess, F.sum(variance * (F.col("install_count") - 1)))
+    return cohorts.agg(F.greatest(estimate, F.lit(MIN_COHORT_CORRELATION))).scalar()
+
+
+def forecast_young_cohorts(
+    events: DataFrame,
+    by: Sequence[str] = ("app_id", *SOURCE),
+    settle_days: int = 14,
+    confidence: float = 0.9,
+) -> DataFrame:
+    """Per young cohort and flag: the rate so far, its forecast and an interval.
+
+    A cohort is an install date within `by`, which may be any of app, network and site. It is young
+    until `settle_days` after that date. What is forecast is its rate on that day, for the installs
+    known so far.
+    """
+    arrivals = checkpoint(flag_arrivals(events, settle_days))
+    cohorts = checkpoint(_expectations(arrivals, by, settle_days))
+
+    installs, flagged, to_come = map(F.col, ("install_count", "flagged", "to_come"))
     pending = installs - flagged
-    chance = rate * (1 - landed) / (1 - rate * landed)
-    to_come = pending * chance
-    deviation = F.sqrt(to_come * (1 - chance) * (1 + (pending - 1) * COHORT_CORRELATION))
+    inflation = 1 + F.greatest(pending - 1, F.lit(0)) * _cohort_correlation(cohorts)
+    deviations = NormalDist().inv_cdf((1 + confidence) / 2)
     # Flags come in whole numbers, hence the continuity correction of a half.
-    margin = NormalDist().inv_cdf((1 + confidence) / 2) * deviation - 0.5
+    margin = deviations * F.sqrt(F.col("to_come_variance") * inflation) - 0.5
     fewest = F.least(F.greatest(F.floor(to_come - margin), F.lit(0)), to_come)
     most = F.greatest(F.least(F.ceil(to_come + margin), pending), to_come)
     return cohorts.where(F.col("age_days") < settle_days).select(
-        *COHORT,
+        *by,
+        "install_day",
+        "flag",
         "install_count",
         (flagged / installs).alias("observed_rate"),
         ((flagged + to_come) / installs).alias("forecast_rate"),

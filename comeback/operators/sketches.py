@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.operators import installs
@@ -26,7 +26,7 @@ def daily_device_sketches(events: DataFrame, key: str) -> DataFrame:
     return identified(events).groupBy(key, DAY).agg(sketch.alias("sketch"))
 
 
-def _merged_estimate():
+def _merged_estimate() -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_devices")
 
 
@@ -70,24 +70,19 @@ def frequent_identifiers(log: DataFrame, min_share: float = 0.001) -> DataFrame:
     # Tracking k items bounds the error by 2.7 / k of the rows.
     tracked, reported = ceil(12 / min_share), ceil(2 / min_share) + 1
 
-    def each_field(function: str, size: int):
-        return [
-            F.call_function(function, F.col(name), F.lit(size)).alias(name)
-            for name in IDENTIFIER_FIELDS
-        ]
+    def top_k(step: str, column: Column, size: int) -> Column:
+        return F.call_function(f"approx_top_k_{step}", column, F.lit(size))
 
-    # Spark cannot merge no sketches at all, so an uncounted row stands in for an empty log.
-    filler = log.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
+    sketches = (top_k("accumulate", F.col(name), tracked).alias(name) for name in IDENTIFIER_FIELDS)
+    merged = top_k("combine", F.col("sketch"), tracked)
     return (
-        log.withColumn("rows", F.lit(1))
-        .unionByName(filler, allowMissingColumns=True)
-        .withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        log.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("group")
-        .agg(F.sum("rows").alias("rows"), *each_field("approx_top_k_accumulate", tracked))
-        .agg(F.sum("rows").alias("rows"), *each_field("approx_top_k_combine", tracked))
-        .select("rows", *each_field("approx_top_k_estimate", reported))
-        .unpivot("rows", list(IDENTIFIER_FIELDS), "field_name", "items")
-        .select("rows", "field_name", F.inline("items"))
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(IDENTIFIER_FIELDS), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+        .select("rows", "field_name", F.inline(top_k("estimate", F.col("sketch"), reported)))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * min_share * 0.75))
         .select("field_name", F.col("item").alias("id_value"), F.col("count").alias("approx_count"))
     )

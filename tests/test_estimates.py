@@ -6,6 +6,7 @@ from math import sqrt
 import pytest
 
 from comeback.operators import audience, probes
+from comeback.operators.sketches import frequent_identifiers
 from comeback.queries import devices, estimates, quality, tables
 from tests.compare import assert_same_rows, bag, connect
 
@@ -45,7 +46,7 @@ def test_age_quantiles(spark, data_dir):
             assert first - count / 500 - 1 <= share * count <= last + count / 500 + 1
 
 
-def test_frequent_identifiers(spark, data_dir):
+def test_frequent_identifiers(spark, data_dir, as_if_large):
     rows = tables.log(spark, data_dir).count()
     exact = connect(data_dir).sql(estimates.IDENTIFIER_COUNTS_SQL).fetchall()
     exact = {(field, value): count for field, value, count in exact}
@@ -56,6 +57,18 @@ def test_frequent_identifiers(spark, data_dir):
         assert abs(estimate - exact[field, value]) <= rows / 4000
 
 
+def test_frequent_identifiers_among_far_more_values_than_a_sketch_holds(spark):
+    log = spark.range(600_000, numPartitions=6).selectExpr(
+        "CASE WHEN id % 1000 = 0 THEN 'spread' WHEN id % 2100 = 1 THEN 'rare' "
+        "WHEN id <= 601 THEN 'early' ELSE string(id) END AS ios_ifa",
+        "string(id) AS android_id",
+        "string(NULL) AS open_udid",
+    )
+    found = {row.id_value: row.approx_count for row in frequent_identifiers(log).collect()}
+    assert found == pytest.approx({"spread": 600, "early": 600}, abs=150)
+    assert frequent_identifiers(log.where("ios_ifa = ''")).count() == 0
+
+
 def test_the_sample_is_a_tenth_of_the_devices_with_all_their_rows(spark, medium_dir):
     log = tables.log(spark, medium_dir)
     everyone = audience.sample_devices(log, share=1).collect()

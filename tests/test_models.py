@@ -158,15 +158,16 @@ class TestFraud:
 
 
 class TestForecast:
-    def test_forecasts_made_two_weeks_early_come_true(self, spark, large_dir):
-        events = tables.events(spark, large_dir)
+    @pytest.mark.parametrize("by", [["app_id", "network_id", "site_id"], ["network_id"]], ids=len)
+    def test_forecasts_made_two_weeks_early_come_true(self, spark, large_dir, by):
+        events, cohort = tables.events(spark, large_dir), [*by, "install_day", "flag"]
         # Later installs would move devices between cohorts, so only later returns are revealed.
         known = F.col("d") <= date(2014, 5, 10)
         in_time = F.col("d") <= date(2014, 5, 24)
-        early = forecast.forecast_young_cohorts(events.where(known)).toPandas()
+        early = forecast.forecast_young_cohorts(events.where(known), by).toPandas()
         final = forecast.flag_arrivals(events.where(known | ~F.col("is_install") & in_time), 14)
-        final = final.dropna(subset="lag").groupBy(*forecast.COHORT).sum("count")
-        rows = early.merge(final.toPandas(), on=list(forecast.COHORT), how="left")
+        final = final.dropna(subset="lag").groupBy(*cohort).sum("count")
+        rows = early.merge(final.toPandas(), on=cohort, how="left")
         size, actual = rows.install_count, rows["sum(count)"].fillna(0) / rows.install_count
 
         def error(rates):
