@@ -22,7 +22,7 @@ from comeback.schema import LOG_SCHEMA, RETENTION_SCHEMA
 from comeback.session import build_session
 from comeback.sources import jdbc, tsv
 from comeback.sources.day_folders import DayRange, list_days
-from comeback.sources.event_log import holds_parquet_events, read_log
+from comeback.sources.event_log import read_log
 from comeback.sources.versioned import VersionedTable
 from comeback.streaming import jobs
 from comeback.streaming.runner import stream_avro_log, stream_parquet
@@ -70,10 +70,14 @@ def update_retention(
 
 
 def stream_retention(
-    spark: SparkSession, log_path: str, tracker_path: str, interval: str | None = None
+    spark: SparkSession,
+    log_format: str,
+    log_path: str,
+    tracker_path: str,
+    interval: str | None = None,
 ) -> None:
-    """Take a log's new files into a stored retention table, once or at an interval."""
-    if holds_parquet_events(spark, log_path):
+    """Take a `parquet` or `avro` log's new files into a retention table, once or repeatedly."""
+    if log_format == "parquet":
         log = stream_parquet(spark, log_path, LOG_SCHEMA)
     else:
         log = stream_avro_log(spark, log_path)
@@ -121,7 +125,7 @@ COMMANDS: dict[str, Callable] = {
 }
 
 _PARSERS = {date: date.fromisoformat, int: int}
-_CHOICES = {"probe": probes.PROBES, "query": QUERIES}
+_CHOICES = {"probe": probes.PROBES, "query": QUERIES, "log_format": ("parquet", "avro")}
 
 
 def _value_type(parameter: inspect.Parameter) -> type:

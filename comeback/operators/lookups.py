@@ -76,11 +76,11 @@ class Watchlist:
             return seen.join(F.broadcast(self._devices), list(DEVICE), "left_semi")
         return seen
 
-    def answer(self, per_device: DataFrame, how: str = "inner") -> DataFrame:
+    def answer(self, aggregated: DataFrame) -> DataFrame:
         """Hand aggregated sightings to the requests for their device, by `lookup_id`."""
         if self._is_small:
-            return self._requests.join(per_device, list(DEVICE), how).drop(*DEVICE)
-        return join_lookup(self._requests, per_device, DEVICE, how).drop(*DEVICE)
+            return F.broadcast(self._requests).join(aggregated, list(DEVICE)).drop(*DEVICE)
+        return join_lookup(self._requests, aggregated, DEVICE).drop(*DEVICE)
 
     def counts(self, log: DataFrame) -> DataFrame:
         """Every request with its `event_count` and the `first_day` and `last_day` of a match."""
@@ -93,4 +93,9 @@ class Watchlist:
                 F.max(DAY).alias("last_day"),
             )
         )
-        return self.answer(per_device, "left").fillna(0, ["event_count"])
+        if self._is_small:
+            # Only requested devices were counted, so there are no more counts than requests.
+            answered = self._requests.join(F.broadcast(per_device), list(DEVICE), "left")
+        else:
+            answered = join_lookup(self._requests, per_device, DEVICE, "left")
+        return answered.drop(*DEVICE).fillna(0, ["event_count"])

@@ -8,7 +8,7 @@ from comeback.operators.normalize import normalize
 from comeback.operators.recurrence import event_recurrence
 from comeback.operators.retention import install_retention, sliding_retention
 from comeback.schema import DEVICE, EVENT_KIND, RECURRENCE_SCHEMA, RETENTION_SCHEMA
-from comeback.sources import tsv
+from comeback.sources import files, tsv
 from comeback.sources.day_folders import DayRange, distinct_days, list_days
 from comeback.sources.event_log import read_log
 
@@ -18,13 +18,15 @@ RUN_WINDOW_DAYS = 8
 
 def retention_to_text(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the install retention of a whole log to a new folder."""
-    tsv.write_tsv(install_retention(normalize(read_log(spark, input_path))), output_path, DEVICE)
+    with files.creating(spark, output_path) as draft:
+        tsv.write_tsv(install_retention(normalize(read_log(spark, input_path))), draft, DEVICE)
     return tsv.read_tsv(spark, output_path, RETENTION_SCHEMA)
 
 
 def recurrence_to_text(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the event recurrence of a whole log to a new folder."""
-    tsv.write_tsv(event_recurrence(normalize(read_log(spark, input_path))), output_path, EVENT_KIND)
+    with files.creating(spark, output_path) as draft:
+        tsv.write_tsv(event_recurrence(normalize(read_log(spark, input_path))), draft, EVENT_KIND)
     return tsv.read_tsv(spark, output_path, RECURRENCE_SCHEMA)
 
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from comeback.functions import bands, devices, text, times
 from comeback.operators import installs, normalize, recurrence, retention
+from comeback.operators.probes import EXAMPLES_PER_PROBE
 from comeback.plans.exports import clone_table
 from comeback.queries import definitions as sql
 from comeback.queries import tables
+from comeback.queries.quality import probe_organic
 from comeback.queries.retention import INSTALL_RETENTION_SQL, RETENTION_INCREMENTAL_SQL
 from comeback.schema import DEVICE, DEVICE_SOURCE, IDENTIFIER_FIELDS, RETENTION_FIELDS
 from comeback.sources import tsv
@@ -167,6 +169,11 @@ WITH {sql.ATTRIBUTION}
 SELECT {sql.SPELT_RETENTION_FIELDS} FROM outcomes WHERE mask > 0 ORDER BY 1, 2"""
 
 
+def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any twenty organic events of the log's first day: the quickest look at a probe."""
+    return probe_organic(spark, data_dir).limit(EXAMPLES_PER_PROBE)
+
+
 def retention_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with its flags packed into a mask, which is null if a flag is."""
     return retention.flags_to_mask(tables.facts(spark, data_dir))

@@ -51,7 +51,7 @@ def _parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
         unknown = file
     # Read as Avro, these would all be skipped as damaged, and a run would be replaced by nothing.
     if unknown:
-        raise ValueError(f"{path} holds neither Parquet nor Avro files, but such as {unknown}")
+        raise ValueError(f"{path} holds neither Parquet nor Avro files; see {unknown}")
     return None
 
 

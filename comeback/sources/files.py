@@ -42,7 +42,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if file_system.exists(destination):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} already exists")
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
@@ -97,3 +97,15 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     finally:
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def creating(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a path to write a folder to, which becomes the new folder `path` when complete."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+    file_system, location = _locate(spark, path)
+    parent = file_system.makeQualified(location).getParent().toString()
+    with staging_folder(spark, parent) as staging:
+        yield f"{staging}/folder"
+        move(spark, f"{staging}/folder", path)

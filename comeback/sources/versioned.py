@@ -52,9 +52,6 @@ class VersionedTable:
         """What writers have recorded so far; nothing if the table does not exist."""
         return self._current().marks if self.exists() else {}
 
-    def schema(self) -> StructType:
-        return StructType.fromJson(self._current().schema)
-
     def part_count(self) -> int:
         return len(self._current().parts)
 
@@ -94,6 +91,14 @@ class VersionedTable:
         folder = self._write(version, rows)
         self._commit(version, marks, parts={folder: folder})
 
+    def combine_newest(self, count: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the `count` parts that were added last with one that `combine` makes of them."""
+        version = self._current()
+        parts = list(version.parts.items())
+        newest = self._read(version, [folder for _, folder in parts[-count:]])
+        folder = self._write(version, combine(newest))
+        self._commit(version, None, parts={**dict(parts[:-count]), folder: folder})
+
     def delete_where(self, condition: Column, marks: Marks | None = None) -> None:
         """Delete the rows for which `condition` is true; as in SQL, null is not true."""
         self.overwrite(self.read().where(~condition.eqNullSafe(True)), marks)
@@ -107,7 +112,7 @@ class VersionedTable:
         self._commit(version, marks, schema={**version.schema, "fields": kept})
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped writes, for the site's own clean-up."""
+        """Folders of earlier versions and stopped writes, which can be expired."""
         used = set(self._current().parts.values())
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
@@ -158,9 +163,9 @@ class VersionedTable:
 class MergedTable:
     """A keyed table that is updated by appending only the rows that changed.
 
-    `merge` reduces several rows of a key to the current one. It runs on reading, and for good
-    whenever more than `max_parts` updates have piled up, so an update costs in proportion to its
-    own size rather than the table's.
+    `merge` reduces several rows of a key to the current one. It runs on reading, and also compacts
+    the table in tiers: every `fan_in` updates become one part, every `fan_in` of those a larger
+    one, and so on. The parts stay few, and a row is rewritten only once per tier.
     """
 
     def __init__(
@@ -168,18 +173,22 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
+        fan_in: int = 8,
     ) -> None:
+        if fan_in < 2:
+            raise ValueError("Compaction must combine at least two parts")
         self.stored = VersionedTable(spark, path)
         self._merge = merge
-        self._max_parts = max_parts
+        self._fan_in = fan_in
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Merge in `rows`, which hold each key at most once, and return them as stored."""
         self.stored.create(rows.schema)
-        written = self.stored.append(rows, marks)
-        if self.stored.part_count() > self._max_parts:
-            self.stored.overwrite(self.read())
+        updates = self.stored.marks().get("updates", 0) + 1
+        written = self.stored.append(rows, {**(marks or {}), "updates": updates})
+        while updates % self._fan_in == 0:
+            self.stored.combine_newest(self._fan_in, self._merge)
+            updates //= self._fan_in
         return written
 
     def read(self) -> DataFrame:

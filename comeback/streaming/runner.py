@@ -13,6 +13,9 @@ from comeback.sources import files
 from comeback.sources.event_log import AVRO_FORMAT, avro_options
 from comeback.sources.versioned import VersionedTable
 
+# A backlog is taken in batches of at most this size, which is all that a stop can undo.
+MAX_BATCH_BYTES = 2**38
+
 _LAST_BATCH = "last batch"
 
 
@@ -20,7 +23,9 @@ def _reader(
     spark: SparkSession, schema: StructType, files_per_batch: int | None
 ) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 def stream_parquet(

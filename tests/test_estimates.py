@@ -7,7 +7,7 @@ import pytest
 
 from comeback.operators import audience, probes
 from comeback.operators.sketches import frequent_identifiers
-from comeback.queries import devices, estimates, quality, tables
+from comeback.queries import devices, estimates, quality, steps, tables
 from tests.compare import assert_same_rows, bag, connect
 
 
@@ -90,3 +90,9 @@ def test_probe_examples_are_twenty_real_findings_or_all(spark, request, tables_d
         found = bag(probes.probe(tables.log(spark, data_dir), name))
         assert shown <= found
         assert shown.total() == min(20, found.total())
+
+
+def test_a_limited_probe_returns_twenty_of_its_findings(spark, odd_dir):
+    shown = bag(steps.limit_rows(spark, odd_dir))
+    assert shown <= bag(quality.probe_organic(spark, odd_dir))
+    assert shown.total() == 20

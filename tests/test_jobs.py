@@ -1,7 +1,6 @@
 """The batch jobs from input to stored output, with reruns and stops in between."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from comeback import cli
 from comeback.plans import exports, ingest, text_runs
@@ -14,7 +13,7 @@ from comeback.schema import (
     RETENTION_FIELDS,
     RETENTION_SCHEMA,
 )
-from comeback.sources import files
+from comeback.sources import files, tsv
 from comeback.sources.catalog import read_day_table
 from comeback.sources.day_folders import DayRange, read_days, write_days
 from comeback.sources.versioned import VersionedTable
@@ -57,9 +56,11 @@ def result_line(line_id, run, device, flags="1\t0\t0"):
 
 class TestCommandLine:
     def test_retention_goes_from_an_input_to_a_new_output(self, spark, log_path, tmp_path):
+        with stop_at(tsv, "write_tsv", call=1, after=True):
+            cli.main(["retention", log_path, str(tmp_path / "out")])
         cli.main(["retention", log_path, str(tmp_path / "out")])
         assert text_lines(tmp_path / "out") == LINES
-        with pytest.raises(AnalysisException, match="already exists"):
+        with pytest.raises(FileExistsError, match="already exists"):
             cli.main(["retention", log_path, str(tmp_path / "out")])
 
     @pytest.mark.parametrize(

@@ -13,8 +13,9 @@ from comeback.operators import ordering
 from comeback.operators.components import connected_components
 from comeback.operators.keyed import heavy_key_test, join_lookup, join_on_keys, with_aggregates
 from comeback.operators.lookups import Watchlist
-from comeback.operators.recurrence import event_recurrence
+from comeback.operators.recurrence import event_recurrence, kind_spans
 from comeback.operators.retention import install_retention, source_spans
+from comeback.operators.spans import merge_spans
 from comeback.queries import tables
 from comeback.queries.catalogue import QUERIES
 from tests.builders import DAY, START, clean, event, frame
@@ -148,6 +149,13 @@ def test_a_device_has_one_span_per_day_however_many_events_it_sends(spark):
     assert source_spans(clean(spark, [event(0)]).withColumn("event_time", seconds)).count() == 3
 
 
+@pytest.mark.parametrize("to_spans", [source_spans, kind_spans])
+def test_spans_of_overlapping_deliveries_merge_into_those_of_the_whole(spark, odd_dir, to_spans):
+    events = tables.events(spark, odd_dir)
+    early, late = (to_spans(events.where(days)) for days in ("day(d) < 25", "day(d) > 21"))
+    assert_same_rows(merge_spans(early.unionByName(late)), to_spans(events))
+
+
 @pytest.mark.parametrize(
     "job, unread", [(install_retention, "event_name"), (event_recurrence, "site_id")]
 )

@@ -110,10 +110,11 @@ class TestVersionedTable:
 
     def test_merged_tables_compact_without_changing_their_rows(self, spark, tmp_path):
         greatest = partial(pick_per_key, keys=["name"], order=["number"])
-        table = MergedTable(spark, str(tmp_path), greatest, max_parts=2)
-        for update in ([("a", 1), ("b", 5)], [("a", 3)], [("b", 4), (None, 0)], [(None, 1)]):
+        table = MergedTable(spark, str(tmp_path), greatest, fan_in=2)
+        updates = [("a", 1), ("b", 5)], [("a", 3)], [("b", 4), (None, 0)], [("a", 2)], [(None, 1)]
+        for update, parts in zip(updates, [1, 1, 2, 1, 2]):
             table.upsert(frame(spark, update, PAIRS))
-            assert table.stored.part_count() <= 2
+            assert table.stored.part_count() == parts
         assert_same_rows(table.read(), [("a", 3), ("b", 5), (None, 1)])
 
 
