@@ -93,10 +93,13 @@ def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None
         result.show(truncate=False)
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def list_queries() -> None:
     """Print the ready-made queries with their purposes."""
-    for name, query in QUERIES.items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:32}{_summary(query)}" for name, query in QUERIES.items()))
 
 
 COMMANDS: dict[str, Callable] = {
@@ -137,8 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="comeback", description="Retention jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, job in COMMANDS.items():
-        purpose = inspect.getdoc(job)
-        subparser = commands.add_parser(command, help=purpose.splitlines()[0], description=purpose)
+        subparser = commands.add_parser(command, help=_summary(job), description=job.__doc__)
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.annotation is SparkSession:
                 continue

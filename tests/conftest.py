@@ -2,8 +2,10 @@ import os
 
 import pytest
 
+from comeback.queries.tables import SCHEMAS
 from comeback.session import build_session
 from tests import odd_tables
+from tests.builders import write_parquet
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -55,6 +57,14 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        write_parquet(folder / f"{name}.parquet", [], schema)
+    return str(folder)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

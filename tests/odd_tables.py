@@ -5,12 +5,24 @@ boundaries, and one row is repeated often enough to count as a heavy key.
 """
 
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 from pathlib import Path
 
+from comeback.queries.devices import TEST_APP, TEST_HANDSET
 from comeback.queries.tables import SCHEMAS
-from comeback.schema import IDENTIFIER_FIELDS
-from tests.builders import DAY, HOUR, START, event, install, write_parquet
+from comeback.schema import EVENT_FIELDS, IDENTIFIER_FIELDS
+from tests.builders import (
+    DAY,
+    HOUR,
+    START,
+    avro_block,
+    avro_file,
+    avro_header,
+    event,
+    install,
+    write_parquet,
+)
 
 APPS = ["a", "a", "a", "b", "c", "A", "", "NULL", None]
 NETWORKS = ["n", "n", "n", "m", "", "NULL", None, None]
@@ -55,10 +67,28 @@ def _log(rng: random.Random) -> list[dict]:
             rows += [row | {"d": rng.choice(DAYS)} for _ in range(rng.choice([1, 1, 1, 2]))]
     heavy = {"app_id": "a", "ios_ifa": "00-00", "open_udid": "00-00", "network_id": None}
     rows += [install(8 * DAY, **heavy)] + [event(9 * DAY + 1, **heavy, d=DAYS[-1])] * 14_000
+    traced = {"app_id": TEST_APP, "android_id": TEST_HANDSET, "open_udid": TEST_HANDSET}
+    rows += [event(-days * DAY, network_id=n, **traced) for days in (1, 2) for n in NETWORKS]
     rng.shuffle(rows)
     return rows
 
 
+def _landed_files(rng: random.Random, log: list[dict]) -> list[tuple]:
+    """The log's events again as Avro files of three schemas, some of which end in damage."""
+    old = [name for name in reversed(EVENT_FIELDS) if name != "site_id"]
+    layouts = [EVENT_FIELDS, ["kit_version", *EVENT_FIELDS], old]
+    grouped = defaultdict(list)
+    for row in log:
+        grouped[row["d"], rng.randrange(2 + (row["site_id"] is None))].append(row)
+    files = []
+    for (landed, layout), rows in grouped.items():
+        encoding = {"fields": layouts[layout], "codec": rng.choice(["null", "deflate"])}
+        damage = rng.choice([b"", avro_block(rows, **encoding)[:-17]])
+        files.append((landed, "00", avro_file(rows[:1], rows[1:], **encoding) + damage))
+        files.append((landed, "01", rng.choice([b"", b"try again", avro_header()])))
+    return [(file_id, *file) for file_id, file in enumerate(files)]
+
+
 def _result(rng: random.Random, flags: list) -> list:
     pools = [APPS, [*IDENTIFIERS[-12:], None], NETWORKS, SITES, flags, flags, flags]
     return [rng.choice(pool) for pool in pools]
@@ -71,10 +101,12 @@ def _line(rng: random.Random) -> str:
 
 
 def write(folder: Path, seed: int = 7) -> None:
-    """Write all standard tables but the Avro files to `folder`, each as three Parquet files."""
+    """Write all standard tables to `folder`, each as three Parquet files."""
     rng = random.Random(seed)
+    log = _log(rng)
     tables = {
-        "attribution": _log(rng),
+        "attribution": log,
+        "landed_files": _landed_files(rng, log),
         "fact_user_retention": [
             (*_result(rng, [0, 0, 1, 1, 2, None]), rng.choice(["ios_ifa", "NULL", None]))
             for _ in range(300)

@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from comeback.operators.audits import landed_file_audit
 from comeback.queries import devices, quality, recurrence, retention, streams, tables
+from comeback.queries.tables import RUN_FIRST_DAY, RUN_LAST_DAY
 from comeback.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA
 from comeback.sources.avro_bytes import AvroFile
 from comeback.sources.day_folders import DayRange
@@ -156,34 +158,37 @@ def test_other_days_are_not_opened_and_globs_work(spark, tmp_path):
     assert read_log(spark, f"{root}/d=2014-05-22").count() == 3
 
 
-class TestSampleFiles:
-    """The queries over packed files against Spark's own Avro source over the same files."""
+def test_packed_sample_files_decode_as_sparks_own_source_reads_them(spark, medium_dir, tmp_path):
+    files = tables.read(spark, medium_dir, "landed_files")
+    unpacked = read_log(spark, land(tmp_path, files.collect()))
+    file_id = F.regexp_extract(F.input_file_name(), r"(\d+)\.avro$", 1).cast("long")
+    assert_same_rows(decode_files(files), unpacked.select(file_id, "*"))
 
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def unpacked(spark, medium_dir, tmp_path_factory):
-        files = tables.read(spark, medium_dir, "landed_files").collect()
-        return read_log(spark, land(tmp_path_factory.mktemp("landed"), files))
+
+class TestQueriesOverFiles:
+    """The odd tables hold the same events twice, as a log and as files."""
 
     @pytest.mark.parametrize("query", [quality.load_landed_files, streams.stream_landed_files])
-    def test_loaded_events(self, spark, medium_dir, unpacked, query):
-        file_id = r"CAST(regexp_extract(input_file_name(), '(\\d+).avro$') AS BIGINT)"
-        assert_same_rows(query(spark, medium_dir), unpacked.selectExpr(file_id, "*"))
+    def test_loaded_events(self, spark, odd_dir, query):
+        assert_same_rows(query(spark, odd_dir).drop("file_id"), tables.log(spark, odd_dir))
 
-    def test_audited_records(self, spark, medium_dir, unpacked):
-        audit = quality.landed_file_audit(spark, medium_dir)
-        assert audit.groupBy().sum("record_count").first()[0] == unpacked.count()
+    def test_audited_records(self, spark, odd_dir):
+        audit = quality.landed_file_audit(spark, odd_dir).collect()
+        assert {row.status for row in audit} == {"ok", "damaged", "unreadable"}
+        assert sum(row.record_count for row in audit) == tables.log(spark, odd_dir).count()
 
     @pytest.mark.parametrize(
         "query, last_day, statement",
         [
-            (retention.retention_from_landed_files, 27, retention.INSTALL_RETENTION_SQL),
-            (recurrence.recurrence_day_run, 20, recurrence.EVENT_RECURRENCE_SQL),
-            (devices.count_device_events, 20, devices.TEST_HANDSET_EVENT_COUNT_SQL),
+            (retention.retention_from_landed_files, RUN_LAST_DAY, retention.INSTALL_RETENTION_SQL),
+            (recurrence.recurrence_day_run, RUN_FIRST_DAY, recurrence.EVENT_RECURRENCE_SQL),
+            (devices.count_device_events, RUN_FIRST_DAY, devices.TEST_HANDSET_EVENT_COUNT_SQL),
         ],
         ids=["retention", "recurrence", "count"],
     )
-    def test_runs(self, spark, medium_dir, unpacked, tmp_path, query, last_day, statement):
-        days = unpacked.where(f"d BETWEEN '2014-05-20' AND '2014-05-{last_day}'")
+    def test_runs(self, spark, odd_dir, tmp_path, query, last_day, statement):
+        days = tables.log(spark, odd_dir).where(DayRange(RUN_FIRST_DAY, last_day).condition())
         days.write.parquet(tables.path(str(tmp_path), "attribution"))
-        assert_matches_sql(query(spark, medium_dir), statement, str(tmp_path))
+        result = query(spark, odd_dir)
+        assert_matches_sql(result, statement, str(tmp_path))
+        assert any(row[-1] for row in result.collect())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from comeback.models import forecast, fraud, late_return, segments, smoothing
 from comeback.queries import estimates, tables
 from tests.builders import DAY, HOUR, clean, day, event, frame, install
-from tests.compare import assert_matches_sql, connect
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 
 
 def roc_area(scores: pd.Series, labels: pd.Series) -> float:
@@ -22,6 +22,12 @@ def roc_area(scores: pd.Series, labels: pd.Series) -> float:
 
 
 class TestLateReturn:
+    def test_odd_installs_get_their_labels_and_a_probability(self, spark, odd_dir):
+        known = connect(odd_dir).sql(estimates.LATE_RETURN_LABELS_SQL).fetchall()
+        scored = estimates.predict_late_return(spark, odd_dir).collect()
+        assert_same_rows((row[:4] for row in scored), (row[:4] for row in known))
+        assert all(0 < row.score < 1 for row in scored)
+
     @pytest.mark.parametrize("tables_dir", ["medium_dir", "large_dir"])
     def test_held_out_scores_beat_simple_rules(self, spark, request, tables_dir):
         data_dir = request.getfixturevalue(tables_dir)

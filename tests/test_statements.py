@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement returns what DuckDB makes of that statement."""
+"""Queries return what DuckDB makes of their SQL statements, and all cope with empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,16 +9,24 @@ from tests.compare import assert_matches_sql, connect
 
 STATED = [name for name in QUERIES if statement(name)]
 MAIN_JOBS = ["install_retention", "event_recurrence", "retention_export", "link_device_identifiers"]
-CASES = [(name, "odd") for name in STATED] + [(name, "sample") for name in MAIN_JOBS]
+CASES = [
+    *((name, "odd") for name in STATED),
+    *((name, "sample") for name in MAIN_JOBS),
+    *((name, "empty") for name in QUERIES),
+]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, medium_dir):
+def comparisons(request, spark, odd_dir, medium_dir, empty_dir):
     """The selected cases, running side by side: each mostly waits for its own small jobs."""
-    folders = {"odd": odd_dir, "sample": medium_dir}
+    folders = {"odd": odd_dir, "sample": medium_dir, "empty": empty_dir}
 
     def compare(name: str, tables: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), statement(name), folders[tables])
+        result = QUERIES[name](spark, folders[tables])
+        if name in STATED:
+            assert_matches_sql(result, statement(name), folders[tables])
+        else:
+            assert result.collect() in ([], [(0,)])
 
     selected = [
         item.callspec.params["case"]

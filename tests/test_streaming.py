@@ -17,6 +17,11 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stop_at
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(settings):
+    settings({"spark.sql.shuffle.partitions": "3"})
+
+
 @pytest.fixture
 def batches(spark, odd_dir):
     """A standard table as a stream of three batches."""
