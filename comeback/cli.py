@@ -15,17 +15,16 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import lookups, probes
-from comeback.plans import exports, ingest, reach, text_runs
+from comeback.plans import exports, ingest, reach, scoring, text_runs
 from comeback.plans.incremental import RetentionTracker
 from comeback.queries.catalogue import QUERIES
-from comeback.schema import LOG_SCHEMA, RETENTION_SCHEMA
+from comeback.schema import DEVICE, RETENTION_SCHEMA
 from comeback.session import build_session
-from comeback.sources import jdbc, tsv
+from comeback.sources import files, jdbc, tsv
 from comeback.sources.day_folders import DayRange, list_days
 from comeback.sources.event_log import read_log
 from comeback.sources.versioned import VersionedTable
-from comeback.streaming import jobs
-from comeback.streaming.runner import stream_avro_log, stream_parquet
+from comeback.streaming import commands as streaming
 
 
 def show_probe(
@@ -69,19 +68,12 @@ def update_retention(
     RetentionTracker(spark, tracker_path).catch_up(log_path, [DayRange(first_day, last_day)])
 
 
-def stream_retention(
-    spark: SparkSession,
-    log_format: str,
-    log_path: str,
-    tracker_path: str,
-    interval: str | None = None,
-) -> None:
-    """Take a `parquet` or `avro` log's new files into a retention table, once or repeatedly."""
-    if log_format == "parquet":
-        log = stream_parquet(spark, log_path, LOG_SCHEMA)
-    else:
-        log = stream_avro_log(spark, log_path)
-    jobs.track(log, RetentionTracker(spark, tracker_path), interval).awaitTermination()
+def tracked_retention_to_text(spark: SparkSession, tracker_path: str, output_path: str) -> None:
+    """Write the current retained devices of a stored retention table to a new text folder."""
+    if not files.exists(spark, tracker_path):
+        raise SystemExit(f"There is no retention table at {tracker_path}")
+    with files.creating(spark, output_path) as draft:
+        tsv.write_tsv(RetentionTracker(spark, tracker_path).retained(), draft, DEVICE)
 
 
 def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None = None) -> None:
@@ -109,7 +101,7 @@ COMMANDS: dict[str, Callable] = {
     "recurrence-run": text_runs.recurrence_run,
     "backfill": text_runs.backfill_retention,
     "update-retention": update_retention,
-    "stream-retention": stream_retention,
+    "dump-retention": tracked_retention_to_text,
     "probe": show_probe,
     "count-device": count_device,
     "load-files": ingest.load_landed_files,
@@ -123,12 +115,21 @@ COMMANDS: dict[str, Callable] = {
     "export-database": export_run_to_database,
     "upsert-lines": exports.upsert_result_lines,
     "collapse": exports.store_collapsed_facts,
+    "train-model": scoring.train_late_return,
+    "score-installs": scoring.score_installs,
+    "stream-retention": streaming.retention,
+    "stream-recurrence": streaming.recurrence,
+    "stream-probes": streaming.probes,
+    "stream-dedup": streaming.dedup,
+    "stream-watch": streaming.watch,
+    "stream-files": streaming.landed_files,
+    "stream-lines": streaming.result_lines,
     "query": run_query,
     "list": list_queries,
 }
 
 _PARSERS = {date: date.fromisoformat, int: int}
-_CHOICES = {"probe": probes.PROBES, "query": QUERIES, "log_format": ("parquet", "avro")}
+_CHOICES = {"probe": probes.PROBES, "query": QUERIES, "log_format": streaming.LOG_FORMATS}
 
 
 def _value_type(parameter: inspect.Parameter) -> type:
@@ -144,9 +145,11 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.annotation is SparkSession:
                 continue
+            choices = _CHOICES.get(name)
             settings = {
                 "type": _PARSERS.get(_value_type(parameter), str),
-                "choices": _CHOICES.get(name),
+                "choices": choices,
+                "help": choices and f"one of {', '.join(choices)}",
                 "metavar": name.upper(),
             }
             if parameter.default is parameter.empty:

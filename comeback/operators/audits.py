@@ -10,7 +10,6 @@ from comeback.functions.times import TIME_DIGITS, parse_integer, utc_date
 from comeback.operators.keyed import with_aggregates
 from comeback.operators.normalize import event_time
 from comeback.schema import DAY, EVENT_FIELDS
-from comeback.sources.landed_files import inspect_files
 from comeback.workspace import checkpoint
 
 # Rows that land more than this many days after their event are stale rather than late.
@@ -136,10 +135,13 @@ def spelling_variants(log: DataFrame, fields: Sequence[str] = SPELLING_FIELDS) -
     )
 
 
-def landed_file_audit(files: DataFrame) -> DataFrame:
-    """Per raw file: its status and records, its schema drift, and the first file like it."""
+def landed_file_audit(inspected: DataFrame) -> DataFrame:
+    """Per raw file: its status and records, its schema drift, and the first file like it.
+
+    `inspected` is the output of `sources.landed_files.inspect_files`.
+    """
     # Inspecting decodes every record, and finding the copies reads its outcome more than once.
-    inspected = checkpoint(inspect_files(files))
+    inspected = checkpoint(inspected)
     expected, found = F.lit(list(EVENT_FIELDS)), F.col("field_names")
     return with_aggregates(inspected, ["digest"], first_copy_id=F.min("file_id")).select(
         "file_id",

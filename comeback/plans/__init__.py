@@ -1,4 +1,4 @@
 """Batch jobs: each reads its input, applies operators, stores the result and returns it as stored.
 
-Every job can be stopped at any point and started again with the same arguments.
+A job that was stopped at any point can be started again with the same arguments.
 """

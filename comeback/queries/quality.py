@@ -11,6 +11,7 @@ from comeback.queries import tables
 from comeback.sources.catalog import read_day_table
 from comeback.sources.day_folders import DayRange
 from comeback.sources.event_log import read_log
+from comeback.sources.landed_files import inspect_files
 from comeback.workspace import new_folder, unique_name
 
 # The days that the standard probes look at.
@@ -173,7 +174,7 @@ QUALIFY variant <> usual_spelling"""
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw Avro file is whole, how its schema has drifted, and what it repeats."""
-    return audits.landed_file_audit(tables.read(spark, data_dir, "landed_files"))
+    return audits.landed_file_audit(inspect_files(tables.read(spark, data_dir, "landed_files")))
 
 
 def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback import schema
 from comeback.operators.normalize import normalize
-from comeback.streaming.runner import stream_parquet
+from comeback.sources.streams import stream_parquet
 
 SCHEMAS = {
     "attribution": schema.LOG_SCHEMA,

@@ -16,7 +16,12 @@ from comeback.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA
 from comeback.sources.avro_bytes import AvroFile
 from comeback.sources.day_folders import DayRange
 from comeback.sources.event_log import read_log, reader_schema
-from comeback.sources.landed_files import BATCH_RECORDS, decode_files, unreadable_files
+from comeback.sources.landed_files import (
+    BATCH_RECORDS,
+    decode_files,
+    inspect_files,
+    unreadable_files,
+)
 from tests.builders import (
     AWKWARD_TEXT,
     avro_block,
@@ -93,7 +98,7 @@ def test_the_audit_reports_status_drift_and_copies(spark):
     contents = [WHOLE, drifted, b"", WHOLE, WHOLE[:-1], b""]
     files = frame(spark, [(n, day(n), "00", c) for n, c in enumerate(contents)], LANDED_FILE_SCHEMA)
     assert_same_rows(
-        landed_file_audit(files),
+        landed_file_audit(inspect_files(files)),
         [
             (0, day(0), len(WHOLE), "ok", 3, [], [], 0),
             (1, day(1), len(drifted), "ok", 1, ["site_id"], ["Extra", "kit"], 1),

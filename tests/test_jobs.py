@@ -103,6 +103,20 @@ class TestCommandLine:
         assert_same_rows(target.read(), [("app", "NULL", "net", "site", 0, 0, 1)])
         assert_same_rows(quarantine.read().select("run_day", "reason"), [(day(0), "bad_flag")])
 
+    def test_a_stored_model_scores_later_installs(self, spark, log_path, tmp_path):
+        model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
+        cli.main(["train-model", log_path, str(day(1)), model])
+        cli.main(["score-installs", log_path, str(day(1)), model, scores])
+        (scored,) = spark.read.parquet(scores).collect()
+        assert scored.install_time == START + DAY
+        assert 0 < scored.score < 0.5
+
+    def test_ready_made_queries_are_listed_and_run(self, spark, small_dir, tmp_path, capsys):
+        cli.main(["list"])
+        assert "pick_install" in capsys.readouterr().out
+        cli.main(["query", "pick_install", small_dir, "--output", str(tmp_path / "out")])
+        assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
     def test_input_in_another_format_is_an_error_and_not_an_empty_result(self, spark, tmp_path):
         (tmp_path / "log.csv").write_text("app,phone\n")
         with pytest.raises(ValueError, match="neither Parquet nor Avro"):

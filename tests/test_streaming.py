@@ -5,13 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from comeback import cli
 from comeback.operators.lookups import Watchlist
 from comeback.plans.incremental import RecurrenceTracker, RetentionTracker
 from comeback.queries import streams, tables, warehouse
-from comeback.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA
+from comeback.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA, RETENTION_SCHEMA
+from comeback.sources import tsv
+from comeback.sources.day_folders import write_days
+from comeback.sources.streams import stream_avro_log, stream_parquet
 from comeback.sources.versioned import VersionedTable
 from comeback.streaming import jobs, runner
-from comeback.streaming.runner import stream_avro_log, stream_parquet
 from tests.builders import DAY, HOUR, avro_file, day, event, frame, install, land, write_parquet
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stop_at
@@ -131,3 +134,33 @@ def test_late_rows_revise_what_earlier_batches_stored(spark, tmp_path):
     assert arrive("returns", event(30 * HOUR), event(60 * HOUR)) == ([], 4)
     assert arrive("install", install(0), event(10 * HOUR)) == ([(1, 1, 0)], 2)
     assert arrive("reinstall", install(70 * HOUR)) == ([], 2)
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "stream-recurrence parquet {tables}/attribution.parquet {out}",
+        "stream-probes parquet {tables}/attribution.parquet {out}/results",
+        "stream-dedup parquet {tables}/attribution.parquet {out}/results",
+        "stream-watch parquet {tables}/attribution.parquet {requests} {out}/results",
+        "stream-files {tables}/landed_files.parquet {out}/results",
+        "stream-lines {tables}/result_lines.parquet {out}/results {out}/quarantine",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_a_command_fills_its_table(spark, small_dir, tmp_path, command):
+    requests = tables.path(small_dir, "device_lookups")
+    paths = {"tables": small_dir, "requests": requests, "out": tmp_path}
+    cli.main([word.format(**paths) for word in command.split()])
+    assert VersionedTable(spark, str(tmp_path / "results")).read().count() > 0
+
+
+def test_streamed_day_folders_and_a_delivery_feed_the_same_table(spark, odd_dir, tmp_path):
+    folders, table, text = (str(tmp_path / name) for name in ("log", "table", "text"))
+    write_days(tables.log(spark, odd_dir).where("d <= '2014-05-23'"), folders)
+    cli.main(["stream-retention", "parquet", folders, table])
+    log_path = tables.path(odd_dir, "attribution")
+    cli.main(["update-retention", log_path, "2014-05-22", "2014-05-31", table])
+    cli.main(["dump-retention", table, text])
+    retained = tsv.read_tsv(spark, text, RETENTION_SCHEMA)
+    assert_matches_sql(retained, streams.STREAM_INSTALL_RETENTION_SQL, odd_dir)
