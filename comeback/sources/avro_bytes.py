@@ -1,21 +1,30 @@
-"""Text fields out of an Avro file that is held in memory.
+"""Text columns out of Avro files that are held in memory.
 
 Spark's Avro source reads files on a file system, and `event_log` uses it for those. It can read
 neither a file stored in a binary column nor tell a whole file from a damaged one; this helper
-covers those two needs inside the tasks of `landed_files`.
+covers those two needs inside the tasks of `landed_files`. Python only handles files and blocks.
+Records are located with NumPy, in many blocks at once, and their text is gathered by Arrow.
 """
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+
+# Blocks are decoded together as soon as they add up to this size, however large the file.
+BATCH_BYTES = 32 * 2**20
 
 _MAGIC = b"Obj\x01"
 _SYNC_BYTES = 16
 _CODECS = {b"null": bytes, b"deflate": lambda block: zlib.decompress(block, -zlib.MAX_WBITS)}
+_TEXTS, _INTEGERS = ("string", "bytes"), ("int", "long", "enum")
 _FIXED_WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
-_OPTIONAL_TEXT = ["null", "string"]
 # What decoding raises on bytes that do not follow the format.
-_MALFORMED = (ValueError, LookupError, TypeError, RecursionError, zlib.error)
+_MALFORMED = (ValueError, LookupError, TypeError, AttributeError, RecursionError, zlib.error)
 
 
 def _long(data: bytes, at: int) -> tuple[int, int]:
@@ -37,57 +46,70 @@ def _bytes(data: bytes, at: int) -> tuple[bytes, int]:
     return data[at : at + size], at + size
 
 
-def _item_count(data: bytes, at: int) -> tuple[int, int]:
-    """How many array or map items follow; a negative count comes with a byte size."""
-    count, at = _long(data, at)
-    if abs(count) > len(data):
-        raise ValueError("count is out of range")
-    return (count, at) if count >= 0 else (-count, _long(data, at)[1])
+def _type_name(kind: str | list | dict) -> str:
+    if isinstance(kind, list):
+        return "union"
+    return (kind if isinstance(kind, str) else kind["type"]).rpartition(".")[2]
+
+
+def _item_types(kind: dict) -> list:
+    return [kind["items"]] if kind["type"] == "array" else ["string", kind["values"]]
 
 
-def _named_types(schema) -> Iterator[tuple[str, dict]]:
-    """The records, enums and fixed types that `schema` defines, by short name."""
-    if isinstance(schema, dict):
-        if schema["type"] in ("record", "enum", "fixed"):
-            yield schema["name"].rpartition(".")[2], schema
-        schema = [schema.get(part) for part in ("type", "fields", "items", "values")]
-    if isinstance(schema, list):
-        for part in schema:
-            yield from _named_types(part)
+class _Schema:
+    """A writer schema: the types of its fields, and the types it defines by short name."""
+
+    def __init__(self, text: bytes) -> None:
+        record, self.named = json.loads(text), {}
+        self._define(record)
+        self.fields = {str(field["name"]): field["type"] for field in record["fields"]}
+
+    def _define(self, kind) -> None:
+        parts, name = [], _type_name(kind)
+        if name in ("record", "enum", "fixed"):
+            self.named[_type_name(kind["name"])] = kind
+            parts = [field["type"] for field in kind.get("fields", ())]
+        elif name in ("union", "array", "map"):
+            parts = kind if name == "union" else _item_types(kind)
+        elif name not in (*_TEXTS, *_INTEGERS, *_FIXED_WIDTHS, *self.named):
+            raise ValueError(f"unknown type {name}")
+        for part in parts:
+            self._define(part)
 
 
 class AvroFile:
-    """One object container. `status` is final once `blocks` has been read to its end."""
+    """One object container. `status` and `record_count` are final after `read_records`."""
 
-    def __init__(self, content: bytes) -> None:
+    def __init__(self, content: bytes, parse_schema: Callable[[bytes], _Schema]) -> None:
         self._content = content
         self.field_names: list[str] | None = None
+        self.status, self.record_count, self._past_damage = "ok", 0, False
         try:
-            self._read_header()
-            self.status = "ok"
-        except (*_MALFORMED, AttributeError):
+            self._read_header(parse_schema)
+        except _MALFORMED:
             self.status = "unreadable"
 
-    def _read_header(self) -> None:
+    def _read_header(self, parse_schema: Callable[[bytes], _Schema]) -> None:
         data, metadata = self._content, {}
         if not data.startswith(_MAGIC):
             raise ValueError("not an Avro container")
-        count, at = _item_count(data, len(_MAGIC))
+        count, at = _long(data, len(_MAGIC))
         while count:
-            for _ in range(count):
+            if count < 0:
+                _, at = _long(data, at)
+            for _ in range(abs(count)):
                 key, at = _bytes(data, at)
                 metadata[key], at = _bytes(data, at)
-            count, at = _item_count(data, at)
+            count, at = _long(data, at)
         self._sync, self._body = data[at : at + _SYNC_BYTES], at + _SYNC_BYTES
         if self._body > len(data):
             raise ValueError("header is cut off")
         self._inflate = _CODECS[metadata.get(b"avro.codec", b"null")]
-        self._schema, self._named = json.loads(metadata[b"avro.schema"]), {}
-        self._types = [field["type"] for field in self._schema["fields"]]
-        self.field_names = [str(field["name"]) for field in self._schema["fields"]]
+        self.schema = parse_schema(metadata[b"avro.schema"])
+        self.field_names = list(self.schema.fields)
 
-    def blocks(self) -> Iterator[tuple[int, dict[str, list[str | None]]]]:
-        """The record count and the columns of each complete block before any damage."""
+    def blocks(self) -> Iterator[tuple[int, bytes]]:
+        """The record count and inflated bytes of each block, up to the first incomplete one."""
         if self.status == "unreadable":
             return
         data, at = self._content, self._body
@@ -95,66 +117,168 @@ class AvroFile:
             try:
                 count, at = _long(data, at)
                 block, at = _bytes(data, at)
-                if not data.startswith(self._sync, at):
-                    raise ValueError("block does not end in the file's marker")
-                columns = self._columns(self._inflate(block), count)
+                block = self._inflate(block)
+                if not (0 <= count <= len(block) and data.startswith(self._sync, at)):
+                    raise ValueError("block has a wrong count or marker")
             except _MALFORMED:
                 self.status = "damaged"
                 return
             at += _SYNC_BYTES
-            yield count, columns
-
-    def _columns(self, block: bytes, count: int) -> dict[str, list[str | None]]:
-        if not 0 <= count <= len(block):
-            raise ValueError("count is out of range")
-        columns = [[] for _ in self._types]
-        fields = [(c.append, kind, kind == _OPTIONAL_TEXT) for c, kind in zip(columns, self._types)]
-        at = 0
-        for _ in range(count):
-            for add, kind, optional_text in fields:
-                # Nearly every value is null or text with a one-byte length: read those in line.
-                if optional_text and block[at] == 0:
-                    value, at = None, at + 1
-                elif optional_text and block[at] == 2 and not (size := block[at + 1]) & 0x81:
-                    start = at + 2
-                    at = start + (size >> 1)
-                    value = block[start:at].decode("utf-8", "replace")
-                else:
-                    value, at = self._text(kind, block, at)
-                add(value)
-        if at != len(block):
-            raise ValueError("records do not fill their block")
-        return dict(zip(self.field_names, columns))
-
-    def _text(self, kind, data: bytes, at: int) -> tuple[str | None, int]:
-        """A string, integer or enum as text. Values of other types are stepped over."""
-        if isinstance(kind, list):
-            branch, at = _long(data, at)
-            if branch < 0:
-                raise ValueError("union branch is out of range")
-            return self._text(kind[branch], data, at)
-        name = kind if isinstance(kind, str) else kind["type"]
-        if name in ("string", "bytes"):
-            value, at = _bytes(data, at)
-            return value.decode("utf-8", "replace"), at
-        if name in ("int", "long", "enum"):
-            value, at = _long(data, at)
-            return str(kind["symbols"][value] if name == "enum" else value), at
-        if name in _FIXED_WIDTHS:
-            return None, at + _FIXED_WIDTHS[name]
-        if name == "fixed":
-            return None, at + kind["size"]
-        if name == "record":
+            yield count, block
+
+    def accept(self, count: int, is_valid: bool) -> bool:
+        """Take note of the next block's records, and tell whether they come before any damage."""
+        if not is_valid:
+            self.status, self._past_damage = "damaged", True
+        self.record_count += 0 if self._past_damage else count
+        return not self._past_damage
+
+
+def open_files(contents: pa.Array) -> list[AvroFile]:
+    """The files of a binary column, with their headers read. Equal schemas become one object."""
+    parse_schema = cache(_Schema)
+    return [AvroFile(content or b"", parse_schema) for content in contents.to_pylist()]
+
+
+class _Cursors:
+    """A position in each of several blocks of one schema. `who` picks the cursors to advance.
+
+    A cursor that meets nonsense is moved past all data, where it reads only zeros. A block is
+    therefore valid exactly if its cursor stops on its end.
+    """
+
+    def __init__(self, blocks: Sequence[bytes], schema: _Schema) -> None:
+        self._schema = schema
+        sizes = np.array([len(block) for block in blocks])
+        self.data = np.frombuffer(b"".join([*blocks, b"\0"]), np.uint8)
+        self.end = sizes.cumsum()
+        self.at = self.end - sizes
+        self.text_size = np.empty_like(self.at)
+
+    def _byte(self, who: np.ndarray) -> np.ndarray:
+        at = self.at[who]
+        self.at[who] = at + 1
+        return self.data.take(at, mode="clip")
+
+    def _long(self, who: np.ndarray) -> np.ndarray:
+        value = self._byte(who).astype(np.int64)
+        (unfinished,) = (value > 0x7F).nonzero()
+        value &= 0x7F
+        for shift in range(7, 70, 7):
+            if not unfinished.size:
+                break
+            byte = self._byte(who[unfinished]).astype(np.int64)
+            value[unfinished] |= (byte & 0x7F) << shift
+            unfinished = unfinished[byte > 0x7F]
+        else:
+            self.at[who[unfinished]] = len(self.data)
+        return (value >> 1) ^ -(value & 1)
+
+    def _below(self, limit: int, value: np.ndarray, who: np.ndarray) -> np.ndarray:
+        """`value`, after failing the cursors for which it is negative or not below `limit`."""
+        (wrong,) = (value.view(np.uint64) >= limit).nonzero()
+        if wrong.size:
+            self.at[who[wrong]], value[wrong] = len(self.data), 0
+        return value
+
+    def step(self, kind, who: np.ndarray) -> None:
+        """Move over one value. `text_size` is then its length if it is text, and else -1."""
+        if not who.size:
+            return
+        name, size = _type_name(kind), -1
+        if name == "union":
+            branch = self._below(len(kind), self._long(who), who)
+            for number, option in enumerate(kind):
+                self.step(option, who[branch == number])
+            return
+        if name in _TEXTS:
+            size = self._below(len(self.data), self._long(who), who)
+            self.at[who] += size
+        elif name in _INTEGERS:
+            self._long(who)
+        elif name in _FIXED_WIDTHS:
+            self.at[who] += _FIXED_WIDTHS[name]
+        elif name == "fixed":
+            self.at[who] += min(abs(kind["size"]), len(self.data))
+        elif name == "record":
             for field in kind["fields"]:
-                _, at = self._text(field["type"], data, at)
-            return None, at
-        if name in ("array", "map"):
-            item = [kind["items"]] if name == "array" else ["string", kind["values"]]
-            count, at = _item_count(data, at)
-            while count:
-                for part in item * count:
-                    _, at = self._text(part, data, at)
-                count, at = _item_count(data, at)
-            return None, at
-        self._named = self._named or dict(_named_types(self._schema))
-        return self._text(self._named[name.rpartition(".")[2]], data, at)
+                self.step(field["type"], who)
+        elif name in ("array", "map"):
+            self._items(_item_types(kind), who)
+        else:
+            self.step(self._schema.named[name], who)
+        self.text_size[who] = size
+
+    def _items(self, parts: list, who: np.ndarray) -> None:
+        while who.size:
+            count = self._long(who)
+            # A negative count is followed by a size in bytes.
+            self._long(who[count < 0])
+            count = self._below(len(self.data), np.abs(count), who)
+            for _, holders in self.turns(who, count):
+                for part in parts:
+                    self.step(part, holders)
+            who = who[count > 0]
+
+    def turns(self, who: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For n = 0, 1, ... the sound cursors whose count is above n."""
+        for turn in range(counts.max()):
+            going = (counts > turn) & (self.at[who] <= self.end[who])
+            who, counts = who[going], counts[going]
+            if not who.size:
+                return
+            yield turn, who
+
+
+def _text_column(data: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The texts of `sizes` that stop at the ascending `ends`; a negative size is null."""
+    edges = np.stack([ends - np.maximum(sizes, 0), ends], axis=1).ravel()
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    texts_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    texts = texts_and_gaps.take(pa.array(np.arange(0, len(edges), 2), mask=sizes < 0))
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        repaired = (text and text.decode(errors="replace") for text in texts.to_pylist())
+        return pa.array(repaired, pa.string())
+
+
+def _decode(files: Sequence[AvroFile], blocks: list[tuple], fields: Sequence[str]) -> Iterator:
+    """`read_records` for `(file number, count, bytes)` blocks that share a writer schema."""
+    numbers, counts, contents = zip(*blocks)
+    schema, counts = files[numbers[0]].schema, np.array(counts)
+    cursors, first_rows = _Cursors(contents, schema), counts.cumsum() - counts
+    spans = {name: np.empty((2, counts.sum()), int) for name in fields if name in schema.fields}
+    try:
+        for turn, who in cursors.turns(np.arange(len(counts)), counts):
+            rows = first_rows[who] + turn
+            for name, kind in schema.fields.items():
+                cursors.step(kind, who)
+                if name in spans:
+                    ends, sizes = spans[name]
+                    ends[rows], sizes[rows] = cursors.at[who], cursors.text_size[who]
+        is_valid = cursors.at == cursors.end
+    except _MALFORMED:
+        is_valid = np.zeros(len(counts), bool)
+    accepted = [files[n].accept(*block) for n, *block in zip(numbers, counts.tolist(), is_valid)]
+    kept = np.flatnonzero(np.repeat(accepted, counts))
+    if kept.size:
+        columns = {name: _text_column(cursors.data, *span[:, kept]) for name, span in spans.items()}
+        absent = pa.nulls(kept.size, pa.string())
+        yield np.repeat(numbers, counts)[kept], [columns.get(name, absent) for name in fields]
+
+
+def read_records(
+    files: Sequence[AvroFile], fields: Sequence[str], batch_bytes: int = BATCH_BYTES
+) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:
+    """Batches of the files' records before any damage: their files' positions, and `fields`."""
+    pending, sizes = defaultdict(list), defaultdict(int)
+    for number, file in enumerate(files):
+        for count, block in file.blocks():
+            pending[file.schema].append((number, count, block))
+            sizes[file.schema] += len(block)
+            if sizes[file.schema] >= batch_bytes:
+                del sizes[file.schema]
+                yield from _decode(files, pending.pop(file.schema), fields)
+    for blocks in pending.values():
+        yield from _decode(files, blocks, fields)

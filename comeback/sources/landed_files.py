@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from comeback.schema import DAY, EVENT_FIELDS
 from comeback.sources import avro_bytes
 
-# A task hands records to Spark as soon as it holds this many, however large the file.
-BATCH_RECORDS = 20_000
-
 # The helper travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(avro_bytes)
 
@@ -26,27 +23,13 @@ def decode_files(files: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Data
     Fields are matched by name, so writer schemas may reorder, add or lack them. A damaged file
     gives its complete blocks before the damage, and one without a valid header gives nothing.
     """
-    layout = pa.schema(
-        [("file_id", pa.int64()), *((name, pa.string()) for name in fields), (DAY, pa.date32())]
-    )
-
-    def to_batch(source: pa.RecordBatch, rows: list[int], values: dict) -> pa.RecordBatch:
-        origin = source.select(["file_id", DAY]).take(rows)
-        return pa.record_batch({"file_id": origin["file_id"], **values, DAY: origin[DAY]}, layout)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, values = [], {name: [] for name in fields}
-            for row, content in enumerate(batch["content"]):
-                for count, columns in avro_bytes.AvroFile(content.as_py() or b"").blocks():
-                    rows += [row] * count
-                    for name in fields:
-                        values[name] += columns.get(name) or [None] * count
-                    if len(rows) >= BATCH_RECORDS:
-                        yield to_batch(batch, rows, values)
-                        rows, values = [], {name: [] for name in fields}
-            if rows:
-                yield to_batch(batch, rows, values)
+            opened = avro_bytes.open_files(batch["content"])
+            for rows, columns in avro_bytes.read_records(opened, fields):
+                file_id, day = batch["file_id"].take(rows), batch[DAY].take(rows)
+                yield pa.record_batch([file_id, *columns, day], ["file_id", *fields, DAY])
 
     text_columns = ", ".join(f"`{name}` string" for name in fields)
     return files.select("file_id", DAY, "content").mapInArrow(
@@ -64,17 +47,14 @@ def inspect_files(files: DataFrame) -> DataFrame:
         {"status": pa.string(), "record_count": pa.int64(), "field_names": pa.list_(pa.string())}
     )
 
-    def describe(content: bytes) -> dict:
-        file = avro_bytes.AvroFile(content)
-        records = sum(count for count, _ in file.blocks())
-        return {"status": file.status, "record_count": records, "field_names": file.field_names}
-
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            described = [describe(content.as_py() or b"") for content in batch["content"]]
-            found = pa.RecordBatch.from_pylist(described, layout)
+            opened = avro_bytes.open_files(batch["content"])
+            for _ in avro_bytes.read_records(opened, fields=()):
+                pass
+            found = [pa.array([getattr(file, f.name) for file in opened], f.type) for f in layout]
             kept = batch.drop_columns(["content"])
-            yield pa.record_batch(kept.columns + found.columns, kept.schema.names + layout.names)
+            yield pa.record_batch(kept.columns + found, kept.schema.names + layout.names)
 
     return files.select(
         "file_id",
@@ -94,7 +74,7 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            opened = (avro_bytes.AvroFile(content.as_py() or b"") for content in batch["content"])
+            opened = avro_bytes.open_files(batch["content"])
             unreadable = pa.array((file.status == "unreadable" for file in opened), pa.bool_())
             yield batch.drop_columns(["content"]).filter(unreadable)
 

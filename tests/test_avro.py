@@ -3,6 +3,7 @@
 import json
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -13,15 +14,10 @@ from comeback.operators.audits import landed_file_audit
 from comeback.queries import devices, quality, recurrence, retention, streams, tables
 from comeback.queries.tables import RUN_FIRST_DAY, RUN_LAST_DAY
 from comeback.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA
-from comeback.sources.avro_bytes import AvroFile
+from comeback.sources.avro_bytes import BATCH_BYTES, open_files, read_records
 from comeback.sources.day_folders import DayRange
 from comeback.sources.event_log import read_log, reader_schema
-from comeback.sources.landed_files import (
-    BATCH_RECORDS,
-    decode_files,
-    inspect_files,
-    unreadable_files,
-)
+from comeback.sources.landed_files import decode_files, inspect_files, unreadable_files
 from tests.builders import (
     AWKWARD_TEXT,
     avro_block,
@@ -40,6 +36,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 
 TWO, ONE = [event(1), event(2)], [event(3)]
 WHOLE = avro_file(TWO, ONE)
+TIMES = [row["timestamp"] for row in TWO + ONE]
 OLD_FIELDS = [name for name in reversed(EVENT_FIELDS) if name != "site_id"]
 
 # A file's bytes, and its expected status and number of records.
@@ -59,22 +56,40 @@ FILES = {
     "cut header": (avro_header()[:-1], "unreadable", 0),
     "plain text": (b"service unavailable", "unreadable", 0),
     "bad schema": (WHOLE.replace(b'"fields"', b'"fielda"'), "unreadable", 0),
+    "unknown type": (WHOLE.replace(b'"string"', b'"strong"', 1), "unreadable", 0),
 }
 
 
-@pytest.mark.parametrize("case", FILES)
-def test_a_file_gives_its_complete_blocks_before_any_damage(case):
-    content, status, records = FILES[case]
-    file = AvroFile(content)
-    assert (sum(count for count, _ in file.blocks()), file.status) == (records, status)
+def read_field(contents, name, batch_bytes=BATCH_BYTES) -> list[tuple[str, list]]:
+    """Each file's status and its values of one field, when the files are read together."""
+    files, values = open_files(pa.array(contents)), [[] for _ in contents]
+    for numbers, (column,) in read_records(files, [name], batch_bytes):
+        column.validate(full=True)
+        for number, value in zip(numbers, column.to_pylist(), strict=True):
+            values[number].append(value)
+    assert [file.record_count for file in files] == list(map(len, values))
+    return [(file.status, own) for file, own in zip(files, values)]
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 300, BATCH_BYTES])
+def test_files_give_their_complete_blocks_before_any_damage(batch_bytes):
+    found = read_field([content for content, *_ in FILES.values()], "timestamp", batch_bytes)
+    expected = {case: (status, TIMES[:records]) for case, (_, status, records) in FILES.items()}
+    assert dict(zip(FILES, found)) == expected
+
+
+def test_bytes_that_are_not_text_are_replaced():
+    content = WHOLE.replace(b"phone", b"ph\xffne", 1)
+    assert read_field([content], "ios_ifa") == [("ok", ["ph\ufffdne", "phone", "phone"])]
 
 
 @hypothesis_settings(max_examples=500, database=None, deadline=None)
 @given(st.integers(0, len(WHOLE) - 1), st.binary(max_size=12), st.integers(0, 12))
-def test_no_corruption_raises(position, inserted, removed):
-    file = AvroFile(WHOLE[:position] + inserted + WHOLE[position + removed :])
-    for count, columns in file.blocks():
-        assert {len(values) for values in columns.values()} <= {count}
+def test_no_corruption_raises_or_reaches_another_file(position, inserted, removed):
+    spliced = WHOLE[:position] + inserted + WHOLE[position + removed :]
+    overwritten = WHOLE[:position] + inserted + WHOLE[position + len(inserted) :]
+    found = read_field([spliced, WHOLE, overwritten, WHOLE], "timestamp")
+    assert found[1] == found[3] == ("ok", TIMES)
 
 
 def test_extra_fields_of_any_type_are_stepped_over():
@@ -89,8 +104,9 @@ def test_extra_fields_of_any_type_are_stepped_over():
     ]
     fields = [{"name": f"extra{n}", "type": kind} for n, (kind, _) in enumerate(extras)]
     record = b"".join(value for _, value in extras) + b"\2" + avro_bytes(b"app")
-    file = AvroFile(avro_header([*fields, "app_id"]) + avro_raw_block(2, record * 2))
-    assert [columns["app_id"] for _, columns in file.blocks()] == [["app", "app"]]
+    blocks = avro_raw_block(2, record * 2) + avro_raw_block(1, record)
+    content = avro_header([*fields, "app_id"]) + blocks
+    assert read_field([content], "app_id") == [("ok", ["app"] * 3)]
 
 
 def test_the_audit_reports_status_drift_and_copies(spark):
@@ -112,10 +128,12 @@ def test_the_audit_reports_status_drift_and_copies(spark):
 
 
 def test_a_file_larger_than_one_batch_is_read_whole(spark):
-    large = avro_header() + avro_block([event(0)] * 1_000) * (BATCH_RECORDS // 1_000 + 3)
+    blocks = BATCH_BYTES // 400_000 + 3
+    block = avro_block([event(0, site_id="x" * 4_000)] * 100, codec="deflate")
+    large = avro_header(codec="deflate") + block * blocks
     files = frame(spark, [(1, day(0), "00", large), (2, day(0), "00", WHOLE)], LANDED_FILE_SCHEMA)
     counts = decode_files(files.coalesce(1)).groupBy("file_id").count()
-    assert_same_rows(counts, [(1, BATCH_RECORDS + 3_000), (2, 3)])
+    assert_same_rows(counts, [(1, 100 * blocks), (2, 3)])
 
 
 @pytest.fixture(params=["folders", "packed"])
