@@ -12,6 +12,7 @@ from comeback.operators.keyed import sort_order, with_aggregates
 from comeback.operators.ordering import number_all
 from comeback.operators.spans import daily_spans, seen_bits
 from comeback.schema import EVENT_KIND
+from comeback.workspace import checkpoint
 
 
 def kind_spans(events: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def time_since_first_event(events: DataFrame) -> DataFrame:
 def numbered_lines(recurrence: DataFrame) -> DataFrame:
     """Recurrence rows as unescaped `line_text`, with a `line_no` in byte order of the key."""
     key = join_fields(*map(F.col, EVENT_KIND)).alias("key")
-    numbered = number_all(recurrence.select(key, "mask"), ["key", "mask"], "line_no")
+    # Sorting reads its input twice, and the masks cost more to compute than to store.
+    numbered = number_all(checkpoint(recurrence.select(key, "mask")), ["key", "mask"], "line_no")
     return numbered.select("line_no", join_fields(F.col("key"), F.col("mask")).alias("line_text"))
 
 

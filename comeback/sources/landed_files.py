@@ -1,6 +1,6 @@
 """Raw Avro files packed into a table, one file per row in a binary `content` column.
 
-Both readers are map-only, so they work on streams too, and a bad file never fails a task.
+The readers are map-only, so they work on streams too, and a bad file never fails a task.
 """
 
 from collections.abc import Iterator, Sequence

@@ -6,7 +6,6 @@ one line, so files of any size can be split among tasks.
 """
 
 from collections.abc import Iterable, Sequence
-from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 from comeback.functions import text
 from comeback.schema import DAY
 from comeback.sources.day_folders import day_folder, list_days, replacing_days
-from comeback.workspace import cached
+from comeback.workspace import checkpoint
 
 
 def write_tsv(
@@ -31,12 +30,11 @@ def write_tsv(
     halves = {half: names for half, names in (("key", key), ("others", others)) if names}
     texts = (text.join_escaped(*map(F.col, names)).alias(half) for half, names in halves.items())
     lines = rows.select(*partition_by, *texts)
-    with ExitStack() as stack:
-        if key:
-            # A range sort reads its input twice, first to choose the ranges.
-            lines = stack.enter_context(cached(lines)).orderBy(*partition_by, "key")
-        whole = lines.select(*partition_by, F.concat_ws(text.TAB, *halves))
-        whole.write.partitionBy(*partition_by).text(path)
+    if key:
+        # A range sort reads its input twice, first to choose the ranges.
+        lines = checkpoint(lines).orderBy(*partition_by, "key")
+    lines = lines.select(*partition_by, F.concat_ws(text.TAB, *halves))
+    lines.write.partitionBy(*partition_by).text(path)
 
 
 def _parse(lines: DataFrame, schema: StructType, *carried: str) -> DataFrame:
