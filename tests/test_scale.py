@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from math import ceil
 
 import pytest
@@ -55,6 +55,28 @@ def test_a_salted_join_spreads_even_exact_copies(as_if_large, skewed):
     assert largest_partition_share(join_lookup(skewed, lookup, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: join_lookup(rows, rows.groupBy("key").count(), ["key"]),
+        lambda rows: ordering.number_within(rows, ["key"], ["value"], "n"),
+    ],
+    ids=["salted join", "numbering"],
+)
+def test_losing_all_shuffle_output_half_way_changes_nothing(spark, as_if_large, skewed, operator):
+    result = operator(skewed.repartition(5, "value"))
+    partition_by_partition = result.toLocalIterator()
+    rows = list(islice(partition_by_partition, ROWS // 2))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows([*rows, *partition_by_partition], operator(skewed))
+
+
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        join_lookup(skewed, frame(spark, [(0,)], "key int"), ["key"])
+
+
 def test_even_keys_are_not_salted(spark):
     assert heavy_key_test(spark.range(ROWS), ["id"]) is None
 
