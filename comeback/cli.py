@@ -22,7 +22,8 @@ from comeback.schema import DEVICE, RETENTION_SCHEMA
 from comeback.session import build_session
 from comeback.sources import files, jdbc, tsv
 from comeback.sources.day_folders import DayRange, list_days
-from comeback.sources.event_log import read_log
+from comeback.sources.event_log import parquet_columns, read_log
+from comeback.sources.landed_files import pack_folders
 from comeback.sources.versioned import VersionedTable
 from comeback.streaming import commands as streaming
 
@@ -104,6 +105,7 @@ COMMANDS: dict[str, Callable] = {
     "dump-retention": tracked_retention_to_text,
     "probe": show_probe,
     "count-device": count_device,
+    "audit-files": ingest.store_file_audit,
     "load-files": ingest.load_landed_files,
     "publish-table": ingest.publish_event_table,
     "clean": ingest.store_clean_events,
@@ -161,11 +163,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _open_table(spark: SparkSession, parameter: str, path: str) -> DataFrame:
+    """The table at `path`, in whichever form a job's `parameter` may be stored."""
     table = VersionedTable(spark, path)
     if table.exists():
         return table.read()
     if parameter == "log":
         return read_log(spark, path)
+    if parameter == "files" and parquet_columns(spark, path) is None:
+        return pack_folders(spark, path)
     if parameter == "lines" and list_days(spark, path):
         return tsv.read_run_lines(spark, path)
     return spark.read.parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.bands import MASK_BITS
 from comeback.functions.times import utc_date
-from comeback.operators.keyed import join_on_keys
+from comeback.operators.keyed import with_aggregates
 from comeback.operators.normalize import last_log_day
 from comeback.operators.retention import measure_installs, source_spans
 from comeback.operators.spans import seen_bits
@@ -80,10 +80,10 @@ def _overall_pattern(arrivals: DataFrame, settle_days: int) -> tuple[Column, Col
 def _adjust_rate(cohorts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Scale `rate` by how the flags seen so far for `keys` compare with those expected by now."""
     expected = F.sum(F.col("install_count") * F.col("rate") * F.col("landed"))
-    factor = (F.sum("flagged") + PRIOR_FLAGS) / (expected + PRIOR_FLAGS)
-    factors = cohorts.groupBy("flag", *keys).agg(factor.alias("factor"))
-    rate = F.least(F.col("rate") * F.col("factor"), F.lit(_MAX_RATE))
-    return join_on_keys(cohorts, factors, ["flag", *keys]).withColumn("rate", rate).drop("factor")
+    compared = with_aggregates(cohorts, ["flag", *keys], seen=F.sum("flagged"), expected=expected)
+    factor = (F.col("seen") + PRIOR_FLAGS) / (F.col("expected") + PRIOR_FLAGS)
+    rate = F.least(F.col("rate") * factor, F.lit(_MAX_RATE))
+    return compared.withColumn("rate", rate).drop("seen", "expected")
 
 
 def _expectations(arrivals: DataFrame, by: Sequence[str], settle_days: int) -> DataFrame:

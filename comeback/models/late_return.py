@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.bands import BAND_OPENS, in_first_day
@@ -29,7 +29,7 @@ def first_day_profiles(events: DataFrame) -> DataFrame:
     is_early = is_return & in_first_day(age())
     hour_bit = F.call_function("shiftleft", F.lit(1), (age() / HOUR_SECONDS).cast("int"))
 
-    def early_count(annotation: str):
+    def early_count(annotation: str) -> Column:
         return F.count_if(is_early & (F.col("event_annotation") == annotation))
 
     # Installs stay among the rows so that those without any return survive the inner join.

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.times import day_number
@@ -94,7 +94,7 @@ def first_time_after(
         .agg(F.collect_list("mark").alias("marks"), F.collect_set(time).alias("times"))
     )
 
-    def search_own_day(mark):
+    def search_own_day(mark: Column) -> Column:
         later = F.filter("times", lambda second: second > mark[time])
         return F.struct(mark.alias("mark"), F.array_min(later).alias("own_day"))
 
@@ -132,7 +132,7 @@ def exact_quantiles(
     ranked = counts.withColumn("within", F.sum("count").over(in_day))
     position = F.col("before") + F.col("within")
 
-    def value_at(share: Fraction):
+    def value_at(share: Fraction) -> Column:
         reached = position * share.denominator >= F.col("total") * share.numerator
         return F.min(F.when(reached, F.col(seconds)))
 

@@ -123,23 +123,26 @@ def retention_facts(log: DataFrame) -> DataFrame:
 
 
 def sliding_retention(events: DataFrame, run_days: Sequence[date], window_days: int) -> DataFrame:
-    """`install_retention` for many runs at once; `d` is the run, which sees `window_days` folders.
+    """`install_retention` for each `run_day`, over the `window_days` folders from that day on.
 
     The log is reduced once, and a source's spans are handed only to runs that can see it install.
     """
-    landed, reach = F.col(DAY), window_days - 1
     by_source = Window.partitionBy(*sort_order(DEVICE_SOURCE))
-    install_landed = F.when(F.col("last_install").isNotNull(), landed)
-    first_install, last_install = (end(install_landed).over(by_source) for end in (F.min, F.max))
+    install_folder = F.when(F.col("last_install").isNotNull(), F.col(DAY))
+    install_folders = {
+        "installs_from": F.min(install_folder).over(by_source),
+        "installs_until": F.max(install_folder).over(by_source),
+    }
+    first_run = F.greatest(DAY, "installs_from") - (window_days - 1)
+    last_run = F.least(DAY, "installs_until")
     per_run = (
         source_spans(events, [DAY])
-        .withColumns({"first_run": first_install, "last_run": last_install})
-        .where(landed.between(F.col("first_run") - reach, F.col("last_run") + reach))
-        .withColumn("first_run", F.greatest("first_run", landed) - reach)
-        .withColumn(DAY, F.explode(F.sequence("first_run", F.least("last_run", landed))))
-        .where(landed.isin(list(run_days)))
+        .withColumns(install_folders)
+        .where(F.col("installs_from").isNotNull() & (first_run <= last_run))
+        .withColumn("run_day", F.explode(F.sequence(first_run, last_run)))
+        .where(F.col("run_day").isin(list(run_days)))
     )
-    return retained(mask_to_flags(install_masks(per_run, scope=[DAY]))).drop("install_time")
+    return retained(mask_to_flags(install_masks(per_run, scope=["run_day"]))).drop("install_time")
 
 
 def retention_per_install(events: DataFrame) -> DataFrame:

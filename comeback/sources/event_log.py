@@ -39,7 +39,7 @@ def avro_options(spark: SparkSession, schema_file: str | None = None) -> dict[st
     return {"avroSchema": reader_schema(spark, schema_file), "ignoreCorruptFiles": "true"}
 
 
-def _parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
     """The columns stored at `path`, going by its first file, or None if its files are Avro."""
     unknown = None
     for file in files.data_files(spark, path):
@@ -57,7 +57,7 @@ def _parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
 
 def holds_parquet_events(spark: SparkSession, path: str) -> bool:
     """Whether any Parquet reader finds the event fields at `path`."""
-    return set(EVENT_FIELDS) <= set(_parquet_columns(spark, path) or ())
+    return set(EVENT_FIELDS) <= set(parquet_columns(spark, path) or ())
 
 
 def _load(
@@ -85,7 +85,7 @@ def read_log(
     Avro files are read through the reader schema in `schema_file`. A damaged one gives the records
     before the damage, so that one bad file does not stop a run.
     """
-    stored = _parquet_columns(spark, path)
+    stored = parquet_columns(spark, path)
     is_packed = stored is not None and {"file_id", "content"} <= set(stored)
     if stored is None:
         reader = spark.read.format(AVRO_FORMAT).options(

@@ -7,9 +7,10 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comeback.functions.times import parse_integer
 from comeback.schema import DAY, EVENT_FIELDS
 from comeback.sources import avro_bytes
 
@@ -17,6 +18,22 @@ from comeback.sources import avro_bytes
 cloudpickle.register_pickle_by_value(avro_bytes)
 
 
+def pack_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The files in a collector's `d=<day>/<subfolder>/` folders as rows, to audit or load them.
+
+    `file_id` is a file's name if that is a number, and else a hash of its path. Spark passes over
+    files of zero bytes.
+    """
+    folders_and_name = F.split("path", "/")
+    number = parse_integer(F.regexp_replace(F.element_at(folders_and_name, -1), r"\.avro$", ""))
+    return spark.read.load(root, format="binaryFile").select(
+        F.coalesce(number, F.xxhash64("path")).alias("file_id"),
+        DAY,
+        F.element_at(folders_and_name, -2).alias("subfolder"),
+        "content",
+    )
+
+
 def decode_files(files: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """One row per record: `file_id`, the text `fields` and `d`.
 

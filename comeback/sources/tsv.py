@@ -67,9 +67,9 @@ def replace_run(rows: DataFrame, root: str, day: date, key: Sequence[str] = ())
 
 
 def replace_runs(rows: DataFrame, root: str, days: Iterable[date], key: Sequence[str] = ()) -> None:
-    """`replace_run` for all of `days` in one job. Column `d` names each row's run."""
+    """`replace_run` for all of `days` in one job; `run_day` names each row's run."""
     with replacing_days(rows.sparkSession, root, days) as staging:
-        write_tsv(rows, staging, key, partition_by=[DAY])
+        write_tsv(rows.withColumnRenamed("run_day", DAY), staging, key, partition_by=[DAY])
 
 
 def read_run(spark: SparkSession, root: str, day: date, schema: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from comeback.schema import (
     RETENTION_FIELDS,
     RETENTION_SCHEMA,
 )
-from comeback.sources import files, tsv
+from comeback.sources import files, jdbc, tsv
 from comeback.sources.catalog import read_day_table
 from comeback.sources.day_folders import DayRange, read_days, write_days
 from comeback.sources.versioned import VersionedTable
@@ -87,6 +87,22 @@ class TestCommandLine:
         cli.main(["probe", root, "organic", str(day(0)), str(day(0)), "--limit", "1"])
         assert capsys.readouterr().out.count("traced") == 1
 
+    def test_day_folders_of_raw_files_are_audited(self, spark, tmp_path):
+        whole = avro_file([event(0)])
+        root = land(tmp_path / "landed", [(7, day(0), "00", whole), (8, day(1), "05", whole[:-1])])
+        cli.main(["audit-files", root, str(tmp_path / "report")])
+        report = spark.read.parquet(str(tmp_path / "report")).select("file_id", "d", "status")
+        assert_same_rows(report, [(7, day(0), "ok"), (8, day(1), "damaged")])
+
+    def test_a_run_folder_goes_into_the_sessions_database(self, spark, settings, tmp_path):
+        (tmp_path / "part-0").write_bytes(LINES[0])
+        with jdbc.embedded_database(spark) as database:
+            settings({f"{jdbc.SETTINGS_PREFIX}url": database.url})
+            jdbc.create_table(spark, database, "facts", RETENTION_SCHEMA)
+            cli.main(["export-database", str(tmp_path), "facts"])
+            stored = jdbc.read_table(spark, database, "facts")
+            assert_same_rows(stored, [("app", "NULL", "net", "site", 0, 0, 1)])
+
     def test_tables_are_named_by_path(self, spark, tmp_path):
         facts = write_parquet(tmp_path / "facts.parquet", FACTS, FACT_SCHEMA)
         cli.main(["prepare-table", facts, str(tmp_path / "working")])
