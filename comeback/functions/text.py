@@ -58,10 +58,11 @@ def _unescape(text: Column) -> Column:
 
 def join_escaped(*fields: Column) -> Column:
     """`join_fields` with backslash escapes, so that no value adds a tab or a line break."""
-    escaped = F.concat_ws(TAB, F.transform(F.array(*_spelt(fields)), _escape))
+    texts = _spelt(fields)
+    escaped = F.concat_ws(TAB, F.transform(F.array(*texts), _escape))
     # Few rows need any escape, and one search costs far less than replacing in every field.
-    is_special = F.concat(*_spelt(fields)).rlike(f"[{2 * _BACKSLASH}{''.join(_ESCAPES)}]")
-    return F.when(is_special, escaped).otherwise(join_fields(*fields))
+    is_special = F.concat(*texts).rlike(f"[{2 * _BACKSLASH}{''.join(_ESCAPES)}]")
+    return F.when(is_special, escaped).otherwise(F.concat_ws(TAB, *texts))
 
 
 def split_escaped(line: Column) -> Column:

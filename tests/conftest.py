@@ -11,6 +11,12 @@ pytest.register_assert_rewrite("tests.compare")
 
 # Tests run thousands of tiny jobs, which the optimizing compiler would only slow down.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+LESS_OVERHEAD = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +32,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **LESS_OVERHEAD,
             # Far from UTC, so that any result which depended on the time zone would fail.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
