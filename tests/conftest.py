@@ -9,8 +9,11 @@ from tests.builders import write_parquet
 
 pytest.register_assert_rewrite("tests.compare")
 
-# Tests run thousands of tiny jobs, which the optimizing compiler would only slow down.
-SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny jobs, so their time goes into planning and compiling.
+JVM_OPTIONS = (
+    "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 LESS_OVERHEAD = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -27,7 +30,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{SHORT_LIVED_JVM} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
