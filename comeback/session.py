@@ -1,28 +1,37 @@
-"""The Spark session that the command line runs its jobs in.
+"""Session settings. The library works in any session; none of its results depend on them."""
 
-The library works in any session; none of its results depend on these settings.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# Applied only where the cluster or `spark-submit` has not chosen a value.
 RECOMMENDED_SETTINGS = {
-    # No event is ever too late, so stream state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Skips both sorts of a join whose smaller side turns out to fit in memory per partition.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply `defaults` where the session has not chosen a value, and return those keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill gaps in the session's settings for the length of one block."""
+    applied = _set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with `settings`, filling gaps from the recommended ones."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_defaults(spark, RECOMMENDED_SETTINGS)
     return spark

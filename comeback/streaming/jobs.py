@@ -11,11 +11,22 @@ from comeback.operators.keyed import pick_per_key
 from comeback.operators.lookups import Watchlist
 from comeback.plans.incremental import Tracker
 from comeback.schema import DAY, DEVICE, EVENT_FIELDS, empty_frame
+from comeback.session import default_settings
 from comeback.sources.landed_files import decode_files
 from comeback.sources.versioned import MergedTable, VersionedTable
 from comeback.streaming.runner import append_once, start
 from comeback.workspace import cached
 
+# Spark's default state store lives on the heap, which state that grows with the log would outrun.
+# A query keeps the settings it was started with.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def track(log: DataFrame, tracker: Tracker, interval: str | None = None) -> StreamingQuery:
     """Keep a retention or recurrence tracker current. A replayed batch changes nothing in it."""
@@ -47,7 +58,8 @@ def pass_new_events(
         .drop("is_new")
     )
     table.create(new_events.schema)
-    return start(new_events, table.path, partial(append_once, table), interval)
+    with default_settings(log.sparkSession, _STATE_ON_DISK):
+        return start(new_events, table.path, partial(append_once, table), interval)
 
 
 def _running_counts(spark: SparkSession, path: str, *keys: str) -> MergedTable:
@@ -90,7 +102,8 @@ def watch_devices(
             changed.count()
             table.upsert(watchlist.answer(changed))
 
-    return start(counts, table.stored.path, store, interval)
+    with default_settings(log.sparkSession, _STATE_ON_DISK):
+        return start(counts, table.stored.path, store, interval)
 
 
 def newest_results_table(spark: SparkSession, path: str) -> MergedTable:

@@ -62,6 +62,14 @@ def test_deduplication(spark, batches, odd_dir, tmp_path):
     assert_matches_sql(table.read(), streams.STREAM_DEDUP_EVENTS_SQL, odd_dir)
 
 
+def test_growing_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, batches, tmp_path):
+    before = spark.conf.getAll
+    query = jobs.pass_new_events(batches("attribution"), VersionedTable(spark, str(tmp_path)))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
 def test_device_watch(spark, batches, odd_dir, tmp_path, max_broadcast_bytes):
     table = jobs.watch_counts_table(spark, str(tmp_path))
