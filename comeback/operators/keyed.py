@@ -4,6 +4,7 @@ Missing keys are ordinary keys here: all of an app's events without an identifie
 and organic matches organic.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -103,7 +104,8 @@ def join_lookup(
         return join_on_keys(rows, lookup, keys, how)
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition number spreads exact copies too, and a retried task arrives at the same salts.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant)", kind)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
     all_salts = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
     # Mixed with the key's hash, salts stay distinct and make a quick first key for the join's sort.
     route = F.hash(*keys).bitwiseXOR(F.col(_ROUTE))
