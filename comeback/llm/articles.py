@@ -55,7 +55,8 @@ class _Part(NamedTuple):
 
     tag: str
     weight: float
-    # The tags and roles at or below this part that hold text which differs from page to page.
+    # The tags and roles at or below this part that hold text which differs from page to page,
+    # and `TEXT` if some of that is no heading.
     holds: frozenset[str]
     children: Sequence["_Part"] = ()
     role: str = ""
@@ -78,7 +79,7 @@ def _parts(terms: Sequence[Term], known: dict[int, Slot], repeated: bool = False
             if role != markup.FURNITURE and (children := list(_parts(term.body, known))):
                 part = _element(tag, role, children, repeated or term.repeated)
                 # A class such as "with-sidebar", or a form, may also wrap the whole page.
-                if role != markup.SUSPECT or markup.MAIN in part.holds or {"h1", "p"} <= part.holds:
+                if role != markup.SUSPECT or markup.MAIN in part.holds or {"h1", TEXT} <= part.holds:
                     yield part
 
 
@@ -91,7 +92,9 @@ def _element(tag: str, role: str, children: Sequence[_Part], repeated: bool) ->
         weight *= _RECORD_WEIGHT
     elif "h1" in holds and any(child.tag in ("h1", "header") for child in children):
         weight *= _HEADLINE_WEIGHT
-    return _Part(tag, weight, holds and holds | {tag, role}, children, role, repeated)
+    if holds:
+        holds = (holds - {TEXT} if tag in markup.HEADINGS else holds) | {tag, role}
+    return _Part(tag, weight, holds, children, role, repeated)
 
 
 def _region(part: _Part) -> _Part:
@@ -125,8 +128,11 @@ def article_text(page: Sequence[Term], wrapper: Sequence[Term]) -> str:
     """The article of a page, one block per line. Slots that `wrapper` lacks speak for themselves."""
     known: dict[int, Slot] = {}
     align(page, wrapper, lambda blocks, slot: known.setdefault(blocks[0].position, slot))
-    parts = list(_text_parts(_region(_element("", "", list(_parts(page, known)), False))))
+    root = _element("", "", list(_parts(page, known)), False)
     # If even the main text never changes, the pages are copies and reveal nothing of a template.
+    if not root.holds:
+        root = _element("", "", list(_parts(page, {})), False)
+    parts = list(_text_parts(_region(root)))
     if parts and not max((part.slot for part in parts), key=Slot.prose_per_page).is_template():
         parts = [part for part in parts if not part.slot.is_template()]
     return "\n".join(block.text for block in sorted(b for part in parts for b in part.blocks))

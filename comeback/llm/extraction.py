@@ -84,9 +84,10 @@ def _merge_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     rows = (row for batch in arrays.small_batches(batches, "pattern") for row in batch.to_pylist())
     merged = []
     for (host, _), layouts in groupby(rows, itemgetter("host", "part")):
-        wrapper = []
-        for layout in layouts:
-            wider = wrappers.align(wrapper, _decode(layout["pattern"], layout["slots"]), Slot.merged)
+        expressions = (_decode(layout["pattern"], layout["slots"]) for layout in layouts)
+        wrapper = next(expressions)
+        for expression in expressions:
+            wider = wrappers.align(wrapper, expression, Slot.merged)
             if len(wrappers.encode(wider)[0]) <= MAX_PATTERN_CHARS:
                 wrapper = wider
         merged.append(dict(zip(_LAYOUT_SCHEMA.names, (host, *wrappers.encode(wrapper)), strict=True)))
