@@ -65,7 +65,9 @@ class _Part(NamedTuple):
     blocks: Sequence[Block] = ()
 
 
-def _parts(terms: Sequence[Term], known: dict[int, Slot], repeated: bool = False) -> Iterator[_Part]:
+def _parts(
+    terms: Sequence[Term], known: dict[int, Slot], repeated: bool = False
+) -> Iterator[_Part]:
     for term in terms:
         if term.group:
             yield from _parts(term.body, known, repeated=True)
@@ -79,7 +81,8 @@ def _parts(terms: Sequence[Term], known: dict[int, Slot], repeated: bool = False
             if role != markup.FURNITURE and (children := list(_parts(term.body, known))):
                 part = _element(tag, role, children, repeated or term.repeated)
                 # A class such as "with-sidebar", or a form, may also wrap the whole page.
-                if role != markup.SUSPECT or markup.MAIN in part.holds or {"h1", TEXT} <= part.holds:
+                wraps_page = markup.MAIN in part.holds or {"h1", TEXT} <= part.holds
+                if role != markup.SUSPECT or wraps_page:
                     yield part
 
 
@@ -125,7 +128,7 @@ def _text_parts(part: _Part, in_prose: bool = False) -> Iterator[_Part]:
 
 
 def article_text(page: Sequence[Term], wrapper: Sequence[Term]) -> str:
-    """The article of a page, one block per line. Slots that `wrapper` lacks speak for themselves."""
+    """A page's article, one block per line. Slots that `wrapper` lacks speak for themselves."""
     known: dict[int, Slot] = {}
     align(page, wrapper, lambda blocks, slot: known.setdefault(blocks[0].position, slot))
     root = _element("", "", list(_parts(page, known)), False)

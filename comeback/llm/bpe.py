@@ -53,7 +53,8 @@ class Encoder:
 
     def __init__(self, definition: str, cache_entries: int = CACHE_ENTRIES):
         tokenizer = Tokenizer.from_str(definition)
-        self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._merge = tokenizer.model.tokenize
         self._alphabet = _byte_alphabet()
         self._kinds: dict[bytes, int] = {}
         self._ascii_kinds = bytes(self._kind(bytes([byte])) for byte in range(128)) + bytes(128)
@@ -66,7 +67,7 @@ class Encoder:
         self._older: dict[bytes, bytes] = {}
 
     def _kind(self, character: bytes) -> int:
-        """Ask the library what a character joins, as its Unicode tables may differ from Python's."""
+        """Ask the library what a character joins, as it may know another version of Unicode."""
         if character not in self._kinds:
             joins = [len(self._split(first + character.decode())) == 1 for first in "a1!"]
             self._kinds[character] = joins.index(True) if any(joins) else _SPACE
@@ -90,7 +91,7 @@ class Encoder:
         starts = is_edge.copy()
         starts[1:-1] |= kinds[1:] != kinds[:-1]
 
-        # The last white space before other text leaves its run, and joins that text if it is a space.
+        # The last white space before other text leaves its run. A space then joins that text.
         ends_run = (kinds[:-1] == _SPACE) & starts[1:-1] & ~is_edge[1:-1]
         joins = ends_run & (values[:-1] == 0x20)
         starts[:-2] |= joins
@@ -121,7 +122,8 @@ class Encoder:
 
         bounds = np.flatnonzero(starts)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(window.data)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        encoded = pieces.dictionary_encode()
         codes = arrays.Ragged(encoded.indices.to_numpy(), np.searchsorted(bounds, window.offsets))
         return PreTokens(encoded.dictionary, codes)
 

@@ -39,9 +39,9 @@ def root_tokens(threshold: float, recall: float) -> int:
 
 
 def block_pairs(block: Column, partners: Column) -> Column:
-    """A key for `block` together with each other block below `partners`, the same from both ends."""
+    """A key for `block` with each other block below `partners`, the same from both ends."""
     others = F.array_remove(F.sequence(F.lit(0).cast("long"), partners - 1), block)
-    return F.transform(others, lambda other: F.xxhash64(F.least(block, other), F.greatest(block, other)))
+    return F.transform(others, lambda other: F.xxhash64(F.sort_array(F.array(block, other))))
 
 
 def _children(members: DataFrame, threshold: float) -> DataFrame:

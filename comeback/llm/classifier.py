@@ -109,7 +109,7 @@ def _examples(labelled: DataFrame, bits: int) -> DataFrame:
 def _descend(
     parameters: Parameters, batch: pa.RecordBatch, paces: np.ndarray, plan: Training, seed: int
 ) -> None:
-    """Update `parameters` in place: one step per pace, on the examples of `batch` in random order."""
+    """Update `parameters` in place, by one step per pace on the examples in random order."""
     embeddings, weights, biases = parameters
     offsets, labels = batch["buckets"].offsets.to_numpy(), batch["label"].to_numpy()
     buckets, counts = (batch[name].values.to_numpy() for name in ("buckets", "counts"))
@@ -154,8 +154,10 @@ def _epoch(
     )
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, plan: Training = Training()) -> SubwordClassifier:
-    """Learn `labels.label`, a class from 0, from the whole texts of at most `max_examples` of `docs`.
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, plan: Training = Training()
+) -> SubwordClassifier:
+    """Learn `labels.label`, a class from 0, from at most `max_examples` whole texts of `docs`.
 
     Null labels and those outside the classes are ignored; of several for a document the lowest
     counts. Without any example the model gives all classes the same probability.
@@ -187,7 +189,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, plan: Training = Training
 
 
 def classify(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
-    """One row per row of `docs`: `doc_id` and the `probabilities` of the classes for its whole text.
+    """One row per row of `docs`: `doc_id` and the class `probabilities` for its whole text.
 
     A null or empty text has no features and gets the probabilities of the biases alone. Equal texts
     get equal results, other columns are ignored, and an empty table gives an empty result.

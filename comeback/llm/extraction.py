@@ -34,7 +34,8 @@ _LAYOUT_FIELDS = "host string, pattern string, slots array<array<long>>"
 
 def _host() -> Column:
     """The host of `url` in lower case, or null if it names none."""
-    name = F.regexp_extract(F.col("url").cast("string"), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    authority = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+    name = F.regexp_extract(F.col("url").cast("string"), authority, 1)
     return F.nullif(F.lower(name), F.lit("")).alias("host")
 
 
@@ -90,7 +91,8 @@ def _merge_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             wider = wrappers.align(wrapper, expression, Slot.merged)
             if len(wrappers.encode(wider)[0]) <= MAX_PATTERN_CHARS:
                 wrapper = wider
-        merged.append(dict(zip(_LAYOUT_SCHEMA.names, (host, *wrappers.encode(wrapper)), strict=True)))
+        pattern, slots = wrappers.encode(wrapper)
+        merged.append({"host": host, "pattern": pattern, "slots": slots})
         if len(merged) == LAYOUTS_PER_MERGE:
             yield pa.RecordBatch.from_pylist(merged, _LAYOUT_SCHEMA)
             merged = []

@@ -71,7 +71,7 @@ def attach(
 
 def without(docs: DataFrame, unwanted: DataFrame, **keys: Column) -> DataFrame:
     """The rows of `docs`, with all their columns, whose named `keys` are no row of `unwanted`."""
-    keyed = docs.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
+    keyed = docs.select(F.struct("*").alias("row"), *(keys[name].alias(name) for name in keys))
     return attach(keyed, unwanted, list(keys), "left_anti").select("row.*")
 
 

@@ -260,7 +260,8 @@ def drop_unknown_languages(docs: DataFrame, models: LanguageModels) -> DataFrame
 
     All other values pass through unchanged, and nothing is shuffled.
     """
-    guessed = docs.select(F.struct("*").alias("row"), _guess(docs.sparkSession, models).alias("guess"))
+    guess = _guess(docs.sparkSession, models)
+    guessed = docs.select(F.struct("*").alias("row"), guess.alias("guess"))
     columns = {name: F.col("row")[name] for name in docs.columns}
     columns["lang"] = F.coalesce(columns.get("lang", F.lit(None)), F.col("guess.lang"))
     # Unlike a filter, a generator is not copied below the projection, so texts are scored once.

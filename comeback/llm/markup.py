@@ -106,7 +106,8 @@ class _Page:
         tag, attributes, body = self._open.pop()
         if not body:
             return
-        name, role = _name_and_role(tag, attributes) if attributes or tag in CONTAINERS else ("", "")
+        is_plain = not attributes and tag not in CONTAINERS
+        name, role = ("", "") if is_plain else _name_and_role(tag, attributes)
         label = f"{tag}.{name}" if name else tag
         if not name and tag in ("div", "section", "td", "tr"):
             # Nameless containers are told apart by how they begin.

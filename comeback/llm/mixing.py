@@ -2,7 +2,7 @@
 
 A source that should fill more of the mix than it does of the corpus has a repetition rate above 1,
 and one that should fill less has a rate below. Each document draws its number of copies from the
-Poisson distribution with that mean, by a hash, so the draws need no coordination and repeat exactly.
+Poisson distribution with that mean, by a hash, so draws need no coordination and repeat exactly.
 """
 
 from collections.abc import Mapping

@@ -107,7 +107,8 @@ def _links(texts: DataFrame, leaves: DataFrame, search: NearDuplicateSearch) ->
 
     load = F.greatest(F.lit(1 / search.leaf_size), F.col("n_shingles") / _SHINGLES_PER_BLOCK)
     blocks = F.greatest(F.lit(2), F.ceil(F.sum(load).over(Window.partitionBy("group"))))
-    pairs = chosen_path.block_pairs(F.pmod(F.xxhash64("group", "doc_id"), "blocks"), F.col("blocks"))
+    block = F.pmod(F.xxhash64("group", "doc_id"), "blocks")
+    pairs = chosen_path.block_pairs(block, F.col("blocks"))
     wanted = checkpoint(
         _candidate_groups(leaves, threshold)
         .withColumn("blocks", blocks)

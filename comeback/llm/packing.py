@@ -83,7 +83,8 @@ def cut_pieces(
             for row, ids in enumerate(encoder.get().encode(batch["text"])):
                 ids += end
                 start, total = 0, len(ids) // ID_BYTES
-                for piece, stop in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
+                first_length = (total - 1) % capacity + 1
+                for piece, stop in enumerate(range(first_length, total + 1, capacity)):
                     part = ids[ID_BYTES * start : ID_BYTES * stop]
                     pieces.append((row, piece, start, stop - start, part))
                     start = stop
@@ -153,7 +154,7 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its packed `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per `sequence_id`: its packed `ids`, and its pieces' `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     return (

@@ -54,7 +54,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.cut_pieces(docs, SEQUENCE_TOKENS, END_ID)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -77,10 +77,13 @@ def _inverted(estimates: DataFrame, size: int) -> DataFrame:
         "precision": F.expr("transform(swept.cells, cell -> -cell)"),
         "log_det": F.col("swept.log_det"),
     }
-    return estimates.withColumn("swept", F.expr(swept)).withColumns(inverse).drop("swept", "scatter")
+    swept_estimates = estimates.withColumn("swept", F.expr(swept))
+    return swept_estimates.withColumns(inverse).drop("swept", "scatter")
 
 
-def _estimate(shells: DataFrame, weight: Column, share: float, floors: Sequence[float]) -> DataFrame:
+def _estimate(
+    shells: DataFrame, weight: Column, share: float, floors: Sequence[float]
+) -> DataFrame:
     """Centre and scatter of the weighted shells, which hold the inner `share` of each cohort."""
     size = len(floors)
     # The inner part of normal data has a smaller covariance than the whole, by this factor.
@@ -115,7 +118,8 @@ def _start(points: DataFrame, floors: Sequence[float], min_points: int) -> DataF
         points.groupBy("cohort")
         .agg(F.array(*medians).alias("centre"), F.count("*").alias("n"))
         .where(F.col("n") >= min_points)
-        .withColumns({"precision": F.expr(f"array({cells})"), "log_det": unknown, "lowest": unknown})
+        .withColumn("precision", F.expr(f"array({cells})"))
+        .withColumns({"log_det": unknown, "lowest": unknown})
         .drop("n")
     )
 
@@ -140,7 +144,7 @@ def fit_mcd(
         return (
             attach(points, current, ["cohort"], lookup_bytes=estimate_bytes)
             .groupBy("cohort", shell)
-            .agg(F.count("*").alias("n"), F.min(F.least("lowest", "log_det")).alias("lowest"), *sums)
+            .agg(F.expr("count(*) AS n"), F.expr("min(least(lowest, log_det)) AS lowest"), *sums)
         )
 
     cohort = Window.partitionBy("cohort")

@@ -40,7 +40,8 @@ def _minima(sets: arrays.Ragged, count: int, dtype: type) -> np.ndarray:
     filled = sets.lengths() > 0
     values, starts = sets.values.astype(dtype), sets.offsets[:-1][filled]
     minima, permuted = np.zeros((len(filled), count), dtype), np.empty_like(values)
-    for column, odd in enumerate(arrays.mix(np.arange(1, count + 1, dtype=np.uint64)).astype(dtype) | 1):
+    multipliers = arrays.mix(np.arange(1, count + 1, dtype=np.uint64)).astype(dtype) | 1
+    for column, odd in enumerate(multipliers):
         minima[filled, column] = np.minimum.reduceat(np.multiply(values, odd, permuted), starts)
     return arrays.mix(minima.astype(np.uint64))
 

@@ -88,7 +88,8 @@ def _frequent_lengths(
                 seen = Counter(dict(seen.most_common(entries)))
         common = dict(seen.most_common(entries))
         names = pa.array(common, pa.binary())
-        columns = [names, pa.array(common.values(), pa.int64()), _encoded_lengths(encoder.get(), names)]
+        counts = pa.array(common.values(), pa.int64())
+        columns = [names, counts, _encoded_lengths(encoder.get(), names)]
         yield pa.record_batch(columns, ["pre_token", "n", "length"])
 
     commonest = (

@@ -122,7 +122,8 @@ def _read_records(stream: BinaryIO, name: str, chunk_bytes: int) -> Iterator[tup
         fields = {key.lower(): value.strip() for key, _, value in lines}
         if not header.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"{name} has no valid WARC header at {header[:60]!r}")
-        record_id, left, http_header = fields.get("warc-record-id"), int(fields["content-length"]), None
+        record_id, left = fields.get("warc-record-id"), int(fields["content-length"])
+        http_header = None
         if fields.get("content-type", "").startswith("application/http"):
             http_header = _read_header(stream, min(left, _MAX_HEADER_BYTES))
             left -= len(http_header)

@@ -33,7 +33,8 @@ def test_shingle_hashes_meet_exactly_where_shingles_do(texts, width):
 
     hashed = [set(hashes.tolist()) for hashes in shingle_sets(pa.array(texts), width).lists()]
     exact = list(map(shingles, texts))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    for found, wanted in zip(hashed, exact, strict=True):
+        assert [len(found & other) for other in hashed] == [len(wanted & other) for other in exact]
 
 
 @settings(database=None, deadline=None)

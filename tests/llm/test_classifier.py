@@ -13,7 +13,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashes
 RNG = random.Random(10)
 CLASSES = ("ka", "dr", "ou")
 LABELS = "doc_id long, label int"
-PLAN = Training(classes=3, bucket_bits=12, max_examples=80, examples_per_shard=40, min_steps_per_epoch=500)
+PLAN = Training(
+    classes=3, bucket_bits=12, max_examples=80, examples_per_shard=40, min_steps_per_epoch=500
+)
 TEXTS = [prose(RNG, 30, CLASSES[n % 3]) for n in range(120)]
 
 

@@ -23,7 +23,7 @@ TEMPLATES = {
         <div class="share-bar">{noise}</div></article>
         <section id="comments"><article><p>{noise}</p></article></section></main>
         <form><p>{noise}</p><input value="a > b"></form><footer>{noise}</footer>""",
-    "meaningless names": """<div class="x1"><ul>{links}</ul></div><div class="q">We use crumbs.</div>
+    "opaque names": """<div class="x1"><ul>{links}</ul></div><div class="q">We use crumbs.</div>
         <div class="w"><div class="k"><h1>{title}</h1><div class="t">{body}</div>
         <div class="s">Tell your friends about us.</div></div><div class="r">{replies}</div></div>
         <div class="z">All rights reserved by the makers of this made-up site.</div>""",
@@ -46,7 +46,9 @@ def make_page(rng, template):
         body="".join(rng.choice(forms).format(escape(block)) for block in blocks),
         links="".join(f'<li><a href="/">{line(rng, 2)}</a>' for _ in range(rng.randint(1, 6))),
         noise=line(rng, 30),
-        replies="".join(f'<div class="c"><p>{line(rng, 25)}</p></div>' for _ in range(rng.randint(0, 5))),
+        replies="".join(
+            f'<div class="c"><p>{line(rng, 25)}</p></div>' for _ in range(rng.randint(0, 5))
+        ),
     )
     return html, "\n".join([title, *blocks])
 
@@ -74,8 +76,10 @@ def test_mismatches_become_optional_and_repeated_groups():
         ("just  text &amp; 1 < 2", "just text & 1 < 2"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
         ("<article></article><div>stray words</div><div class='ad'>buy</div>", "stray words"),
-        ("<P>in<B>line</B>&nbsp;<a href=x>link</a> &#233;&#x41;<!-- <p>no --><BR>next", "inline link éA\nnext"),
-        ("<p>&lt;p&gt; &amp;amp; <svg><text>drawn</text></svg>stays<script>never closed", "<p> &amp; stays"),
+        ("<P>in<B>line</B>&nbsp;<a href=x>link</a> &#233;&#x41;", "inline link éA"),
+        ("<p>first<!-- <p>no --><BR>next", "first\nnext"),
+        ("<p>&lt;p&gt; &amp;amp; <svg><text>drawn</text></svg>stays", "<p> &amp; stays"),
+        ("<p>text<script>never closed", "text"),
         ("<article><p>a</p><p hidden>b</p><p>a</p><p><a href=x>a</a></p></article>", "a\na\na"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>a<h2>b</h2><pre>c</pre>" * 20_000, "\n".join("abc" * 20_000)),
@@ -87,7 +91,8 @@ def test_a_page_without_a_wrapper_is_judged_by_its_markup(html, text):
 
 
 TAGS = "p div h1 h2 ul li table tr td section br b".split()
-SOUP = st.lists(st.sampled_from([f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["{}"] * 8))
+TOKENS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["{}"] * 8
+SOUP = st.lists(st.sampled_from(TOKENS))
 
 
 @settings(max_examples=300, database=None, deadline=None)
@@ -99,14 +104,18 @@ def test_tag_soup_loses_no_text_in_folding_and_aligns_with_any_other(tokens, oth
     assert wrappers.encode(wrappers.decode(pattern, slots)) == (pattern, slots)
     _, merged = wrappers.encode(wrappers.align(page, read_page("".join(others)), list.__add__))
     words = [word for blocks in merged for block in blocks for word in block.text.split()]
-    assert sorted(int(w) for w in words if w.isdigit()) == [n for n, t in enumerate(tokens) if t == "{}"]
+    expected = [n for n, token in enumerate(tokens) if token == "{}"]
+    assert sorted(int(word) for word in words if word.isdigit()) == expected
 
 
 @pytest.fixture(scope="module")
 def sites():
     rng = random.Random(5)
-    made = [(host, *make_page(rng, t)) for host, t in enumerate(TEMPLATES.values()) for _ in range(30)]
-    return [(n, f"https://Site{host}.example/{n}", html, text) for n, (host, html, text) in enumerate(made)]
+    hosts = [*enumerate(TEMPLATES.values())] * 30
+    return [
+        (n, f"https://Site{host}.example/{n}", *make_page(rng, template))
+        for n, (host, template) in enumerate(hosts)
+    ]
 
 
 def test_articles_come_back_exactly_whatever_the_template(spark, sites):
@@ -121,7 +130,8 @@ def test_articles_come_back_exactly_whatever_the_template(spark, sites):
 def test_every_page_counts_in_wrappers_that_are_merged_in_steps(spark, sites, without_broadcasts):
     pages = frame(spark, [row[:3] for row in sites], PAGES)
     learned = infer_wrappers(pages, layouts_per_merge=4)
-    assert [max(slot[0] for slot in row.slots) for row in learned.collect()] == [30] * len(TEMPLATES)
+    counted = [max(slot[0] for slot in row.slots) for row in learned.collect()]
+    assert counted == [30] * len(TEMPLATES)
     table = wrappers.render(wrappers.decode(*learned.where("host = 'site2.example'").first()[1:]))
     assert table.startswith("<table><tr>td><td>ul><ul>(<li>#text</>)+</></><td>h2><h2>#text</>(")
     assert_same_rows(extract_articles(pages, learned).select("text"), [row[3:] for row in sites])

@@ -26,9 +26,10 @@ def sketched_pairs(spark, pairs, fraction=fingerprints.FRACTION):
 
 
 def test_at_full_scale_the_estimates_are_exact(spark):
-    texts = [text for text in ODD_TEXTS if shingles(text)] + ["a b c d e f g", "c d e f g h", "ab c d e f"]
+    texts = [*filter(shingles, ODD_TEXTS), "a b c d e f g", "c d e f g h", "ab c d e f"]
     pairs, (a, b) = [(left, right) for left in texts for right in texts], map(F.col, "ab")
-    found = sketched_pairs(spark, pairs, 1).select(resemblance(a, b), containment(a, b, 1)).collect()
+    estimates = resemblance(a, b), containment(a, b, 1)
+    found = sketched_pairs(spark, pairs, 1).select(*estimates).collect()
     sets = [map(shingles, pair) for pair in pairs]
     assert found == [(len(x & y) / len(x | y), len(x & y) / len(x)) for x, y in sets]
 
@@ -45,12 +46,13 @@ def test_a_passage_is_found_in_a_very_long_text(spark):
     book, (a, b) = f"{prose(RNG, 200_000)} {passage}", map(F.col, "ab")
     pairs = sketched_pairs(spark, [(passage, book), (f"{passage} {other}", book), (other, book)])
     whole, half, none = pairs.select(containment(a, b), resemblance(a, b)).collect()
-    assert (whole[0], half[0], none[0]) == (1, pytest.approx(0.5, abs=0.15), pytest.approx(0, abs=0.05))
+    assert whole[0] == 1 and half[0] == pytest.approx(0.5, abs=0.15) and none[0] < 0.05
     assert whole[1] < 0.01
 
 
 def test_merged_sketches_are_the_sketch_of_all_shingles(spark):
-    pairs = [(prose(RNG, 300), prose(RNG, 300)), (prose(RNG, 300), "short"), ("a", "b"), ("a", None)]
+    text = prose(RNG, 300)
+    pairs = [(text, prose(RNG, 300)), (text, "short"), ("a", "b"), ("a", None)]
     merged, thinned = (
         sketched_pairs(spark, pairs, fraction).select(merge(F.col("a"), F.col("b"))).collect()
         for fraction in (fingerprints.FRACTION, 1)

@@ -76,12 +76,13 @@ def test_a_very_long_text_is_judged_by_all_of_it(spark, models):
 
 def test_texts_without_letters_are_undetermined(spark, models):
     docs = documents(spark, [None, "", "12 + 34 🙂", "\N{COMBINING ACUTE ACCENT}"])
-    assert {row[1:] for row in identify_languages(docs, models).collect()} == {("und", 0, None, False)}
+    rows = identify_languages(docs, models).collect()
+    assert {row[1:] for row in rows} == {("und", 0, None, False)}
 
 
 def test_the_filter_fills_in_languages_and_scores_each_text_once(spark, models):
     text = prose(RNG, 40, "ou")
-    rows = [(1, text, None, "a"), (1, text, None, "a"), (None, text, "ka", None), (2, None, "ka", "a")]
+    rows = [*[(1, text, None, "a")] * 2, (None, text, "ka", None), (2, None, "ka", "a")]
     docs = with_clashes(frame(spark, [*rows, (3, prose(RNG, 40, "zh"), "ka", "a")], DOCUMENTS))
     kept = drop_unknown_languages(docs, models)
     assert kept.dtypes == docs.dtypes
@@ -90,7 +91,7 @@ def test_the_filter_fills_in_languages_and_scores_each_text_once(spark, models):
 
 
 def test_a_pruned_model_keeps_its_bound_and_ties_go_to_the_first_name(spark):
-    twins = [(n, text, name, None) for n, text, lang, _ in TRAINING[:9] for name in (lang, lang + "2")]
+    twins = [(*row[:2], row[2] + ending, None) for row in TRAINING[:9] for ending in ("", "2")]
     pruned = fit_languages(frame(spark, twins, DOCUMENTS), max_ngrams=300)
     assert sum(len(grams[0]) for grams, _ in pruned.tables.values()) == 300
     pruned.tables["ka2"] = pruned.tables["ka"]
@@ -100,11 +101,13 @@ def test_a_pruned_model_keeps_its_bound_and_ties_go_to_the_first_name(spark):
 def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark, models):
     empty = documents(spark, [])
     assert identify_languages(empty, models).collect() == []
-    assert identify_languages(documents(spark, ["kato"]), fit_languages(empty)).first().lang_pred == "und"
+    untaught = fit_languages(empty)
+    assert identify_languages(documents(spark, ["kato"]), untaught).first().lang_pred == "und"
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents").select("doc_id", "lang")
-    rows = queries.document_languages(spark, medium_dir).where("held_out").join(docs, "doc_id").toPandas()
+    held_out = queries.document_languages(spark, medium_dir).where("held_out")
+    rows = held_out.join(docs, "doc_id").toPandas()
     assert (rows.lang == rows.lang_pred).mean() > 0.98
     assert rows.accepted.mean() > 0.99

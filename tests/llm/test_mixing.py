@@ -15,7 +15,8 @@ from tests.llm.corpus import DOCUMENTS, documents, with_clashes
 def corpus(spark):
     """Sources of 16,000, 4,000 and 1,000 documents of equal length."""
     source = F.when(F.col("id") < 16_000, "web").when(F.col("id") < 20_000, "books")
-    return spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), source.alias("source"))
+    columns = {"doc_id": F.col("id"), "text": F.lit("text"), "source": source}
+    return spark.range(21_000).withColumns(columns).drop("id")
 
 
 def test_without_weights_sources_count_by_the_root_of_their_size(corpus):
@@ -31,7 +32,8 @@ def test_counts_follow_the_poisson_distribution_and_reach_the_weights(corpus):
     assert (mixed.groupby("doc_id").doc_id.transform("size") == mixed.n_copies).all()
     rate, drawn = 10_500 / 16_000, Counter(Counter(mixed.doc_id[mixed.source == "web"]).values())
     for count in (1, 2, 3):
-        assert drawn[count] == pytest.approx(16_000 * exp(-rate) * rate**count / factorial(count), rel=0.12)
+        chance = exp(-rate) * rate**count / factorial(count)
+        assert drawn[count] == pytest.approx(16_000 * chance, rel=0.12)
 
 
 def test_the_order_is_random_global_and_the_same_for_any_plan(corpus, settings, without_broadcasts):
@@ -44,7 +46,7 @@ def test_the_order_is_random_global_and_the_same_for_any_plan(corpus, settings,
 
 
 def test_a_rate_of_thousands_is_drawn_and_odd_rows_pass_through(spark):
-    rows = [(1, "x" * 2_000_000, "ka", "long"), (None, None, None, None), *[(2, "", None, "empty")] * 2]
+    rows = [(1, "x" * 2_000_000, "ka", "long"), (None,) * 4, *[(2, "", None, "empty")] * 2]
     docs = with_clashes(frame(spark, rows, DOCUMENTS))
     mixed = mix_sources(docs, {"long": 998, None: 1, "empty": 1}, epochs=5, annotate=False)
     assert mixed.dtypes == docs.dtypes

@@ -55,7 +55,8 @@ def test_odd_texts_chains_and_pairs_at_the_threshold(spark):
         *(numbered(1_000 + shift, 1_104 + shift) for shift in range(100, -1, -10)),
         *(book, edited(rng, book, 2_000), book[: len(book) // 2]),
     ]
-    assert_same_rows(find_near_duplicates(with_clashes(documents(spark, texts))), brute_force(texts))
+    found = find_near_duplicates(with_clashes(documents(spark, texts)))
+    assert_same_rows(found, brute_force(texts))
 
 
 @pytest.mark.parametrize("max_depth", [chosen_path.MAX_DEPTH, 1])
@@ -80,7 +81,7 @@ def test_crowds_and_common_passages_are_split_and_lose_no_link(spark, monkeypatc
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, without_broadcasts):
     text = numbered(0, 100)
-    kept = [(1, text, None, None), (3, None, "ka", "a"), (4, "", "ka", "a"), (None, text, None, None)]
+    kept = [(1, text, None, None), (3, None, "ka", "a"), (4, "", "ka", "a"), (None, text, "", "")]
     docs = with_clashes(frame(spark, [*kept, kept[0], (2, numbered(1, 100), "ka", "b")], DOCUMENTS))
     result = drop_near_duplicates(docs)
     assert result.dtypes == docs.dtypes
@@ -101,5 +102,6 @@ def test_a_higher_recall_takes_more_trees():
 def test_the_sample_corpus(spark, medium_dir):
     docs = sorted(queries.read_table(spark, medium_dir, "documents").collect())
     expected = brute_force([doc.text for doc in docs])
-    expected = [(docs[n].doc_id, size, docs[label].doc_id, kept) for n, size, label, kept in expected]
+    ids = [doc.doc_id for doc in docs]
+    expected = [(ids[n], size, ids[label], kept) for n, size, label, kept in expected]
     assert_same_rows(queries.near_duplicate_components(spark, medium_dir), expected)

@@ -53,7 +53,7 @@ def test_a_piece_that_cannot_fit_is_refused():
 def test_every_token_of_odd_and_repeated_documents_is_packed_once(spark, tokenizer):
     rng = random.Random(7)
     texts = [*ODD_TEXTS, prose(rng, 170_000), *(" a" * n for n in (62, 63, 64, 127, 128))]
-    rows = [(n or None, text, None, None) for n, text in enumerate(texts)] + [(3, "one", None, None)] * 3
+    rows = [(n or None, text, None, None) for n, text in [*enumerate(texts), *[(3, "one")] * 3]]
     docs = with_clashes(frame(spark, rows, DOCUMENTS))
     packed = pack_documents(docs, capacity=64, end_id=2, documents_per_shard=7)
     pieces = packed.collect()
@@ -67,9 +67,10 @@ def test_an_empty_table_gives_no_rows(spark):
     assert pack_documents(documents(spark, []), 64, 2).collect() == []
 
 
-def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens(spark, tokenizer, medium_dir):
+def test_the_sample_corpus_is_packed_with_hardly_any_waste(spark, tokenizer, medium_dir):
     pieces = queries.packed_pieces(spark, medium_dir).collect()
     docs = queries.read_table(spark, medium_dir, "documents").collect()
     expected = (piece for doc in docs for piece in expected_pieces(tokenizer, *doc[:2], 1024))
     assert_same_rows([piece[:5] for piece in pieces], [(*p[:4], crc32(p[4])) for p in expected])
-    assert len(sequences_of(pieces, 1024)) <= 1.01 * ceil(sum(piece.length for piece in pieces) / 1024)
+    fewest = ceil(sum(piece.length for piece in pieces) / 1024)
+    assert len(sequences_of(pieces, 1024)) <= 1.01 * fewest

@@ -48,7 +48,8 @@ def test_every_copy_in_the_mix_is_packed_whole(outputs, tokenizer):
     mixed, pieces = outputs["mixing"].collect(), outputs["packing"].collect()
     assert max(ids(mixed).values()) > 1
     assert ids(piece for piece in pieces if piece.piece == 0) == ids(mixed)
-    assert sum(piece.length for piece in pieces) == sum(len(tokenizer.encode(d.text)) + 1 for d in mixed)
+    tokens = sum(len(tokenizer.encode(doc.text)) + 1 for doc in mixed)
+    assert sum(piece.length for piece in pieces) == tokens
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -18,7 +18,8 @@ def base_statistics(text):
     words = split_words(text)
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    starts = (n for n, window in enumerate(windows) if counts[window] > 1)
+    repeated = {start + step for start in starts for step in range(3)}
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     symbols = re.findall(r"[#*$%&|<>]", text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
@@ -123,7 +124,8 @@ class TestMinimumCovarianceDeterminant:
     def test_outliers_do_not_move_the_estimate(self, points):
         fitted, constant = sorted(robust.fit_mcd(points, [0.01] * 3, min_points=5).collect())
         assert fitted.centre == pytest.approx([1, 2, 3], abs=0.1)
-        assert np.linalg.inv(np.reshape(fitted.precision, (3, 3))) == pytest.approx(self.SCATTER, abs=0.2)
+        scatter = np.linalg.inv(np.reshape(fitted.precision, (3, 3)))
+        assert scatter == pytest.approx(self.SCATTER, abs=0.2)
         assert np.reshape(constant.precision, (3, 3)) == pytest.approx(np.eye(3) / 0.01**2)
 
     def test_a_fit_that_has_not_converged_is_reported(self, points, monkeypatch, caplog):

@@ -16,7 +16,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'''stmdaZé東🙂1٣½!.", "  ", "re", "ve", "ll"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'''stmdaZé東🙂1٣½!.", "  ", "re", "ve", "ll"]
 FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>", "\N{COMBINING ACUTE ACCENT}"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 
@@ -29,7 +29,8 @@ def encoder(tokenizer):
 @settings(max_examples=600, database=None, deadline=None)
 @given(st.lists(TRICKY | st.text(), max_size=5))
 def test_ids_are_those_of_the_library(tokenizer, encoder, texts):
-    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
+    encoded = encoder.encode(pa.array(texts, pa.string()))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoded]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -45,7 +46,7 @@ def test_the_table_knows_its_pre_tokens_and_no_others(lengths):
 def test_counts_are_exact_whichever_tier_answers(spark, tokenizer, table_entries):
     rng = random.Random(6)
     texts = [*ODD_TEXTS, "a<|endoftext|>b", prose(rng, 300), prose(rng, 1_000, "zh") * 110]
-    rows = [(n or None, text, None, None) for n, text in enumerate(texts)] + [(3, "one", None, None)]
+    rows = [(n or None, text, None, None) for n, text in [*enumerate(texts), (3, "one")]]
     counts = count_tokens(with_clashes(frame(spark, rows, DOCUMENTS)), table_entries=table_entries)
     assert "Exchange" not in physical_plan(counts)
     expected = [(n, len((t or "").encode()), len(tokenizer.encode(t or ""))) for n, t, *_ in rows]
@@ -64,4 +65,5 @@ def test_a_tokenizer_of_another_kind_is_refused(spark):
 def test_counts_of_the_sample_corpus(spark, tokenizer, small_dir):
     docs = queries.read_table(spark, small_dir, "documents").collect()
     sizes = [(doc.doc_id, len(doc.text.encode()), len(tokenizer.encode(doc.text))) for doc in docs]
-    assert_same_rows(queries.document_token_counts(spark, small_dir), [(*s, s[2] > 1024) for s in sizes])
+    expected = [(*size, size[2] > 1024) for size in sizes]
+    assert_same_rows(queries.document_token_counts(spark, small_dir), expected)

@@ -38,7 +38,8 @@ def digest(payload):
 
 def index_row(page_id, html, refers_to):
     payload = (html or "").encode()
-    return page_id, len(payload), digest(payload), "revisit" if refers_to else "response", refers_to, True
+    kind = "revisit" if refers_to else "response"
+    return page_id, len(payload), digest(payload), kind, refers_to, True
 
 
 def members(folder):
@@ -76,13 +77,15 @@ def test_each_record_is_a_gzip_member_that_follows_the_standard(folder):
         header, _, block = record.partition(b"\r\n\r\n")
         version, *lines = header.decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines)
-        assert (version, fields["WARC-Date"], len(fields)) == ("WARC/1.1", "2024-05-06T00:00:00Z", len(lines))
+        assert (version, fields["WARC-Date"]) == ("WARC/1.1", "2024-05-06T00:00:00Z")
+        assert len(fields) == len(lines)
         assert block[int(fields["Content-Length"]) :] == b"\r\n\r\n"
         assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
 
 
 def test_chunks_are_bounded_and_carry_the_digest_so_far(spark, folder):
-    chunks = warc.read_chunks(spark, str(folder), chunk_bytes=500_000).where("record_id LIKE '<urn:page:6:%'")
+    chunks = warc.read_chunks(spark, str(folder), chunk_bytes=500_000)
+    chunks = chunks.where("record_id LIKE '<urn:page:6:%'")
     payload = b""
     for number, chunk in enumerate(sorted(chunks.collect())):
         payload += chunk.data
@@ -100,7 +103,7 @@ def test_a_shuffled_chunk_table_with_repeats_gives_the_same_records(spark, folde
 
 def test_a_huge_record_is_read_in_little_memory(tmp_path):
     with gzip.open(tmp_path / "huge.gz", "wb", 1) as file:
-        file.write(b"WARC/1.0\r\ncontent-length: 64000000\r\n\r\n" + bytes(64_000_000) + b"\r\n\r\n")
+        file.writelines([b"WARC/1.0\r\ncontent-length: 64000000\r\n\r\n", bytes(64_000_000)])
     tracemalloc.start()
     with gzip.open(tmp_path / "huge.gz") as file:
         assert sum(len(row[5]) for row in warc._read_records(file, "huge", 100_000)) == 64_000_000
@@ -137,4 +140,5 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 def test_the_sample_pages_come_back(spark, small_dir):
     pages = queries.read_table(spark, small_dir, "pages").collect()
     index = queries.archive_index(spark, small_dir).select("page_id", "payload_digest", "url")
-    assert_same_rows(index, [(page.page_id, digest(page.html.encode()), page.url) for page in pages])
+    expected = [(page.page_id, digest(page.html.encode()), page.url) for page in pages]
+    assert_same_rows(index, expected)
