@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.operators import audience, identity, lookups, retention
 from comeback.queries import definitions as sql
 from comeback.queries import tables
+from comeback.schema import LABELS
 from comeback.sources.day_folders import DayRange
 from comeback.sources.event_log import read_log
 
@@ -24,7 +25,8 @@ def count_device_events(
     schema_file: str | None = None,
 ) -> DataFrame:
     """One device's organic events in one app on one day of raw Avro files."""
-    log = read_log(spark, tables.path(data_dir, "landed_files"), DayRange.single(day), schema_file)
+    files, unused = tables.path(data_dir, "landed_files"), ("site_id", *LABELS, "timestamp")
+    log = read_log(spark, files, DayRange.single(day), schema_file, unused)
     return lookups.count_device_events(log, app_id, device_id)
 
 

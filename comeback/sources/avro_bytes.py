@@ -6,7 +6,9 @@ covers those two needs inside the tasks of `landed_files`. Python only handles f
 Records are located with NumPy, in many blocks at once, and their text is gathered by Arrow.
 """
 
+import bz2
 import json
+import lzma
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -20,11 +22,14 @@ BATCH_BYTES = 32 * 2**20
 
 _MAGIC = b"Obj\x01"
 _SYNC_BYTES = 16
-_CODECS = {b"null": bytes, b"deflate": lambda block: zlib.decompress(block, -zlib.MAX_WBITS)}
 _TEXTS, _INTEGERS = ("string", "bytes"), ("int", "long", "enum")
+_NO_TEXT, _INTEGER = -1, -2
 _FIXED_WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 # What decoding raises on bytes that do not follow the format.
-_MALFORMED = (ValueError, LookupError, TypeError, AttributeError, RecursionError, zlib.error)
+_MALFORMED = (ValueError, LookupError, TypeError, AttributeError, RecursionError)
+_BAD_COMPRESSION = (OSError, zlib.error, lzma.LZMAError)
+# A NumPy step costs about as much as passing over this many records one by one.
+_RECORDS_PER_STEP = 64
 
 
 def _long(data: bytes, at: int) -> tuple[int, int]:
@@ -46,6 +51,26 @@ def _bytes(data: bytes, at: int) -> tuple[bytes, int]:
     return data[at : at + size], at + size
 
 
+def _unsnappy(block: bytes) -> bytes:
+    # The block opens with its size, which lacks the zigzag coding, and closes with a checksum.
+    size, _ = _long(block, 0)
+    data = pa.decompress(block[:-4], (size << 1 ^ size >> 63) % 2**31, "snappy", asbytes=True)
+    if zlib.crc32(data).to_bytes(4) != block[-4:]:
+        raise ValueError("checksum is wrong")
+    return data
+
+
+# All codecs of the Avro specification.
+_CODECS = {
+    "null": bytes,
+    "deflate": lambda block: zlib.decompress(block, -zlib.MAX_WBITS),
+    "bzip2": bz2.decompress,
+    "snappy": _unsnappy,
+    "xz": lzma.decompress,
+    "zstandard": lambda block: pa.input_stream(pa.py_buffer(block), "zstd").read(),
+}
+
+
 def _type_name(kind: str | list | dict) -> str:
     if isinstance(kind, list):
         return "union"
@@ -76,6 +101,11 @@ class _Schema:
         for part in parts:
             self._define(part)
 
+    def options(self, field: str) -> list[str]:
+        """The names of the types that a field's value can have."""
+        kind = self.fields[field]
+        return list(map(_type_name, kind if isinstance(kind, list) else [kind]))
+
 
 class AvroFile:
     """One object container. `status` and `record_count` are final after `read_records`."""
@@ -104,23 +134,36 @@ class AvroFile:
         self._sync, self._body = data[at : at + _SYNC_BYTES], at + _SYNC_BYTES
         if self._body > len(data):
             raise ValueError("header is cut off")
-        self._inflate = _CODECS[metadata.get(b"avro.codec", b"null")]
+        self._codec = metadata.get(b"avro.codec", b"null").decode()
         self.schema = parse_schema(metadata[b"avro.schema"])
         self.field_names = list(self.schema.fields)
 
+    def retyped(self, fields: Sequence[str], allowed: Sequence[str] = ()) -> list[str]:
+        """Those of `fields` that can be something other than text, null or an `allowed` type."""
+        expected = {"null", *_TEXTS, *allowed}
+        present = (name for name in self.field_names or () if name in fields)
+        return [name for name in present if not expected.issuperset(self.schema.options(name))]
+
+    def obstacle(self, fields: Sequence[str]) -> str | None:
+        """What keeps `fields` from being read as text although the header is valid, if anything."""
+        if self.status != "unreadable" and self._codec not in _CODECS:
+            return f"the unknown codec {self._codec!r}"
+        others = self.retyped(fields, allowed=("int", "long"))
+        return f"neither text nor integers in {', '.join(others)}" if others else None
+
     def blocks(self) -> Iterator[tuple[int, bytes]]:
         """The record count and inflated bytes of each block, up to the first incomplete one."""
-        if self.status == "unreadable":
+        if self.status == "unreadable" or self._codec not in _CODECS:
             return
         data, at = self._content, self._body
         while at < len(data):
             try:
                 count, at = _long(data, at)
                 block, at = _bytes(data, at)
-                block = self._inflate(block)
+                block = _CODECS[self._codec](block)
                 if not (0 <= count <= len(block) and data.startswith(self._sync, at)):
                     raise ValueError("block has a wrong count or marker")
-            except _MALFORMED:
+            except (*_MALFORMED, *_BAD_COMPRESSION):
                 self.status = "damaged"
                 return
             at += _SYNC_BYTES
@@ -153,7 +196,7 @@ class _Cursors:
         self.data = np.frombuffer(b"".join([*blocks, b"\0"]), np.uint8)
         self.end = sizes.cumsum()
         self.at = self.end - sizes
-        self.text_size = np.empty_like(self.at)
+        self.text_size, self.integer = np.empty_like(self.at), np.zeros_like(self.at)
 
     def _byte(self, who: np.ndarray) -> np.ndarray:
         at = self.at[who]
@@ -182,10 +225,10 @@ class _Cursors:
         return value
 
     def step(self, kind, who: np.ndarray) -> None:
-        """Move over one value. `text_size` is then its length if it is text, and else -1."""
+        """Move over one value. `text_size` is then its length, or `_INTEGER`, or `_NO_TEXT`."""
         if not who.size:
             return
-        name, size = _type_name(kind), -1
+        name, size = _type_name(kind), _NO_TEXT
         if name == "union":
             branch = self._below(len(kind), self._long(who), who)
             for number, option in enumerate(kind):
@@ -195,7 +238,7 @@ class _Cursors:
             size = self._below(len(self.data), self._long(who), who)
             self.at[who] += size
         elif name in _INTEGERS:
-            self._long(who)
+            self.integer[who], size = self._long(who), _INTEGER
         elif name in _FIXED_WIDTHS:
             self.at[who] += _FIXED_WIDTHS[name]
         elif name == "fixed":
@@ -230,42 +273,79 @@ class _Cursors:
             yield turn, who
 
 
-def _text_column(data: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """The texts of `sizes` that stop at the ascending `ends`; a negative size is null."""
+def _text_column(
+    data: np.ndarray, ends: np.ndarray, sizes: np.ndarray, integers: np.ndarray
+) -> pa.Array:
+    """The texts of `sizes` that stop at the ascending `ends`, with integers spelt in decimal."""
     edges = np.stack([ends - np.maximum(sizes, 0), ends], axis=1).ravel()
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
     texts_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
     texts = texts_and_gaps.take(pa.array(np.arange(0, len(edges), 2), mask=sizes < 0))
     try:
-        return texts.cast(pa.string())
+        texts = texts.cast(pa.string())
     except pa.ArrowInvalid:
         repaired = (text and text.decode(errors="replace") for text in texts.to_pylist())
-        return pa.array(repaired, pa.string())
+        texts = pa.array(repaired, pa.string())
+    if (is_integer := sizes == _INTEGER).any():
+        return texts.fill_null(pa.array(integers, mask=~is_integer).cast(pa.string()))
+    return texts
+
+
+def _runs(block: bytes, count: int, schema: _Schema, longest: int) -> list[tuple[int, bytes]]:
+    """Cut a block into runs of `longest` records by a plain scan; it stays whole if that fails."""
+    layout, runs, start, at = [schema.options(name) for name in schema.fields], [], 0, 0
+    try:
+        for _ in range((count - 1) // longest):
+            for kind, options in [*zip(schema.fields.values(), layout)] * longest:
+                branch, at = (block[at] >> 1, at + 1) if isinstance(kind, list) else (0, at)
+                if (name := options[branch]) in _FIXED_WIDTHS:
+                    at += _FIXED_WIDTHS[name]
+                elif name in _TEXTS:
+                    at = at + 1 + (block[at] >> 1) if block[at] < 0x80 else sum(_long(block, at))
+                elif name in _INTEGERS:
+                    _, at = _long(block, at)
+                else:
+                    return [(count, block)]
+            runs.append((longest, block[start:at]))
+            start = at
+    except _MALFORMED:
+        return [(count, block)]
+    return [*runs, (count - longest * len(runs), block[start:])]
 
 
 def _decode(files: Sequence[AvroFile], blocks: list[tuple], fields: Sequence[str]) -> Iterator:
     """`read_records` for `(file number, count, bytes)` blocks that share a writer schema."""
-    numbers, counts, contents = zip(*blocks)
-    schema, counts = files[numbers[0]].schema, np.array(counts)
-    cursors, first_rows = _Cursors(contents, schema), counts.cumsum() - counts
-    spans = {name: np.empty((2, counts.sum()), int) for name in fields if name in schema.fields}
+    numbers, block_counts, contents = zip(*blocks)
+    schema = files[numbers[0]].schema
+    # Cursors advance in lockstep, so the few blocks that would go on alone get several each.
+    longest = max([_RECORDS_PER_STEP, *sorted(block_counts)[:-_RECORDS_PER_STEP]])
+    runs = [
+        _runs(content, count, schema, longest) if count > 2 * longest else [(count, content)]
+        for count, content in zip(block_counts, contents)
+    ]
+    counts = np.array([count for own in runs for count, _ in own])
+    cursors = _Cursors([content for own in runs for _, content in own], schema)
+    first_rows = counts.cumsum() - counts
+    spans = {name: np.empty((3, counts.sum()), int) for name in fields if name in schema.fields}
     try:
         for turn, who in cursors.turns(np.arange(len(counts)), counts):
             rows = first_rows[who] + turn
             for name, kind in schema.fields.items():
                 cursors.step(kind, who)
                 if name in spans:
-                    ends, sizes = spans[name]
+                    ends, sizes, integers = spans[name]
                     ends[rows], sizes[rows] = cursors.at[who], cursors.text_size[who]
-        is_valid = cursors.at == cursors.end
+                    integers[rows] = cursors.integer[who]
+        first_runs = np.cumsum([0, *map(len, runs[:-1])])
+        is_valid = np.logical_and.reduceat(cursors.at == cursors.end, first_runs)
     except _MALFORMED:
-        is_valid = np.zeros(len(counts), bool)
-    accepted = [files[n].accept(*block) for n, *block in zip(numbers, counts.tolist(), is_valid)]
-    kept = np.flatnonzero(np.repeat(accepted, counts))
+        is_valid = np.zeros(len(blocks), bool)
+    accepted = [files[n].accept(*block) for n, *block in zip(numbers, block_counts, is_valid)]
+    kept = np.flatnonzero(np.repeat(accepted, block_counts))
     if kept.size:
         columns = {name: _text_column(cursors.data, *span[:, kept]) for name, span in spans.items()}
         absent = pa.nulls(kept.size, pa.string())
-        yield np.repeat(numbers, counts)[kept], [columns.get(name, absent) for name in fields]
+        yield np.repeat(numbers, block_counts)[kept], [columns.get(name, absent) for name in fields]
 
 
 def read_records(

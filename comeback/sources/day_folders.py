@@ -45,6 +45,17 @@ class DayRange:
         return F.expr(f"{DAY} BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
 
 
+class DaySet(frozenset[date]):
+    """Any days, which need not follow one another."""
+
+    def condition(self) -> Column:
+        """The filter on `d` that selects these days."""
+        return F.col(DAY).isin(sorted(self))
+
+
+Days = DayRange | DaySet
+
+
 def day_folder(root: str, day: date) -> str:
     return f"{root}/{DAY}={day.isoformat()}"
 
@@ -66,8 +77,8 @@ def replacing_days(spark: SparkSession, root: str, days: Iterable[date] = ()) ->
 
     Each of `days` is replaced even if nothing was written for it, so an empty rerun leaves no
     stale rows. Other days stay as they are. A folder appears under its name only when it is
-    complete, and a failed write changes nothing. What a day held before is kept in `_replaced/`,
-    from where a mistaken rerun can be undone.
+    complete, and a failed write or swap changes nothing. What a day held before is kept in
+    `_replaced/`, from where a mistaken rerun can be undone.
     """
     with files.staging_folder(spark, root) as staging:
         written = f"{staging}/days"
@@ -76,13 +87,16 @@ def replacing_days(spark: SparkSession, root: str, days: Iterable[date] = ()) ->
         backup = f"{root}/{REPLACED}/{uuid4().hex}"
         for day in sorted(staged.union(days)):
             target = day_folder(root, day)
-            if day in present:
-                files.move(spark, target, day_folder(backup, day))
-                logger.info("The earlier %s is kept in %s", target, backup)
-            if day in staged:
+            if day not in staged:
+                files.make_folder(spark, day_folder(written, day))
+            try:
+                if day in present:
+                    files.move(spark, target, day_folder(backup, day))
+                    logger.info("The earlier %s is kept in %s", target, backup)
                 files.move(spark, day_folder(written, day), target)
-            else:
-                files.make_folder(spark, target)
+            finally:
+                if day in present and not files.exists(spark, target):
+                    files.move(spark, day_folder(backup, day), target)
             logger.info("Published %s", target)
 
 

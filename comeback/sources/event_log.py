@@ -9,20 +9,31 @@ has the ten text fields of an event, and `d` if the log has days.
 """
 
 import json
+import logging
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
 from importlib import resources
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback import schema
 from comeback.schema import DAY, EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA
 from comeback.sources import files
-from comeback.sources.day_folders import DayRange, day_folder, list_days
-from comeback.sources.landed_files import decode_files
+from comeback.sources.day_folders import Days, day_folder, list_days
+from comeback.sources.landed_files import day_of_path, decode_files, empty_files, inspect_files
+
+logger = logging.getLogger(__name__)
 
 # The class name works without the optional package that registers the short name "avro".
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# A larger Avro file is never held in memory, so it is read without being checked first.
+MAX_CHECKED_BYTES = 256 * 2**20
+
+_PACKED_COLUMNS = {"file_id", "content"}
 _PARQUET_MAGIC = b"PAR1"
 _AVRO_MAGIC = b"Obj\x01"
 
@@ -34,20 +45,15 @@ def reader_schema(spark: SparkSession, schema_file: str | None = None) -> str:
     return resources.files(__package__).joinpath("app_event.avsc").read_text()
 
 
-def avro_options(spark: SparkSession, schema_file: str | None = None) -> dict[str, str]:
-    """Options that read any writer schema through one reader schema, up to any damage."""
-    return {"avroSchema": reader_schema(spark, schema_file), "ignoreCorruptFiles": "true"}
-
-
-def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """The columns stored at `path`, going by its first file, or None if its files are Avro."""
+def file_format(spark: SparkSession, path: str) -> str | None:
+    """Whether the files at `path` are `parquet` or `avro`; None if there are none."""
     unknown = None
     for file in files.data_files(spark, path):
         magic = files.read_start(spark, file, len(_PARQUET_MAGIC))
         if magic == _PARQUET_MAGIC:
-            return spark.read.parquet(file).columns + ([DAY] if list_days(spark, path) else [])
+            return "parquet"
         if magic == _AVRO_MAGIC or file.endswith(".avro"):
-            return None
+            return "avro"
         unknown = file
     # Read as Avro, these would all be skipped as damaged, and a run would be replaced by nothing.
     if unknown:
@@ -55,53 +61,100 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
     return None
 
 
+def _parquet_columns(spark: SparkSession, paths: Sequence[str], **options: str) -> set[str]:
+    """The columns of any of the files. All are consulted only if the first lacks some."""
+    for merge in (False, True):
+        columns = set(spark.read.options(**options).parquet(*paths, mergeSchema=merge).columns)
+        if columns >= _PACKED_COLUMNS or columns >= set(LOG_SCHEMA.names):
+            break
+    return columns
+
+
 def holds_parquet_events(spark: SparkSession, path: str) -> bool:
     """Whether any Parquet reader finds the event fields at `path`."""
-    return set(EVENT_FIELDS) <= set(parquet_columns(spark, path) or ())
-
-
-def _load(
-    spark: SparkSession, reader: DataFrameReader, path: str, days: DayRange | None
-) -> DataFrame | None:
-    """Load `days` of `path`, or None if they have no files. Other days' folders are not listed."""
-    paths = [path]
-    if days and (stored_days := list_days(spark, path)):
-        paths = [day_folder(path, day) for day in stored_days if day in days]
-        reader = reader.option("basePath", path)
-    if files.exists(spark, path) and not any(any(files.data_files(spark, each)) for each in paths):
-        return None
-    rows = reader.load(paths)
+    is_parquet = file_format(spark, path) == "parquet"
+    return is_parquet and set(EVENT_FIELDS) <= _parquet_columns(spark, [path])
+
+
+def _on_days(rows: DataFrame, days: Days | None) -> DataFrame:
     if days is None:
         return rows
-    schema.require_columns(rows.columns, [DAY], f"The event log at {path}")
+    schema.require_columns(rows.columns, [DAY], "The event log")
     return rows.where(days.condition())
 
 
+def _read_parquet(
+    spark: SparkSession, paths: list[str], days: Days | None, fields: list[str], **options: str
+) -> DataFrame:
+    stored, reader = _parquet_columns(spark, paths, **options), spark.read.options(**options)
+    if stored >= _PACKED_COLUMNS:
+        packed = reader.schema(LANDED_FILE_SCHEMA).parquet(*paths)
+        return decode_files(_on_days(packed, days), fields)
+    known = StructType([field for field in LOG_SCHEMA if field.name in stored])
+    return _on_days(reader.schema(known).parquet(*paths), days)
+
+
+def _read_avro(
+    spark: SparkSession, paths: list[str], avro_schema: str, fields: list[str], **options: str
+) -> DataFrame:
+    """Sound files through Spark's own source, and what can be saved of the others.
+
+    That source can only forgive every error or none. So it forgives none, and the files that a
+    first pass finds damaged or retyped go to `decode_files` instead.
+    """
+    uri = F.col("_metadata.file_path")
+    listed = spark.read.load(paths, "binaryFile", **options)
+    for (path,) in empty_files(listed).toLocalIterator():
+        logger.warning("Avro file %s is empty", path)
+    packed = (uri.alias("file_id"), day_of_path(uri), "content")
+    checked = inspect_files(listed.where(F.col("length") <= MAX_CHECKED_BYTES).select(*packed))
+    # These are some of the paths that Spark has already listed in this process.
+    odd = checked.where("status <> 'ok' OR size(retyped_fields) > 0").select("file_id").collect()
+    rows = spark.read.load(
+        paths, AVRO_FORMAT, avroSchema=avro_schema, ignoreCorruptFiles=False, **options
+    )
+    if not odd:
+        return rows
+    is_odd = uri.isin([file.file_id for file in odd])
+    columns = [*fields, *{DAY}.intersection(rows.columns)]
+    saved = decode_files(listed.where(is_odd).select(*packed), fields)
+    return rows.where(~is_odd).select(*columns).union(saved.select(*columns))
+
+
 def read_log(
-    spark: SparkSession, path: str, days: DayRange | None = None, schema_file: str | None = None
+    spark: SparkSession,
+    path: str,
+    days: Days | None = None,
+    schema_file: str | None = None,
+    unused: Sequence[str] = (),
 ) -> DataFrame:
     """Read the log at a path or glob, or just some `days` of it. A missing day is no error.
 
-    Avro files are read through the reader schema in `schema_file`. A damaged one gives the records
-    before the damage, so that one bad file does not stop a run.
+    Other days' folders are neither listed nor opened. Avro files are read through the reader schema
+    in `schema_file`. A damaged one is logged and gives the records before the damage, but a failed
+    read fails the job. `unused` fields come as nulls, which saves decoding them.
     """
-    stored = parquet_columns(spark, path)
-    is_packed = stored is not None and {"file_id", "content"} <= set(stored)
-    if stored is None:
-        reader = spark.read.format(AVRO_FORMAT).options(
-            recursiveFileLookup=not list_days(spark, path), **avro_options(spark, schema_file)
-        )
-    elif is_packed:
-        reader = spark.read.format("parquet").schema(LANDED_FILE_SCHEMA)
-    else:
-        known = StructType([field for field in LOG_SCHEMA if field.name in stored])
-        reader = spark.read.format("parquet").schema(known)
-
-    rows = _load(spark, reader, path, days)
-    if rows is None:
-        return schema.empty_frame(spark, LOG_SCHEMA)
-    if is_packed:
-        fields = json.loads(reader_schema(spark, schema_file))["fields"]
-        rows = decode_files(rows, [field["name"] for field in fields])
-    schema.require_columns(rows.columns, EVENT_FIELDS, f"The event log at {path}")
-    return rows.select(*(name for name in LOG_SCHEMA.names if name in rows.columns))
+    stored_days = list_days(spark, path)
+    options = {"basePath": path} if stored_days else {}
+    folders = [day_folder(path, day) for day in stored_days if days is None or day in days]
+    by_format = defaultdict(list)
+    for folder in folders if stored_days else [path]:
+        by_format[file_format(spark, folder)].append(folder)
+    if by_format[None] == [path] and not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no event log at {path}")
+
+    avro_schema, parts = reader_schema(spark, schema_file), []
+    fields = [each["name"] for each in json.loads(avro_schema)["fields"]]
+    fields = [name for name in fields if name not in unused]
+    if paths := by_format["parquet"]:
+        parts.append(_read_parquet(spark, paths, days, fields, **options))
+    if paths := by_format["avro"]:
+        options = options or {"recursiveFileLookup": "true"}
+        parts.append(_on_days(_read_avro(spark, paths, avro_schema, fields, **options), days))
+
+    def events(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({name: F.lit(None).cast("string") for name in unused})
+        schema.require_columns(rows.columns, EVENT_FIELDS, f"The event log at {path}")
+        return rows.select(*(name for name in LOG_SCHEMA.names if name in rows.columns))
+
+    return reduce(DataFrame.union, map(events, parts or [schema.empty_frame(spark, LOG_SCHEMA)]))

@@ -1,88 +1,151 @@
 """Raw Avro files packed into a table, one file per row in a binary `content` column.
 
-The readers are map-only, so they work on streams too, and a bad file never fails a task.
+The readers are map-only, so they work on streams too. Damage never fails a task and is logged; a
+sound file is read whole or fails the job.
 """
 
+import logging
+import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import AccumulatorParam, TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.functions.times import parse_integer
 from comeback.schema import DAY, EVENT_FIELDS
 from comeback.sources import avro_bytes
 
-# The helper travels with the tasks, so executors do not need this package installed.
+logger = logging.getLogger(__name__)
+
+# The helpers travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(avro_bytes)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _Warnings(AccumulatorParam):
+    """Carries warnings from each finished task to the application's log, and keeps none there."""
+
+    def zero(self, value: list[str]) -> list[str]:
+        return []
+
+    def addInPlace(self, held: list[str], more: list[str]) -> list[str]:
+        if TaskContext.get():
+            return held + more
+        for warning in more:
+            logger.warning(warning)
+        return held
+
+
+def day_of_path(path: Column | str) -> Column:
+    """The day folder in which a file lies, or null."""
+    return F.regexp_extract(path, rf".*/{DAY}=([0-9-]+)/", 1).try_cast("date").alias(DAY)
+
+
+def _without_scheme(uri: str) -> Column:
+    return F.regexp_replace(uri, r"^[\w+.-]+:/+", "/").alias("path")
+
+
+def empty_files(listed: DataFrame) -> DataFrame:
+    """The `path` of each file of zero bytes, which a binary file source lists but gives no row."""
+    names = pa.table({"uri": pa.array(listed.inputFiles(), pa.string())})
+    filled = listed.select(_without_scheme("_metadata.file_path"))
+    every = listed.sparkSession.createDataFrame(names).select(_without_scheme("uri"))
+    return every.subtract(filled)
 
 
 def pack_folders(spark: SparkSession, root: str) -> DataFrame:
     """The files in a collector's `d=<day>/<subfolder>/` folders as rows, to audit or load them.
 
-    `file_id` is a file's name if that is a number, and else a hash of its path. Spark passes over
-    files of zero bytes.
+    `file_id` is a file's name if that is a number, and else a hash of its path.
     """
+    listed = spark.read.load(root, format="binaryFile")
+    files = listed.select(_without_scheme("_metadata.file_path"), "content")
+    files = files.union(empty_files(listed).withColumn("content", F.lit(b"")))
     folders_and_name = F.split("path", "/")
     number = parse_integer(F.regexp_replace(F.element_at(folders_and_name, -1), r"\.avro$", ""))
-    return spark.read.load(root, format="binaryFile").select(
+    return files.select(
         F.coalesce(number, F.xxhash64("path")).alias("file_id"),
-        DAY,
+        day_of_path("path"),
         F.element_at(folders_and_name, -2).alias("subfolder"),
         "content",
     )
 
 
+def _findings(file: avro_bytes.AvroFile, fields: Sequence[str]) -> Iterator[str]:
+    if file.status == "unreadable":
+        yield "has no valid header and is skipped"
+    if file.status == "damaged":
+        yield f"is damaged after {file.record_count} records"
+    if retyped := file.retyped(fields):
+        yield f"has integers in {', '.join(retyped)}, which are read as text"
+
+
 def decode_files(files: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """One row per record: `file_id`, the text `fields` and `d`.
 
     Fields are matched by name, so writer schemas may reorder, add or lack them. A damaged file
-    gives its complete blocks before the damage, and one without a valid header gives nothing.
+    gives its complete blocks before the damage, one without a valid header gives nothing, and a
+    field that has become an integer is spelt in decimal; all three are logged. An unknown codec or
+    any other change of type fails the job.
     """
+    warnings = files.sparkSession.sparkContext.accumulator([], _Warnings())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             opened = avro_bytes.open_files(batch["content"])
+            named = list(zip(batch["file_id"].to_pylist(), opened, strict=True))
+            for name, file in named:
+                if obstacle := file.obstacle(fields):
+                    raise ValueError(f"Avro file {name} has {obstacle}")
             for rows, columns in avro_bytes.read_records(opened, fields):
                 file_id, day = batch["file_id"].take(rows), batch[DAY].take(rows)
                 yield pa.record_batch([file_id, *columns, day], ["file_id", *fields, DAY])
+            found = ((name, finding) for name, file in named for finding in _findings(file, fields))
+            warnings.add([f"Avro file {name} {finding}" for name, finding in found])
 
     text_columns = ", ".join(f"`{name}` string" for name in fields)
     return files.select("file_id", DAY, "content").mapInArrow(
-        decode, f"file_id long, {text_columns}, {DAY} date"
+        decode, f"file_id {dict(files.dtypes)['file_id']}, {text_columns}, {DAY} date"
     )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """One row per file with its size, digest, `status`, `record_count` and `field_names`.
+def inspect_files(files: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """One row per file: size, digest, `status`, `record_count`, `field_names`, `retyped_fields`.
 
-    The status is `unreadable` without a valid header, `damaged` if anything but complete, valid
-    blocks follows the header, and `ok` otherwise.
+    The status is `unreadable` without a valid header, `unsupported` if `decode_files` would refuse
+    its codec or the type of one of `fields`, `damaged` if anything but complete, valid blocks
+    follows the header, and `ok` otherwise.
     """
-    layout = pa.schema(
-        {"status": pa.string(), "record_count": pa.int64(), "field_names": pa.list_(pa.string())}
-    )
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.list_(pa.string())
         for batch in batches:
             opened = avro_bytes.open_files(batch["content"])
             for _ in avro_bytes.read_records(opened, fields=()):
                 pass
-            found = [pa.array([getattr(file, f.name) for file in opened], f.type) for f in layout]
+            statuses = ["unsupported" if file.obstacle(fields) else file.status for file in opened]
+            found = {
+                "status": pa.array(statuses, pa.string()),
+                "record_count": pa.array([file.record_count for file in opened], pa.int64()),
+                "field_names": pa.array([file.field_names for file in opened], names),
+                "retyped_fields": pa.array([file.retyped(fields) for file in opened], names),
+            }
             kept = batch.drop_columns(["content"])
-            yield pa.record_batch(kept.columns + found, kept.schema.names + layout.names)
+            yield pa.record_batch([*kept.columns, *found.values()], [*kept.schema.names, *found])
 
-    return files.select(
+    sized = files.select(
         "file_id",
         DAY,
         F.length("content").cast("long").alias("byte_count"),
         F.sha2("content", 256).alias("digest"),
         "content",
-    ).mapInArrow(
+    )
+    return sized.mapInArrow(
         inspect,
-        f"file_id long, {DAY} date, byte_count long, digest string, "
-        "status string, record_count long, field_names array<string>",
+        f"{sized.drop('content').schema.toNullable().toDDL()}, status string, record_count long, "
+        "field_names array<string>, retyped_fields array<string>",
     )
 
 

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from comeback.schema import DAY, EVENT_SCHEMA
 from comeback.sources import files
-from comeback.sources.event_log import AVRO_FORMAT, avro_options
+from comeback.sources.landed_files import day_of_path, decode_files
 
 # A backlog is taken in batches of at most this size, which is all that a stop can undo.
 MAX_BATCH_BYTES = 256 * 2**30
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _reader(
-    spark: SparkSession, schema: StructType, files_per_batch: int | None
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
 ) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -39,9 +40,11 @@ def stream_avro_log(
 ) -> DataFrame:
     """The events of the raw Avro files in a collector's day folders, each file as it lands.
 
-    A file must get its visible name only once it is closed, since it is read just once.
+    A file must get its visible name only once it is closed, since it is read just once. For that
+    reason it cannot be checked ahead of Spark's Avro source, so a task takes it in whole.
     """
-    reader = _reader(spark, EVENT_SCHEMA, files_per_batch).format(AVRO_FORMAT)
+    reader = _reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
+    landed = reader.load(root, recursiveFileLookup=True)
     # Taken from the path, since Spark would discover day folders only if some exist at the start.
-    day = F.regexp_extract("_metadata.file_path", rf".*/{DAY}=([0-9-]+)/", 1).cast("date")
-    return reader.load(root, recursiveFileLookup=True, **avro_options(spark)).withColumn(DAY, day)
+    packed = landed.select(F.col("path").alias("file_id"), day_of_path("path"), "content")
+    return decode_files(packed).drop("file_id")

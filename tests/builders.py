@@ -1,6 +1,8 @@
 """Small inputs for tests. All identifiers, files and damage in them are made up."""
 
+import bz2
 import json
+import lzma
 import zlib
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
@@ -36,6 +38,14 @@ AWKWARD_TEXT = (
 )
 
 SYNC = bytes(range(16))
+CODECS = {
+    "null": bytes,
+    "deflate": lambda data: zlib.compress(data, wbits=-zlib.MAX_WBITS),
+    "bzip2": bz2.compress,
+    "snappy": lambda data: pa.compress(data, "snappy", asbytes=True) + zlib.crc32(data).to_bytes(4),
+    "xz": lzma.compress,
+    "zstandard": lambda data: pa.compress(data, "zstd", asbytes=True),
+}
 
 
 def day(offset: int) -> date:
@@ -117,9 +127,7 @@ def avro_block(
 ) -> bytes:
     values = (row.get(name) for row in rows for name in fields)
     payload = b"".join(b"\0" if v is None else b"\2" + avro_bytes(v.encode()) for v in values)
-    if codec == "deflate":
-        payload = zlib.compress(payload, wbits=-zlib.MAX_WBITS)
-    return avro_raw_block(len(rows), payload)
+    return avro_raw_block(len(rows), CODECS[codec](payload))
 
 
 def avro_file(
