@@ -4,6 +4,7 @@ A row matches a request if it is organic, belongs to the request's app, and hold
 value in *any* identifier field. Text is compared as it stands, and null equals nothing.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -47,45 +48,49 @@ class Watchlist:
 
     def events(self, log: DataFrame) -> DataFrame:
         """The log rows that match at least one request, unchanged and no more often."""
-        organic = probe(log, "organic")
-        return self._filter_in_place(organic) if self._is_small else self._filter_by_join(organic)
-
-    def _filter_in_place(self, organic: DataFrame) -> DataFrame:
-        rows = organic
-        for name in IDENTIFIER_FIELDS:
-            wanted = self._devices.toDF("app_id", name).withColumn(f"{name}_wanted", F.lit(True))
-            rows = rows.join(F.broadcast(wanted), ["app_id", name], "left")
-        is_wanted = F.coalesce(*(f"{name}_wanted" for name in IDENTIFIER_FIELDS))
-        return rows.where(is_wanted).select(*organic.columns)
-
-    def _filter_by_join(self, organic: DataFrame) -> DataFrame:
-        """Find the wanted combinations of identifiers first, so that rows are shuffled once."""
-        keys = ["app_id", *IDENTIFIER_FIELDS]
-        held = organic.select(*keys).distinct().withColumn("device_id", F.explode(identifiers()))
-        wanted = join_lookup(checkpoint(held), self._devices, DEVICE, "left_semi")
-        return join_lookup(organic, wanted.select(*keys), keys, "left_semi")
-
-    def sightings(self, log: DataFrame) -> DataFrame:
-        """`(app_id, device_id, d)` for every identifier of a row that may be requested.
-
-        Aggregate these by device and pass them to `answer`. `log` may be a stream.
-        """
+        return self._filter(probe(log, "organic"), IDENTIFIER_FIELDS, requested=True)
+
+    def others(self, rows: DataFrame, fields: Sequence[str] = IDENTIFIER_FIELDS) -> DataFrame:
+        """The rows, organic or not, whose `fields` hold no requested device of their app."""
+        return self._filter(rows, fields, requested=False)
+
+    def _filter(self, rows: DataFrame, fields: Sequence[str], requested: bool) -> DataFrame:
+        if self._is_small:
+            marked = rows
+            for name in fields:
+                named = self._devices.toDF("app_id", name).withColumn(f"{name}_named", F.lit(True))
+                marked = marked.join(F.broadcast(named), ["app_id", name], "left")
+            is_named = F.coalesce(*(f"{name}_named" for name in fields), F.lit(False))
+            return marked.where(is_named == requested).select(*rows.columns)
+        # Finding the requested combinations of identifiers first shuffles the rows only once.
+        keys = ["app_id", *fields]
+        held = rows.select(*keys).distinct().withColumn("held", F.explode(F.array(*fields)))
+        held, named = checkpoint(held.dropna(subset="held")), self._devices.toDF("app_id", "held")
+        matched = join_lookup(held, named, named.columns, "left_semi").select(*keys)
+        return join_lookup(rows, matched, keys, "left_semi" if requested else "left_anti")
+
+    def _sightings(self, log: DataFrame) -> DataFrame:
+        """`(app_id, device_id, d)` for every identifier of a row that may be requested."""
         seen = probe(log, "organic").where(F.col("app_id").isNotNull())
         seen = seen.select("app_id", F.explode(identifiers()).alias("device_id"), DAY)
         if self._is_small:
             return seen.join(F.broadcast(self._devices), list(DEVICE), "left_semi")
         return seen
 
-    def answer(self, aggregated: DataFrame) -> DataFrame:
-        """Hand aggregated sightings to the requests for their device, by `lookup_id`."""
+    def daily_counts(self, log: DataFrame) -> DataFrame:
+        """The `event_count` of each `lookup_id` and day with a match.
+
+        Rows are counted by device before they meet the requests, which tames a hot identifier.
+        """
+        counts = self._sightings(log).groupBy(*DEVICE, DAY).agg(F.count("*").alias("event_count"))
         if self._is_small:
-            return F.broadcast(self._requests).join(aggregated, list(DEVICE)).drop(*DEVICE)
-        return join_lookup(self._requests, aggregated, DEVICE).drop(*DEVICE)
+            return F.broadcast(self._requests).join(counts, list(DEVICE)).drop(*DEVICE)
+        return join_lookup(self._requests, counts, DEVICE).drop(*DEVICE)
 
     def counts(self, log: DataFrame) -> DataFrame:
         """Every request with its `event_count` and the `first_day` and `last_day` of a match."""
         per_device = (
-            self.sightings(log)
+            self._sightings(log)
             .groupBy(*DEVICE)
             .agg(
                 F.count("*").alias("event_count"),

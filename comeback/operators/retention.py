@@ -34,6 +34,13 @@ def source_spans(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def spans_since_install(spans: DataFrame) -> DataFrame:
+    """The `source_spans` that can still count: none that ends before its source's last install."""
+    latest = F.max("last_install").over(Window.partitionBy(*sort_order(DEVICE_SOURCE)))
+    is_spent = F.greatest("last_install", "last_seen") < latest
+    return spans.withColumn("is_spent", is_spent).where("is_spent IS NOT TRUE").drop("is_spent")
+
+
 def measure_installs(
     spans: DataFrame,
     measures: Mapping[str, Column],

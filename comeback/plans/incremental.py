@@ -4,35 +4,48 @@ A tracker stores the daily spans of everything it has seen. A delivery adds its
 the keys it touches are evaluated again and upserted. A key's result only ever moves one way (to a
 later install or an earlier first event, then to more flags), so the greater of two stored rows is
 the current one. Deliveries may therefore come in any order, overlap, or be applied twice.
+
+Spans are stored in buckets by a hash of their key. A delivery opens only the buckets that it
+touches, and picks its keys from them with a bitmap, so the stored spans are not shuffled for that.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.operators import recurrence, retention
 from comeback.operators.installs import INSTALL_ORDER
-from comeback.operators.keyed import pick_per_key
 from comeback.operators.normalize import normalize
 from comeback.operators.spans import merge_spans
-from comeback.schema import DEVICE, DEVICE_SOURCE, EVENT_KIND, EVENT_SCHEMA, empty_frame
-from comeback.sources.day_folders import DayRange
+from comeback.schema import DAY, DEVICE, DEVICE_SOURCE, EVENT_KIND, EVENT_SCHEMA, FLAGS, empty_frame
+from comeback.sources import files
+from comeback.sources.day_folders import DayRange, DaySet, day_folder, list_days
 from comeback.sources.event_log import read_log
-from comeback.sources.versioned import Marks, MergedTable
+from comeback.sources.versioned import Key, Marks, VersionedTable
+
+# The buckets of a new tracker. A large log should get about one per gigabyte of spans.
+BUCKETS_SETTING = "spark.comeback.tracker.buckets"
+DEFAULT_BUCKETS = 16
+
+# Keys hash into this many slots, so the bitmap of touched ones has at most two million words.
+_SLOTS = 2**27
 
 
 class Tracker(ABC):
-    """The stored spans and results at `path`."""
+    """The keyed table of results at `path`, with the spans behind it in `<path>/spans`."""
 
     span_keys: Sequence[str]
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Key) -> None:
         self.spark = spark
-        self.path = path
-        self._spans = MergedTable(spark, f"{path}/spans", merge_spans)
-        self._results = MergedTable(spark, f"{path}/results", self._current_rows)
+        self.table = VersionedTable(spark, path)
+        self._spans = VersionedTable(spark, f"{path}/spans")
+        if not self.table.exists():
+            no_spans = self._to_spans(normalize(empty_frame(spark, EVENT_SCHEMA)))
+            self.table.create(self._evaluate(no_spans).schema, key=key)
 
     @abstractmethod
     def _to_spans(self, events: DataFrame) -> DataFrame:
@@ -42,56 +55,78 @@ class Tracker(ABC):
     def _evaluate(self, spans: DataFrame) -> DataFrame:
         """Result rows from all the spans of some keys."""
 
-    @abstractmethod
-    def _current_rows(self, results: DataFrame) -> DataFrame:
-        """The most advanced of each key's result rows."""
+    def _compact(self, spans: DataFrame) -> DataFrame:
+        """Fewer spans that give the same results, now and after any later delivery."""
+        return merge_spans(spans)
 
     def apply(self, log: DataFrame, marks: Marks | None = None) -> None:
         """Take in more log rows. `marks` are recorded together with the updated results."""
-        is_first = not self._spans.stored.exists()
-        spans = self._spans.upsert(self._to_spans(normalize(log)))
-        if not is_first:
-            # Hashes are enough, since a collision only evaluates one more key. They are also small
-            # enough that Spark can mostly filter the stored spans without shuffling them.
-            key_hash = F.xxhash64(*self.span_keys)
-            touched = spans.select(key_hash.alias("touched")).distinct()
-            history = self._spans.stored.read()
-            spans = history.join(touched, key_hash == F.col("touched"), "left_semi")
-        self._results.upsert(self._evaluate(spans), marks)
+        stored_buckets = self._spans.marks().get("buckets")
+        buckets = stored_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        slot = F.pmod(F.xxhash64(*self.span_keys), F.lit(_SLOTS)).cast("int")
+        spans = self._to_spans(normalize(log)).withColumns({"slot": slot, "bucket": slot % buckets})
+        self._spans.create(spans.schema, partition_by=["bucket"])
+        spans = self._spans.upsert(
+            _by_bucket(spans), {"buckets": buckets}, lambda old: _by_bucket(self._compact(old))
+        )
+        self.table.upsert(self._evaluate(self._history(spans) if stored_buckets else spans), marks)
+
+    def _history(self, delivered: DataFrame) -> DataFrame:
+        """All stored spans of the delivered keys. A shared slot only evaluates one more key."""
+        buckets = [bucket for (bucket,) in delivered.select("bucket").distinct().collect()]
+        word, bit = F.shiftright("slot", 6), F.expr("shiftleft(1L, slot % 64)")
+        bitmap = delivered.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        is_touched = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+        opened = self._spans.read().where(F.col("bucket").isin(buckets))
+        return opened.join(F.broadcast(bitmap), is_touched, "left_semi")
 
     def catch_up(self, log_path: str, deliveries: Iterable[DayRange]) -> None:
-        """Apply, one by one, those ranges of day folders that have not been applied yet."""
+        """Apply, range by range, the days that are new or have grown since they were applied."""
         for days in deliveries:
-            mark = f"days {days.first} to {days.last}"
-            if mark not in self._results.stored.marks():
-                self.apply(read_log(self.spark, log_path, days), {mark: True})
+            applied, sizes = self.table.marks(), _day_sizes(self.spark, log_path, days)
+            if new := {day: n for day, n in sizes.items() if applied.get(f"day {day}") != n}:
+                marks = {f"day {day}": size for day, size in new.items()}
+                self.apply(read_log(self.spark, log_path, DaySet(new)), marks)
+
+
+def _by_bucket(spans: DataFrame) -> DataFrame:
+    return spans.hint("rebalance", "bucket").sortWithinPartitions("bucket", "slot")
 
-    def _stored_results(self) -> DataFrame:
-        if self._results.stored.exists():
-            return self._results.read()
-        return self._evaluate(self._to_spans(normalize(empty_frame(self.spark, EVENT_SCHEMA))))
+
+def _day_sizes(spark: SparkSession, log_path: str, days: DayRange) -> dict[date, int]:
+    """Those of `days` that the log has, with their folders' bytes, or in a flat log their rows."""
+    if stored := list_days(spark, log_path):
+        return {d: files.total_bytes(spark, day_folder(log_path, d)) for d in stored if d in days}
+    return dict(read_log(spark, log_path, days).groupBy(DAY).count().collect())
 
 
 class RetentionTracker(Tracker):
-    """Install retention, revised by late events and reinstalls."""
+    """Install retention, revised by late events and reinstalls.
+
+    A table created with `retained_only` loses a device when a newer install leaves it no flags.
+    """
 
     span_keys = DEVICE_SOURCE
 
+    def __init__(self, spark: SparkSession, path: str, retained_only: bool = False) -> None:
+        removed = f"{' + '.join(FLAGS)} = 0" if retained_only else "false"
+        super().__init__(spark, path, Key(DEVICE, (*INSTALL_ORDER, *FLAGS), removed))
+
     def _to_spans(self, events: DataFrame) -> DataFrame:
         return retention.source_spans(events)
 
     def _evaluate(self, spans: DataFrame) -> DataFrame:
-        return retention.install_masks(spans)
+        return retention.mask_to_flags(retention.install_masks(spans))
 
-    def _current_rows(self, results: DataFrame) -> DataFrame:
-        return pick_per_key(results, DEVICE, [*INSTALL_ORDER, "mask"])
+    def _compact(self, spans: DataFrame) -> DataFrame:
+        return retention.spans_since_install(merge_spans(spans))
 
     def installs(self) -> DataFrame:
         """Every device's latest install with its time, source and flags."""
-        return retention.mask_to_flags(self._stored_results())
+        return self.table.read(with_removed=True)
 
     def retained(self) -> DataFrame:
-        """The retained devices. One drops out when a newer install leaves it without flags."""
+        """The devices with any flag."""
         return retention.retained(self.installs()).drop("install_time")
 
 
@@ -100,16 +135,15 @@ class RecurrenceTracker(Tracker):
 
     span_keys = EVENT_KIND
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, Key(EVENT_KIND, ("-first_time", "mask")))
+
     def _to_spans(self, events: DataFrame) -> DataFrame:
         return recurrence.kind_spans(events)
 
     def _evaluate(self, spans: DataFrame) -> DataFrame:
         return recurrence.recurrence_masks(spans)
 
-    def _current_rows(self, results: DataFrame) -> DataFrame:
-        ranked = results.withColumn("earliness", -F.col("first_time"))
-        return pick_per_key(ranked, EVENT_KIND, ["earliness", "mask"]).drop("earliness")
-
     def masks(self) -> DataFrame:
         """Every kind of event with its mask."""
-        return self._stored_results().drop("first_time")
+        return self.table.read().drop("first_time")

@@ -23,7 +23,7 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_install_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install retention, kept current from the event stream."""
-    tracker = RetentionTracker(spark, new_folder(spark, "tracker"))
+    tracker = RetentionTracker(spark, new_folder(spark, "tracker"), retained_only=True)
     jobs.track(tables.stream(spark, data_dir, "attribution"), tracker).awaitTermination()
     return tracker.retained()
 
@@ -43,7 +43,7 @@ STREAM_EVENT_RECURRENCE_SQL = EVENT_RECURRENCE_SQL
 
 def stream_probe_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probes' findings by event hour, kept current from the event stream."""
-    table = jobs.probe_counts_table(spark, new_folder(spark, "counts"))
+    table = VersionedTable(spark, new_folder(spark, "counts"))
     jobs.monitor_probes(tables.stream(spark, data_dir, "attribution"), table).awaitTermination()
     return table.read()
 
@@ -65,7 +65,7 @@ STREAM_DEDUP_EVENTS_SQL = f"SELECT DISTINCT {sql.EVENT_FIELDS} FROM attribution"
 
 def stream_device_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily organic event counts of the requested devices, kept current from the event stream."""
-    table = jobs.watch_counts_table(spark, new_folder(spark, "counts"))
+    table = VersionedTable(spark, new_folder(spark, "counts"))
     watchlist = Watchlist(tables.read(spark, data_dir, "device_lookups"))
     log = tables.stream(spark, data_dir, "attribution")
     jobs.watch_devices(log, watchlist, table).awaitTermination()
@@ -80,7 +80,7 @@ FROM device_lookups r JOIN attribution e ON {sql.REQUEST_MATCHES} GROUP BY ALL""
 def stream_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's newest result, kept current from the stream of run output."""
     folder = new_folder(spark, "export")
-    table = jobs.newest_results_table(spark, f"{folder}/table")
+    table = VersionedTable(spark, f"{folder}/table")
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
     lines = tables.stream(spark, data_dir, "result_lines")
     jobs.export_newest_results(lines, table, quarantine).awaitTermination()

@@ -5,10 +5,13 @@ stop at any point. So a change first writes a new Parquet folder and then publis
 file that lists the table's folders:
 
     <path>/data/part=<token>/...    Parquet, never modified
-    <path>/_versions/<n>.json       schema, folders and marks; the highest n is the table
+    <path>/_versions/<n>.json       schema, key, folders and marks; the highest n is the table
 
 A job records its progress as *marks* in the same version file as its rows, which is how a restart
 knows what is already in the table. A table has one writer at a time.
+
+A table with a `Key` is updated by appending only the rows that changed. The key is stored with the
+table, so every reader gets just the current row of each key.
 """
 
 import json
@@ -20,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from comeback.operators.keyed import sort_order
 from comeback.schema import empty_frame
 from comeback.sources import files
 
@@ -27,6 +31,21 @@ logger = logging.getLogger(__name__)
 
 Marks = Mapping[str, int | bool]
 
+# This many updates are compacted into one part, this many of those into a larger one, and so on.
+FAN_IN = 8
+
+
+@dataclass(frozen=True)
+class Key:
+    """Of the rows that agree in `columns`, the greatest by the SQL expressions `order` is current.
+
+    If that row meets the SQL condition `removed`, the table has no row for the key.
+    """
+
+    columns: Sequence[str]
+    order: Sequence[str]
+    removed: str = "false"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -35,6 +54,25 @@ class _Version:
     partition_by: list[str]
     parts: dict[str, str] = field(default_factory=dict)
     marks: dict[str, int | bool] = field(default_factory=dict)
+    key: dict | None = None
+    name: str | None = None
+
+    def column_list(self) -> str:
+        return ", ".join(f"`{column['name']}`" for column in self.schema["fields"])
+
+    def current_rows(self, stored: str, with_removed: bool = False) -> str:
+        """The SQL for the current rows among those of the relation `stored`."""
+        if not self.key:
+            return f"SELECT * FROM {stored}"
+        key = Key(**self.key)
+        if len(self.parts) > 1:
+            keys = ", ".join(sort_order(key.columns))
+            others = (f["name"] for f in self.schema["fields"] if f["name"] not in key.columns)
+            greatest = f"max_by(struct({', '.join(others)}), struct({', '.join(key.order)}))"
+            picked = f"SELECT {keys}, {greatest} AS picked FROM {stored} GROUP BY {keys}"
+            stored = f"(SELECT {keys}, picked.* FROM ({picked}))"
+        hidden = "false" if with_removed else key.removed
+        return f"SELECT {self.column_list()} FROM {stored} WHERE ({hidden}) IS NOT TRUE"
 
 
 class VersionedTable:
@@ -55,15 +93,25 @@ class VersionedTable:
     def part_count(self) -> int:
         return len(self._current().parts)
 
-    def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def create(
+        self, schema: StructType, partition_by: Sequence[str] = (), key: Key | None = None
+    ) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(_Version(0, schema.toNullable().jsonValue(), list(partition_by)))
+            columns = schema.toNullable().jsonValue()
+            self._publish(_Version(0, columns, list(partition_by), key=key and asdict(key)))
+
+    def register(self, name: str) -> None:
+        """Let SQL read the table as the catalog view `name`, which follows every later change."""
+        version = self._current()
+        if version.name != name and self.spark.catalog.tableExists(name):
+            raise ValueError(f"The name {name} is taken by another table")
+        self._commit(version, None, name=name)
 
-    def read(self) -> DataFrame:
+    def read(self, with_removed: bool = False) -> DataFrame:
         """The rows as of now. Later changes do not affect the returned DataFrame."""
         version = self._current()
-        return self._read(version, list(version.parts.values()))
+        return self._read_current(version, with_removed)
 
     def append(
         self, rows: DataFrame, marks: Marks | None = None, load: str | None = None
@@ -91,13 +139,27 @@ class VersionedTable:
         folder = self._write(version, rows)
         self._commit(version, marks, parts={folder: folder})
 
-    def combine_newest(self, count: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the `count` parts that were added last with one that `combine` makes of them."""
-        version = self._current()
-        parts = list(version.parts.items())
-        newest = self._read(version, [folder for _, folder in parts[-count:]])
-        folder = self._write(version, combine(newest))
-        self._commit(version, None, parts={**dict(parts[:-count]), folder: folder})
+    def upsert(
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """`append` rows that hold each key at most once, and keep the parts few.
+
+        Parts are compacted in tiers, so a row is rewritten only once per tier. Compaction drops
+        superseded rows, and whatever else `shrink` can spare.
+        """
+        updates = self.marks().get("updates", 0) + 1
+        written = self.append(rows, {**(marks or {}), "updates": updates})
+        while updates % FAN_IN == 0:
+            version = self._current()
+            parts = list(version.parts.items())
+            newest = self._read_current(replace(version, parts=dict(parts[-FAN_IN:])), True)
+            folder = self._write(version, shrink(newest).select(*newest.columns))
+            self._commit(version, None, parts={**dict(parts[:-FAN_IN]), folder: folder})
+            updates //= FAN_IN
+        return written
 
     def delete_where(self, condition: Column, marks: Marks | None = None) -> None:
         """Delete the rows for which `condition` is true; as in SQL, null is not true."""
@@ -140,6 +202,21 @@ class VersionedTable:
     def _publish(self, version: _Version) -> None:
         path = self._version_file(version.number)
         files.publish_text(self.spark, path, json.dumps(asdict(version)))
+        if version.name:
+            self._define_view(version)
+
+    def _define_view(self, version: _Version) -> None:
+        folders = (f"{self.path}/data/{folder}" for folder in version.parts.values())
+        parts = [
+            f"SELECT {version.column_list()} FROM parquet.`{folder.replace('`', '``')}`"
+            for folder in folders
+            if any(files.data_files(self.spark, folder))
+        ]
+        columns = StructType.fromJson(version.schema)
+        nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) `{c.name}`" for c in columns)
+        stored = " UNION ALL ".join(parts) or f"SELECT {nulls} WHERE false"
+        name = ".".join(f"`{part.replace('`', '``')}`" for part in version.name.split("."))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {version.current_rows(f'({stored})')}")
 
     def _commit(self, base: _Version, marks: Marks | None, **changes) -> None:
         all_marks = {**base.marks, **(marks or {})}
@@ -159,39 +236,8 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names)
 
-
-class MergedTable:
-    """A keyed table that is updated by appending only the rows that changed.
-
-    `merge` reduces several rows of a key to the current one. It runs on reading, and also compacts
-    the table in tiers: every `fan_in` updates become one part, every `fan_in` of those a larger
-    one, and so on. The parts stay few, and a row is rewritten only once per tier.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        merge: Callable[[DataFrame], DataFrame],
-        fan_in: int = 8,
-    ) -> None:
-        if fan_in < 2:
-            raise ValueError("Compaction must combine at least two parts")
-        self.stored = VersionedTable(spark, path)
-        self._merge = merge
-        self._fan_in = fan_in
-
-    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Merge in `rows`, which hold each key at most once, and return them as stored."""
-        self.stored.create(rows.schema)
-        updates = self.stored.marks().get("updates", 0) + 1
-        written = self.stored.append(rows, {**(marks or {}), "updates": updates})
-        while updates % self._fan_in == 0:
-            self.stored.combine_newest(self._fan_in, self._merge)
-            updates //= self._fan_in
-        return written
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self.stored.read()
-        return self._merge(rows) if self.stored.part_count() > 1 else rows
+    def _read_current(self, version: _Version, with_removed: bool) -> DataFrame:
+        stored = self._read(version, list(version.parts.values()))
+        if not version.key:
+            return stored
+        return self.spark.sql(version.current_rows("{stored}", with_removed), stored=stored)

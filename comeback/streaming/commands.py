@@ -24,7 +24,8 @@ def retention(
 ) -> None:
     """Keep install retention current from a log's new files."""
     log = LOG_FORMATS[log_format](spark, log_path)
-    jobs.track(log, RetentionTracker(spark, target), interval).awaitTermination()
+    tracker = RetentionTracker(spark, target, retained_only=True)
+    jobs.track(log, tracker, interval).awaitTermination()
 
 
 def recurrence(
@@ -40,7 +41,7 @@ def probes(
 ) -> None:
     """Keep hourly probe counts current from a log's new files."""
     log = LOG_FORMATS[log_format](spark, log_path)
-    jobs.monitor_probes(log, jobs.probe_counts_table(spark, target), interval).awaitTermination()
+    jobs.monitor_probes(log, VersionedTable(spark, target), interval).awaitTermination()
 
 
 def dedup(
@@ -56,7 +57,7 @@ def watch(
 ) -> None:
     """Keep the requested devices' daily event counts current from a log's new files."""
     spark = requests.sparkSession
-    log, table = LOG_FORMATS[log_format](spark, log_path), jobs.watch_counts_table(spark, target)
+    log, table = LOG_FORMATS[log_format](spark, log_path), VersionedTable(spark, target)
     jobs.watch_devices(log, Watchlist(requests), table, interval).awaitTermination()
 
 
@@ -73,5 +74,5 @@ def result_lines(
 ) -> None:
     """Keep each device's newest result current from new result lines."""
     lines = stream_parquet(spark, lines_path, RESULT_LINE_SCHEMA)
-    table, rejected = jobs.newest_results_table(spark, target), VersionedTable(spark, quarantine)
+    table, rejected = VersionedTable(spark, target), VersionedTable(spark, quarantine)
     jobs.export_newest_results(lines, table, rejected, interval).awaitTermination()

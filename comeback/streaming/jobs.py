@@ -1,20 +1,19 @@
 """The streaming jobs. Their first argument is a streaming DataFrame."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from comeback.operators import probes, result_lines
-from comeback.operators.keyed import pick_per_key
+from comeback.operators.keyed import join_on_keys
 from comeback.operators.lookups import Watchlist
 from comeback.plans.incremental import Tracker
-from comeback.schema import DAY, DEVICE, EVENT_FIELDS, empty_frame
+from comeback.schema import DAY, DEVICE, EVENT_FIELDS
 from comeback.session import default_settings
 from comeback.sources.landed_files import decode_files
-from comeback.sources.versioned import MergedTable, VersionedTable
-from comeback.streaming.runner import append_once, start
+from comeback.sources.versioned import Key, Marks, VersionedTable
+from comeback.streaming.runner import lacks_batch, start
 from comeback.workspace import cached
 
 # Spark's default state store lives on the heap, which state that grows with the log would outrun.
@@ -30,7 +29,7 @@ _STATE_ON_DISK = {
 
 def track(log: DataFrame, tracker: Tracker, interval: str | None = None) -> StreamingQuery:
     """Keep a retention or recurrence tracker current. A replayed batch changes nothing in it."""
-    return start(log, tracker.path, lambda batch, _: tracker.apply(batch), interval)
+    return start(log, tracker.table, tracker.apply, interval)
 
 
 def ingest_landed_files(
@@ -39,7 +38,7 @@ def ingest_landed_files(
     """Append the records of each arriving Avro file, once, to a table partitioned by `d`."""
     events = decode_files(files)
     table.create(events.schema, partition_by=[DAY])
-    return start(events, table.path, partial(append_once, table), interval)
+    return start(events, table, table.append, interval)
 
 
 def pass_new_events(
@@ -59,70 +58,55 @@ def pass_new_events(
     )
     table.create(new_events.schema)
     with default_settings(log.sparkSession, _STATE_ON_DISK):
-        return start(new_events, table.path, partial(append_once, table), interval)
-
-
-def _running_counts(spark: SparkSession, path: str, *keys: str) -> MergedTable:
-    """A table of totals that only grow, so that a key's greatest `event_count` is current."""
-    return MergedTable(spark, path, partial(pick_per_key, keys=keys, order=["event_count"]))
-
-
-def probe_counts_table(spark: SparkSession, path: str) -> MergedTable:
-    """The table that `monitor_probes` keeps."""
-    return _running_counts(spark, path, "hour_start")
+        return start(new_events, table, table.append, interval)
 
 
 def monitor_probes(
-    log: DataFrame, table: MergedTable, interval: str | None = None
+    log: DataFrame, table: VersionedTable, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the findings of all data-quality probes counted by hour of event time."""
     counts = probes.findings_by_hour(log)
-    table.stored.create(counts.schema)
-    return start(counts, table.stored.path, lambda changed, _: table.upsert(changed), interval)
-
-
-def watch_counts_table(spark: SparkSession, path: str) -> MergedTable:
-    """The table that `watch_devices` keeps."""
-    return _running_counts(spark, path, "lookup_id", DAY)
+    # Totals only grow, so the greatest is current.
+    table.create(counts.schema, key=Key(["hour_start"], ["event_count"]))
+    return start(counts, table, table.upsert, interval)
 
 
 def watch_devices(
-    log: DataFrame, watchlist: Watchlist, table: MergedTable, interval: str | None = None
+    log: DataFrame, watchlist: Watchlist, table: VersionedTable, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each request's matching events counted by day folder.
 
-    State is kept per device rather than per request, since many requests name the same device.
+    The table is the only state, so nothing is kept for a device that nobody asked about. A batch's
+    counts are added to the stored totals of its own days.
     """
-    counts = watchlist.sightings(log).groupBy(*DEVICE, DAY).agg(F.count("*").alias("event_count"))
-    table.stored.create(watchlist.answer(empty_frame(log.sparkSession, counts.schema)).schema)
-
-    def store(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            # Computing all of the batch saves its state, whatever the optimizer makes of the join.
-            changed.count()
-            table.upsert(watchlist.answer(changed))
-
-    with default_settings(log.sparkSession, _STATE_ON_DISK):
-        return start(counts, table.stored.path, store, interval)
+    key = ["lookup_id", DAY]
+    columns = StructType.fromDDL(f"lookup_id long, {DAY} date, event_count long")
+    table.create(columns, key=Key(key, ["event_count"]))
 
+    def store(batch: DataFrame, marks: Marks) -> None:
+        with cached(watchlist.daily_counts(batch)) as added:
+            first, last = added.agg(F.min(DAY), F.max(DAY)).first()
+            stored = table.read().where(F.col(DAY).between(first, last) | F.col(DAY).isNull())
+            both = join_on_keys(added, stored.toDF(*key, "earlier"), key, "left")
+            totals = both.select(*key, F.col("event_count") + F.zeroifnull("earlier"))
+            table.upsert(totals.sortWithinPartitions(DAY), marks)
 
-def newest_results_table(spark: SparkSession, path: str) -> MergedTable:
-    """The table that `export_newest_results` keeps."""
-    return MergedTable(spark, path, result_lines.newest_per_device)
+    return start(log, table, store, interval)
 
 
 def export_newest_results(
-    lines: DataFrame, table: MergedTable, quarantine: VersionedTable, interval: str | None = None
+    lines: DataFrame, table: VersionedTable, quarantine: VersionedTable, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert each device's newest result line, and quarantine invalid lines.
 
     Rows keep their `run_day` and `line_id`, so an old run that arrives late overwrites nothing.
     """
-    table.stored.create(result_lines.valid_rows(lines).schema)
+    table.create(result_lines.valid_rows(lines).schema, key=Key(DEVICE, result_lines.LINE_ORDER))
     quarantine.create(result_lines.rejects(lines).schema)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(result_lines.newest_per_device(result_lines.valid_rows(batch)))
-        append_once(quarantine, result_lines.rejects(batch), batch_id)
+    def store(batch: DataFrame, marks: Marks) -> None:
+        if lacks_batch(quarantine, marks):
+            quarantine.append(result_lines.rejects(batch), marks)
+        table.upsert(result_lines.newest_per_device(result_lines.valid_rows(batch)), marks)
 
-    return start(lines, table.stored.path, store, interval)
+    return start(lines, table, store, interval)

@@ -5,36 +5,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from comeback.sources.versioned import VersionedTable
+from comeback.sources.versioned import Marks, VersionedTable
 
 _LAST_BATCH = "last batch"
 
 
 def start(
     stream: DataFrame,
-    target_path: str,
-    store: Callable[[DataFrame, int], None],
+    table: VersionedTable,
+    store: Callable[[DataFrame, Marks], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call `store` with the new or updated rows of each batch.
+    """Call `store` with the new or updated rows of each batch that `table` does not have yet.
 
-    Progress is saved inside `target_path`, so a table and its checkpoint cannot get separated.
-    After a stop, the unfinished batch is passed again under the same number.
+    `store` must commit the marks it is given with its last change of `table`. Progress is saved
+    inside the table's folder, so the two cannot get separated.
     """
+
+    def store_once(rows: DataFrame, batch_id: int) -> None:
+        marks = {_LAST_BATCH: batch_id}
+        if lacks_batch(table, marks):
+            store(rows, marks)
+        else:
+            # A stateful query saves a batch's state only by computing its rows.
+            rows.write.format("noop").mode("append").save()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{target_path}/_checkpoint")
-        .foreachBatch(store)
+        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .foreachBatch(store_once)
         .trigger(**trigger)
         .start()
     )
 
 
-def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless the table already has it."""
-    if batch_id > table.marks().get(_LAST_BATCH, -1):
-        table.append(rows, {_LAST_BATCH: batch_id})
-    else:
-        # A stateful query saves a batch's state only by computing its rows.
-        rows.write.format("noop").mode("append").save()
+def lacks_batch(table: VersionedTable, marks: Marks) -> bool:
+    """Whether the batch of `marks` is new to `table`. After a stop, the last one comes again."""
+    return marks[_LAST_BATCH] > table.marks().get(_LAST_BATCH, -1)

@@ -1,9 +1,9 @@
 """The streaming jobs over several batches, with a stop after a table has taken a batch in."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from comeback import cli
 from comeback.operators.lookups import Watchlist
@@ -12,6 +12,7 @@ from comeback.queries import streams, tables, warehouse
 from comeback.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA, RETENTION_SCHEMA
 from comeback.sources import tsv
 from comeback.sources.day_folders import write_days
+from comeback.sources.landed_files import decode_files
 from comeback.sources.streams import stream_avro_log, stream_parquet
 from comeback.sources.versioned import VersionedTable
 from comeback.streaming import jobs, runner
@@ -31,17 +32,19 @@ def batches(spark, odd_dir):
     return lambda name: stream_parquet(spark, tables.path(odd_dir, name), tables.SCHEMAS[name], 1)
 
 
-def run_with_a_stop(start, append: int = 2) -> None:
+def run_with_a_stop(start, append: int = 2) -> StreamingQuery:
     """Stop after a table has stored a batch that Spark has not yet recorded, then resume."""
     with stop_at(VersionedTable, "append", call=append, after=True):
         start().awaitTermination()
-    start().awaitTermination()
+    (query := start()).awaitTermination()
+    return query
 
 
 def test_retention(spark, batches, odd_dir, tmp_path):
-    tracker = RetentionTracker(spark, str(tmp_path))
+    tracker = RetentionTracker(spark, str(tmp_path), retained_only=True)
     run_with_a_stop(lambda: jobs.track(batches("attribution"), tracker), append=3)
-    assert_matches_sql(tracker.retained(), streams.STREAM_INSTALL_RETENTION_SQL, odd_dir)
+    stored = VersionedTable(spark, str(tmp_path)).read().drop("install_time")
+    assert_matches_sql(stored, streams.STREAM_INSTALL_RETENTION_SQL, odd_dir)
 
 
 def test_recurrence(spark, batches, odd_dir, tmp_path):
@@ -51,7 +54,7 @@ def test_recurrence(spark, batches, odd_dir, tmp_path):
 
 
 def test_probe_monitor(spark, batches, odd_dir, tmp_path):
-    table = jobs.probe_counts_table(spark, str(tmp_path))
+    table = VersionedTable(spark, str(tmp_path))
     run_with_a_stop(lambda: jobs.monitor_probes(batches("attribution"), table))
     assert_matches_sql(table.read(), streams.STREAM_PROBE_MONITOR_SQL, odd_dir)
 
@@ -72,19 +75,21 @@ def test_growing_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark,
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
 def test_device_watch(spark, batches, odd_dir, tmp_path, max_broadcast_bytes):
-    table = jobs.watch_counts_table(spark, str(tmp_path))
+    table = VersionedTable(spark, str(tmp_path))
     watchlist = Watchlist(tables.read(spark, odd_dir, "device_lookups"), max_broadcast_bytes)
-    run_with_a_stop(lambda: jobs.watch_devices(batches("attribution"), watchlist, table))
+    query = run_with_a_stop(lambda: jobs.watch_devices(batches("attribution"), watchlist, table))
+    assert query.lastProgress.stateOperators == []
     assert_matches_sql(table.read(), streams.STREAM_DEVICE_WATCH_SQL, odd_dir)
 
 
 def test_export(spark, batches, odd_dir, tmp_path):
-    table = jobs.newest_results_table(spark, str(tmp_path / "table"))
+    table = VersionedTable(spark, str(tmp_path / "table"))
     quarantine = VersionedTable(spark, str(tmp_path / "quarantine"))
     lines = batches("result_lines")
     run_with_a_stop(lambda: jobs.export_newest_results(lines, table, quarantine), append=4)
     assert_matches_sql(table.read().drop("line_id"), streams.STREAM_EXPORT_UPSERT_SQL, odd_dir)
     assert_matches_sql(quarantine.read(), warehouse.RESULT_LINE_REJECTS_SQL, odd_dir)
+    assert table.part_count() == quarantine.part_count() == 3
 
 
 def test_files_are_taken_in_once_whenever_they_land(spark, tmp_path):
@@ -114,7 +119,7 @@ def test_a_collectors_day_folders_can_be_streamed_from_before_the_first_file(spa
     root.mkdir()
     log = stream_avro_log(spark, str(root))
     table.create(log.schema)
-    query = runner.start(log, table.path, partial(runner.append_once, table), "100 milliseconds")
+    query = runner.start(log, table, table.append, "100 milliseconds")
     old = avro_file([event(DAY)], fields=[name for name in EVENT_FIELDS if name != "site_id"])
     current = avro_file([event(0)])
     staged = [(1, day(0), "00", current), (2, day(1), "00", old), (3, day(1), "01", b"?")]
@@ -128,7 +133,7 @@ def test_a_collectors_day_folders_can_be_streamed_from_before_the_first_file(spa
 
 
 def test_late_rows_revise_what_earlier_batches_stored(spark, tmp_path):
-    retention = RetentionTracker(spark, str(tmp_path / "retention"))
+    retention = RetentionTracker(spark, str(tmp_path / "retention"), retained_only=True)
     recurrence = RecurrenceTracker(spark, str(tmp_path / "recurrence"))
 
     def arrive(name, *rows):
@@ -136,31 +141,35 @@ def test_late_rows_revise_what_earlier_batches_stored(spark, tmp_path):
         log = stream_parquet(spark, str(tmp_path / "log"), LOG_SCHEMA)
         for tracker in (retention, recurrence):
             jobs.track(log, tracker).awaitTermination()
-        (opening,) = recurrence.masks().where("event_annotation IS NULL").collect()
-        return [row[-3:] for row in retention.retained().collect()], opening.mask
+        tables_by_path = (VersionedTable(spark, t.table.path) for t in (retention, recurrence))
+        devices, kinds = (table.read() for table in tables_by_path)
+        (opening,) = kinds.where("event_annotation IS NULL").collect()
+        return [row[-3:] for row in devices.collect()], opening.mask
 
     assert arrive("returns", event(30 * HOUR), event(60 * HOUR)) == ([], 4)
     assert arrive("install", install(0), event(10 * HOUR)) == ([(1, 1, 0)], 2)
     assert arrive("reinstall", install(70 * HOUR)) == ([], 2)
 
 
-@pytest.mark.parametrize(
-    "command",
-    [
-        "stream-recurrence parquet {tables}/attribution.parquet {out}",
-        "stream-probes parquet {tables}/attribution.parquet {out}/results",
-        "stream-dedup parquet {tables}/attribution.parquet {out}/results",
-        "stream-watch parquet {tables}/attribution.parquet {requests} {out}/results",
-        "stream-files {tables}/landed_files.parquet {out}/results",
-        "stream-lines {tables}/result_lines.parquet {out}/results {out}/quarantine",
-    ],
-    ids=lambda command: command.split()[0],
-)
+COMMANDS = {
+    "stream-recurrence parquet {attribution} {out}": streams.STREAM_EVENT_RECURRENCE_SQL,
+    "stream-probes parquet {attribution} {out}": streams.STREAM_PROBE_MONITOR_SQL,
+    "stream-dedup parquet {attribution} {out}": streams.STREAM_DEDUP_EVENTS_SQL,
+    "stream-watch parquet {attribution} {device_lookups} {out}": streams.STREAM_DEVICE_WATCH_SQL,
+    "stream-lines {result_lines} {out} {out}_quarantine": streams.STREAM_EXPORT_UPSERT_SQL,
+    "stream-files {landed_files} {out}": None,
+}
+
+
+@pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.split()[0])
 def test_a_command_fills_its_table(spark, small_dir, tmp_path, command):
-    requests = tables.path(small_dir, "device_lookups")
-    paths = {"tables": small_dir, "requests": requests, "out": tmp_path}
-    cli.main([word.format(**paths) for word in command.split()])
-    assert VersionedTable(spark, str(tmp_path / "results")).read().count() > 0
+    paths = {name: tables.path(small_dir, name) for name in tables.SCHEMAS}
+    cli.main([word.format(out=tmp_path / "table", **paths) for word in command.split()])
+    stored = VersionedTable(spark, str(tmp_path / "table")).read().drop("first_time", "line_id")
+    if COMMANDS[command]:
+        assert_matches_sql(stored, COMMANDS[command], small_dir)
+    else:
+        assert_same_rows(stored, decode_files(tables.read(spark, small_dir, "landed_files")))
 
 
 def test_streamed_day_folders_and_a_delivery_feed_the_same_table(spark, odd_dir, tmp_path):
