@@ -65,7 +65,8 @@ def join_escaped(*fields: Column) -> Column:
     return F.when(is_special, escaped).otherwise(F.concat_ws(TAB, *texts))
 
 
-def split_escaped(line: Column) -> Column:
-    """The fields of a line from `join_escaped`, with nulls still spelt out."""
+def split_escaped(line: Column, is_escaped: Column | bool = True) -> Column:
+    """The fields of a line, with nulls still spelt out. Escapes are resolved if `is_escaped`."""
     fields = split_fields(line)
-    return F.when(line.contains(_BACKSLASH), F.transform(fields, _unescape)).otherwise(fields)
+    has_escapes = line.contains(_BACKSLASH) & is_escaped
+    return F.when(has_escapes, F.transform(fields, _unescape)).otherwise(fields)

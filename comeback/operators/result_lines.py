@@ -1,13 +1,14 @@
 """Lines of finished retention runs, `(line_id, run_day, line_text)`, on their way to a table.
 
 A line is valid if it splits at its tabs into app, device, network, site and three flags of `0` or
-`1`. Nothing is unquoted or trimmed.
+`1`. Nothing is unquoted or trimmed, and backslash escapes are resolved only in lines that say so in
+a column `is_escaped`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.text import split_fields
+from comeback.functions.text import split_escaped, split_fields
 from comeback.operators.keyed import pick_per_key
 from comeback.schema import DEVICE, RETENTION_SCHEMA
 
@@ -27,9 +28,10 @@ def valid_rows(lines: DataFrame) -> DataFrame:
         F.col("fields")[position].cast(field.dataType).alias(field.name)
         for position, field in enumerate(RETENTION_SCHEMA)
     )
+    is_escaped = F.col("is_escaped") if "is_escaped" in lines.columns else False
     return (
         lines.where(_is_valid())
-        .withColumn("fields", split_fields("line_text"))
+        .withColumn("fields", split_escaped(F.col("line_text"), is_escaped))
         .select(*columns, *LINE_ORDER)
     )
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from string import hexdigits
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -18,6 +18,7 @@ logger = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.comeback.jdbc."
 LOAD_ATTEMPTS = 3
+MAX_KEY_BYTES = 750
 
 _DERBY_DROPPED = "08006"
 
@@ -32,13 +33,17 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
-        """The database of `spark.comeback.jdbc.url`, if set; sibling settings are properties."""
+        """The database of `spark.comeback.jdbc.url`, if that is set.
+
+        The sibling setting `maxConnections` limits the tasks, and all others are properties.
+        """
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(settings.pop("url"), settings) if "url" in settings else None
+        connections = int(settings.pop("maxConnections", cls.max_connections))
+        return cls(settings.pop("url"), settings, connections) if "url" in settings else None
 
 
 def execute(spark: SparkSession, database: Database, statement: str) -> None:
@@ -53,9 +58,25 @@ def execute(spark: SparkSession, database: Database, statement: str) -> None:
         connection.close()
 
 
-def create_table(spark: SparkSession, database: Database, table: str, schema: StructType) -> None:
-    """Create an empty table, with the database's own types for `schema`. It must not exist yet."""
-    empty_frame(spark, schema).write.jdbc(database.url, table, "error", dict(database.properties))
+def _quoted(spark: SparkSession, database: Database, column: str) -> str:
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+    return dialect.quoteIdentifier(column)
+
+
+def create_table(
+    spark: SparkSession, database: Database, table: str, schema: StructType, key: str | None = None
+) -> None:
+    """Create an empty table, with the database's own types for `schema`. It must not exist yet.
+
+    The text column `key` takes up to `MAX_KEY_BYTES` and gets an index, for reading in ranges.
+    """
+    writer = empty_frame(spark, schema).write
+    if key:
+        writer = writer.option("createTableColumnTypes", f"{key} VARCHAR({MAX_KEY_BYTES})")
+    writer.jdbc(database.url, table, "error", dict(database.properties))
+    if key:
+        column = _quoted(spark, database, key)
+        execute(spark, database, f"CREATE INDEX {unique_name('key')} ON {table} ({column})")
 
 
 def _count_rows(spark: SparkSession, database: Database, table: str) -> int:
@@ -97,18 +118,19 @@ def read_table(
 ) -> DataFrame:
     """Read a whole table.
 
-    With `split_by`, a text column of mostly hexadecimal identifiers, the rows are shared among
-    `max_connections` tasks by that column's last character.
+    With `split_by`, a VARCHAR column of mostly hexadecimal identifiers, each of `max_connections`
+    tasks reads one range of it, which an index can serve. The outer ranges are open, and the first
+    also takes the nulls, so every row has one task.
     """
-    predicates = None
-    if split_by:
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
-        column, tasks = dialect.quoteIdentifier(split_by), min(database.max_connections, 16)
-        # A CASE gives every row exactly one task, whatever the column's type and collation.
-        cases = " ".join(
-            f"WHEN {column} LIKE '%{digit}' THEN {int(digit, 16) % tasks}" for digit in hexdigits
-        )
-        predicates = [f"CASE {cases} ELSE 0 END = {task}" for task in range(tasks)]
+    predicates, tasks = None, min(database.max_connections, 256)
+    if split_by and tasks > 1:
+        column = _quoted(spark, database, split_by)
+        bounds = [f"'{256 * task // tasks:02x}'" for task in range(1, tasks)]
+        predicates = [
+            f"{column} < {bounds[0]} OR {column} IS NULL",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
+            f"{column} >= {bounds[-1]}",
+        ]
     properties = dict(database.properties)
     return spark.read.jdbc(database.url, table, predicates=predicates, properties=properties)
 

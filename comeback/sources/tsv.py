@@ -2,30 +2,35 @@ r"""Results as headerless tab-separated text, with `NULL` for null.
 
 Tabs, line breaks and backslashes inside a value are written as `\t`, `\n`, `\r` and `\\`, the
 convention of MySQL's `LOAD DATA` and PostgreSQL's `COPY`. Unlike quoting, this keeps every row on
-one line, so files of any size can be split among tasks.
+one line, so files of any size can be split among tasks. A folder written so holds a marker file.
+In any other folder, such as the output of another tool, a backslash is read as it stands.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback.functions import text
+from comeback.operators.ordering import number_within
 from comeback.schema import DAY
+from comeback.sources import files
 from comeback.sources.day_folders import day_folder, list_days, replacing_days
 from comeback.workspace import checkpoint
 
+ESCAPED_MARKER = "_ESCAPED"
 
-def write_tsv(
-    rows: DataFrame, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-) -> None:
-    """Write `rows` to a new folder; an existing one is an error.
+
+def write_tsv(rows: DataFrame, path: str, key: Sequence[str] = (), by_day: bool = False) -> None:
+    """Write `rows` to a new folder, or `by_day` to day folders in it. An existing one is an error.
 
     With a `key`, its columns come first and lines are in byte order of the key as written. The
     sort is range-partitioned: the part files, taken in name order, are one sorted file.
     """
+    partition_by = [DAY] if by_day else []
     others = [name for name in rows.columns if name not in (*key, *partition_by)]
     halves = {half: names for half, names in (("key", key), ("others", others)) if names}
     texts = (text.join_escaped(*map(F.col, names)).alias(half) for half, names in halves.items())
@@ -35,6 +40,20 @@ def write_tsv(
         lines = checkpoint(lines).orderBy(*partition_by, "key")
     lines = lines.select(*partition_by, F.concat_ws(text.TAB, *halves))
     lines.write.partitionBy(*partition_by).text(path)
+    spark = rows.sparkSession
+    for folder in [day_folder(path, day) for day in list_days(spark, path)] if by_day else [path]:
+        files.publish_text(spark, f"{folder}/{ESCAPED_MARKER}", "")
+
+
+def _is_escaped(lines: DataFrame) -> Column:
+    """Whether a line that is being read comes from a marked folder."""
+    folders = {uri.rpartition("/")[0] for uri in lines.inputFiles()}
+    spark = lines.sparkSession
+    marked = {uri for uri in folders if files.exists(spark, f"{unquote(uri)}/{ESCAPED_MARKER}")}
+    if marked in (folders, set()):
+        return F.lit(bool(marked))
+    folder = F.regexp_extract("_metadata.file_path", r"^[^/]*(?://[^/]*)?(.*)/", 1)
+    return folder.isin([urlsplit(uri).path for uri in marked])
 
 
 def _parse(lines: DataFrame, schema: StructType, *carried: str) -> DataFrame:
@@ -49,7 +68,7 @@ def _parse(lines: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     )
     return (
         lines.withColumn("file", F.col("_metadata.file_path"))
-        .withColumn("parts", text.split_escaped(F.col("value")))
+        .withColumn("parts", text.split_escaped(F.col("value"), _is_escaped(lines)))
         .withColumn("parts", checked)
         .select(*carried, *columns)
     )
@@ -69,7 +88,7 @@ def replace_run(rows: DataFrame, root: str, day: date, key: Sequence[str] = ())
 def replace_runs(rows: DataFrame, root: str, days: Iterable[date], key: Sequence[str] = ()) -> None:
     """`replace_run` for all of `days` in one job; `run_day` names each row's run."""
     with replacing_days(rows.sparkSession, root, days) as staging:
-        write_tsv(rows.withColumnRenamed("run_day", DAY), staging, key, partition_by=[DAY])
+        write_tsv(rows.withColumnRenamed("run_day", DAY), staging, key, by_day=True)
 
 
 def read_run(spark: SparkSession, root: str, day: date, schema: StructType) -> DataFrame:
@@ -89,6 +108,16 @@ def read_runs(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
 
 
 def read_run_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All runs' lines as `(line_id, run_day, line_text)`, for output that may not parse."""
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    return _run_text(spark, root).select(line_id, "run_day", F.col("value").alias("line_text"))
+    """All runs' lines as `(line_id, run_day, line_text, is_escaped)`, even those that do not parse.
+
+    Each run's lines are numbered from 1, by file name and then by position in the file.
+    """
+    lines = _run_text(spark, root)
+    place = {
+        "file": F.col("_metadata.file_path"),
+        "split": F.col("_metadata.file_block_start"),
+        "position": F.monotonically_increasing_id(),
+    }
+    placed = checkpoint(lines.withColumns({"is_escaped": _is_escaped(lines), **place}))
+    numbered = number_within(placed, ["run_day"], list(place), "line_id")
+    return numbered.select("line_id", "run_day", F.col("value").alias("line_text"), "is_escaped")

@@ -1,6 +1,5 @@
 """Text results, day folders, versioned tables, databases and the shared workspace."""
 
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,12 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from comeback import workspace
-from comeback.operators.keyed import pick_per_key
-from comeback.sources import jdbc, tsv
-from comeback.sources.day_folders import REPLACED, DayRange, list_days
-from comeback.sources.versioned import MergedTable, VersionedTable
+from comeback.sources import files, jdbc, tsv, versioned
+from comeback.sources.day_folders import REPLACED, DayRange, list_days, replacing_days
+from comeback.sources.versioned import Key, VersionedTable
 from tests.builders import AWKWARD_TEXT, day, frame, text_lines
 from tests.compare import assert_same_rows
+from tests.stops import stop_at
 
 PAIRS = "name string, number int"
 
@@ -62,6 +61,30 @@ class TestText:
         (folder,) = tmp_path.iterdir()
         assert text_lines(folder) == [b"a\t1"]
 
+    def test_a_stop_in_the_middle_of_a_swap_leaves_the_old_run(self, spark, tmp_path):
+        rows = frame(spark, [("a", 1)], PAIRS)
+        tsv.replace_run(rows, str(tmp_path), day(0))
+        with stop_at(files, "move", call=2), replacing_days(spark, str(tmp_path), [day(0)]):
+            pass
+        assert_same_rows(tsv.read_run(spark, str(tmp_path), day(0), rows.schema), rows)
+
+    def test_backslashes_are_escapes_only_in_folders_written_so(self, spark, tmp_path):
+        rows, root = frame(spark, [("c:\\new\\tab", 1)], PAIRS), tmp_path / "all runs"
+        tsv.replace_run(rows, str(root), day(0))
+        (root / f"d={day(1)}").mkdir()
+        (root / f"d={day(1)}" / "part-0").write_text("c:\\new\\tab\t1\n")
+        assert_same_rows(tsv.read_run(spark, str(root), day(1), rows.schema), rows)
+        runs = tsv.read_runs(spark, str(root), rows.schema)
+        assert_same_rows(runs.drop("run_day"), rows.union(rows))
+
+    def test_lines_are_numbered_in_file_order(self, spark, tmp_path, settings):
+        settings({"spark.sql.files.maxPartitionBytes": "100"})
+        (run := tmp_path / f"d={day(0)}").mkdir()
+        for name, numbers in (("part-0", range(1, 3)), ("part-1", range(3, 200))):
+            (run / name).write_text("".join(f"{number}\n" for number in numbers))
+        lines = tsv.read_run_lines(spark, str(tmp_path)).select("line_id", "line_text")
+        assert_same_rows(lines, [(number, str(number)) for number in range(1, 200)])
+
     def test_days_out_of_order_are_refused(self):
         with pytest.raises(ValueError, match="after the last day"):
             DayRange(day(1), day(0))
@@ -108,14 +131,26 @@ class TestVersionedTable:
         with pytest.raises(ValueError, match="rewritten"):
             table.append(frame(spark, [("run", 10)], PAIRS), load="run")
 
-    def test_merged_tables_compact_without_changing_their_rows(self, spark, tmp_path):
-        greatest = partial(pick_per_key, keys=["name"], order=["number"])
-        table = MergedTable(spark, str(tmp_path), greatest, fan_in=2)
-        updates = [("a", 1), ("b", 5)], [("a", 3)], [("b", 4), (None, 0)], [("a", 2)], [(None, 1)]
+    def test_any_reader_of_a_keyed_table_sees_current_rows(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(versioned, "FAN_IN", 2)
+        table, name = VersionedTable(spark, str(tmp_path)), workspace.unique_name("pairs")
+        table.create(frame(spark, [], PAIRS).schema, key=Key(["name"], ["number"], "number = 9"))
+        table.register(name)
+        updates = [("a", 1), ("b", 5)], [("a", 3), ("c", 9)], [("b", 4), (None, 0)], [], [("c", 1)]
         for update, parts in zip(updates, [1, 1, 2, 1, 2]):
             table.upsert(frame(spark, update, PAIRS))
-            assert table.stored.part_count() == parts
-        assert_same_rows(table.read(), [("a", 3), ("b", 5), (None, 1)])
+            assert table.part_count() == parts
+        for rows in (VersionedTable(spark, str(tmp_path)).read(), spark.sql(f"TABLE {name}")):
+            assert_same_rows(rows, [("a", 3), ("b", 5), (None, 0)])
+
+    def test_a_name_follows_every_writer_and_displaces_no_other_table(self, spark, table, tmp_path):
+        table.register(name := workspace.unique_name("pairs"))
+        VersionedTable(spark, table.path).drop_column("name")
+        assert name in [listed.name for listed in spark.catalog.listTables(pattern=name)]
+        assert_same_rows(spark.sql(f"SELECT * FROM {name}"), [(1,), (1,), (2,)])
+        (other := VersionedTable(spark, str(tmp_path / "other"))).create(table.read().schema)
+        with pytest.raises(ValueError, match="is taken"):
+            other.register(name)
 
 
 class TestDatabase:
@@ -127,7 +162,7 @@ class TestDatabase:
             yield database
 
     def test_rows_join_those_of_an_existing_table_and_come_back_in_parallel(self, spark, database):
-        rows = [(text, None) for text in (*AWKWARD_TEXT, None, *"0123456789abcdefABCDEF")] * 2
+        rows = [(text, None) for text in (*AWKWARD_TEXT, None, *(f"{n:x}F" for n in range(16)))] * 2
         jdbc.append_rows(frame(spark, rows, PAIRS), database, "target")
         stored = jdbc.read_table(spark, database, "target", split_by="LABEL")
         assert_same_rows(stored, [("old", 0), *rows])
@@ -149,7 +184,9 @@ class TestDatabase:
         made_up = {"url": "jdbc:example://warehouse.invalid/facts", "password": "made-up"}
         assert jdbc.Database.from_session(spark) is None
         settings({jdbc.SETTINGS_PREFIX + key: value for key, value in made_up.items()})
+        settings({f"{jdbc.SETTINGS_PREFIX}maxConnections": "3"})
         database = jdbc.Database.from_session(spark)
+        assert database.max_connections == 3
         assert {"url": database.url, **database.properties} == made_up
         assert not any(value in repr(database) for value in made_up.values())
 
