@@ -1,10 +1,10 @@
 """Forecasts where the retention of recent install cohorts will end up.
 
 A young cohort's flags are incomplete for two reasons: bands are still open, and events land late.
-Settled cohorts show what share of their final flags had landed how many days after install, which
-covers both. That curve, and a final rate estimated for the app and the source, give the chance that
-an install without a flag will still get it. Insurers reserve for unreported claims in the same way
-(Bornhuetter and Ferguson, 1972).
+Older installs show how many flags land how many days after them, which covers both, for as long as
+the log reaches back. That curve, and a final rate estimated for the app and the source, give the
+chance that an install without a flag will still get it. Insurers reserve for unreported claims in
+the same way (Bornhuetter and Ferguson, 1972).
 """
 
 from collections.abc import Sequence
@@ -33,8 +33,11 @@ MIN_COHORT_CORRELATION = 0.001
 _MAX_RATE = 0.99
 
 
-def flag_arrivals(events: DataFrame, settle_days: int) -> DataFrame:
-    """Installs counted by cohort and by the `lag` in days until the flag showed; null if never."""
+def flag_arrivals(events: DataFrame) -> DataFrame:
+    """All installs, counted by cohort, `age_days` and the `lag` until a flag; null if none yet.
+
+    Age and lag run from the day on which the install landed, so a wrong clock cannot stretch them.
+    """
 
     def first_landing(condition: Column) -> Column:
         return F.min(F.when(condition, F.col(DAY)))
@@ -42,39 +45,39 @@ def flag_arrivals(events: DataFrame, settle_days: int) -> DataFrame:
     bits = seen_bits("install_time")
     measures = {flag: first_landing(bits.bitwiseAND(bit) != 0) for flag, bit in MASK_BITS.items()}
     measures["install_landed"] = first_landing(F.col("last_install") == F.col("install_time"))
-    lag = F.datediff(F.greatest("flag_landed", "install_landed", "install_day"), "install_day")
+    lag = F.datediff(F.greatest("flag_landed", "install_landed"), "install_landed")
     return (
         measure_installs(source_spans(events, [DAY]), measures)
         .withColumn("install_day", utc_date(F.col("install_time")))
-        .withColumn("age_days", F.datediff(last_log_day(events), "install_day"))
-        .where(F.col("age_days") >= 0)
-        # An install that took longer than this to land has a wrong clock rather than a cohort.
-        .where(F.datediff("install_landed", "install_day") <= settle_days)
+        .withColumn("age_days", F.datediff(last_log_day(events), "install_landed"))
         .unpivot([*COHORT[:-1], "age_days", "install_landed"], list(FLAGS), "flag", "flag_landed")
-        .withColumn("lag", F.when(F.col("flag_landed").isNotNull() & (lag <= settle_days), lag))
+        .withColumn("lag", F.when(F.col("flag_landed").isNotNull(), lag))
         .groupBy(*COHORT, "age_days", "lag")
         .count()
     )
 
 
-def _overall_pattern(arrivals: DataFrame, settle_days: int) -> tuple[Column, Column]:
+def _overall_pattern(arrivals: DataFrame) -> tuple[Column, Column]:
     """For a row's flag, the final rate over all installs and the share landed by its age."""
-    age = F.least("age_days", F.lit(settle_days))
-    cells = arrivals.groupBy("flag", age, "lag").sum("count").collect()
+    # Ages and lags are bounded by the length of the log.
+    by_days = arrivals.unpivot(["flag", "count"], ["age_days", "lag"], "measure", "days").dropna()
+    cells = by_days.groupBy("flag", "measure", "days").sum("count").collect()
+    length = 1 + max((cell.days for cell in cells), default=0)
     rates, curves = [], []
     for flag in FLAGS:
-        # One flag spread evenly keeps the curve defined before any cohort has settled.
-        landed = np.full(settle_days + 1, 1 / (settle_days + 1))
-        installs, flagged = np.zeros(settle_days + 1), 0
-        for _, days, lag, count in (cell for cell in cells if cell.flag == flag):
-            installs[days] += count
-            if lag is not None:
-                flagged += count
-                landed[lag] += count * (days == settle_days)
-        curve = np.minimum(landed.cumsum() / landed.sum(), 1)
-        rates += [F.lit(flag), F.lit(float((flagged + 1) / (installs @ curve + 2)))]
+        totals = {"age_days": np.zeros(length), "lag": np.zeros(length)}
+        for _, measure, days, count in (cell for cell in cells if cell.flag == flag):
+            totals[measure][days] = count
+        installs, flagged = totals.values()
+        # Each lag's flags are set against the installs that are old enough to have shown it. One
+        # more flag among all installs, spread evenly, keeps the curve defined and rising.
+        old_enough = installs[::-1].cumsum()[::-1] + 1
+        landing = flagged / old_enough + 1 / (length * old_enough[0])
+        curve = np.minimum(landing.cumsum() / landing.sum(), 1)
+        rates += [F.lit(flag), F.lit(float((flagged.sum() + 1) / (installs @ curve + 2)))]
         curves += [F.lit(flag), F.lit(curve)]
-    return F.create_map(*rates)[F.col("flag")], F.create_map(*curves)[F.col("flag")][age]
+    rate, curve = (F.create_map(*pairs)[F.col("flag")] for pairs in (rates, curves))
+    return rate, curve[F.col("age_days")]
 
 
 def _adjust_rate(cohorts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,10 +89,10 @@ def _adjust_rate(cohorts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return compared.withColumn("rate", rate).drop("seen", "expected")
 
 
-def _expectations(arrivals: DataFrame, by: Sequence[str], settle_days: int) -> DataFrame:
+def _expectations(arrivals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per cohort of `by`, the mean and variance of its flags up to now and of those to come."""
-    overall_rate, landed_share = _overall_pattern(arrivals, settle_days)
-    cohorts = (
+    overall_rate, landed_share = _overall_pattern(arrivals)
+    cohorts = checkpoint(
         arrivals.groupBy(*COHORT, "age_days")
         .agg(
             F.sum("count").alias("install_count"),
@@ -105,8 +108,8 @@ def _expectations(arrivals: DataFrame, by: Sequence[str], settle_days: int) -> D
     installs, by_now = F.col("install_count"), F.col("rate") * F.col("landed")
     later = (F.col("rate") - by_now) / (1 - by_now)
     return (
-        _adjust_rate(_adjust_rate(cohorts, ["app_id"]), SOURCE)
-        .groupBy(*by, "install_day", "flag", "age_days")
+        _adjust_rate(checkpoint(_adjust_rate(cohorts, ["app_id"])), SOURCE)
+        .groupBy(*by, "install_day", "flag")
         .agg(
             F.sum(installs).alias("install_count"),
             F.sum("flagged").alias("flagged"),
@@ -126,18 +129,17 @@ def _cohort_correlation(cohorts: DataFrame) -> Column:
 
 def forecast_young_cohorts(
     events: DataFrame,
-    by: Sequence[str] = ("app_id", *SOURCE),
-    settle_days: int = 14,
+    by: Sequence[str] = ("network_id",),
+    recent_days: int = 14,
     confidence: float = 0.9,
 ) -> DataFrame:
     """Per young cohort and flag: the rate so far, its forecast and an interval.
 
-    A cohort is an install date within `by`, which may be any of app, network and site. It is young
-    until `settle_days` after that date. What is forecast is its rate on that day, for the installs
-    known so far.
+    A cohort is an install date within `by`, which may be any of app, network and site. Those of the
+    log's last `recent_days` are reported. What is forecast is the rate that their installs known so
+    far will reach in the end, however late their returns come or land.
     """
-    arrivals = checkpoint(flag_arrivals(events, settle_days))
-    cohorts = checkpoint(_expectations(arrivals, by, settle_days))
+    cohorts = checkpoint(_expectations(checkpoint(flag_arrivals(events)), by))
 
     installs, flagged, to_come = map(F.col, ("install_count", "flagged", "to_come"))
     pending = installs - flagged
@@ -147,7 +149,8 @@ def forecast_young_cohorts(
     margin = deviations * F.sqrt(F.col("to_come_variance") * inflation) - 0.5
     fewest = F.least(F.greatest(F.floor(to_come - margin), F.lit(0)), to_come)
     most = F.greatest(F.least(F.ceil(to_come + margin), pending), to_come)
-    return cohorts.where(F.col("age_days") < settle_days).select(
+    days_ago = F.datediff(last_log_day(events), "install_day")
+    return cohorts.where(days_ago.between(0, recent_days - 1)).select(
         *by,
         "install_day",
         "flag",

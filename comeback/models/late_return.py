@@ -1,5 +1,6 @@
 """Predicts from an install's first day whether the device will return after 72 hours."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,6 +18,9 @@ from comeback.operators.source_reports import PAYMENT_ANNOTATION, REGISTRATION_A
 from comeback.schema import DEVICE, DEVICE_SOURCE, SOURCE
 from comeback.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
+MAX_STEPS = 50
 # Hashing keeps the model this size for any number of apps and sites, and lets it score new ones.
 FEATURE_SLOTS = 2**16
 # The ridge penalty on the summed log loss: a normal prior on each weight with deviation 0.35.
@@ -74,9 +78,12 @@ def train(profiles: DataFrame, model_path: str) -> None:
     anchors = labels.select(F.col("id").cast("int").alias("label"))
     examples = profiles.unionByName(anchors, allowMissingColumns=True)
     # Without standardization, a rare site is pulled toward its network instead of being scaled up.
+    penalty = PRIOR_PRECISION / examples.count()
     model = LogisticRegression(
-        regParam=PRIOR_PRECISION / examples.count(), standardization=False, maxIter=50, tol=1e-4
+        regParam=penalty, standardization=False, maxIter=MAX_STEPS, tol=1e-4
     ).fit(_with_features(examples))
+    if model.summary.totalIterations >= MAX_STEPS:
+        logger.warning("The return model has not converged in %d steps", MAX_STEPS)
     model.save(model_path)
 
 

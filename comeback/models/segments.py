@@ -6,6 +6,7 @@ choice favours far-out points, which would spend segments on single placeholder
 """
 
 import json
+import logging
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from comeback.operators.ordering import number_all
 from comeback.schema import DAY, DEVICE
 from comeback.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 USAGE = ("event_count", "day_count", "name_count")
 
 # The centres are final once a step would move no more than this share of the devices.
@@ -102,5 +105,7 @@ def device_segments(events: DataFrame, segments: int = 5) -> DataFrame:
         if next_totals[:, 1].sum() <= SETTLED_SHARE * devices and not fills_a_segment:
             break
         centres, assignment, totals = means, reassignment, next_totals
+    else:
+        logger.warning("The segments have not converged in %d steps", MAX_STEPS)
     lightest_first = centres[np.argsort(centres.sum(axis=1))]
     return usage.drop("position").withColumn("segment", _nearest(lightest_first))

@@ -131,5 +131,5 @@ def suspicious_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_young_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected final retention of the last two weeks' cohorts by source, with intervals."""
+    """The expected final retention of the last two weeks' cohorts by network, with intervals."""
     return forecast.forecast_young_cohorts(tables.events(spark, data_dir))

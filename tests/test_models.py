@@ -9,8 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from comeback.functions.times import utc_date
 from comeback.models import forecast, fraud, late_return, segments, smoothing
+from comeback.operators.retention import install_flags
 from comeback.queries import estimates, tables
+from comeback.schema import FLAGS
 from tests.builders import DAY, HOUR, clean, day, event, frame, install
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 
@@ -165,28 +168,55 @@ class TestFraud:
 
 class TestForecast:
     @pytest.mark.parametrize("by", [["app_id", "network_id", "site_id"], ["network_id"]], ids=len)
-    def test_forecasts_made_two_weeks_early_come_true(self, spark, large_dir, by):
+    def test_early_forecasts_match_the_final_flags(self, spark, large_dir, by):
         events, cohort = tables.events(spark, large_dir), [*by, "install_day", "flag"]
         # Later installs would move devices between cohorts, so only later returns are revealed.
-        known = F.col("d") <= date(2014, 5, 10)
-        in_time = F.col("d") <= date(2014, 5, 24)
+        known = F.col("d") <= date(2014, 4, 30)
         early = forecast.forecast_young_cohorts(events.where(known), by).toPandas()
-        final = forecast.flag_arrivals(events.where(known | ~F.col("is_install") & in_time), 14)
-        final = final.dropna(subset="lag").groupBy(*cohort).sum("count")
+        final = (
+            install_flags(events.where(known | ~F.col("is_install")))
+            .withColumn("install_day", utc_date(F.col("install_time")))
+            .unpivot(cohort[:-1], list(FLAGS), "flag", "set")
+            .groupBy(*cohort)
+            .agg(F.avg("set").alias("actual"), F.count("*").alias("installs"))
+        )
         rows = early.merge(final.toPandas(), on=cohort, how="left")
-        size, actual = rows.install_count, rows["sum(count)"].fillna(0) / rows.install_count
+        assert (rows.install_count == rows.installs).all()
 
         def error(rates):
-            return np.average((rates - actual) ** 2, weights=size)
+            return np.average((rates - rows.actual) ** 2, weights=rows.installs)
 
         assert error(rows.forecast_rate) < 0.75 * error(rows.observed_rate)
-        assert (rows.forecast_rate * size).sum() == pytest.approx((actual * size).sum(), rel=0.05)
-        covered = actual.between(rows.low_rate - 1e-9, rows.high_rate + 1e-9)
+        for _, own in rows.groupby("flag"):
+            expected = pytest.approx(own.actual @ own.installs, rel=0.05)
+            assert own.forecast_rate @ own.installs == expected
+        covered = rows.actual.between(rows.low_rate - 1e-9, rows.high_rate + 1e-9)
+        width, sizable = rows.high_rate - rows.low_rate, rows.installs >= 5
         assert covered.mean() >= 0.9
-        assert covered[(size >= 5) & (rows.high_rate > rows.low_rate + 0.05)].mean() >= 0.85
+        assert covered[sizable & (width > 0.05)].mean() >= 0.85
+        # The 90% interval of n tosses of a fair coin is 1.645 / sqrt(n) wide.
+        assert (width * rows.installs**0.5)[sizable & (rows.flag == "ret_72h")].mean() < 1.645
+        if by == ["network_id"]:
+            assert width[sizable & (rows.flag == "ret_72h")].mean() < 0.4
+
+    def test_no_install_or_flag_is_too_late_to_count(self, spark, odd_dir):
+        events = tables.events(spark, odd_dir)
+        arrivals = forecast.flag_arrivals(events).toPandas()
+        flags = install_flags(events).toPandas()
+        for flag, own in arrivals.groupby("flag"):
+            assert own["count"].sum() == len(flags)
+            assert own["count"][own.lag.notna()].sum() == flags[flag].sum()
 
     def test_odd_rows_give_ordered_rates(self, spark, odd_dir):
         rows = estimates.forecast_young_cohorts(spark, odd_dir).collect()
         assert rows
         for row in rows:
             assert 0 <= row.observed_rate <= row.low_rate <= row.forecast_rate <= row.high_rate <= 1
+
+
+def test_fits_that_have_not_converged_are_reported(spark, small_dir, monkeypatch, caplog):
+    monkeypatch.setattr(late_return, "MAX_STEPS", 1)
+    monkeypatch.setattr(segments, "MAX_STEPS", 0)
+    estimates.predict_late_return(spark, small_dir)
+    estimates.device_segments(spark, small_dir)
+    assert caplog.text.count("not converged") == 2
