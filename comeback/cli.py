@@ -10,19 +10,21 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import lookups, probes
-from comeback.plans import exports, ingest, reach, scoring, text_runs
+from comeback.plans import erasure, exports, ingest, probing, reach, scoring, text_runs
 from comeback.plans.incremental import RetentionTracker
 from comeback.queries.catalogue import QUERIES
 from comeback.schema import DEVICE, RETENTION_SCHEMA
 from comeback.session import build_session
 from comeback.sources import files, jdbc, tsv
+from comeback.sources.catalog import read_day_table
 from comeback.sources.day_folders import DayRange, list_days
-from comeback.sources.event_log import parquet_columns, read_log
+from comeback.sources.event_log import file_format, read_log
 from comeback.sources.landed_files import pack_folders
 from comeback.sources.versioned import VersionedTable
 from comeback.streaming import commands as streaming
@@ -41,6 +43,25 @@ def show_probe(
     probes.probe(log, probe).show(limit, truncate=False)
 
 
+def show_table_probe(
+    spark: SparkSession,
+    table: str,
+    probe: str,
+    first_day: date,
+    last_day: date,
+    limit: int = probes.EXAMPLES_PER_PROBE,
+) -> None:
+    """Print a probe's answer and example rows for a range of days of a named event table."""
+    days = DayRange(first_day, last_day)
+    probing.answer_probes(spark, table, {probe: days}).show(truncate=False)
+    probes.probe(read_day_table(spark, table, days), probe).show(limit, truncate=False)
+
+
+def name_table(spark: SparkSession, table_path: str, table: str) -> None:
+    """Give a warehouse table a name under which SQL reads its current rows."""
+    VersionedTable(spark, table_path).register(table)
+
+
 def count_device(
     spark: SparkSession,
     log_path: str,
@@ -71,7 +92,7 @@ def update_retention(
 
 def tracked_retention_to_text(spark: SparkSession, tracker_path: str, output_path: str) -> None:
     """Write the current retained devices of a stored retention table to a new text folder."""
-    if not files.exists(spark, tracker_path):
+    if not VersionedTable(spark, tracker_path).exists():
         raise SystemExit(f"There is no retention table at {tracker_path}")
     with files.creating(spark, output_path) as draft:
         tsv.write_tsv(RetentionTracker(spark, tracker_path).retained(), draft, DEVICE)
@@ -100,10 +121,12 @@ COMMANDS: dict[str, Callable] = {
     "recurrence": text_runs.recurrence_to_text,
     "retention-run": text_runs.retention_run,
     "recurrence-run": text_runs.recurrence_run,
+    "recurrence-range": text_runs.recurrence_range_run,
     "backfill": text_runs.backfill_retention,
     "update-retention": update_retention,
     "dump-retention": tracked_retention_to_text,
     "probe": show_probe,
+    "probe-table": show_table_probe,
     "count-device": count_device,
     "audit-files": ingest.store_file_audit,
     "load-files": ingest.load_landed_files,
@@ -112,11 +135,14 @@ COMMANDS: dict[str, Callable] = {
     "dedup": ingest.store_without_resends,
     "sketch-networks": reach.store_network_sketches,
     "prepare-table": exports.prepare_working_table,
+    "name-table": name_table,
     "export": exports.export_retention,
     "export-lines": exports.export_result_lines,
     "export-database": export_run_to_database,
     "upsert-lines": exports.upsert_result_lines,
     "collapse": exports.store_collapsed_facts,
+    "warehouse-session": exports.warehouse_session,
+    "erase": erasure.erase_devices,
     "train-model": scoring.train_late_return,
     "score-installs": scoring.score_installs,
     "stream-retention": streaming.retention,
@@ -131,7 +157,14 @@ COMMANDS: dict[str, Callable] = {
 }
 
 _PARSERS = {date: date.fromisoformat, int: int}
-_CHOICES = {"probe": probes.PROBES, "query": QUERIES, "log_format": streaming.LOG_FORMATS}
+_CHOICES = {
+    "probe": probes.PROBES,
+    "query": QUERIES,
+    "log_format": streaming.LOG_FORMATS,
+    "form": text_runs.FORMS,
+}
+# These jobs return a report that is stored nowhere, so it is printed.
+_REPORTING = ("warehouse-session", "erase")
 
 
 def _value_type(parameter: inspect.Parameter) -> type:
@@ -169,7 +202,7 @@ def _open_table(spark: SparkSession, parameter: str, path: str) -> DataFrame:
         return table.read()
     if parameter == "log":
         return read_log(spark, path)
-    if parameter == "files" and parquet_columns(spark, path) is None:
+    if parameter == "files" and file_format(spark, path) != "parquet":
         return pack_folders(spark, path)
     if parameter == "lines" and list_days(spark, path):
         return tsv.read_run_lines(spark, path)
@@ -188,4 +221,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             values[name] = session()
         elif _value_type(parameter) is DataFrame and values[name] is not None:
             values[name] = _open_table(session(), name, values[name])
-    COMMANDS[command](**values)
+    result = COMMANDS[command](**values)
+    if command in _REPORTING:
+        for row in chain([result.columns], result.toLocalIterator()):
+            print(*row, sep="\t")

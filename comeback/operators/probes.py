@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.times import hour_start
 from comeback.operators.normalize import event_time
-from comeback.schema import DAY
+from comeback.schema import DAY, EVENT_FIELDS, require_columns
 
 PROBES = {
     "missing_device": "ios_ifa IS NULL AND android_id IS NULL AND open_udid IS NULL",
@@ -21,13 +21,21 @@ PROBES = {
         "event_annotation IS NULL AND (network_id IS NOT NULL OR site_id IS NOT NULL)"
     ),
 }
+# These probes ask whether their rows never occur, and the others whether theirs do.
+EXPECTED_ABSENT = ("site_without_network", "source_outside_install")
 EXAMPLES_PER_PROBE = 20
 
 
-def probe(log: DataFrame, name: str, limit: int | None = None) -> DataFrame:
-    """The rows that the probe `name` finds, unchanged: all of them, or any `limit`."""
+def needed_fields(name: str) -> list[str]:
+    """The event fields that the probe `name` looks at."""
     if name not in PROBES:
         raise ValueError(f"Unknown probe {name!r}; choose from {', '.join(PROBES)}")
+    return [field for field in EVENT_FIELDS if field in PROBES[name]]
+
+
+def probe(log: DataFrame, name: str, limit: int | None = None) -> DataFrame:
+    """The rows that the probe `name` finds, unchanged: all of them, or any `limit`."""
+    require_columns(log.columns, needed_fields(name), "The event log")
     found = log.where(PROBES[name])
     return found if limit is None else found.limit(limit)
 

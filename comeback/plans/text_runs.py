@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators.normalize import normalize
 from comeback.operators.recurrence import event_recurrence
-from comeback.operators.retention import install_retention, sliding_retention
-from comeback.schema import DEVICE, EVENT_KIND, RECURRENCE_SCHEMA, RETENTION_SCHEMA
+from comeback.operators.retention import flags_to_mask, install_retention, sliding_retention
+from comeback.schema import (
+    DEVICE,
+    EVENT_KIND,
+    RECURRENCE_SCHEMA,
+    RETENTION_MASK_SCHEMA,
+    RETENTION_SCHEMA,
+)
 from comeback.sources import files, tsv
 from comeback.sources.day_folders import DayRange, distinct_days, list_days
 from comeback.sources.event_log import read_log
@@ -15,35 +21,74 @@ from comeback.sources.event_log import read_log
 # A regular run sees its own day folder and the seven after it.
 RUN_WINDOW_DAYS = 8
 
+# Retention is written with three flags or with one packed mask.
+FORMS = {"flags": RETENTION_SCHEMA, "mask": RETENTION_MASK_SCHEMA}
 
-def retention_to_text(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Write the install retention of a whole log to a new folder."""
+
+def _retention(
+    spark: SparkSession, path: str, days: DayRange | None, cohort_day: date | None, form: str
+) -> DataFrame:
+    if form not in FORMS:
+        raise ValueError(f"The output form is {' or '.join(FORMS)}, not {form!r}")
+    events = normalize(read_log(spark, path, days, unused=("event_name", "event_type")))
+    flags = install_retention(events, cohort_day=cohort_day)
+    return flags_to_mask(flags) if form == "mask" else flags
+
+
+def _recurrence(spark: SparkSession, path: str, days: DayRange | None) -> DataFrame:
+    return event_recurrence(normalize(read_log(spark, path, days, unused=("site_id",))))
+
+
+def retention_to_text(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    cohort_day: date | None = None,
+    form: str = "flags",
+) -> DataFrame:
+    """Write the install retention of a whole log to a new folder. Options as in `retention_run`."""
     with files.creating(spark, output_path) as draft:
-        tsv.write_tsv(install_retention(normalize(read_log(spark, input_path))), draft, DEVICE)
-    return tsv.read_tsv(spark, output_path, RETENTION_SCHEMA)
+        tsv.write_tsv(_retention(spark, input_path, None, cohort_day, form), draft, DEVICE)
+    return tsv.read_tsv(spark, output_path, FORMS[form])
 
 
 def recurrence_to_text(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the event recurrence of a whole log to a new folder."""
     with files.creating(spark, output_path) as draft:
-        tsv.write_tsv(event_recurrence(normalize(read_log(spark, input_path))), draft, EVENT_KIND)
+        tsv.write_tsv(_recurrence(spark, input_path, None), draft, EVENT_KIND)
     return tsv.read_tsv(spark, output_path, RECURRENCE_SCHEMA)
 
 
 def retention_run(
+    spark: SparkSession,
+    log_path: str,
+    first_day: date,
+    last_day: date,
+    output_root: str,
+    cohort_day: date | None = None,
+    form: str = "flags",
+) -> DataFrame:
+    """Compute install retention over a range of days and replace the run `d=<first_day>`.
+
+    With a `cohort_day`, installs after that UTC day are ignored. `form` is one of `FORMS`.
+    """
+    rows = _retention(spark, log_path, DayRange(first_day, last_day), cohort_day, form)
+    tsv.replace_run(rows, output_root, first_day, DEVICE)
+    return tsv.read_run(spark, output_root, first_day, FORMS[form])
+
+
+def recurrence_range_run(
     spark: SparkSession, log_path: str, first_day: date, last_day: date, output_root: str
 ) -> DataFrame:
-    """Compute install retention over a range of days and replace the run `d=<first_day>`."""
-    events = normalize(read_log(spark, log_path, DayRange(first_day, last_day)))
-    tsv.replace_run(install_retention(events), output_root, first_day, DEVICE)
-    return tsv.read_run(spark, output_root, first_day, RETENTION_SCHEMA)
+    """Compute event recurrence over a range of days and replace the run `d=<first_day>`."""
+    rows = _recurrence(spark, log_path, DayRange(first_day, last_day))
+    tsv.replace_run(rows, output_root, first_day, EVENT_KIND)
+    return tsv.read_run(spark, output_root, first_day, RECURRENCE_SCHEMA)
 
 
 def recurrence_run(spark: SparkSession, log_path: str, day: date, output_root: str) -> DataFrame:
     """Compute event recurrence over one day folder and replace the run `d=<day>`."""
-    events = normalize(read_log(spark, log_path, DayRange.single(day)))
-    tsv.replace_run(event_recurrence(events), output_root, day, EVENT_KIND)
-    return tsv.read_run(spark, output_root, day, RECURRENCE_SCHEMA)
+    return recurrence_range_run(spark, log_path, day, day, output_root)
 
 
 def backfill_retention(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import audits, probes
-from comeback.plans import ingest
+from comeback.plans import ingest, probing
 from comeback.queries import definitions as sql
 from comeback.queries import tables
 from comeback.sources.catalog import read_day_table
@@ -17,16 +17,41 @@ from comeback.workspace import new_folder, unique_name
 # The days that the standard probes look at.
 PROBE_DAY = date(2014, 4, 2)
 PROBE_PERIOD = DayRange(date(2014, 3, 28), date(2014, 5, 28))
+PROBE_DAYS = {
+    "missing_device": DayRange.single(PROBE_DAY),
+    "organic": DayRange.single(PROBE_PERIOD.first),
+    "site_without_network": PROBE_PERIOD,
+    "network_without_site": DayRange.single(PROBE_DAY),
+    "source_outside_install": DayRange.single(PROBE_DAY),
+}
 
 
 def _probe(spark: SparkSession, data_dir: str, name: str, days: DayRange) -> DataFrame:
     return probes.probe(read_log(spark, tables.path(data_dir, "attribution"), days), name)
 
 
-def probe_missing_device(spark: SparkSession, data_dir: str, day: date = PROBE_DAY) -> DataFrame:
-    """One day's events without any device identifier, from the named event table."""
-    table, log_path = unique_name("events"), tables.path(data_dir, "attribution")
-    ingest.publish_event_table(spark, log_path, table, new_folder(spark, "events"), day)
+def probe_named_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """A yes or no to each of the five data-quality questions, from a named event table."""
+    return probing.answer_probes(spark, table or tables.event_table(spark, data_dir), PROBE_DAYS)
+
+
+PROBE_NAMED_TABLE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS probe, DATE '{days.first}' AS first_day, DATE '{days.last}' AS last_day,
+        event_count, {name} AS match_count,
+        ({name} = 0) = (probe IN ('site_without_network', 'source_outside_install')) AS holds
+    FROM (
+        SELECT {sql.PROBE_COUNTS} FROM attribution
+        WHERE d BETWEEN DATE '{days.first}' AND DATE '{days.last}')"""
+    for name, days in PROBE_DAYS.items()
+)
+
+
+def probe_missing_device(
+    spark: SparkSession, data_dir: str, day: date = PROBE_DAY, table: str | None = None
+) -> DataFrame:
+    """One day's events without any device identifier, from a named event table."""
+    table = table or tables.event_table(spark, data_dir)
     return probes.probe(read_day_table(spark, table, DayRange.single(day)), "missing_device")
 
 

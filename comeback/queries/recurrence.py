@@ -24,6 +24,13 @@ def recurrence_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_runs.recurrence_run(spark, files, tables.RUN_FIRST_DAY, runs)
 
 
+def recurrence_range_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rerunnable recurrence run over eight day folders of raw Avro files as one input."""
+    files, runs = tables.path(data_dir, "landed_files"), new_folder(spark, "runs")
+    first_day, last_day = tables.RUN_FIRST_DAY, tables.RUN_LAST_DAY
+    return text_runs.recurrence_range_run(spark, files, first_day, last_day, runs)
+
+
 def sorted_recurrence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole recurrence result as numbered text lines in one key order."""
     return recurrence.numbered_lines(recurrence.event_recurrence(tables.events(spark, data_dir)))

@@ -123,6 +123,20 @@ def retention_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame
     return text_runs.retention_run(spark, files, RUN_FIRST_DAY, RUN_LAST_DAY, runs)
 
 
+def cohort_mask_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard run from raw Avro files for installs up to a cohort day, with packed masks."""
+    files, runs = tables.path(data_dir, "landed_files"), new_folder(spark, "runs")
+    return text_runs.retention_run(
+        spark, files, RUN_FIRST_DAY, RUN_LAST_DAY, runs, cohort_day=COHORT_DAY, form="mask"
+    )
+
+
+# SQL cannot decode the files, so this states the result over their events, given as `attribution`.
+COHORT_MASKS_SQL = f"""
+SELECT app_id, device_id, network_id, site_id, {sql.MASK} AS mask
+FROM ({INSTALL_COHORT_RETENTION_SQL})"""
+
+
 def retention_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-day retention run of every day of the log, each in its own text folder."""
     log_path = tables.path(data_dir, "attribution")

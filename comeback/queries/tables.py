@@ -1,12 +1,17 @@
 """The standard tables, each a Parquet file or folder `<data_dir>/<name>.parquet`."""
 
 from datetime import date
+from hashlib import sha256
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback import schema
 from comeback.operators.normalize import normalize
+from comeback.plans.ingest import publish_event_table
+from comeback.sources import files
 from comeback.sources.streams import stream_parquet
+from comeback.workspace import new_folder
 
 SCHEMAS = {
     "attribution": schema.LOG_SCHEMA,
@@ -20,6 +25,9 @@ SCHEMAS = {
 RUN_FIRST_DAY = date(2014, 5, 20)
 RUN_LAST_DAY = date(2014, 5, 27)
 
+# A new table has its name before its partitions, so another thread must not take it for ready.
+_PUBLISHING = Lock()
+
 
 def path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -38,6 +46,20 @@ def log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "attribution")
 
 
+def event_table(spark: SparkSession, data_dir: str) -> str:
+    """The name of a day-partitioned table of the whole log, stored first if the catalog lacks it.
+
+    The name follows from the log's path, size and time, so a changed log gets a table of its own.
+    """
+    log_path = path(data_dir, "attribution")
+    state = log_path, files.total_bytes(spark, log_path), files.modification_time(spark, log_path)
+    name = f"attribution_{sha256(repr(state).encode()).hexdigest()[:16]}"
+    with _PUBLISHING:
+        if not spark.catalog.tableExists(name):
+            publish_event_table(spark, log_path, name, new_folder(spark, "events"))
+    return name
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log in clean form."""
     return normalize(log(spark, data_dir))

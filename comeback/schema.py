@@ -34,6 +34,9 @@ LOG_SCHEMA = T.StructType(EVENT_SCHEMA.fields + _fields(T.DateType(), DAY))
 RETENTION_SCHEMA = T.StructType(
     _fields(T.StringType(), *DEVICE_SOURCE) + _fields(T.IntegerType(), *FLAGS)
 )
+RETENTION_MASK_SCHEMA = T.StructType(
+    _fields(T.StringType(), *DEVICE_SOURCE) + _fields(T.IntegerType(), "mask")
+)
 RECURRENCE_SCHEMA = T.StructType(
     _fields(T.StringType(), *EVENT_KIND) + _fields(T.IntegerType(), "mask")
 )

@@ -1,9 +1,13 @@
 """Named, day-partitioned tables that SQL can query."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from comeback.schema import DAY
+from comeback.schema import DAY, require_columns
 from comeback.sources.day_folders import DayRange
 
 
@@ -17,6 +21,12 @@ def register_day_table(spark: SparkSession, name: str, path: str, schema: Struct
     spark.catalog.recoverPartitions(name)
 
 
-def read_day_table(spark: SparkSession, name: str, days: DayRange) -> DataFrame:
-    """The rows of a named table on `days`. Other partitions are neither listed nor read."""
-    return spark.table(name).where(days.condition())
+def read_day_table(
+    spark: SparkSession, name: str, *ranges: DayRange, required: Iterable[str] = ()
+) -> DataFrame:
+    """The rows of a named table within any of `ranges`. Other partitions are not even listed."""
+    if not spark.catalog.tableExists(name):
+        raise LookupError(f"There is no table named {name}")
+    rows = spark.table(name)
+    require_columns(rows.columns, (DAY, *required), f"The table {name}")
+    return rows.where(reduce(or_, (days.condition() for days in ranges)))

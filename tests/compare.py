@@ -20,6 +20,7 @@ _SPARK_TYPES = {
     "BOOLEAN": "boolean",
     "DATE": "date",
     "BIGINT[]": "array<bigint>",
+    "VARCHAR[]": "array<string>",
 }
 
 

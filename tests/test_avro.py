@@ -9,17 +9,21 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from comeback.operators.audits import landed_file_audit
 from comeback.queries import devices, quality, recurrence, retention, streams, tables
 from comeback.queries.tables import RUN_FIRST_DAY, RUN_LAST_DAY
-from comeback.schema import EVENT_FIELDS, LANDED_FILE_SCHEMA, LOG_SCHEMA
+from comeback.schema import EVENT_FIELDS, EVENT_SCHEMA, LANDED_FILE_SCHEMA, LOG_SCHEMA
+from comeback.sources import avro_bytes as decoder
+from comeback.sources import event_log
 from comeback.sources.avro_bytes import BATCH_BYTES, open_files, read_records
 from comeback.sources.day_folders import DayRange
-from comeback.sources.event_log import read_log, reader_schema
+from comeback.sources.event_log import AVRO_FORMAT, read_log, reader_schema
 from comeback.sources.landed_files import decode_files, inspect_files, unreadable_files
 from tests.builders import (
     AWKWARD_TEXT,
+    CODECS,
     avro_block,
     avro_bytes,
     avro_file,
@@ -42,7 +46,7 @@ OLD_FIELDS = [name for name in reversed(EVENT_FIELDS) if name != "site_id"]
 # A file's bytes, and its expected status and number of records.
 FILES = {
     "whole": (WHOLE, "ok", 3),
-    "deflated": (avro_file(TWO, ONE, codec="deflate"), "ok", 3),
+    **{codec: (avro_file(TWO, ONE, codec=codec), "ok", 3) for codec in CODECS},
     "header only": (avro_header(), "ok", 0),
     "empty block": (avro_file(TWO, [], ONE), "ok", 3),
     "cut in a block": (WHOLE[:-20], "damaged", 2),
@@ -51,7 +55,10 @@ FILES = {
     "wrong marker": (avro_file(TWO)[:-1] + b"?" + avro_block(ONE), "damaged", 0),
     "bad record": (avro_file(TWO) + avro_raw_block(1, b"\6" * 10) + avro_block(ONE), "damaged", 2),
     "short block": (avro_header() + avro_raw_block(2, b"\0" * 10), "damaged", 0),
-    "bad compression": (avro_header(codec="deflate") + avro_raw_block(1, b"\xff"), "damaged", 0),
+    **{
+        f"bad {codec}": (avro_file(TWO, codec=codec) + avro_raw_block(1, b"\x77" * 9), "damaged", 2)
+        for codec in CODECS
+    },
     "zero bytes": (b"", "unreadable", 0),
     "cut header": (avro_header()[:-1], "unreadable", 0),
     "plain text": (b"service unavailable", "unreadable", 0),
@@ -78,6 +85,16 @@ def test_files_give_their_complete_blocks_before_any_damage(batch_bytes):
     assert dict(zip(FILES, found)) == expected
 
 
+def test_a_long_block_takes_few_steps_and_is_valid_only_as_a_whole(monkeypatch):
+    rows = [event(n, site_id="x" * (n % 200)) for n in range(5_000)]
+    whole, steps, step = avro_file(ONE, rows), [], decoder._Cursors.step
+    monkeypatch.setattr(decoder._Cursors, "step", lambda *given: steps.append(step(*given)))
+    spoilt = whole[:-28] + b"\6" + whole[-27:]
+    times = [row["timestamp"] for row in ONE + rows]
+    assert read_field([whole, spoilt], "timestamp") == [("ok", times), ("damaged", times[:1])]
+    assert len(steps) < len(rows)
+
+
 def test_bytes_that_are_not_text_are_replaced():
     content = WHOLE.replace(b"phone", b"ph\xffne", 1)
     assert read_field([content], "ios_ifa") == [("ok", ["ph\ufffdne", "phone", "phone"])]
@@ -164,6 +181,69 @@ def test_mixed_schemas_and_bad_files_read_alike_in_both_forms(spark, store):
     assert (missing_day.columns, missing_day.count()) == (LOG_SCHEMA.names, 0)
 
 
+def test_every_codec_and_damage_reads_alike_in_both_forms_and_is_logged(spark, store, caplog):
+    path = store([(n, day(0), "00", content) for n, (content, *_) in enumerate(FILES.values())])
+    expected = [(time,) for *_, records in FILES.values() for time in TIMES[:records]]
+    assert_same_rows(read_log(spark, path).select("timestamp"), expected)
+    assert caplog.text.count("Avro file") == sum(status != "ok" for _, status, _ in FILES.values())
+
+
+@pytest.mark.parametrize("codec", ["snappy", "zstandard", "bzip2", "xz"])
+def test_files_that_spark_compressed_are_decoded(spark, tmp_path, codec):
+    rows = frame(spark, [event(n) for n in range(300)]).drop("d").coalesce(1)
+    rows.write.save(str(tmp_path / "log"), AVRO_FORMAT, compression=codec)
+    (file,) = (tmp_path / "log").glob("part-*")
+    assert read_field([file.read_bytes()], "ios_ifa") == [("ok", ["phone"] * 300)]
+
+
+def retyped(kind: str, value: bytes) -> bytes:
+    header = avro_header([{"name": "timestamp", "type": ["null", kind]}])
+    return header + avro_raw_block(2, b"\2" + value + b"\0")
+
+
+def test_a_time_that_became_an_integer_is_read_and_logged(spark, store, caplog):
+    path = store([(1, day(0), "00", retyped("long", avro_long(-(2**40))))])
+    assert_same_rows(read_log(spark, path).select("timestamp"), [(str(-(2**40)),), (None,)])
+    assert "has integers in timestamp" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "content, complaint",
+    [(retyped("double", bytes(8)), "integers in timestamp"), (avro_header(codec="new"), "codec")],
+    ids=["type", "codec"],
+)
+def test_a_sound_file_that_cannot_be_read_fails_the_job(spark, store, content, complaint):
+    files = [(1, day(0), "00", content)]
+    assert inspect_files(frame(spark, files, LANDED_FILE_SCHEMA)).first().status == "unsupported"
+    with pytest.raises(Exception, match=complaint):
+        read_log(spark, store(files)).collect()
+
+
+@pytest.mark.parametrize("max_checked_bytes", [0, 2**20])
+def test_a_failed_read_fails_the_job(spark, tmp_path, monkeypatch, max_checked_bytes):
+    monkeypatch.setattr(event_log, "MAX_CHECKED_BYTES", max_checked_bytes)
+    first = land(tmp_path, [(1, day(0), "00", WHOLE)])
+    folder = tmp_path / f"d={day(0)}" / "01"
+    frame(spark, TWO * 300).drop("d").coalesce(1).write.save(str(folder), AVRO_FORMAT)
+    log = read_log(spark, first)
+    assert log.count() == 603
+    (checksums,) = folder.glob(".part-*.crc")
+    checksums.write_bytes(checksums.read_bytes()[:-4] + b"oops")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|Checksum"):
+        log.collect()
+
+
+def test_no_other_day_decides_how_a_day_is_read(spark, tmp_path):
+    narrow = StructType([field for field in EVENT_SCHEMA if field.name != "site_id"])
+    for landed in range(8):
+        columns = EVENT_SCHEMA if landed == 5 else narrow
+        write_parquet(tmp_path / f"d={day(landed)}" / "part.parquet", ONE, columns)
+    root = land(tmp_path, [(1, day(8), "00", avro_file(ONE))])
+    assert read_log(spark, root, DayRange.single(day(5))).count() == 1
+    sites = read_log(spark, root).dropna(subset="site_id").select("d")
+    assert_same_rows(sites, [(day(5),), (day(8),)])
+
+
 def test_the_reader_schema_comes_from_a_file(spark, store, tmp_path):
     schema = json.loads(reader_schema(spark))
     schema["fields"].pop()
@@ -183,7 +263,8 @@ def test_other_days_are_not_opened_and_globs_work(spark, tmp_path):
 
 def test_packed_sample_files_decode_as_sparks_own_source_reads_them(spark, medium_dir, tmp_path):
     files = tables.read(spark, medium_dir, "landed_files")
-    unpacked = read_log(spark, land(tmp_path, files.collect()))
+    lenient = {"avroSchema": reader_schema(spark), "ignoreCorruptFiles": True}
+    unpacked = spark.read.load(land(tmp_path, files.collect()), AVRO_FORMAT, **lenient)
     file_id = F.regexp_extract(F.input_file_name(), r"(\d+)\.avro$", 1).cast("long")
     assert_same_rows(decode_files(files), unpacked.select(file_id, "*"))
 
@@ -206,8 +287,10 @@ class TestQueriesOverFiles:
             (retention.retention_from_landed_files, RUN_LAST_DAY, retention.INSTALL_RETENTION_SQL),
             (recurrence.recurrence_day_run, RUN_FIRST_DAY, recurrence.EVENT_RECURRENCE_SQL),
             (devices.count_device_events, RUN_FIRST_DAY, devices.TEST_HANDSET_EVENT_COUNT_SQL),
+            (recurrence.recurrence_range_run, RUN_LAST_DAY, recurrence.EVENT_RECURRENCE_SQL),
+            (retention.cohort_mask_run, RUN_LAST_DAY, retention.COHORT_MASKS_SQL),
         ],
-        ids=["retention", "recurrence", "count"],
+        ids=["retention", "recurrence", "count", "recurrence range", "cohort masks"],
     )
     def test_runs(self, spark, odd_dir, tmp_path, query, last_day, statement):
         days = tables.log(spark, odd_dir).where(DayRange(RUN_FIRST_DAY, last_day).condition())

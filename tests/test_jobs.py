@@ -1,10 +1,13 @@
 """The batch jobs from input to stored output, with reruns and stops in between."""
 
+from pathlib import Path
+
 import pytest
 
 from comeback import cli
-from comeback.plans import exports, ingest, text_runs
+from comeback.plans import erasure, exports, ingest, probing, text_runs
 from comeback.plans.incremental import RetentionTracker
+from comeback.queries import quality, steps, tables, warehouse
 from comeback.schema import (
     FACT_SCHEMA,
     LANDED_FILE_SCHEMA,
@@ -13,11 +16,11 @@ from comeback.schema import (
     RETENTION_FIELDS,
     RETENTION_SCHEMA,
 )
-from comeback.sources import files, jdbc, tsv
+from comeback.sources import files, jdbc, tsv, versioned
 from comeback.sources.catalog import read_day_table
 from comeback.sources.day_folders import DayRange, read_days, write_days
 from comeback.sources.versioned import VersionedTable
-from comeback.workspace import unique_name
+from comeback.workspace import shared_folder, unique_name
 from tests.builders import (
     DAY,
     HOUR,
@@ -31,7 +34,7 @@ from tests.builders import (
     text_lines,
     write_parquet,
 )
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
 from tests.stops import stop_at
 
 LOG = [install(0), event(25 * HOUR), install(DAY, ios_ifa=None), event(5 * DAY, ios_ifa=None)]
@@ -89,10 +92,29 @@ class TestCommandLine:
 
     def test_day_folders_of_raw_files_are_audited(self, spark, tmp_path):
         whole = avro_file([event(0)])
-        root = land(tmp_path / "landed", [(7, day(0), "00", whole), (8, day(1), "05", whole[:-1])])
+        landed = [(7, day(0), "00", whole), (8, day(1), "05", whole[:-1]), (9, day(2), "00", b"")]
+        root = land(tmp_path / "landed here", landed)
         cli.main(["audit-files", root, str(tmp_path / "report")])
         report = spark.read.parquet(str(tmp_path / "report")).select("file_id", "d", "status")
-        assert_same_rows(report, [(7, day(0), "ok"), (8, day(1), "damaged")])
+        expected = [(7, day(0), "ok"), (8, day(1), "damaged"), (9, day(2), "unreadable")]
+        assert_same_rows(report, expected)
+
+    def test_runs_take_a_range_a_cohort_day_and_the_mask_form(self, spark, log_path, tmp_path):
+        run, folder = [log_path, str(day(0)), str(day(7)), str(tmp_path)], tmp_path / f"d={day(0)}"
+        cli.main(["retention-run", *run, "--cohort-day", str(day(0)), "--form", "mask"])
+        assert text_lines(folder) == [b"app\tphone\tnet\tsite\t4"]
+        cli.main(["recurrence-range", *run])
+        assert len(text_lines(folder)) == len(LOG)
+
+    def test_both_exports_of_a_run_store_the_same_text(self, spark, tmp_path):
+        log = write_parquet(tmp_path / "log", [row | {"site_id": "c:\\new\ttab"} for row in LOG])
+        runs, direct, by_line = (str(tmp_path / name) for name in ("runs", "direct", "by_line"))
+        VersionedTable(spark, by_line).create(RETENTION_SCHEMA)
+        cli.main(["export", log, str(day(0)), str(day(7)), runs, direct])
+        cli.main(["export-lines", runs, by_line, str(tmp_path / "quarantine")])
+        for path in (direct, by_line):
+            sites = VersionedTable(spark, path).read().select("site_id")
+            assert_same_rows(sites, [("c:\\new\ttab",)] * 2)
 
     def test_a_run_folder_goes_into_the_sessions_database(self, spark, settings, tmp_path):
         (tmp_path / "part-0").write_bytes(LINES[0])
@@ -157,7 +179,8 @@ class TestBackfill:
 
     def test_a_restart_builds_only_the_missing_runs(self, spark, log_path, tmp_path):
         root = tmp_path / "runs"
-        with stop_at(files, "move", call=2):
+        # The first two moves mark the runs with rows as escaped, and the third publishes one.
+        with stop_at(files, "move", call=4):
             text_runs.backfill_retention(spark, log_path, str(root))
         finished = set(root.glob("d=*/part-*"))
         assert {part.parent.name for part in finished} == {f"d={day(0)}"}
@@ -206,9 +229,49 @@ class TestIngest:
         assert "InMemoryFileIndex(1 paths)" in physical_plan(one_day)
         assert not (tmp_path / "copy").exists()
 
+    def test_probes_share_one_table_and_store_nothing_more(self, spark, odd_dir, capsys):
+        table, shared = tables.event_table(spark, odd_dir), Path(shared_folder(spark))
+        before = spark.sql("SHOW TABLES").count(), set(shared.iterdir())
+        for name in (table, None):
+            found = quality.probe_missing_device(spark, odd_dir, table=name)
+            assert "InMemoryFileIndex(1 paths)" in physical_plan(found)
+        cli.main(["probe-table", table, "organic", str(day(0)), str(day(1))])
+        assert "true" in capsys.readouterr().out
+        assert spark.table(table).count() == tables.log(spark, odd_dir).count()
+        assert (spark.sql("SHOW TABLES").count(), set(shared.iterdir())) == before
+
+    def test_a_probe_names_the_table_or_column_that_it_lacks(self, spark):
+        table, days = unique_name("narrow"), {"organic": DayRange.single(day(0))}
+        with pytest.raises(LookupError, match=table):
+            probing.answer_probes(spark, table, days)
+        frame(spark, LOG).drop("network_id").createTempView(table)
+        with pytest.raises(ValueError, match="network_id"):
+            probing.answer_probes(spark, table, days)
+
+
+def test_an_erasure_too_large_to_broadcast_replaces_earlier_outputs(spark, odd_dir, tmp_path):
+    facts, requests = tables.facts(spark, odd_dir), tables.read(spark, odd_dir, "device_lookups")
+    paths = str(tmp_path / "log"), str(tmp_path / "facts")
+    erasure.erase_devices(frame(spark, [event(99 * DAY)]), facts, requests, *paths)
+    account = erasure.erase_devices(tables.log(spark, odd_dir), facts, requests, *paths, 0)
+    assert_matches_sql(account, warehouse.ERASE_REQUESTED_DEVICES_SQL, odd_dir)
+
+
+def test_sorted_retention_is_in_byte_order_of_its_key(spark, odd_dir, as_if_large):
+    rows = steps.sort_by_key(spark, odd_dir).collect()
+    keys = [(row.app_id.encode(), row.device_id.encode()) for row in rows]
+    assert len(keys) > 20 and keys == sorted(keys)
+
 
 class TestExports:
-    @pytest.mark.parametrize("commit", [2, 3, 4, 5])
+    @pytest.mark.parametrize("commit", [2, 3, 4])
+    def test_a_stop_at_any_step_prepares_the_table_once(self, spark, tmp_path, commit):
+        facts = frame(spark, FACTS, FACT_SCHEMA)
+        with stop_at(files, "publish_text", call=commit):
+            exports.prepare_working_table(facts, str(tmp_path))
+        assert_same_rows(exports.prepare_working_table(facts, str(tmp_path)), PREPARED)
+
+    @pytest.mark.parametrize("commit", [1, 2])
     def test_a_stop_at_any_step_loads_the_run_once(self, spark, log_path, tmp_path, commit):
         paths = str(tmp_path / "runs"), str(tmp_path / "table")
 
@@ -216,11 +279,12 @@ class TestExports:
             facts = frame(spark, FACTS, FACT_SCHEMA)
             return exports.export_retention(spark, log_path, day(0), day(7), *paths, facts)
 
-        with stop_at(files, "publish_text", call=commit):
+        with stop_at(VersionedTable, "_commit", call=commit):
             export()
         run = [("app", "NULL", "net", "site", 0, 0, 1), ("app", "phone", "net", "site", 1, 0, 0)]
         assert_same_rows(export(), PREPARED + run)
         assert text_lines(tmp_path / "runs" / f"d={day(0)}") == LINES
+        assert len(VersionedTable(spark, paths[1]).unused_folders()) == 1
 
     def test_a_rerun_exchanges_its_rows_and_leaves_other_runs(self, spark, log_path, tmp_path):
         paths = str(tmp_path / "runs"), str(tmp_path / "table")
@@ -237,7 +301,7 @@ class TestExports:
             lines = frame(spark, lines, RESULT_LINE_SCHEMA)
             return exports.export_result_lines(lines, target.path, quarantine.path)
 
-        with stop_at(files, "publish_text", call=2):
+        with stop_at(VersionedTable, "_commit", call=2):
             export(first)
         for _ in range(2):
             stored = export([*first, result_line(4, 1, "y")])
@@ -267,8 +331,48 @@ class TestExports:
             upsert(result_line(3, 5, "new"))
         assert_same_rows(target.read().select(*RETENTION_FIELDS), merged)
 
+    def test_each_delivery_of_a_run_quarantines_its_new_bad_lines(self, spark, tmp_path):
+        bad = [result_line(line_id, 0, "x", "1\t0") for line_id in (1, 2)]
+        facts, paths = frame(spark, FACTS, FACT_SCHEMA), (str(tmp_path / "a"), str(tmp_path / "b"))
+        for lines in (bad[:1], bad):
+            exports.upsert_result_lines(frame(spark, lines, RESULT_LINE_SCHEMA), facts, *paths)
+        assert_same_rows(VersionedTable(spark, paths[1]).read().select("line_id"), [(1,), (2,)])
+
 
 class TestIncremental:
+    def test_what_lands_later_within_an_applied_range_is_taken_in(self, spark, tmp_path):
+        tracker = RetentionTracker(spark, str(tmp_path / "tracker"))
+
+        def deliver(file_id, landed, *rows):
+            root = land(tmp_path / "log", [(file_id, day(landed), "00", avro_file(rows))])
+            tracker.catch_up(root, [DayRange(day(0), day(9))])
+            return tracker.installs().first()[-3:], tracker.table.marks()["updates"]
+
+        assert deliver(1, 0, install(0)) == ((0, 0, 0), 1)
+        assert deliver(2, 1, event(25 * HOUR)) == ((1, 0, 0), 2)
+        assert deliver(2, 1, event(25 * HOUR)) == ((1, 0, 0), 2)
+        assert deliver(3, 1, event(49 * HOUR)) == ((1, 1, 0), 3)
+
+    def test_a_small_delivery_opens_only_its_own_bucket(self, spark, tmp_path):
+        tracker = RetentionTracker(spark, str(tmp_path))
+        tracker.apply(frame(spark, [install(0)]))
+        (own,) = tmp_path.glob("spans/data/*/bucket=*")
+        tracker.apply(frame(spark, [install(0, ios_ifa=f"other{n}") for n in range(300)]))
+        others = [f for f in tmp_path.glob("spans/data/*/*/*.parquet") if f.parent.name != own.name]
+        for file in others:
+            file.write_text("made unreadable by the test")
+        tracker.apply(frame(spark, [event(25 * HOUR)]))
+        assert len(others) > 10
+        assert_same_rows(tracker.retained(), [("app", "phone", "net", "site", 1, 0, 0)])
+
+    def test_compaction_sheds_activity_before_the_install(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(versioned, "FAN_IN", 2)
+        tracker = RetentionTracker(spark, str(tmp_path))
+        tracker.apply(frame(spark, [install(0), *(event(n * DAY) for n in range(7))]))
+        tracker.apply(frame(spark, [install(4 * DAY)]))
+        assert VersionedTable(spark, str(tmp_path / "spans")).read().count() == 3
+        assert tracker.installs().first()[-3:] == (1, 0, 0)
+
     def test_deliveries_revise_the_table_without_the_earlier_folders(self, spark, tmp_path):
         tracker = RetentionTracker(spark, str(tmp_path / "tracker"))
 
