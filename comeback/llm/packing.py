@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from math import ceil
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,27 +114,21 @@ def best_fit_decreasing(pieces: DataFrame, capacity: int, shards: int) -> DataFr
     one of the two new names. Equal lengths go in the order of `doc_id` and `piece`, so the result
     does not depend on partitioning.
     """
-    pieces = pieces.drop(*_PLACE)
-    # Until a piece is placed, this column holds its shard.
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
     dealt = (
-        pieces.withColumn("sequence_id", shard)
-        .repartitionById(shards, F.col("sequence_id").cast("int"))
+        pieces.drop(*_PLACE)
+        .repartitionById(shards, F.hash("doc_id", "piece"))
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_sequences = BestFit(capacity)
+        shard, open_sequences = TaskContext.get().partitionId(), BestFit(capacity)
         for batch in filter(len, batches):
-            first_id = batch["sequence_id"][0].as_py()
-            places = [open_sequences.place(length) for length in batch["length"].to_pylist()]
-            yield (
-                batch.drop_columns("sequence_id")
-                .append_column("sequence_id", [first_id + shards * number for number, _ in places])
-                .append_column("offset", [offset for _, offset in places])
-            )
+            numbers, offsets = zip(*map(open_sequences.place, batch["length"].to_pylist()))
+            ids = [shard + shards * number for number in numbers]
+            yield batch.append_column("sequence_id", ids).append_column("offset", offsets)
 
-    return dealt.mapInArrow(place, dealt.withColumn("offset", F.col("sequence_id")).schema)
+    placed = dealt.withColumns(dict.fromkeys(_PLACE, F.lit(None).cast("long")))
+    return dealt.mapInArrow(place, placed.schema)
 
 
 def pack_documents(
