@@ -1,47 +1,54 @@
 """Choosing the slots of a page that hold its article, by what its host's wrapper knows of them."""
 
 from collections.abc import Iterator, Sequence
+from operator import add, call
 from typing import NamedTuple
 from zlib import crc32
 
 from comeback.llm import markup
-from comeback.llm.markup import Block
-from comeback.llm.wrappers import TEXT, Term, align
+from comeback.llm.markup import ARTICLE, MAIN, Block
+from comeback.llm.wrappers import GROUP, TEXT, Term, align
 
 # Text that is the same on at least this many pages belongs to the template.
 TEMPLATE_PAGES = 3
+# Headings, paragraphs and the ends of a varying slot can agree by chance, so they need this many.
+TEMPLATE_PROSE_PAGES = 6
 
 # How much more or less than plain prose a part counts when the article is located.
-_TEMPLATE_WEIGHT, _RECORD_WEIGHT, _HEADLINE_WEIGHT, _MARKED_WEIGHT = 0.05, 0.3, 4, 1000
+_TEMPLATE_WEIGHT, _RECORD_WEIGHT, _HEADLINE_WEIGHT, _MARKED_WEIGHT = 0.05, 0.2, 5, 1000
 _MAX_LINK_SHARE = 0.7
+# Repeated boxes with blocks inside, as readers' comments and teasers are.
+_RECORD = "#record"
 
 
 class Slot(NamedTuple):
-    """What the pages of a host put into one text slot. It is a constant if the digests agree."""
+    """What the pages of a host put into one text slot.
+
+    The least and greatest digests, of all its text and of its first and last block, agree exactly
+    if that part never changes.
+    """
 
     pages: int
     chars: int
     link_chars: int
-    lowest_digest: int
-    highest_digest: int
+    least_whole: int
+    least_first: int
+    least_last: int
+    greatest_whole: int
+    greatest_first: int
+    greatest_last: int
 
     @classmethod
     def of(cls, blocks: Sequence[Block]) -> "Slot":
         _, texts, link_chars = zip(*blocks, strict=True)
-        digest = crc32("\n".join(texts).encode())
-        return cls(1, sum(map(len, texts)), sum(link_chars), digest, digest)
+        digests = [crc32(text.encode()) for text in ("\n".join(texts), texts[0], texts[-1])]
+        return cls(1, sum(map(len, texts)), sum(link_chars), *digests, *digests)
 
     def merged(self, other: "Slot") -> "Slot":
-        return Slot(
-            self.pages + other.pages,
-            self.chars + other.chars,
-            self.link_chars + other.link_chars,
-            min(self.lowest_digest, other.lowest_digest),
-            max(self.highest_digest, other.highest_digest),
-        )
+        return Slot(*map(call, [add] * 3 + [min] * 3 + [max] * 3, self, other))
 
     def is_template(self) -> bool:
-        return self.pages >= TEMPLATE_PAGES and self.lowest_digest == self.highest_digest
+        return self.pages >= TEMPLATE_PAGES and self.least_whole == self.greatest_whole
 
     def is_links(self) -> bool:
         return self.link_chars > _MAX_LINK_SHARE * self.chars
@@ -49,6 +56,15 @@ class Slot(NamedTuple):
     def prose_per_page(self) -> float:
         return (self.chars - self.link_chars) / self.pages
 
+    def varying(self, blocks: Sequence[Block]) -> Sequence[Block]:
+        """Those of one page's blocks in this slot that are no part of the template."""
+        if self.is_template():
+            return ()
+        if self.pages >= TEMPLATE_PROSE_PAGES:
+            blocks = blocks[self.least_first == self.greatest_first :]
+            blocks = blocks[: len(blocks) - (self.least_last == self.greatest_last)]
+        return blocks
+
 
 class _Part(NamedTuple):
     """An element of the page that is not furniture, or a text slot with its blocks."""
@@ -65,77 +81,90 @@ class _Part(NamedTuple):
     blocks: Sequence[Block] = ()
 
 
-def _parts(
-    terms: Sequence[Term], known: dict[int, Slot], repeated: bool = False
-) -> Iterator[_Part]:
-    for term in terms:
-        if term.group:
-            yield from _parts(term.body, known, repeated=True)
-        elif term.label == TEXT:
-            slot = known.get(term.slot[0].position) or Slot.of(term.slot)
-            weight = slot.prose_per_page() * (_TEMPLATE_WEIGHT if slot.is_template() else 1)
-            holds = frozenset(() if slot.is_template() else (TEXT,))
-            yield _Part(TEXT, weight, holds, slot=slot, blocks=term.slot)
-        else:
-            tag, role = markup.tag_and_role(term.label)
-            if role != markup.FURNITURE and (children := list(_parts(term.body, known))):
-                part = _element(tag, role, children, repeated or term.repeated)
-                # A class such as "with-sidebar", or a form, may also wrap the whole page.
-                wraps_page = markup.MAIN in part.holds or {"h1", TEXT} <= part.holds
-                if role != markup.SUSPECT or wraps_page:
-                    yield part
+def _text(blocks: Sequence[Block], slot: Slot) -> _Part:
+    weight, holds = (_TEMPLATE_WEIGHT, ()) if slot.is_template() else (1, (TEXT,))
+    return _Part(TEXT, weight * slot.prose_per_page(), frozenset(holds), slot=slot, blocks=blocks)
 
 
-def _element(tag: str, role: str, children: Sequence[_Part], repeated: bool) -> _Part:
+def _element(tag: str, role: str, children: Sequence[_Part], repeated: bool = False) -> _Part:
     weight = sum(child.weight for child in children)
     holds = frozenset().union(*(child.holds for child in children))
-    if role in (markup.ARTICLE, markup.MAIN) and not repeated:
+    is_box = tag in ("div", "article") and any(child.tag != TEXT for child in children)
+    if repeated and is_box and "h1" not in holds:
+        weight, holds = weight * _RECORD_WEIGHT, holds and holds | {_RECORD}
+    elif role in (ARTICLE, MAIN):
         weight *= _MARKED_WEIGHT
-    elif tag in markup.CONTAINERS and repeated:
-        weight *= _RECORD_WEIGHT
     elif "h1" in holds and any(child.tag in ("h1", "header") for child in children):
-        weight *= _HEADLINE_WEIGHT
+        weight *= _HEADLINE_WEIGHT if TEXT in holds else 1
     if holds:
         holds = (holds - {TEXT} if tag in markup.HEADINGS else holds) | {tag, role}
     return _Part(tag, weight, holds, children, role, repeated)
 
 
-def _region(part: _Part) -> _Part:
-    """Descend while one container outweighs its siblings and leaves no headline or prose behind."""
-    while part.children and part.role != markup.ARTICLE:
-        best = max(part.children, key=lambda child: child.weight)
-        others = [child for child in part.children if child is not best]
-        if best.tag not in markup.CONTAINERS or best.weight < sum(c.weight for c in others):
-            break
-        if best.role not in (markup.ARTICLE, markup.MAIN):
-            complete = not best.holds.isdisjoint(("h1", markup.ARTICLE, markup.MAIN))
-            beside = any("h1" in c.holds or (c.tag in ("h2", "p") and c.holds) for c in others)
-            if not complete and (best.repeated or beside):
-                break
-        part = best
-    return part
-
-
-def _text_parts(part: _Part, in_prose: bool = False) -> Iterator[_Part]:
-    """The slots below `part`, without lists of links and without headers but for their headings."""
-    for child in part.children:
-        if child.slot is None:
-            if child.tag != "header" or not child.holds.isdisjoint(markup.HEADINGS):
-                is_prose = child.tag == "p" or child.tag in markup.HEADINGS
-                yield from _text_parts(child, in_prose or is_prose)
-        elif in_prose or not child.slot.is_links():
-            yield child
+def _parts(terms: Sequence[Term], repeated: bool = False) -> Iterator[_Part]:
+    """The parts of a page. A slot that the wrapper has not turned into one speaks for itself."""
+    for term in terms:
+        if term.label == GROUP:
+            yield from _parts(term.body, repeated=True)
+        elif term.label == TEXT:
+            is_known = isinstance(term.slot, _Part)
+            yield term.slot if is_known else _text(term.slot, Slot.of(term.slot))
+        else:
+            tag, role = markup.tag_and_role(term.label)
+            if role != markup.FURNITURE and (children := list(_parts(term.body))):
+                part = _element(tag, role, children, repeated or term.repeated)
+                # A class such as "with-sidebar", or a form, may also wrap the whole page.
+                if role != markup.SUSPECT or MAIN in part.holds or {"h1", TEXT} <= part.holds:
+                    yield part
+
+
+def _headlines(parts: Sequence[_Part]) -> Iterator[_Part]:
+    for part in (part for part in parts if "h1" in part.holds):
+        yield from [part] if part.tag == "h1" else _headlines(part.children)
+
+
+def _is_running_text(part: _Part) -> bool:
+    is_prose = "p" in part.holds or part.tag not in markup.CONTAINERS
+    return is_prose and TEXT in part.holds and _RECORD not in part.holds
+
+
+def _region(part: _Part) -> list[_Part]:
+    """The parts of the article: descend while one container outweighs all that is beside it."""
+    if part.role == ARTICLE or not part.children:
+        return list(part.children)
+    best = max(part.children, key=lambda child: child.weight)
+    others = [child for child in part.children if child is not best]
+    is_whole = best.role in (ARTICLE, MAIN) or not best.holds.isdisjoint(("h1", ARTICLE, MAIN))
+    is_section = best.repeated or any(c.tag in ("h1", "h2", "p") and c.holds for c in others)
+    outweighs = best.tag in markup.CONTAINERS and best.weight >= sum(c.weight for c in others)
+    if outweighs and (is_whole or not is_section):
+        return [*(() if is_whole else _headlines(others)), *_region(best)]
+    # Records that follow the last of the running text are no longer the article.
+    prose = [n for n, child in enumerate(part.children) if _is_running_text(child)]
+    end = max(prose, default=len(part.children))
+    return [c for n, c in enumerate(part.children) if n <= end or _RECORD not in c.holds]
+
+
+def _text_parts(parts: Sequence[_Part], in_prose: bool = False) -> Iterator[_Part]:
+    """The slots in `parts`, without lists of links and without headers that have no heading."""
+    for part in parts:
+        if part.slot is None:
+            if part.tag != "header" or not part.holds.isdisjoint(markup.HEADINGS):
+                is_prose = part.tag == "p" or part.tag in markup.HEADINGS
+                yield from _text_parts(part.children, in_prose or is_prose)
+        elif in_prose and part.slot.pages < TEMPLATE_PROSE_PAGES:
+            yield _text(part.blocks, Slot.of(part.blocks))
+        elif in_prose or not part.slot.is_links():
+            yield part
 
 
 def article_text(page: Sequence[Term], wrapper: Sequence[Term]) -> str:
-    """A page's article, one block per line. Slots that `wrapper` lacks speak for themselves."""
-    known: dict[int, Slot] = {}
-    align(page, wrapper, lambda blocks, slot: known.setdefault(blocks[0].position, slot))
-    root = _element("", "", list(_parts(page, known)), False)
+    """A page's article, one block per line. The wrapper may be empty."""
+    root = _element("", "", list(_parts(align(page, wrapper, _text, widen=False))))
     # If even the main text never changes, the pages are copies and reveal nothing of a template.
     if not root.holds:
-        root = _element("", "", list(_parts(page, {})), False)
+        root = _element("", "", list(_parts(page)))
     parts = list(_text_parts(_region(root)))
-    if parts and not max((part.slot for part in parts), key=Slot.prose_per_page).is_template():
-        parts = [part for part in parts if not part.slot.is_template()]
-    return "\n".join(block.text for block in sorted(b for part in parts for b in part.blocks))
+    is_copy = parts and max((part.slot for part in parts), key=Slot.prose_per_page).is_template()
+    kept = (part.blocks if is_copy else part.slot.varying(part.blocks) for part in parts)
+    return "\n".join(block.text for block in sorted(block for blocks in kept for block in blocks))

@@ -21,9 +21,9 @@ from comeback.llm.frames import attach, whole_text
 from comeback.llm.markup import read_page
 from comeback.workspace import checkpoint
 
-# A wrapper takes in no layout that would make its pattern longer than this. Such pages are still
-# aligned with it when they are extracted, and lose no text for it.
-MAX_PATTERN_CHARS = 50_000
+# A wrapper takes in no layout that would give it more slots than this. Such pages are still aligned
+# with it when they are extracted, and lose no text for it.
+MAX_SLOTS = 1_000
 LAYOUTS_PER_MERGE = 200
 
 _LAYOUT_SCHEMA = pa.schema(
@@ -49,7 +49,7 @@ def _page_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _distinct_layouts(pages: DataFrame) -> DataFrame:
     """One row per host and layout, with each slot summed up over the pages that have it."""
-    merges = (F.sum, F.sum, F.sum, F.min, F.max)
+    merges = [F.sum] * 3 + [F.min] * 3 + [F.max] * 3
     slot = F.array(*(merge(F.col("slot")[index]) for index, merge in enumerate(merges)))
     slots = F.sort_array(F.collect_list(F.struct("place", "slot")))["slot"]
     # The pattern travels with the first slot only.
@@ -65,7 +65,7 @@ def _distinct_layouts(pages: DataFrame) -> DataFrame:
         pages.select(_host(), whole_text("html"))
         .dropna(subset="host")
         .mapInArrow(_page_layouts, _LAYOUT_FIELDS)
-        .where(F.length("pattern") <= MAX_PATTERN_CHARS)
+        .where(F.size("slots") <= MAX_SLOTS)
         .withColumn("layout", F.xxhash64("pattern"))
         .select("host", "layout", F.inline(entries))
         .groupBy("layout", "host", "place")
@@ -80,18 +80,28 @@ def _decode(pattern: str, slots: list[list[int]]) -> list[wrappers.Term]:
     return wrappers.decode(pattern, map(Slot._make, slots))
 
 
+def _wrapper(layouts: Iterator[dict]) -> list[wrappers.Term]:
+    """Align the layouts, one after the other, into a single expression."""
+    first, met = next(layouts), []
+    wrapper, size = _decode(first["pattern"], first["slots"]), len(first["slots"])
+
+    def meet(known: Slot, new: Slot) -> Slot:
+        met.append(new)
+        return known.merged(new)
+
+    for layout in layouts:
+        met.clear()
+        wider = wrappers.align(wrapper, _decode(layout["pattern"], layout["slots"]), meet)
+        if (wider_size := size + len(layout["slots"]) - len(met)) <= MAX_SLOTS:
+            wrapper, size = wider, wider_size
+    return wrapper
+
+
 def _merge_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align the layouts of each host and part, one after the other, into a single one."""
     rows = (row for batch in arrays.small_batches(batches, "pattern") for row in batch.to_pylist())
     merged = []
     for (host, _), layouts in groupby(rows, itemgetter("host", "part")):
-        expressions = (_decode(layout["pattern"], layout["slots"]) for layout in layouts)
-        wrapper = next(expressions)
-        for expression in expressions:
-            wider = wrappers.align(wrapper, expression, Slot.merged)
-            if len(wrappers.encode(wider)[0]) <= MAX_PATTERN_CHARS:
-                wrapper = wider
-        pattern, slots = wrappers.encode(wrapper)
+        pattern, slots = wrappers.encode(_wrapper(layouts))
         merged.append({"host": host, "pattern": pattern, "slots": slots})
         if len(merged) == LAYOUTS_PER_MERGE:
             yield pa.RecordBatch.from_pylist(merged, _LAYOUT_SCHEMA)
@@ -118,10 +128,11 @@ def infer_wrappers(pages: DataFrame, layouts_per_merge: int = LAYOUTS_PER_MERGE)
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, "html"):
         decoded, texts = {}, []
-        for row in batch.select(["host", "html", "pattern", "slots"]).to_pylist():
-            if row["pattern"] and row["host"] not in decoded:
-                decoded[row["host"]] = _decode(row["pattern"], json.loads(row["slots"]))
-            texts.append(article_text(read_page(row["html"]), decoded.get(row["host"], ())))
+        for row, host in enumerate(batch["host"].to_pylist()):
+            if host not in decoded:
+                pattern, slots = (batch[name][row].as_py() or "[]" for name in ("pattern", "slots"))
+                decoded[host] = _decode(pattern, json.loads(slots))
+            texts.append(article_text(read_page(batch["html"][row].as_py()), decoded[host]))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 

@@ -5,7 +5,7 @@ from html import unescape
 from operator import iadd
 from typing import NamedTuple
 
-from comeback.llm.wrappers import TEXT, Term, append_folding
+from comeback.llm.wrappers import Term, append_folding, enclosing, text_slot
 
 # What markup says an element is. A class name alone only makes it suspect.
 ARTICLE, MAIN, FURNITURE, SUSPECT = "article", "main", "furniture", "suspect"
@@ -43,6 +43,7 @@ _FURNITURE_WORDS = frozenset(
 
 # Elements nested deeper than this only separate blocks; their text stays.
 _MAX_DEPTH = 60
+_LONGEST_NAME = 40
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -52,6 +53,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NOT_IN_NAME = re.compile(r"[-_]\d{3,}|[^\w-]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -62,16 +64,16 @@ class Block(NamedTuple):
 
 
 def tag_and_role(label: str) -> tuple[str, str]:
-    """Labels read `tag.name>first child:role`, of which only the tag is always there."""
+    """Labels read `tag.name:role`, of which only the tag is always there."""
     name, _, role = label.partition(":")
-    return name.partition(".")[0].partition(">")[0], role
+    return name.partition(".")[0], role
 
 
 def _name_and_role(tag: str, attributes: str) -> tuple[str, str]:
     values = {key.lower(): "".join(forms) for key, *forms in _ATTRIBUTE.findall(attributes)}
     names, role = f"{values.get('class', '')} {values.get('id', '')}", values.get("role")
-    # Digits differ from page to page, and so do all but the first class.
-    name = "-".join(_NAME_WORD.findall(names.strip().partition(" ")[0]))
+    # Serial numbers differ from page to page, and so do all but the first class.
+    name = _NOT_IN_NAME.sub("", names.strip().partition(" ")[0])[:_LONGEST_NAME]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden:
         return name, FURNITURE
@@ -98,7 +100,7 @@ class _Page:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 block = Block(self._blocks, text, min(self._link_chars, len(text)))
-                append_folding(self._open[-1][2], Term(TEXT, slot=[block]), iadd)
+                append_folding(self._open[-1][2], text_slot([block]), iadd)
                 self._blocks += 1
             self._pieces, self._link_chars = [], 0
 
@@ -108,11 +110,8 @@ class _Page:
             return
         is_plain = not attributes and tag not in CONTAINERS
         name, role = ("", "") if is_plain else _name_and_role(tag, attributes)
-        label = f"{tag}.{name}" if name else tag
-        if not name and tag in ("div", "section", "td", "tr"):
-            # Nameless containers are told apart by how they begin.
-            label += f">{tag_and_role(body[0].label)[0]}"
-        append_folding(self._open[-1][2], Term(f"{label}:{role}" if role else label, body), iadd)
+        label = tag + (name and f".{name}") + (role and f":{role}")
+        append_folding(self._open[-1][2], enclosing(label, body), iadd)
 
     def start(self, tag: str, attributes: str) -> None:
         self.end_block()

@@ -7,9 +7,10 @@ between alternatives. Aligning two expressions gives one that matches the pages
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from operator import attrgetter
 from typing import Any, NamedTuple
 
-TEXT = "#text"
+TEXT, GROUP = "#text", ""
 
 # How far a mismatch is searched for the place where two expressions agree again.
 _LOOKAHEAD = 64
@@ -19,86 +20,106 @@ Combine = Callable[[Any, Any], Any]
 
 
 class Term(NamedTuple):
-    """A text `slot`, or an element or `group` with a `body`. A group has its first term's label."""
+    """A text `slot`, or a group or an element with a `body`."""
 
     label: str
+    # The tokens up to the first text. They tell apart elements that merely share a label.
+    opening: str
     body: Sequence["Term"] = ()
     slot: Any = None
     optional: bool = False
     repeated: bool = False
-    group: bool = False
 
 
-def _unify(left: Term, right: Term, combine: Combine, repeated: bool = False) -> Term:
-    is_text = left.label == TEXT and not left.group
+def text_slot(slot: Any) -> Term:
+    return Term(TEXT, TEXT, slot=slot)
+
+
+def enclosing(label: str, body: Sequence[Term]) -> Term:
+    """An element, or with the label `GROUP` a group, around a body that is not empty."""
+    return Term(label, f"{label} {body[0].opening}".lstrip(), body)
+
+
+def _unify(left: Term, right: Term, combine: Combine, widen: bool, repeated: bool = False) -> Term:
+    is_text = left.label == TEXT
     return Term(
         left.label,
-        () if is_text else align(left.body, right.body, combine),
+        left.opening,
+        () if is_text else align(left.body, right.body, combine, widen),
         combine(left.slot, right.slot) if is_text else None,
         left.optional or right.optional,
         left.repeated or right.repeated or repeated,
-        left.group,
     )
 
 
-def _distance(terms: Sequence[Term], start: int, label: str) -> int:
-    ahead = terms[start : start + _LOOKAHEAD]
-    return next((steps for steps, term in enumerate(ahead) if term.label == label), _LOOKAHEAD)
+def _skips(left: Sequence[Term], right: Sequence[Term]) -> tuple[int, int]:
+    """How many terms of each side to pass over at a mismatch; none if the first two may meet.
+
+    Each side looks for its first term further on in the other, by its opening or else just by its
+    label. The shorter stretch that must be skipped for them to agree again wins.
+    """
+    for key in (attrgetter("opening"), attrgetter("label")):
+        ours, theirs = list(map(key, left)), list(map(key, right))
+        found = [(ours.index(theirs[0]), 0)] if theirs[0] in ours else []
+        found += [(0, theirs.index(ours[0]))] if ours[0] in theirs else []
+        if found:
+            return min(found, key=sum)
+    return 1, 0
 
 
 def _counterpart(terms: Sequence[Term], start: int, other: Term) -> tuple[Term, int]:
     """What stands for `other` at `start`, and its end. One turn of a group may be several terms."""
-    if terms[start].group or not other.group:
+    if terms[start].label == other.label or other.label != GROUP:
         return terms[start], start + 1
     end = start + 1
     for expected in other.body[1:]:
-        end += end < len(terms) and terms[end].label == expected.label
-    return Term(other.label, terms[start:end], group=True), end
+        end += end < len(terms) and terms[end].opening == expected.opening
+    return Term(GROUP, other.opening, terms[start:end]), end
 
 
-def align(left: Sequence[Term], right: Sequence[Term], combine: Combine) -> list[Term]:
+def align(
+    left: Sequence[Term], right: Sequence[Term], combine: Combine, widen: bool = True
+) -> list[Term]:
     """An expression that covers both, in which the slots that meet are combined.
 
-    At a tag mismatch each side looks for its tag further on in the other. The shorter stretch that
-    must be skipped for them to agree again becomes optional.
+    What only one side has becomes optional. Without `widen`, what only `right` has is left out.
     """
     merged, i, j = [], 0, 0
-    while i < len(left) and j < len(right):
-        ours, theirs = left[i], right[j]
-        if ours.label == theirs.label:
-            (ours, i), (theirs, j) = _counterpart(left, i, theirs), _counterpart(right, j, ours)
-            merged.append(_unify(ours, theirs, combine))
-        elif _distance(left, i, theirs.label) <= _distance(right, j, ours.label):
-            merged.append(ours._replace(optional=True))
-            i += 1
+    while i < len(left) or j < len(right):
+        if i == len(left) or j == len(right):
+            ours, theirs = len(left) - i, len(right) - j
+        elif left[i].opening == right[j].opening:
+            ours = theirs = 0
         else:
-            merged.append(theirs._replace(optional=True))
-            j += 1
-    for rest in (*left[i:], *right[j:]):
-        merged.append(rest._replace(optional=True))
+            ours, theirs = _skips(left[i : i + _LOOKAHEAD], right[j : j + _LOOKAHEAD])
+        if ours or theirs:
+            skipped = (*left[i : i + ours], *right[j : j + theirs * widen])
+            merged += (term._replace(optional=True) for term in skipped)
+            i, j = i + ours, j + theirs
+        else:
+            (one, i), (other, j) = _counterpart(left, i, right[j]), _counterpart(right, j, left[i])
+            merged.append(_unify(one, other, combine, widen))
     return merged
 
 
-def _labels(terms: Sequence[Term]) -> list[str]:
-    return [term.label for term in terms]
+def _openings(terms: Sequence[Term]) -> list[str]:
+    return [term.opening for term in terms]
 
 
 def append_folding(terms: list[Term], term: Term, combine: Combine) -> None:
     """Append `term`. If the expression then ends in the same terms twice, they become a repeat."""
-    last = terms[-1] if terms else None
-    if last and not last.group and last.label == term.label:
-        terms[-1] = _unify(last, term, combine, repeated=True)
-        return
-    if last and last.group and last.body[-1].label == term.label:
-        append_folding(last.body, term, combine)
+    tail = terms[-1].body if terms and terms[-1].label == GROUP else terms
+    if tail and tail[-1].opening == term.opening:
+        tail[-1] = _unify(tail[-1], term, combine, widen=True, repeated=True)
         return
     terms.append(term)
     for size in range(2, min(_LONGEST_GROUP, len(terms) - 1) + 1):
         turn, before = terms[-size:], terms[-size - 1]
-        earlier, used = (before.body, 1) if before.group else (terms[-2 * size : -size], size)
-        if earlier[0].label == turn[0].label and _labels(earlier) == _labels(turn):
-            body = align(earlier, turn, combine)
-            terms[-size - used :] = [Term(body[0].label, body, repeated=True, group=True)]
+        is_open = before.label == GROUP
+        earlier, used = (before.body, 1) if is_open else (terms[-2 * size : -size], size)
+        if _openings(earlier) == _openings(turn) and all(t.label != GROUP for t in earlier + turn):
+            group = enclosing(GROUP, align(earlier, turn, combine))
+            terms[-size - used :] = [group._replace(repeated=True)]
             return
 
 
@@ -107,10 +128,9 @@ def encode(terms: Sequence[Term]) -> tuple[str, list]:
     slots = []
 
     def plain(term: Term) -> list:
-        if term.label == TEXT and not term.group:
+        if term.label == TEXT:
             slots.append(term.slot)
-        marks = "?" * term.optional + "+" * term.repeated + "(" * term.group
-        return [term.label, marks, *map(plain, term.body)]
+        return [term.label, "?" * term.optional + "+" * term.repeated, *map(plain, term.body)]
 
     return json.dumps(list(map(plain, terms)), separators=(",", ":")), slots
 
@@ -120,9 +140,8 @@ def decode(pattern: str, slots: Iterable) -> list[Term]:
     slots = iter(slots)
 
     def build(label: str, marks: str, *body: list) -> Term:
-        slot = next(slots) if label == TEXT and "(" not in marks else None
-        inner = [build(*part) for part in body]
-        return Term(label, inner, slot, "?" in marks, "+" in marks, "(" in marks)
+        term = enclosing(label, [build(*part) for part in body]) if body else text_slot(next(slots))
+        return term._replace(optional="?" in marks, repeated="+" in marks) if marks else term
 
     return [build(*part) for part in json.loads(pattern)]
 
@@ -131,8 +150,8 @@ def render(terms: Sequence[Term]) -> str:
     """An expression in the usual notation, such as `<ul>(<li>#text</>)+</>`."""
 
     def notation(term: Term) -> str:
-        inner = render(term.body)
-        text = inner if term.group else TEXT if term.label == TEXT else f"<{term.label}>{inner}</>"
+        inner = render(term.body) or TEXT
+        text = inner if term.label in (TEXT, GROUP) else f"<{term.label}>{inner}</>"
         mark = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
         return f"({text}){mark}" if mark else text
 

@@ -1,6 +1,7 @@
 """Wrapper inference, and extraction from pages whose articles are known."""
 
 import random
+from functools import partial, reduce
 from html import escape
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from comeback.llm import queries, wrappers
-from comeback.llm.articles import article_text
+from comeback.llm.articles import Slot, article_text
 from comeback.llm.extraction import extract_articles, infer_wrappers
 from comeback.llm.markup import read_page
 from tests.builders import frame
@@ -27,6 +28,11 @@ TEMPLATES = {
         <div class="w"><div class="k"><h1>{title}</h1><div class="t">{body}</div>
         <div class="s">Tell your friends about us.</div></div><div class="r">{replies}</div></div>
         <div class="z">All rights reserved by the makers of this made-up site.</div>""",
+    "equal names": """<div class="row"><div class="c1"><ul>{links}</ul></div></div>
+        <div class="row"><div class="c2"><h1>{title}</h1></div></div>
+        <div class="row"><div class="c3">{body}</div><div class="c4">{replies}</div></div>""",
+    "no names": """<div><ul>{links}</ul></div><div><h1>{title}</h1>{body}<h4>Your thoughts</h4>
+        <div>{replies}</div></div><div>Made by hand.</div>""",
     "table": """<table><tr><td><ul>{links}</ul><td><h2>{title}</h2>{body}
         <td>The same small print stands here on every page of this site.</table>""",
     "wrapped in a form": """<form><div class="page has-sidebar"><div role="navigation">{noise}</div>
@@ -90,6 +96,13 @@ def test_a_page_without_a_wrapper_is_judged_by_its_markup(html, text):
     assert article_text(read_page(html), ()) == text
 
 
+def test_fixed_paragraphs_around_the_varying_ones_belong_to_the_template():
+    pages = [read_page(f"<p>Welcome.<p>Story {n}<p>goes on.<p>Subscribe!") for n in range(6)]
+    layouts = [wrappers.decode(p, map(Slot.of, slots)) for p, slots in map(wrappers.encode, pages)]
+    wrapper = reduce(partial(wrappers.align, combine=Slot.merged), layouts)
+    assert article_text(pages[0], wrapper) == "Story 0\ngoes on."
+
+
 TAGS = "p div h1 h2 ul li table tr td section br b".split()
 TOKENS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["{}"] * 8
 SOUP = st.lists(st.sampled_from(TOKENS))
@@ -132,8 +145,8 @@ def test_every_page_counts_in_wrappers_that_are_merged_in_steps(spark, sites, wi
     learned = infer_wrappers(pages, layouts_per_merge=4)
     counted = [max(slot[0] for slot in row.slots) for row in learned.collect()]
     assert counted == [30] * len(TEMPLATES)
-    table = wrappers.render(wrappers.decode(*learned.where("host = 'site2.example'").first()[1:]))
-    assert table.startswith("<table><tr>td><td>ul><ul>(<li>#text</>)+</></><td>h2><h2>#text</>(")
+    table = wrappers.render(wrappers.decode(*learned.where("host = 'site4.example'").first()[1:]))
+    assert table.startswith("<table><tr><td><ul>(<li>#text</>)+</></><td><h2>#text</>(")
     assert_same_rows(extract_articles(pages, learned).select("text"), [row[3:] for row in sites])
 
 
