@@ -7,9 +7,10 @@ cost. Models see small letters and marks; any run of other characters is one wor
 """
 
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
-from functools import reduce
+from dataclasses import dataclass, field
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ MIN_MARGIN_BITS = 2.0
 # Chance moves the mean cost of n characters by up to about this many bits over the root of n.
 _NOISE_BITS = 6.0
 _COUNTS_PER_FLUSH = 1 << 20
+_RARITY_STEPS_PER_BIT = 32
 
 # Sorted hashes and their values.
 HashArrays = tuple[np.ndarray, np.ndarray]
@@ -112,34 +114,57 @@ def _hash_arrays(keys: np.ndarray, values: np.ndarray) -> HashArrays:
     return hashes[order], values[order].astype(np.float32)
 
 
-def _estimate(counts: DataFrame, discount: float, max_ngrams: int) -> LanguageModels:
-    """Kneser-Ney estimates from counts of the longest n-grams."""
-    longest = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    orders = [longest.withColumn("count", F.col("n"))]
-    for order in range(ORDER - 1, 0, -1):
-        # A shorter n-gram counts once for each different symbol that precedes it.
-        suffix = F.col("gram").bitwiseAND(_suffix_mask(order)).alias("gram")
-        shorter = orders[-1].groupBy("lang", suffix)
-        orders.append(shorter.agg(F.sum("n").alias("n"), F.count("*").alias("count")))
+def _suffixes(orders: range) -> Column:
+    gram = F.col("gram")
+    return F.array(*(gram if n == ORDER else gram.bitwiseAND(_suffix_mask(n)) for n in orders))
+
+
+def _masses(counts: DataFrame, discount: float) -> DataFrame:
+    """From counts of the longest n-grams, the frequency `n` and discounted `mass` at all orders."""
+    keys = ("trial", "lang", "gram")
+    with_shorter = F.arrays_zip(_suffixes(range(1, ORDER + 1)), _suffixes(range(ORDER)))
+    grams = (
+        counts.select("trial", "lang", "n", F.inline(with_shorter).alias("gram", "shorter"))
+        .groupBy(*keys, "shorter")
+        .agg(F.sum("n").alias("n"))
+    )
+    # The longest n-grams count as often as they occur, and the others once per preceding symbol.
+    is_longest = f"shiftrightunsigned(gram, {_SYMBOL_BITS * (ORDER - 1)}) > 0"
+    credits = f"stack(2, gram, n, if({is_longest}, n, 0), shorter, 0L, 1L) AS (gram, n, count)"
     # A context has at most one row per symbol.
-    context = Window.partitionBy("lang", F.shiftrightunsigned("gram", _SYMBOL_BITS))
-    mass = (F.col("count") - discount) / F.sum("count").over(context)
-    totals = checkpoint(counts.groupBy("lang").agg(F.sum("n").alias("total")))
-    commonest = (
-        attach(reduce(DataFrame.unionByName, orders).withColumn("mass", mass), totals, ["lang"])
-        .orderBy(F.desc(F.col("n") / F.col("total")), "lang", "gram")
-        .limit(max_ngrams)
-        .select("lang", "gram", "mass")
-        .toArrow()
+    context = Window.partitionBy("trial", "lang", F.shiftrightunsigned("gram", _SYMBOL_BITS))
+    return (
+        grams.selectExpr("trial", "lang", credits)
+        .where("gram <> 0")
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n"), F.sum("count").alias("count"))
+        .withColumn("mass", (F.col("count") - discount) / F.sum("count").over(context))
     )
+
+
+def _commonest(masses: DataFrame, max_ngrams: int) -> pd.DataFrame:
+    """Up to `max_ngrams` rows of each model: the n-grams least rare within their languages."""
+    totals = checkpoint(masses.groupBy("trial", "lang").agg(F.sum("n").alias("total")))
+    rarity = F.floor(F.log2(F.col("total") / F.col("n")) * _RARITY_STEPS_PER_BIT)
+    rated = attach(masses, totals, ["trial", "lang"]).withColumn("rarity", rarity)
+    # A histogram finds the cut-off, where a sort would send all n-grams through one task.
+    histogram, is_pruned = sorted(rated.groupBy("trial", "rarity").count().collect()), F.lit(False)
+    for trial, steps in groupby(histogram, lambda step: step.trial):
+        _, rarities, sizes = zip(*steps, strict=True)
+        if (fitting := bisect_right(list(accumulate(sizes)), max_ngrams)) < len(sizes):
+            is_pruned |= (F.col("trial") == trial) & (F.col("rarity") >= rarities[fitting])
+    return rated.where(~is_pruned).select("trial", "lang", "gram", "mass").toArrow().to_pandas()
+
+
+def _tables(masses: pd.DataFrame) -> dict[str, tuple[HashArrays, HashArrays]]:
     tables = {}
-    for lang, rows in commonest.to_pandas().groupby("lang"):
-        grams, masses = rows["gram"].to_numpy().view(np.uint64), rows["mass"].to_numpy()
+    for lang, rows in masses.groupby("lang"):
+        grams, mass = rows["gram"].to_numpy().view(np.uint64), rows["mass"].to_numpy()
         contexts, members = np.unique(grams >> np.uint64(_SYMBOL_BITS), return_inverse=True)
         # What was discounted or pruned goes to the shorter context, so probabilities add up to 1.
-        weights = 1 - np.bincount(members, masses)
-        tables[lang] = (_hash_arrays(grams, masses), _hash_arrays(contexts, weights))
-    return LanguageModels(tables)
+        weights = 1 - np.bincount(members, mass)
+        tables[lang] = (_hash_arrays(grams, mass), _hash_arrays(contexts, weights))
+    return tables
 
 
 def _find(table: HashArrays, hashes: np.ndarray, default: float) -> np.ndarray:
@@ -209,19 +234,22 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn a model for each non-null `lang` from every whole `text` that has it.
 
-    The models keep the `max_ngrams` n-grams that are commonest within their languages, which
-    bounds them at 24 bytes each. Limits are set so that about `false_reject_rate` of the held-out
-    texts of a language would be rejected; the final models then learn from those texts too.
+    Together the models keep at most `max_ngrams` n-grams, of up to 24 bytes each. Trial models are
+    fitted alongside without some held-out texts, and a language's limit is set so that they would
+    reject at most `false_reject_rate` of those.
     """
     # Copies of a text fall on the same side, so none is calibrated on a model that knows it.
     texts = labelled.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
     texts = texts.withColumn("held_out", uniform("text") < CALIBRATION_SHARE)
-    counts = checkpoint(
+    counts = (
         texts.mapInArrow(_count_ngrams, "lang string, held_out boolean, gram long, n long")
-        .groupBy("lang", "held_out", "gram")
-        .agg(F.sum("n").alias("n"))
+        .groupBy("lang", "gram")
+        .agg(F.expr("sum(n) AS in_all"), F.expr("sum(n) FILTER (WHERE NOT held_out) AS in_trial"))
+        .selectExpr("lang", "gram", "stack(2, false, in_all, true, in_trial) AS (trial, n)")
+        .dropna()
     )
-    trial = _estimate(counts.where(~F.col("held_out")), discount, max_ngrams)
+    masses = _commonest(checkpoint(_masses(counts, discount)), max_ngrams)
+    trial = LanguageModels(_tables(masses[masses["trial"]]))
     # Rounding bounds the values that an exact percentile must count.
     excess = F.when(F.col("guess.lang") == F.col("lang"), F.round("guess.excess", 2))
     limit = F.greatest(
@@ -234,7 +262,7 @@ def fit_languages(
         .agg(limit.alias("limit"))
         .dropna()
     )
-    return replace(_estimate(counts, discount, max_ngrams), limits=dict(limits.collect()))
+    return LanguageModels(_tables(masses[~masses["trial"]]), dict(limits.collect()))
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
