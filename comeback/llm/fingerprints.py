@@ -5,6 +5,8 @@ text, and all texts are sampled at the same shingles, so a paragraph can be foun
 sketches of a fixed size cannot do. The sketch of several texts is the union of theirs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def _threshold(fraction: float) -> int:
     return int(fraction * _HASH_RANGE)
 
 
-def _using(value: Column, body) -> Column:
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where `body` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]
 

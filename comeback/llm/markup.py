@@ -1,6 +1,7 @@
 """Reading a page, however sloppy, as an expression of block elements and text."""
 
 import re
+from collections.abc import Iterator
 from html import unescape
 from operator import iadd
 from typing import NamedTuple
@@ -16,9 +17,10 @@ CONTAINERS = frozenset(
     "section table tbody td tfoot thead tr".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = HEADINGS | set(
+_PROSE = frozenset(
     "address blockquote caption dd dl dt figcaption figure legend li ol p pre summary th ul".split()
 )
+_BLOCKS = CONTAINERS | HEADINGS | _PROSE
 # Elements whose content a reader does not see as text.
 _UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # For a start tag, the open elements that it ends without their end tags.
@@ -48,11 +50,13 @@ _LONGEST_NAME = 40
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|textarea|title)(?=[\s>]).*?(?:</\1\s*>|\Z)
-           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+)>?
+           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
            | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# No character has such a number, and Python refuses to convert much longer ones.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NOT_IN_NAME = re.compile(r"[-_]\d{3,}|[^\w-]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -69,13 +73,21 @@ def tag_and_role(label: str) -> tuple[str, str]:
     return name.partition(".")[0], role
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {key.lower(): "".join(forms) for key, *forms in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(attributes: str) -> bool:
+    values = _values(attributes) if "hidden" in attributes or "none" in attributes else {}
+    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+
+
 def _name_and_role(tag: str, attributes: str) -> tuple[str, str]:
-    values = {key.lower(): "".join(forms) for key, *forms in _ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     names, role = f"{values.get('class', '')} {values.get('id', '')}", values.get("role")
     # Serial numbers differ from page to page, and so do all but the first class.
     name = _NOT_IN_NAME.sub("", names.strip().partition(" ")[0])[:_LONGEST_NAME]
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden:
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or _is_hidden(attributes):
         return name, FURNITURE
     if tag == "form" or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names))):
         return name, SUSPECT
@@ -93,7 +105,9 @@ class _Page:
         self.in_link = False
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(text := unescape(text))
+        if "&" in text:
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+        self._pieces.append(text)
         self._link_chars += self.in_link * len(text)
 
     def end_block(self) -> None:
@@ -131,31 +145,40 @@ class _Page:
                 return
 
 
+def _visible_tokens(html: str) -> Iterator[tuple[str, str | None, bool, str]]:
+    """Each text with the tag after it, whether that is an end tag, and its attributes."""
+    parts = _TOKEN.split(html)
+    tags, slashes = [name and name.lower() for name in parts[3::5]], parts[2::5]
+    last_end = {tag: index for index, tag in enumerate(tags) if slashes[index]}
+    unseen, depth = None, 0
+    for index, token in enumerate(zip(parts[::5], tags, slashes, parts[4::5], strict=False)):
+        _, tag, is_end, attributes = token
+        if not unseen:
+            yield token
+        # Only an element that is closed later on can hide anything.
+        is_closed = not is_end and last_end.get(tag, -1) > index and not attributes.endswith("/")
+        if unseen and tag == unseen:
+            depth += is_closed - bool(is_end)
+            unseen = tag if depth and index < last_end[tag] else None
+        elif is_closed and not unseen and tag not in _BLOCKS:
+            if tag in _UNSEEN or _is_hidden(attributes):
+                unseen, depth = tag, 1
+    yield parts[-1], None, False, ""
+
+
 def read_page(html: str) -> list[Term]:
     """The expression of one page, with its repeats folded. Each slot is a list of `Block`."""
-    page, parts = _Page(), _TOKEN.split(html)
-    tags = [name and name.lower() for name in parts[3::5]]
-    last_end = {tag: index for index, tag in enumerate(tags) if parts[5 * index + 2]}
-    unseen = None
-    for index, (text, slash, tag, attributes) in enumerate(
-        zip(parts[::5], parts[2::5], tags, parts[4::5], strict=False)
-    ):
-        if unseen:
-            unseen = None if slash and tag == unseen else unseen
-            continue
+    page = _Page()
+    for text, tag, is_end, attributes in _visible_tokens(html):
         if text:
             page.add_text(text)
-        if tag in _PROSE or tag in CONTAINERS:
-            if slash:
-                page.end(tag)
-            else:
-                page.start(tag, attributes)
+        if tag in _BLOCKS and is_end:
+            page.end(tag)
+        elif tag in _BLOCKS:
+            page.start(tag, attributes)
         elif tag == "a":
-            page.in_link = not slash and "href" in attributes.lower()
+            page.in_link = "href" in attributes.lower() and not _is_hidden(attributes)
         elif tag in ("br", "hr"):
             page.end_block()
-        elif tag in _UNSEEN and not slash and not attributes.endswith("/"):
-            unseen = tag if last_end.get(tag, -1) > index else None
-    page.add_text(parts[-1])
     page.end("")
     return page.terms

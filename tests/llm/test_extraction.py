@@ -86,6 +86,8 @@ def test_mismatches_become_optional_and_repeated_groups():
         ("<p>first<!-- <p>no --><BR>next", "first\nnext"),
         ("<p>&lt;p&gt; &amp;amp; <svg><text>drawn</text></svg>stays", "<p> &amp; stays"),
         ("<p>text<script>never closed", "text"),
+        ("<p title='<b>'>a<i hidden>b<i>c</i>d</i>e<button>open", "aeopen"),
+        ("&#" + "9" * 5_000, "\N{REPLACEMENT CHARACTER}"),
         ("<article><p>a</p><p hidden>b</p><p>a</p><p><a href=x>a</a></p></article>", "a\na\na"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>a<h2>b</h2><pre>c</pre>" * 20_000, "\n".join("abc" * 20_000)),
