@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, data_dir)` and returns a table. That is stored a
 again by the next stage, so a lost executor never costs more than work within one stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from comeback.llm.near_duplicates import drop_near_duplicates
 from comeback.llm.packing import pack_documents
 from comeback.llm.quality_rules import drop_low_quality
 from comeback.llm.queries import END_ID, SEQUENCE_TOKENS, read_table
+from comeback.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,3 +59,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    paths = parser.parse_args()
+    run(build_session("corpus pipeline"), paths.data_dir).write.parquet(paths.output)
