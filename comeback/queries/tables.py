@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback import schema
 from comeback.operators.normalize import normalize
 from comeback.plans.ingest import publish_event_table
-from comeback.sources import files
+from comeback.sources import catalog, files
 from comeback.sources.streams import stream_parquet
 from comeback.workspace import new_folder
 
@@ -47,7 +47,7 @@ def log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_table(spark: SparkSession, data_dir: str) -> str:
-    """The name of a day-partitioned table of the whole log, stored first if the catalog lacks it.
+    """The name of a day-partitioned table of the whole log, stored first if missing or expired.
 
     The name follows from the log's path, size and time, so a changed log gets a table of its own.
     """
@@ -55,8 +55,9 @@ def event_table(spark: SparkSession, data_dir: str) -> str:
     state = log_path, files.total_bytes(spark, log_path), files.modification_time(spark, log_path)
     name = f"attribution_{sha256(repr(state).encode()).hexdigest()[:16]}"
     with _PUBLISHING:
-        if not spark.catalog.tableExists(name):
-            publish_event_table(spark, log_path, name, new_folder(spark, "events"))
+        folder = catalog.location(spark, name) or new_folder(spark, "events")
+        if not files.exists(spark, folder):
+            publish_event_table(spark, log_path, name, folder)
     return name
 
 

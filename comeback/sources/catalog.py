@@ -1,5 +1,6 @@
 """Named, day-partitioned tables that SQL can query."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -21,6 +22,14 @@ def register_day_table(spark: SparkSession, name: str, path: str, schema: Struct
     spark.catalog.recoverPartitions(name)
 
 
+def location(spark: SparkSession, name: str) -> str | None:
+    """Where the table `name` keeps its files, or None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
+    return json.loads(described.first()[0])["location"]
+
+
 def read_day_table(
     spark: SparkSession, name: str, *ranges: DayRange, required: Iterable[str] = ()
 ) -> DataFrame:
