@@ -101,8 +101,8 @@ def text_statistics(rows: DataFrame) -> DataFrame:
     return parts.select(*carried, *columns)
 
 
-def _verdict_keys() -> dict[str, Column]:
-    """All that a verdict depends on."""
+def _decision_keys() -> dict[str, Column]:
+    """All that a decision depends on."""
     return {
         "lang": F.col("lang").cast("string"),
         "source": F.col("source").cast("string"),
@@ -110,8 +110,8 @@ def _verdict_keys() -> dict[str, Column]:
     }
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    keys = (key.alias(name) for name, key in _verdict_keys().items())
+def _decisions(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    keys = (key.alias(name) for name, key in _decision_keys().items())
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     # On a grid of 1/1024 the sums of products are exact, whatever the order of the rows.
     point = F.array(*(F.expr(f"rint(1024 * {feature}) / 1024") for feature in FEATURES))
@@ -147,7 +147,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `STATISTICS`, `base_failed`, `kept` and `distance`.
 
     Texts that are too short or too repetitive fail the base rules; null and empty ones count as
@@ -155,16 +155,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     null is a value like any other. With too few of those, the whole language serves, then the
     whole table; if that is too small as well, `distance` is null and the document is kept.
 
-    Copies of a text count once in an estimate and get the same verdict, so a flood of them cannot
+    Copies of a text count once in an estimate and get the same decision, so a flood of them cannot
     become the norm. Texts of any length are read whole. Other columns are ignored, and an empty
     table gives an empty result.
     """
     base, more = STATISTICS[:5], STATISTICS[5:]
-    return _verdicts(docs, rules).select("doc_id", *base, "base_failed", "kept", "distance", *more)
+    return _decisions(docs, rules).select("doc_id", *base, "base_failed", "kept", "distance", *more)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, repeats included, with all their columns unchanged."""
-    keys = _verdict_keys()
-    rejected = _verdicts(docs, rules).where(~F.col("kept")).select(*keys).distinct()
+    """The rows that `assess_quality` keeps, repeats included, with all their columns unchanged."""
+    keys = _decision_keys()
+    rejected = _decisions(docs, rules).where(~F.col("kept")).select(*keys).distinct()
     return without(docs, checkpoint(rejected), **keys)

@@ -10,7 +10,7 @@ from comeback.llm.language import fit_languages, identify_languages
 from comeback.llm.mixing import mix_sources
 from comeback.llm.near_duplicates import find_near_duplicates
 from comeback.llm.page_archives import archive_pages, archived_pages
-from comeback.llm.quality_rules import judge_quality
+from comeback.llm.quality_rules import assess_quality
 from comeback.llm.token_counts import count_tokens
 from comeback.llm.warc import read_chunks
 from comeback.workspace import new_folder
@@ -32,7 +32,7 @@ def _held_out() -> Column:
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether they fit its language and source."""
-    return judge_quality(read_table(spark, data_dir, "documents"))
+    return assess_quality(read_table(spark, data_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from comeback.llm import queries, robust
-from comeback.llm.quality_rules import drop_low_quality, judge_quality, text_statistics
+from comeback.llm.quality_rules import assess_quality, drop_low_quality, text_statistics
 from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, split_words, with_clashes
@@ -32,7 +32,7 @@ def menu(rng):
 
 
 @pytest.fixture(scope="module")
-def judged(spark):
+def assessed(spark):
     """For each kind of planted document, its texts with their result rows."""
     rng = random.Random(1)
     planted = {
@@ -49,37 +49,37 @@ def judged(spark):
     }
     rows = [(kind, *row) for kind, own in planted.items() for row in own]
     docs = frame(spark, [(n, *row[1:]) for n, row in enumerate(rows)], DOCUMENTS)
-    results = sorted(judge_quality(with_clashes(docs)).collect())
+    results = sorted(assess_quality(with_clashes(docs)).collect())
     pairs = list(zip(rows, results, strict=True))
     return {kind: [(row[1], result) for row, result in pairs if row[0] == kind] for kind in planted}
 
 
-def verdicts(judged, *kinds):
-    return {result.kept for kind in kinds for _, result in judged[kind]}
+def decisions(assessed, *kinds):
+    return {result.kept for kind in kinds for _, result in assessed[kind]}
 
 
-def test_statistics_cover_whole_texts_of_any_kind(judged):
-    for text, result in (pair for own in judged.values() for pair in own):
+def test_statistics_cover_whole_texts_of_any_kind(assessed):
+    for text, result in (pair for own in assessed.values() for pair in own):
         assert result[1:7] == base_statistics(text)
-    assert verdicts(judged, "odd") == {False}
+    assert decisions(assessed, "odd") == {False}
 
 
-def test_clean_texts_stay_at_any_length_and_junk_goes(judged):
-    assert verdicts(judged, "clean", "more clean", "long") == {True}
-    assert verdicts(judged, "menus", "shouting") == {False}
+def test_clean_texts_stay_at_any_length_and_junk_goes(assessed):
+    assert decisions(assessed, "clean", "more clean", "long") == {True}
+    assert decisions(assessed, "menus", "shouting") == {False}
 
 
-def test_a_flood_of_copies_does_not_become_the_norm(judged):
-    assert verdicts(judged, "flood") == {False}
+def test_a_flood_of_copies_does_not_become_the_norm(assessed):
+    assert decisions(assessed, "flood") == {False}
 
 
-def test_each_language_and_source_has_its_own_norm(judged):
-    assert verdicts(judged, "tables") == {True}
+def test_each_language_and_source_has_its_own_norm(assessed):
+    assert decisions(assessed, "tables") == {True}
 
 
-def test_small_and_null_groups_borrow_a_wider_norm(judged):
-    assert verdicts(judged, "clean without peers") == {True}
-    assert verdicts(judged, "menu without peers") == {False}
+def test_small_and_null_groups_borrow_a_wider_norm(assessed):
+    assert decisions(assessed, "clean without peers") == {True}
+    assert decisions(assessed, "menu without peers") == {False}
 
 
 def test_the_filter_keeps_repeats_null_ids_and_all_columns(spark, without_broadcasts):
@@ -92,7 +92,7 @@ def test_the_filter_keeps_repeats_null_ids_and_all_columns(spark, without_broadc
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert judge_quality(documents(spark, [])).collect() == []
+    assert assess_quality(documents(spark, [])).collect() == []
 
 
 def test_statistics_need_neither_python_nor_a_shuffle(spark, small_dir):
@@ -101,9 +101,9 @@ def test_statistics_need_neither_python_nor_a_shuffle(spark, small_dir):
     assert plan.count("regexp_extract_all") == 1
 
 
-def test_verdicts_agree_with_the_labels_of_the_sample_corpus(spark, medium_dir):
-    judged = queries.quality_outliers(spark, medium_dir).where("NOT base_failed")
-    rows = judged.join(queries.read_table(spark, medium_dir, "labels"), "doc_id").toPandas()
+def test_decisions_agree_with_the_labels_of_the_sample_corpus(spark, medium_dir):
+    assessed = queries.quality_outliers(spark, medium_dir).where("NOT base_failed")
+    rows = assessed.join(queries.read_table(spark, medium_dir, "labels"), "doc_id").toPandas()
     assert rows.kept[rows.quality == 1].mean() > 0.99
     assert rows.kept[rows.quality == 0].mean() < 0.05
 
