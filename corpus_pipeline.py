@@ -17,6 +17,8 @@ from comeback.llm.packing import pack_documents
 from comeback.llm.quality_rules import drop_low_quality
 from comeback.llm.queries import END_ID, SEQUENCE_TOKENS, read_table
 from comeback.session import build_session
+from comeback.sources.files import staging_folder
+from comeback.workspace import shared_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,11 +56,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, and return the packed pieces."""
+    """Apply all stages to the table `documents`, and return the packed pieces.
+
+    The tables between the stages are each about as large as the corpus, and are removed again.
+    """
+    *earlier_stages, (last_name, last_stage) = STAGES
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
-    return docs
+    with staging_folder(spark, shared_folder(spark)) as scratch:
+        for name, stage in earlier_stages:
+            stage(spark, docs, data_dir).write.parquet(f"{scratch}/{name}")
+            docs = spark.read.parquet(f"{scratch}/{name}")
+        return stored(last_stage(spark, docs, data_dir), last_name)
 
 
 if __name__ == "__main__":
