@@ -72,6 +72,11 @@ def test_losing_all_shuffle_output_half_way_changes_nothing(spark, as_if_large,
     assert_same_rows([*rows, *partition_by_partition], operator(skewed))
 
 
+def test_columns_of_any_name_and_type_pass_a_salted_join(spark, skewed):
+    rows = skewed.withColumns({"with.dot": F.lit(1), "tags": F.create_map(F.lit(1), F.lit(2))})
+    assert join_lookup(rows, frame(spark, [(None,)], "key long"), ["key"]).count() == ROWS // 2
+
+
 def test_keys_of_different_types_are_refused(spark, skewed):
     with pytest.raises(TypeError, match="same types"):
         join_lookup(skewed, frame(spark, [(0,)], "key int"), ["key"])
