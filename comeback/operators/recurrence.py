@@ -3,7 +3,9 @@
 A kind is one combination of app, network, device, event name, type and annotation.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.bands import band
@@ -15,17 +17,17 @@ from comeback.schema import EVENT_KIND
 from comeback.workspace import checkpoint
 
 
-def kind_spans(events: DataFrame) -> DataFrame:
+def kind_spans(events: DataFrame, kind: Sequence[str] = EVENT_KIND) -> DataFrame:
     """Daily spans per kind of event."""
-    return daily_spans(events, EVENT_KIND, seen=F.col("event_time"))
+    return daily_spans(events, kind, seen=F.col("event_time"))
 
 
-def recurrence_masks(spans: DataFrame) -> DataFrame:
+def recurrence_masks(spans: DataFrame, kind: Sequence[str] = EVENT_KIND) -> DataFrame:
     """Each kind's `first_time` and the `mask` of the bands after it in which the kind recurred."""
-    by_kind = Window.partitionBy(*sort_order(EVENT_KIND))
+    by_kind = Window.partitionBy(*sort_order(kind))
     return (
         spans.withColumn("first_time", F.min("first_seen").over(by_kind))
-        .groupBy(*EVENT_KIND, "first_time")
+        .groupBy(*kind, "first_time")
         .agg(F.bit_or(seen_bits("first_time")).alias("mask"))
     )
 
@@ -35,6 +37,16 @@ def event_recurrence(events: DataFrame) -> DataFrame:
     return recurrence_masks(kind_spans(events)).drop("first_time")
 
 
+def recurrence_in_ranges(events: DataFrame, kind: Column) -> DataFrame:
+    """`event_recurrence` with each kind as the single value `kind`, in ranges of that value.
+
+    The exchange that brings a kind's spans together then also serves to sort the result.
+    """
+    named = events.select(kind, "event_time")
+    key = named.columns[:1]
+    return recurrence_masks(kind_spans(named, key).repartitionByRange(*key), key).drop("first_time")
+
+
 def first_event_times(events: DataFrame) -> DataFrame:
     """Each kind's `first_time`; null if none of its events has a time."""
     return events.groupBy(*EVENT_KIND).agg(F.min("event_time").alias("first_time"))

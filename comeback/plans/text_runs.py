@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators.normalize import normalize
-from comeback.operators.recurrence import event_recurrence
+from comeback.operators.recurrence import recurrence_in_ranges
 from comeback.operators.retention import flags_to_mask, install_retention, sliding_retention
 from comeback.schema import (
     DEVICE,
@@ -36,7 +36,8 @@ def _retention(
 
 
 def _recurrence(spark: SparkSession, path: str, days: DayRange | None) -> DataFrame:
-    return event_recurrence(normalize(read_log(spark, path, days, unused=("site_id",))))
+    events = normalize(read_log(spark, path, days, unused=("site_id",)))
+    return recurrence_in_ranges(events, tsv.line_key(EVENT_KIND))
 
 
 def retention_to_text(
@@ -55,7 +56,7 @@ def retention_to_text(
 def recurrence_to_text(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the event recurrence of a whole log to a new folder."""
     with files.creating(spark, output_path) as draft:
-        tsv.write_tsv(_recurrence(spark, input_path, None), draft, EVENT_KIND)
+        tsv.write_tsv(_recurrence(spark, input_path, None), draft)
     return tsv.read_tsv(spark, output_path, RECURRENCE_SCHEMA)
 
 
@@ -82,7 +83,7 @@ def recurrence_range_run(
 ) -> DataFrame:
     """Compute event recurrence over a range of days and replace the run `d=<first_day>`."""
     rows = _recurrence(spark, log_path, DayRange(first_day, last_day))
-    tsv.replace_run(rows, output_root, first_day, EVENT_KIND)
+    tsv.replace_run(rows, output_root, first_day)
     return tsv.read_run(spark, output_root, first_day, RECURRENCE_SCHEMA)
 
 

@@ -23,22 +23,34 @@ from comeback.workspace import checkpoint
 
 ESCAPED_MARKER = "_ESCAPED"
 
+_LINE_KEY = "line_key"
+
+
+def line_key(key: Sequence[str]) -> Column:
+    """The columns `key` as the text that opens their line."""
+    return text.join_escaped(*map(F.col, key)).alias(_LINE_KEY)
+
 
 def write_tsv(rows: DataFrame, path: str, key: Sequence[str] = (), by_day: bool = False) -> None:
     """Write `rows` to a new folder, or `by_day` to day folders in it. An existing one is an error.
 
     With a `key`, its columns come first and lines are in byte order of the key as written. The
-    sort is range-partitioned: the part files, taken in name order, are one sorted file.
+    sort is range-partitioned: the part files, taken in name order, are one sorted file. Rows that
+    bring a `line_key` instead must already lie in ranges of it, and are sorted where they are.
     """
     partition_by = [DAY] if by_day else []
-    others = [name for name in rows.columns if name not in (*key, *partition_by)]
-    halves = {half: names for half, names in (("key", key), ("others", others)) if names}
-    texts = (text.join_escaped(*map(F.col, names)).alias(half) for half, names in halves.items())
-    lines = rows.select(*partition_by, *texts)
-    if key:
+    others = [F.col(name) for name in rows.columns if name not in (*key, *partition_by, _LINE_KEY)]
+    rest = [text.join_escaped(*others).alias("rest")] if others else []
+    if _LINE_KEY in rows.columns:
+        lines = rows.select(*partition_by, _LINE_KEY, *rest)
+        lines = lines.sortWithinPartitions(*partition_by, _LINE_KEY)
+    elif key:
         # A range sort reads its input twice, first to choose the ranges.
-        lines = checkpoint(lines).orderBy(*partition_by, "key")
-    lines = lines.select(*partition_by, F.concat_ws(text.TAB, *halves))
+        lines = checkpoint(rows.select(*partition_by, line_key(key), *rest))
+        lines = lines.orderBy(*partition_by, _LINE_KEY)
+    else:
+        lines = rows.select(*partition_by, *rest)
+    lines = lines.select(*partition_by, F.concat_ws(text.TAB, *lines.columns[len(partition_by) :]))
     lines.write.partitionBy(*partition_by).text(path)
     spark = rows.sparkSession
     for folder in [day_folder(path, day) for day in list_days(spark, path)] if by_day else [path]:

@@ -263,6 +263,12 @@ def test_sorted_retention_is_in_byte_order_of_its_key(spark, odd_dir, as_if_larg
     assert len(keys) > 20 and keys == sorted(keys)
 
 
+def test_recurrence_lines_are_in_byte_order_across_files(spark, odd_dir, tmp_path, as_if_large):
+    text_runs.recurrence_to_text(spark, tables.path(odd_dir, "attribution"), str(tmp_path / "out"))
+    keys = [line.rpartition(b"\t")[0] for line in text_lines(tmp_path / "out")]
+    assert len(list((tmp_path / "out").glob("part-*"))) > 1 and keys == sorted(set(keys))
+
+
 class TestExports:
     @pytest.mark.parametrize("commit", [2, 3, 4])
     def test_a_stop_at_any_step_prepares_the_table_once(self, spark, tmp_path, commit):
