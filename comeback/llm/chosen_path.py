@@ -10,6 +10,7 @@ Those outsiders then meet the crowd block by block, which takes linear work and
 """
 
 from functools import reduce
+from itertools import count
 from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,9 @@ from comeback.workspace import checkpoint
 
 # The target recall is for pairs at the threshold whose paths all run this deep. Most end at once.
 PLANNED_DEPTH = 8
-# A node that is still large at this depth is compared exhaustively, block against block.
-MAX_DEPTH = 32
+# With each level, nodes this many times larger are compared exhaustively, block against block. So a
+# node that branching fails to shrink ends before it has been copied too often.
+LEAF_GROWTH = 1.5
 
 _NODE_BYTES = 128
 
@@ -70,7 +72,7 @@ def leaves(members: DataFrame, threshold: float, leaf_size: int) -> DataFrame:
     twice `leaf_size` documents at most. A node with only one label has nothing to find and ends.
     """
     found = []
-    for depth in range(1, MAX_DEPTH + 1):
+    for depth in count():
         members = checkpoint(members)
         nodes = checkpoint(
             members.groupBy("node", "label")
@@ -83,11 +85,10 @@ def leaves(members: DataFrame, threshold: float, leaf_size: int) -> DataFrame:
             )
             .where("outsiders > 0")
         )
-        settled = (F.col("outsiders") <= leaf_size) | F.lit(depth == MAX_DEPTH)
-        count, unsettled = nodes.agg(F.count("*"), F.count_if(~settled)).first()
-        placed = attach(members, nodes, ["node"], lookup_bytes=count * _NODE_BYTES)
+        settled = F.col("outsiders") <= leaf_size * LEAF_GROWTH**depth
+        total, unsettled = nodes.agg(F.count("*"), F.count_if(~settled)).first()
+        placed = attach(members, nodes, ["node"], lookup_bytes=total * _NODE_BYTES)
         found.append(_tiles(placed.where(settled), leaf_size).select(*members.columns, "tile"))
         if not unsettled:
-            break
+            return reduce(DataFrame.unionByName, found)
         members = _children(placed.where(~settled).select(*members.columns), threshold)
-    return reduce(DataFrame.unionByName, found)

@@ -13,6 +13,7 @@ from comeback.llm.near_duplicates import (
     drop_near_duplicates,
     find_near_duplicates,
 )
+from comeback.llm.shingles import SIGNATURE_BYTES
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, split_words, with_clashes
@@ -59,8 +60,8 @@ def test_odd_texts_chains_and_pairs_at_the_threshold(spark):
     assert_same_rows(found, brute_force(texts))
 
 
-@pytest.mark.parametrize("max_depth", [chosen_path.MAX_DEPTH, 1])
-def test_crowds_and_common_passages_are_split_and_lose_no_link(spark, monkeypatch, max_depth):
+@pytest.mark.parametrize("growth", [chosen_path.LEAF_GROWTH, 100])
+def test_crowds_and_common_passages_are_split_and_lose_no_link(spark, monkeypatch, growth):
     rng = random.Random(9)
     original, passage = prose(rng, 150), prose(rng, 60)
     sharing = [f"{passage} {prose(rng, 120)}" for _ in range(200)]
@@ -73,12 +74,22 @@ def test_crowds_and_common_passages_are_split_and_lose_no_link(spark, monkeypatc
         return screen(leaves, threshold)
 
     monkeypatch.setattr(near_duplicates, "_candidate_groups", watched)
-    monkeypatch.setattr(chosen_path, "MAX_DEPTH", max_depth)
+    monkeypatch.setattr(chosen_path, "LEAF_GROWTH", growth)
     found = find_near_duplicates(documents(spark, texts), NearDuplicateSearch(leaf_size=40))
     assert_same_rows(found, brute_force(texts))
     assert max(largest) < 3 * 40
 
 
+def test_a_node_that_never_splits_ends_early_and_all_its_members_meet(spark):
+    rows = [(7, n, n, bytes(SIGNATURE_BYTES)) for n in range(30)]
+    members = frame(spark, rows, "node long, doc_id long, label long, signature binary")
+    leaves = chosen_path.leaves(members, threshold=0.75, leaf_size=10).groupBy("node", "tile")
+    tiles = [sorted(row[2]) for row in leaves.agg(F.collect_list("doc_id")).collect()]
+    met = {pair for tile in tiles for pair in combinations(tile, 2)}
+    assert met == set(combinations(range(30), 2))
+    assert max(map(len, tiles)) < 30 and len(tiles) <= 48
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, without_broadcasts):
     text = numbered(0, 100)
     kept = [(1, text, None, None), (3, None, "ka", "a"), (4, "", "ka", "a"), (None, text, "", "")]
