@@ -46,19 +46,16 @@ def reader_schema(spark: SparkSession, schema_file: str | None = None) -> str:
 
 
 def file_format(spark: SparkSession, path: str) -> str | None:
-    """Whether the files at `path` are `parquet` or `avro`; None if there are none."""
-    unknown = None
+    """Whether the files at `path` are `parquet`, `avro` or `unknown`; None if there are none."""
+    found = None
     for file in files.data_files(spark, path):
         magic = files.read_start(spark, file, len(_PARQUET_MAGIC))
         if magic == _PARQUET_MAGIC:
             return "parquet"
         if magic == _AVRO_MAGIC or file.endswith(".avro"):
             return "avro"
-        unknown = file
-    # Read as Avro, these would all be skipped as damaged, and a run would be replaced by nothing.
-    if unknown:
-        raise ValueError(f"{path} holds neither Parquet nor Avro files; see {unknown}")
-    return None
+        found = "unknown"
+    return found
 
 
 def _parquet_columns(spark: SparkSession, paths: Sequence[str], **options: str) -> set[str]:
@@ -142,13 +139,16 @@ def read_log(
         by_format[file_format(spark, folder)].append(folder)
     if by_format[None] == [path] and not files.exists(spark, path):
         raise FileNotFoundError(f"There is no event log at {path}")
+    # Read as Avro, these would all be skipped as damaged, and a run would be replaced by nothing.
+    if by_format["unknown"] and not by_format["avro"]:
+        raise ValueError(f"{by_format['unknown'][0]} holds neither Parquet nor Avro files")
 
     avro_schema, parts = reader_schema(spark, schema_file), []
     fields = [each["name"] for each in json.loads(avro_schema)["fields"]]
     fields = [name for name in fields if name not in unused]
     if paths := by_format["parquet"]:
         parts.append(_read_parquet(spark, paths, days, fields, **options))
-    if paths := by_format["avro"]:
+    if paths := by_format["avro"] + by_format["unknown"]:
         options = options or {"recursiveFileLookup": "true"}
         parts.append(_on_days(_read_avro(spark, paths, avro_schema, fields, **options), days))
 

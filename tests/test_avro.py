@@ -157,7 +157,7 @@ def test_a_file_larger_than_one_batch_is_read_whole(spark):
 def store(request, tmp_path):
     """Stores file rows in one of the two forms and returns the log's path."""
     if request.param == "folders":
-        return lambda files: land(tmp_path / "log", files)
+        return lambda files: land(tmp_path / "the log", files)
     return lambda files: write_parquet(tmp_path / "log.parquet", files, LANDED_FILE_SCHEMA)
 
 
@@ -233,6 +233,12 @@ def test_a_failed_read_fails_the_job(spark, tmp_path, monkeypatch, max_checked_b
         log.collect()
 
 
+def test_a_day_with_nothing_but_junk_does_not_stop_a_run(spark, tmp_path):
+    (tmp_path / f"d={day(0)}").mkdir()
+    (tmp_path / f"d={day(0)}" / "events.1").write_text("service unavailable")
+    assert read_log(spark, land(tmp_path, [(1, day(1), "", WHOLE)])).count() == 3
+
+
 def test_no_other_day_decides_how_a_day_is_read(spark, tmp_path):
     narrow = StructType([field for field in EVENT_SCHEMA if field.name != "site_id"])
     for landed in range(8):
