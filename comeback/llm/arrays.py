@@ -71,10 +71,12 @@ def row_ranges(offsets: np.ndarray, size: int = WINDOW_BYTES) -> Iterator[slice]
         first = last
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about one window of `column`."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = WINDOW_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about `size` bytes of `column`."""
     for batch in batches:
-        for rows in row_ranges(cell_bytes(batch[column]).offsets):
+        for rows in row_ranges(cell_bytes(batch[column]).offsets, size):
             yield batch[rows]
 
 

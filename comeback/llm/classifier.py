@@ -3,6 +3,7 @@
 Words, word pairs and the character n-grams inside words are hashed to learned vectors. Their mean
 over a whole text feeds a softmax. Training is stochastic gradient descent in NumPy: in each epoch,
 Spark tasks descend on their own shards of the examples and their parameters are averaged.
+Features take five times the space of their texts, so they are computed afresh and never stored.
 """
 
 from collections.abc import Iterator
@@ -16,15 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.llm import arrays
-from comeback.llm.frames import attach, ids_and_texts, stored
+from comeback.llm.frames import attach, ids_and_texts
 from comeback.workspace import checkpoint
 
 _SHORTEST_NGRAM, _LONGEST_NGRAM = 3, 5
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_EXAMPLE_FIELDS = "doc_id long, label int, buckets array<int>, counts array<int>"
+_TRAINING_BATCH_BYTES = 8 << 20
 
 # The embeddings, the output weights and the output biases.
 Parameters = tuple[np.ndarray, np.ndarray, np.ndarray]
+# A text's distinct buckets, and the share of its features in each.
+Bag = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -83,27 +86,19 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _examples(labelled: DataFrame, bits: int) -> DataFrame:
-    """Each text as its distinct `buckets` and their `counts`, so a row's size is bounded."""
-
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches, "text"):
-            tallies = []
-            for window in arrays.windows(batch["text"]):
-                rows = np.arange(window.rows.start, window.rows.stop) << bits
-                keys = [np.repeat(rows, k.lengths()) + k.values for k in _features(window, bits)]
-                tallies.append(np.unique(np.concatenate(keys), return_counts=True))
-            keys, counts = map(np.concatenate, zip(*tallies, strict=True))
-            keys, members = np.unique(keys, return_inverse=True)
-            offsets = pa.array(np.searchsorted(keys, np.arange(len(batch) + 1) << bits), pa.int32())
-            lists = {"buckets": keys & (1 << bits) - 1, "counts": np.bincount(members, counts)}
-            examples = batch.select(["doc_id", "label"])
-            for name, values in lists.items():
-                column = pa.ListArray.from_arrays(offsets, values.astype(np.int32))
-                examples = examples.append_column(name, column)
-            yield examples
-
-    return stored(labelled.mapInArrow(featurize, _EXAMPLE_FIELDS), "classifier_examples")
+def _bags(texts: pa.Array, bits: int) -> Iterator[Bag]:
+    tallies = [[] for _ in range(len(texts))]
+    for window in arrays.windows(texts):
+        by_text = zip(*(kind.lists() for kind in _features(window, bits)), strict=True)
+        for tally, kinds in zip(tallies[window.rows], by_text, strict=True):
+            tally.append(np.unique(np.concatenate(kinds, dtype=np.int32), return_counts=True))
+    for tally in tallies:
+        buckets, counts = map(np.concatenate, zip(*tally, strict=True))
+        if len(tally) > 1:
+            totals = np.bincount(buckets, counts)
+            buckets, counts = np.flatnonzero(totals), totals[totals > 0]
+        tally.clear()
+        yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _descend(
@@ -111,18 +106,16 @@ def _descend(
 ) -> None:
     """Update `parameters` in place, by one step per pace on the examples in random order."""
     embeddings, weights, biases = parameters
-    offsets, labels = batch["buckets"].offsets.to_numpy(), batch["label"].to_numpy()
-    buckets, counts = (batch[name].values.to_numpy() for name in ("buckets", "counts"))
+    bags, labels = list(_bags(batch["text"], plan.bucket_bits)), batch["label"].to_numpy()
     order = np.random.default_rng(seed).permutation(len(paces)) % len(batch)
     for row, pace in zip(order, paces.tolist(), strict=True):
-        own = slice(offsets[row], offsets[row + 1])
-        shares = counts[own].astype(np.float32) / max(int(counts[own].sum()), 1)
-        vectors = embeddings.take(buckets[own], axis=0)
+        buckets, shares = bags[row]
+        vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         error = _softmax(mean @ weights + biases)
         error[labels[row]] -= 1
         vectors -= np.outer(shares, pace * plan.embedding_rate * (weights @ error))
-        embeddings[buckets[own]] = vectors
+        embeddings[buckets] = vectors
         weights -= np.outer(mean, pace * plan.learning_rate * error)
         biases -= pace * plan.learning_rate * error
 
@@ -136,7 +129,7 @@ def _epoch(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters, seen = tuple(part.copy() for part in shared.value), 0
-        for batch in filter(len, batches):
+        for batch in arrays.small_batches(batches, "text", _TRAINING_BATCH_BYTES):
             # The pace falls linearly from 1 to 0 over the whole training.
             done = np.linspace(seen, seen + len(batch), passes * len(batch)) / shard_size
             paces = 1 - (number + np.minimum(done, 1)) / plan.epochs
@@ -172,17 +165,19 @@ def fit_classifier(
         .orderBy(F.xxhash64("doc_id", F.lit(plan.seed)))
         .limit(plan.max_examples)
     )
-    examples = _examples(attach(texts, chosen, ["doc_id"]), plan.bucket_bits)
     weights = np.random.default_rng(plan.seed).normal(size=(plan.dimensions, plan.classes))
     parameters = (
         np.zeros((1 << plan.bucket_bits, plan.dimensions), np.float32),
         (weights / np.linalg.norm(weights, axis=0)).astype(np.float32),
         np.zeros(plan.classes, np.float32),
     )
-    if count := examples.count():
-        shard_count = ceil(min(count, plan.max_examples) / plan.examples_per_shard)
-        shards = examples.repartitionById(shard_count, F.hash("doc_id"))
-        shards = shards.sortWithinPartitions(F.xxhash64("doc_id"))
+    if count := chosen.count():
+        shard_count = ceil(count / plan.examples_per_shard)
+        shards = checkpoint(
+            attach(texts, chosen, ["doc_id"])
+            .repartitionById(shard_count, F.hash("doc_id"))
+            .sortWithinPartitions(F.xxhash64("doc_id"), "text")
+        )
         for number in range(plan.epochs):
             parameters = _epoch(shards, count / shard_count, parameters, number, plan)
     return SubwordClassifier(*parameters)
