@@ -11,6 +11,7 @@ Leaves emit groups and groups emit one link per member, so no step ever lists al
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from comeback.llm import arrays, chosen_path, shingles
 from comeback.llm.frames import attach, ids_and_texts, stored, without
-from comeback.operators.components import connected_components
+from comeback.operators.components import EDGES_PER_PIECE, connected_components
 from comeback.workspace import checkpoint
 
 _SKETCH_FIELDS = "doc_id long, n_shingles long, digest binary, signature binary, roots array<long>"
@@ -129,7 +130,9 @@ def _links(texts: DataFrame, leaves: DataFrame, search: NearDuplicateSearch) ->
 
 def _labels(links: DataFrame) -> DataFrame:
     """Each linked `doc_id` with its `label`, the smallest one that it can reach."""
-    members = connected_components(links.select(*(F.col(end).cast("string") for end in "ab")))
+    # Links are far fewer than documents. Pieces of the full bounded size need the fewest passes.
+    pieces = links.coalesce(max(1, ceil(links.count() / EDGES_PER_PIECE)))
+    members = connected_components(pieces.select(*(F.col(end).cast("string") for end in "ab")))
     members = members.select(F.col("node").cast("long").alias("doc_id"), "component")
     smallest = checkpoint(members.groupBy("component").agg(F.min("doc_id").alias("label")))
     return attach(members, smallest, ["component"]).select("doc_id", "label")
@@ -149,14 +152,14 @@ def _similar_sets(texts: DataFrame, sets: DataFrame, search: NearDuplicateSearch
     # Random parts of large nodes overlap from root to root, which is enough to connect a crowd.
     part = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("size") / search.leaf_size))
     parts = members.where(is_large & (F.col("root") < _CROWD_ROOTS)).withColumn("tile", part)
-    crowds = _links(texts, parts, search)
-    members = attach(members.drop("label"), checkpoint(_labels(crowds)), ["doc_id"], "left")
+    crowds = checkpoint(_labels(_links(texts, parts, search)))
+    members = attach(members.drop("label"), crowds, ["doc_id"], "left")
     members = members.withColumn("label", F.coalesce("label", "doc_id"))
     columns = ("node", "doc_id", "label", "n_shingles", "signature")
     large = members.where(is_large).select(*columns)
     below = chosen_path.leaves(large, search.threshold, search.leaf_size)
     leaves = members.where(~is_large).select(*columns, "tile").unionByName(below)
-    return crowds.union(_links(texts, leaves, search)).distinct()
+    return _links(texts, leaves, search).union(crowds.select("label", "doc_id"))
 
 
 def find_near_duplicates(
