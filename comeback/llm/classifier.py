@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.llm import arrays
-from comeback.llm.frames import attach, ids_and_texts
+from comeback.llm.frames import attach, ids_and_texts, treat_repeats
+from comeback.operators.keyed import pick_per_key
 from comeback.workspace import checkpoint
 
 _SHORTEST_NGRAM, _LONGEST_NGRAM = 3, 5
@@ -153,7 +154,8 @@ def fit_classifier(
     """Learn `labels.label`, a class from 0, from at most `max_examples` whole texts of `docs`.
 
     Null labels and those outside the classes are ignored; of several for a document the lowest
-    counts. Without any example the model gives all classes the same probability.
+    counts. Rows that share a `doc_id` are one example, with the smallest of their texts. Without
+    any example the model gives all classes the same probability.
     """
     texts = ids_and_texts(docs)
     chosen = checkpoint(
@@ -175,6 +177,7 @@ def fit_classifier(
         shard_count = ceil(count / plan.examples_per_shard)
         shards = checkpoint(
             attach(texts, chosen, ["doc_id"])
+            .transform(treat_repeats, lambda rows: pick_per_key(rows, ["doc_id"], ["text"], F.min))
             .repartitionById(shard_count, F.hash("doc_id"))
             .sortWithinPartitions(F.xxhash64("doc_id"), "text")
         )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.operators.keyed import join_lookup, join_on_keys
-from comeback.workspace import new_folder
+from comeback.workspace import checkpoint, new_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -75,6 +75,24 @@ def without(docs: DataFrame, unwanted: DataFrame, **keys: Column) -> DataFrame:
     return attach(keyed, unwanted, list(keys), "left_anti").select("row.*")
 
 
+def shared_ids(rows: DataFrame) -> DataFrame:
+    """Each `doc_id`, null included, that several of `rows` have."""
+    return rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+
+
+def treat_repeats(rows: DataFrame, treat: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`rows`, with those that share their `doc_id` replaced by what `treat` makes of them.
+
+    Where all ids differ, as they usually do, this costs one aggregate over the ids alone.
+    """
+    shared = shared_ids(rows)
+    if shared.isEmpty():
+        return rows
+    shared = checkpoint(shared)
+    single, repeats = (attach(rows, shared, ["doc_id"], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(treat(repeats))
+
+
 class PerWorker(Generic[T]):
     """An object that each Python worker builds once from broadcast data and keeps between tasks.
 

@@ -10,8 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comeback.llm.frames import attach, uniform
+from comeback.llm.frames import attach, treat_repeats, uniform
 from comeback.operators.keyed import join_on_keys
+from comeback.operators.ordering import number_within
 from comeback.workspace import checkpoint
 
 # Counts further than this many standard deviations from the mean are too rare to be drawn.
@@ -69,6 +70,14 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     )
 
 
+def _reseeded(repeats: DataFrame) -> DataFrame:
+    """Give all but the first of the rows with equal `seed` a seed of their own."""
+    ranked = repeats.withColumn("content", F.xxhash64(F.to_json("row")))
+    numbered = number_within(ranked, ["seed"], ["content"], "number")
+    seed = F.when(F.col("number") > 1, F.xxhash64("seed", "number")).otherwise(F.col("seed"))
+    return numbered.withColumn("seed", seed).select(*repeats.columns)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -83,13 +92,14 @@ def mix_sources(
     0, `n_copies`, the source's `rate` and the `shuffle_key` by which they are sorted; these replace
     columns of the same names. All other columns pass through.
 
-    A null source is a source of its own, and a null or empty text is a document of size 1. Rows
-    that agree in `doc_id` and `text` draw alike and end up side by side. Neither the draws nor the
-    order depend on partitioning. An empty table, or weights that are all zero, give no rows.
+    A null source is a source of its own, and a null or empty text is a document of size 1. Each
+    repeat of a row draws on its own, so a flood of them cannot tilt the mix. Neither the draws nor
+    the order depend on partitioning. An empty table, or weights that are all zero, give no rows.
     """
     tables = checkpoint(_poisson_tables(repetition_rates(docs, weights, temperature, epochs)))
     seeded = docs.select(
         F.struct("*").alias("row"),
+        "doc_id",
         F.col("source").cast("string"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed"),
     )
@@ -98,7 +108,7 @@ def mix_sources(
     numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mixed = (
-        attach(seeded, tables, ["source"])
+        attach(treat_repeats(seeded, _reseeded), tables, ["source"])
         .select("row", "seed", "rate", n_copies.alias("n_copies"))
         .withColumn("copy", F.explode(numbers))
         .withColumn("shuffle_key", uniform("seed", "copy"))

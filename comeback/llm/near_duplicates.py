@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.llm import arrays, chosen_path, shingles
-from comeback.llm.frames import attach, ids_and_texts, stored, without
+from comeback.llm.frames import attach, ids_and_texts, stored, treat_repeats, without
 from comeback.operators.components import EDGES_PER_PIECE, connected_components
 from comeback.workspace import checkpoint
 
@@ -184,7 +184,9 @@ def find_near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
         "shingle_sets",
     )
-    labels = checkpoint(_labels(_similar_sets(texts, sets, search)))
+    # Groups fetch their texts by id, so each repeat of a row would enter them as one more member.
+    members = treat_repeats(texts.dropna(subset="doc_id"), lambda repeats: repeats.distinct())
+    labels = checkpoint(_labels(_similar_sets(members, sets, search)))
     classes = checkpoint(
         attach(sets, labels, ["doc_id"], "left")
         .where((F.col("copies") > 1) | F.col("label").isNotNull())

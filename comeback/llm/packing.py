@@ -7,6 +7,7 @@ fills most tightly. Shards are large enough that packing them apart wastes next
 
 from collections.abc import Iterator
 from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from comeback.llm import arrays
 from comeback.llm.bpe import ID_BYTES, share_encoder
-from comeback.llm.frames import ids_and_texts
+from comeback.llm.frames import ids_and_texts, shared_ids
 
 DOCUMENTS_PER_SHARD = 25_000
 
@@ -23,6 +24,13 @@ _PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids binary"
 _PLACE = ("sequence_id", "offset")
 
 
+class Shards(NamedTuple):
+    """How many shards are packed apart, and whether `doc_id` alone can deal pieces evenly."""
+
+    number: int
+    ids_differ: bool
+
+
 class BestFit:
     """The open sequences of one shard, found by their remaining room in logarithmic time.
 
@@ -103,28 +111,37 @@ def cut_pieces(
     return ids_and_texts(docs).mapInArrow(cut, _PIECE_FIELDS)
 
 
-def shards_for(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:
-    return max(1, ceil(docs.count() / documents_per_shard))
+def shards_for(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> Shards:
+    return Shards(max(1, ceil(docs.count() / documents_per_shard)), shared_ids(docs).isEmpty())
 
 
-def best_fit_decreasing(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
+def best_fit_decreasing(pieces: DataFrame, capacity: int, shards: Shards) -> DataFrame:
     """Give each piece a `sequence_id` and its `offset` there, with no gaps from 0.
 
     Pieces need `doc_id`, `piece` and `length`; their other columns pass through, unless they have
     one of the two new names. Equal lengths go in the order of `doc_id` and `piece`, so the result
-    does not depend on partitioning.
+    does not depend on partitioning as long as all ids differ.
+
+    Where ids repeat, as in a mix, pieces are also dealt and ordered by the partition that they come
+    from. That spreads a hot id over the shards and keeps shuffled copies from meeting again in one
+    sequence. A retried task arrives at the same places.
     """
+    # The origin borrows the name of a new column, which no column that passes through can have.
+    origin = _PLACE[0]
+    home = F.pmod(F.hash("doc_id", "piece"), F.lit(shards.number))
     dealt = (
         pieces.drop(*_PLACE)
-        .repartitionById(shards, F.hash("doc_id", "piece"))
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
+        .withColumn(origin, F.lit(0) if shards.ids_differ else F.spark_partition_id())
+        .repartitionById(shards.number, home + F.col(origin))
+        .sortWithinPartitions(F.desc("length"), origin, "doc_id", "piece")
+        .drop(origin)
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, open_sequences = TaskContext.get().partitionId(), BestFit(capacity)
         for batch in filter(len, batches):
             numbers, offsets = zip(*map(open_sequences.place, batch["length"].to_pylist()))
-            ids = [shard + shards * number for number in numbers]
+            ids = [shard + shards.number * number for number in numbers]
             yield batch.append_column("sequence_id", ids).append_column("offset", offsets)
 
     placed = dealt.withColumns(dict.fromkeys(_PLACE, F.lit(None).cast("long")))

@@ -64,3 +64,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def in_order(rows: DataFrame) -> list:
     """The rows by their first column, with nulls last."""
     return sorted(rows.collect(), key=lambda row: (row[0] is None, row[0] or 0))
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -51,10 +51,16 @@ def test_a_rate_of_thousands_is_drawn_and_odd_rows_pass_through(spark):
     mixed = mix_sources(docs, {"long": 998, None: 1, "empty": 1}, epochs=5, annotate=False)
     assert mixed.dtypes == docs.dtypes
     counts = dict(mixed.groupBy(F.length("text")).count().collect())
-    assert counts[2_000_000] > 0 and counts[0] % 2 == 0
+    assert counts[2_000_000] > 0
     assert (counts[None], counts[0]) == pytest.approx((10_000, 10_000), rel=0.06)
 
 
+def test_each_repeat_of_a_row_has_its_own_copies_and_places(spark, without_broadcasts):
+    mixed = mix_sources(frame(spark, [(2, "", None, "web")] * 2, DOCUMENTS), epochs=500).toPandas()
+    drawn = mixed.n_copies[mixed["copy"] == 0]
+    assert drawn.nunique() == 2 and drawn.sum() == len(mixed) == mixed.shuffle_key.nunique()
+
+
 def test_nothing_comes_of_an_empty_table_or_of_no_weight(spark, corpus):
     assert mix_sources(documents(spark, [])).collect() == []
     assert mix_sources(corpus, {"web": 0}).collect() == []

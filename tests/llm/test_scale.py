@@ -10,14 +10,18 @@ from comeback.llm.mixing import mix_sources
 from comeback.llm.packing import pack_documents
 from comeback.llm.page_archives import page_chunks
 from tests.compare import assert_same_rows, physical_plan
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import largest_partition_share, with_clashes
 
 ROWS = 60_000
 
 
-def largest_partition_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+def despite_a_loss(result):
+    """The rows of `result`, fetched while all shuffle output is lost half way."""
+    partition_by_partition = result.toLocalIterator()
+    rows = list(islice(partition_by_partition, ROWS // 2))
+    environment = result.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return [*rows, *partition_by_partition]
 
 
 @pytest.fixture
@@ -49,9 +53,11 @@ def test_the_mix_and_the_revisits_of_a_hot_text_are_spread(skewed, without_broad
     [mix_sources, lambda docs: pack_documents(docs, 16, 2, documents_per_shard=15_000)],
     ids=["mixing", "packing"],
 )
-def test_losing_all_shuffle_output_half_way_changes_nothing(spark, skewed, operator):
-    partition_by_partition = operator(skewed.repartition(5, "doc_id")).toLocalIterator()
-    rows = list(islice(partition_by_partition, ROWS // 2))
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    assert_same_rows([*rows, *partition_by_partition], operator(skewed))
+def test_losing_all_shuffle_output_half_way_changes_nothing(skewed, operator):
+    assert_same_rows(despite_a_loss(operator(skewed.repartition(5, "doc_id"))), operator(skewed))
+
+
+def test_pieces_with_repeated_ids_find_their_places_again_after_a_loss(skewed):
+    docs = skewed.withColumn("doc_id", F.col("doc_id") % 10)
+    first, second = (pack_documents(docs, 16, 2, documents_per_shard=15_000) for _ in range(2))
+    assert_same_rows(despite_a_loss(first), second)
