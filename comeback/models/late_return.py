@@ -39,7 +39,7 @@ def first_day_profiles(events: DataFrame) -> DataFrame:
     # Installs stay among the rows so that those without any return survive the inner join.
     rows = events.select(*DEVICE_SOURCE, "event_time", "event_annotation", "is_install")
     return (
-        installs.join_same_source(rows, installs.pick_installs(events))
+        installs.join_same_source(rows, installs.attribute(events))
         .groupBy(*INSTALL_FIELDS)
         .agg(
             F.count_if(is_early).alias("returns"),

@@ -7,7 +7,7 @@ from comeback.functions.bands import BAND_OPENS, day_band, in_first_day
 from comeback.functions.times import day_end, day_number, utc_date
 from comeback.operators import installs
 from comeback.operators.installs import age
-from comeback.operators.keyed import join_on_keys
+from comeback.operators.keyed import heavy_key_test, join_on_keys
 from comeback.operators.normalize import last_log_day
 from comeback.operators.retention import install_flags, measure_installs, source_spans
 from comeback.operators.source_reports import flag_rates
@@ -107,8 +107,9 @@ def first_day_event_retention(events: DataFrame) -> DataFrame:
     per_app = outcomes.groupBy("app_id").agg(
         F.count("*").alias("app_installs"), F.count_if("lasts").alias("app_lasting")
     )
+    credited = installs.Attribution(outcomes, heavy_key_test(events, DEVICE))
     per_event = (
-        installs.returns(events, outcomes, ["event_name"])
+        installs.returns(events, credited, ["event_name"])
         .where(in_first_day(age()))
         .select(*DEVICE, "event_name", "lasts")
         .distinct()

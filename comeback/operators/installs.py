@@ -6,16 +6,24 @@ carries the install's network and site.
 """
 
 from collections.abc import Callable, Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.bands import band
-from comeback.operators.keyed import join_lookup, join_on_keys, pick_per_key
+from comeback.operators.keyed import (
+    heavy_among,
+    in_sample,
+    join_on_keys,
+    join_salted,
+    pick_per_key,
+    sort_order,
+)
 from comeback.operators.normalize import activity, identified, parse_nulls
 from comeback.operators.ordering import with_next
 from comeback.schema import DAY, DEVICE, DEVICE_SOURCE, SOURCE
+from comeback.workspace import checkpoint
 
 Which = Literal["latest", "earliest"]
 
@@ -24,6 +32,13 @@ INSTALL_ORDER = ("install_time", *SOURCE)
 INSTALL_FIELDS = (*DEVICE, *INSTALL_ORDER)
 
 
+class Attribution(NamedTuple):
+    """One install per device, and the condition that tells devices with very many events."""
+
+    installs: DataFrame
+    is_heavy: Column | None
+
+
 def install_time() -> Column:
     """An event's time if it is a usable install, else null."""
     return F.when(F.col("is_install") & (F.col("event_time") != 0), F.col("event_time"))
@@ -90,26 +105,44 @@ def installs_with_last_return(events: DataFrame) -> DataFrame:
     return choose_install(source_histories(events).where(F.col("install_time").isNotNull()))
 
 
-def join_installs(rows: DataFrame, installs: DataFrame) -> DataFrame:
+def attribute(events: DataFrame) -> Attribution:
+    """Store `pick_installs` for joins back to `events`. The same scan finds the heavy devices."""
+    is_usable = F.col("install_time").isNotNull()
+    devices = checkpoint(
+        events.select(*DEVICE_SOURCE, install_time().alias("install_time"))
+        .withColumn("drawn", in_sample())
+        .where(is_usable | F.col("drawn"))
+        .groupBy(*sort_order(DEVICE))
+        .agg(
+            F.max(F.when(is_usable, F.struct(*INSTALL_ORDER))).alias("picked"),
+            F.count_if("drawn").alias("count"),
+        )
+    )
+    installs = devices.where(F.col("picked").isNotNull()).select(*DEVICE, "picked.*")
+    return Attribution(installs, heavy_among(devices, DEVICE))
+
+
+def join_installs(rows: DataFrame, credited: Attribution) -> DataFrame:
     """Rows of installed devices, with `install_time`, `install_network_id`, `install_site_id`."""
-    renamed = installs.withColumnsRenamed({name: f"install_{name}" for name in SOURCE})
-    return join_lookup(rows, renamed, DEVICE)
+    renamed = credited.installs.withColumnsRenamed({name: f"install_{name}" for name in SOURCE})
+    return join_salted(rows, renamed, DEVICE, credited.is_heavy)
 
 
-def join_same_source(rows: DataFrame, installs: DataFrame) -> DataFrame:
+def join_same_source(rows: DataFrame, credited: Attribution) -> DataFrame:
     """The rows that carry the source of their device's install, with the install's columns."""
-    return join_lookup(rows, installs, DEVICE_SOURCE)
+    return join_salted(rows, credited.installs, DEVICE_SOURCE, credited.is_heavy)
 
 
-def of_installed_devices(rows: DataFrame, installs: DataFrame) -> DataFrame:
+def of_installed_devices(rows: DataFrame, credited: Attribution) -> DataFrame:
     """The rows whose app and device have an install."""
-    return join_lookup(rows, installs.select(*DEVICE), DEVICE, "left_semi")
+    installed = credited.installs.select(*DEVICE)
+    return join_salted(rows, installed, DEVICE, credited.is_heavy, "left_semi")
 
 
-def returns(events: DataFrame, installs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Every return of `installs`, with its `event_time` and `carried` event columns."""
+def returns(events: DataFrame, credited: Attribution, carried: Sequence[str] = ()) -> DataFrame:
+    """Every return of the `credited` installs, with its `event_time` and `carried` columns."""
     rows = activity(events).select(*DEVICE_SOURCE, "event_time", *carried)
-    return join_same_source(rows, installs)
+    return join_same_source(rows, credited)
 
 
 def activity_with_install(events: DataFrame) -> DataFrame:
@@ -117,7 +150,7 @@ def activity_with_install(events: DataFrame) -> DataFrame:
     rows = activity(events).select(*DEVICE_SOURCE, "event_name", "event_time")
     same_network, same_site = (F.equal_null(name, f"install_{name}") for name in SOURCE)
     return (
-        join_installs(rows, pick_installs(events))
+        join_installs(rows, attribute(events))
         .withColumns({"same_source": same_network & same_site, "band": band(age())})
         .drop(*SOURCE)
     )

@@ -53,18 +53,20 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on `keys` that holds for the heavy keys of `rows`, or None if it has none.
+def in_sample() -> Column:
+    """Whether a row is among those from which the heavy keys are estimated."""
+    return F.rand(seed=0) < _SAMPLE_SHARE
 
-    This runs one job over the key columns. Its estimate only decides how rows are routed, so a
-    wrong one can cost time but cannot change a result.
-    """
+
+def heavy_among(counted: DataFrame, keys: Sequence[str]) -> Column | None:
+    """`heavy_key_test` from one row per key with the `count` of its rows that are `in_sample`."""
     fingerprint = F.xxhash64(*keys)
+    return _among_heaviest(counted.withColumn("fingerprint", fingerprint), fingerprint)
+
+
+def _among_heaviest(counted: DataFrame, fingerprint: Column) -> Column | None:
     heaviest = (
-        rows.select(*keys)
-        .sample(_SAMPLE_SHARE, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
+        counted.select("fingerprint", "count")
         .where(F.col("count") >= HEAVY_KEY_ROWS * _SAMPLE_SHARE)
         .orderBy(F.desc("count"))
         .take(MAX_HEAVY_KEYS)
@@ -72,6 +74,17 @@ def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
 
 
+def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition on `keys` that holds for the heavy keys of `rows`, or None if it has none.
+
+    This runs one job over the key columns. Its estimate only decides how rows are routed, so a
+    wrong one can cost time but cannot change a result.
+    """
+    fingerprint = F.xxhash64(*keys)
+    sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0)
+    return _among_heaviest(sample.groupBy(fingerprint.alias("fingerprint")).count(), fingerprint)
+
+
 def with_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give every row the named aggregates over its key, as a window would, for any skew.
 
@@ -102,9 +115,19 @@ def join_lookup(
     copied to meet them. Adaptive execution alone is not enough: beyond 2,000 partitions Spark
     averages the block sizes from which it would detect the skew.
     """
+    return join_salted(rows, lookup, keys, heavy_key_test(rows, keys), how)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    is_heavy: Column | None,
+    how: str = "inner",
+) -> DataFrame:
+    """`join_lookup` without its job, given a condition on any of `keys` that tells heavy ones."""
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"Both sides must have the same types for {', '.join(keys)} to hash alike")
-    is_heavy = heavy_key_test(rows, keys)
     if is_heavy is None:
         return join_on_keys(rows, lookup, keys, how)
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -51,7 +51,7 @@ def activity_age_quantiles(events: DataFrame) -> DataFrame:
     age = installs.age()
     quantiles = F.percentile_approx(age, list(AGE_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        installs.returns(events, installs.pick_installs(events))
+        installs.returns(events, installs.attribute(events))
         .where(age >= 0)
         .groupBy("app_id")
         .agg(F.count("*").alias("return_count"), quantiles.alias("ages"))

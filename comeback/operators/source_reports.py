@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from comeback.functions.times import DAY_SECONDS, HOUR_SECONDS, hour_start
 from comeback.operators import installs
 from comeback.operators.installs import age
-from comeback.operators.keyed import join_lookup
+from comeback.operators.keyed import join_salted
 from comeback.operators.ordering import exact_quantiles
 from comeback.operators.retention import install_flags
 from comeback.schema import APP_NETWORK, DEVICE, FLAGS, SOURCE
@@ -86,7 +86,7 @@ def return_delay_quantiles(events: DataFrame) -> DataFrame:
     An install's delay runs to its first return after more than 24 hours.
     """
     delays = (
-        installs.returns(events, installs.pick_installs(events))
+        installs.returns(events, installs.attribute(events))
         .where(age() > DAY_SECONDS)
         .groupBy(*DEVICE, "network_id")
         .agg(F.min(age()).alias("delay"))
@@ -140,8 +140,9 @@ def install_funnel(events: DataFrame) -> DataFrame:
     is_step = F.col("is_install") | annotation.isin(REGISTRATION_ANNOTATION, PAYMENT_ANNOTATION)
     steps = events.where(is_step).select(*DEVICE, "event_annotation", "event_time")
     is_registration = (annotation == REGISTRATION_ANNOTATION) & (age() >= 0)
+    credited = installs.attribute(events)
     return (
-        join_lookup(steps, installs.pick_installs(events), DEVICE)
+        join_salted(steps, credited.installs, DEVICE, credited.is_heavy)
         .groupBy(*DEVICE, "network_id")
         .agg(
             F.min(F.when(is_registration, time)).alias("registered"),

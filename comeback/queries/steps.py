@@ -98,7 +98,7 @@ FROM installs"""
 def semi_join_installed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clean events of the devices that have an install."""
     events = tables.events(spark, data_dir)
-    return installs.of_installed_devices(events, installs.pick_installs(events))
+    return installs.of_installed_devices(events, installs.attribute(events))
 
 
 SEMI_JOIN_INSTALLED_SQL = f"""
@@ -110,7 +110,7 @@ def join_activity_to_install(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity under any source, beside the time and source of its device's install."""
     events = tables.events(spark, data_dir)
     rows = normalize.activity(events).select(*DEVICE_SOURCE, "event_time")
-    return installs.join_installs(rows, installs.pick_installs(events))
+    return installs.join_installs(rows, installs.attribute(events))
 
 
 JOIN_ACTIVITY_TO_INSTALL_SQL = f"""
@@ -123,7 +123,7 @@ FROM activity"""
 def join_same_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns: activity under the same network and site as the device's install."""
     events = tables.events(spark, data_dir)
-    return installs.returns(events, installs.pick_installs(events))
+    return installs.returns(events, installs.attribute(events))
 
 
 JOIN_SAME_SOURCE_SQL = f"""

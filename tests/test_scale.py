@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from comeback.operators import ordering
+from comeback.operators import installs, ordering
 from comeback.operators.components import connected_components
 from comeback.operators.keyed import heavy_key_test, join_lookup, join_on_keys, with_aggregates
 from comeback.operators.lookups import Watchlist
@@ -171,6 +171,29 @@ def test_a_watchlist_too_large_to_broadcast_gives_the_same_answers(spark, odd_di
     assert_same_rows(large.counts(log), small.counts(log))
 
 
+def test_picking_installs_also_finds_the_heavy_devices(spark, as_if_large):
+    visits = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            visits.add(len(batch))
+            yield batch
+
+    events = spark.range(ROWS, numPartitions=12).selectExpr(
+        "'app' AS app_id",
+        "if(id % 2 = 0, NULL, string(id % 5000)) AS device_id",
+        "string(id % 3) AS network_id",
+        "string(NULL) AS site_id",
+        "'open' AS event_name",
+        "id < 4000 AS is_install",
+        "id AS event_time",
+    )
+    assert_same_rows(installs.attribute(events).installs, installs.pick_installs(events))
+    joined = installs.activity_with_install(events.mapInArrow(counted, events.schema))
+    assert largest_partition_share(joined) < 0.3
+    assert visits.value == 2 * ROWS
+
+
 def test_a_device_has_one_span_per_day_however_many_events_it_sends(spark):
     seconds = F.explode(F.sequence(F.lit(START), F.lit(START + 3 * DAY - 1)))
     assert source_spans(clean(spark, [event(0)]).withColumn("event_time", seconds)).count() == 3
