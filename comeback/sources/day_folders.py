@@ -3,7 +3,7 @@
 import logging
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
@@ -71,41 +71,34 @@ def distinct_days(rows: DataFrame, column: str = DAY) -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
-def _move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
-    """Rename each source to its target. If one rename fails, those before it are undone."""
-    with ExitStack() as undo:
-        for source, target in moves:
-            files.move(spark, source, target)
-            undo.callback(files.move, spark, target, source)
-        undo.pop_all()
-
-
 @contextmanager
 def replacing_days(spark: SparkSession, root: str, days: Iterable[date] = ()) -> Iterator[str]:
     """Yield a path to write day folders to, then swap them into `root`.
 
     Each of `days` is replaced even if nothing was written for it, so an empty rerun leaves no
     stale rows. Other days stay as they are. A folder appears under its name only when it is
-    complete, and a failed write or swap changes nothing. What a day held before is kept in
-    `_replaced/`, from where a mistaken rerun can be undone.
+    complete, and a failed write changes nothing. Days are swapped one by one: a failed swap leaves
+    its day as it was, and the days before it stay published for a restart to build on. What a day
+    held before is kept in `_replaced/`, from where a mistaken rerun can be undone.
     """
     with files.staging_folder(spark, root) as staging:
         written = f"{staging}/days"
         yield written
         present, staged = set(list_days(spark, root)), set(list_days(spark, written))
         backup = f"{root}/{REPLACED}/{uuid4().hex}"
-        replaced, moves = sorted(staged.union(days)), []
-        for day in replaced:
+        for day in sorted(staged.union(days)):
+            target = day_folder(root, day)
             if day not in staged:
                 files.make_folder(spark, day_folder(written, day))
-            if day in present:
-                moves.append((day_folder(root, day), day_folder(backup, day)))
-            moves.append((day_folder(written, day), day_folder(root, day)))
-        _move_all(spark, moves)
-        for day in replaced:
-            if day in present:
-                logger.info("The earlier %s is kept in %s", day_folder(root, day), backup)
-            logger.info("Published %s", day_folder(root, day))
+            try:
+                if day in present:
+                    files.move(spark, target, day_folder(backup, day))
+                    logger.info("The earlier %s is kept in %s", target, backup)
+                files.move(spark, day_folder(written, day), target)
+            finally:
+                if day in present and not files.exists(spark, target):
+                    files.move(spark, day_folder(backup, day), target)
+            logger.info("Published %s", target)
 
 
 def write_days(rows: DataFrame, root: str, days: Iterable[date] = ()) -> None:

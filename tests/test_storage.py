@@ -68,16 +68,6 @@ class TestText:
             pass
         assert_same_rows(tsv.read_run(spark, str(tmp_path), day(0), rows.schema), rows)
 
-    @pytest.mark.parametrize("call", [2, 3, 4, 5])
-    def test_a_stop_in_a_swap_of_several_days_undoes_all_of_them(self, spark, tmp_path, call):
-        rows, root, days = frame(spark, [("a", 1)], PAIRS), str(tmp_path), [day(0), day(2)]
-        for stored_day in days:
-            tsv.replace_run(rows, root, stored_day)
-        with stop_at(files, "move", call), replacing_days(spark, root, [*days, day(1)]):
-            pass
-        assert list_days(spark, root) == days
-        assert_same_rows(tsv.read_runs(spark, root, rows.schema).drop("run_day"), rows.union(rows))
-
     def test_backslashes_are_escapes_only_in_folders_written_so(self, spark, tmp_path):
         rows, root = frame(spark, [("c:\\new\\tab", 1)], PAIRS), tmp_path / "all runs"
         tsv.replace_run(rows, str(root), day(0))
