@@ -11,6 +11,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate, groupby
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,8 @@ _BREAK = 0x20
 
 # The share of the labelled texts that is held out to calibrate rejection.
 CALIBRATION_SHARE = 0.125
-# No text is rejected that costs at most this many bits per character above the median.
-MIN_MARGIN_BITS = 2.0
+# The usual cost is known from n held-out texts to about this many bits over the root of n.
+_DOUBT_BITS = 2.0
 # Chance moves the mean cost of n characters by up to about this many bits over the root of n.
 _NOISE_BITS = 6.0
 _COUNTS_PER_FLUSH = 1 << 20
@@ -226,6 +227,33 @@ def _guess(spark: SparkSession, models: LanguageModels) -> Column:
     return guess(F.when(whole_text().rlike(r"\p{L}"), whole_text()).otherwise(""))
 
 
+def _limits(held_out: DataFrame, trial: LanguageModels, false_reject_rate: float) -> dict:
+    """Each language's rejection limit, from what its distinct `held_out` texts cost in `trial`."""
+    guess = _guess(held_out.sparkSession, trial).alias("guess")
+    is_right = F.col("guess.lang") == F.col("lang")
+    # Rounding bounds the values that an exact percentile must count.
+    costs = (
+        F.max(F.when(is_right, F.round(F.col("guess")[name], 2))).alias(name)
+        for name in ("entropy", "excess")
+    )
+    # Few texts do not show the tail, and short ones do not show the excess of a long one. So the
+    # limit stays above the usual cost by what their spread and their number leave in doubt.
+    normal, usual = NormalDist(), F.median("entropy")
+    spread = F.percentile("entropy", normal.cdf(1)) - usual
+    spreads = -normal.inv_cdf(false_reject_rate) if 0 < false_reject_rate < 1 else 0
+    margin = spreads * spread + F.try_divide(F.lit(_DOUBT_BITS), F.sqrt(F.count("entropy")))
+    limit = F.greatest(F.percentile("excess", 1 - false_reject_rate), usual + margin)
+    limits = (
+        held_out.select("lang", F.xxhash64("text").alias("digest"), guess)
+        .groupBy("lang", "digest")
+        .agg(*costs)
+        .groupBy("lang")
+        .agg(limit.alias("limit"))
+        .dropna()
+    )
+    return dict(limits.collect())
+
+
 def fit_languages(
     labelled: DataFrame,
     discount: float = 0.75,
@@ -236,7 +264,7 @@ def fit_languages(
 
     Together the models keep at most `max_ngrams` n-grams, of up to 24 bytes each. Trial models are
     fitted alongside without some held-out texts, and a language's limit is set so that they would
-    reject at most `false_reject_rate` of those.
+    reject at most `false_reject_rate` of those. Copies of a held-out text count once.
     """
     # Copies of a text fall on the same side, so none is calibrated on a model that knows it.
     texts = labelled.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
@@ -250,19 +278,8 @@ def fit_languages(
     )
     masses = _commonest(checkpoint(_masses(counts, discount)), max_ngrams)
     trial = LanguageModels(_tables(masses[masses["trial"]]))
-    # Rounding bounds the values that an exact percentile must count.
-    excess = F.when(F.col("guess.lang") == F.col("lang"), F.round("guess.excess", 2))
-    limit = F.greatest(
-        F.percentile(excess, 1 - false_reject_rate), F.median(excess) + MIN_MARGIN_BITS
-    )
-    limits = (
-        texts.where("held_out")
-        .select("lang", _guess(labelled.sparkSession, trial).alias("guess"))
-        .groupBy("lang")
-        .agg(limit.alias("limit"))
-        .dropna()
-    )
-    return LanguageModels(_tables(masses[~masses["trial"]]), dict(limits.collect()))
+    limits = _limits(texts.where("held_out"), trial, false_reject_rate)
+    return LanguageModels(_tables(masses[~masses["trial"]]), limits)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:

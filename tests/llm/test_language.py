@@ -15,6 +15,8 @@ from comeback.llm.language import (
     fit_languages,
     identify_languages,
 )
+from comeback.llm.quality_rules import drop_low_quality
+from comeback.workspace import checkpoint
 from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpus import DOCUMENTS, documents, in_order, prose, with_clashes
@@ -110,3 +112,16 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
     rows = held_out.join(docs, "doc_id").toPandas()
     assert (rows.lang == rows.lang_pred).mean() > 0.98
     assert rows.accepted.mean() > 0.99
+
+
+@pytest.fixture(scope="module")
+def clean_sample(spark, medium_dir):
+    return checkpoint(drop_low_quality(queries.read_table(spark, medium_dir, "documents")))
+
+
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_an_unlearned_language_of_the_same_script_is_rejected(clean_sample, unlearned):
+    others = fit_languages(clean_sample.where(clean_sample.lang != unlearned))
+    rows = identify_languages(clean_sample, others).join(clean_sample, "doc_id").toPandas()
+    assert rows.accepted[rows.lang == unlearned].mean() < 0.05
+    assert rows.accepted[rows.lang != unlearned].mean() > 0.98
