@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.llm.frames import WORD, attach, stored, whole_text, without, words
-from comeback.llm.robust import chi_square_quantile, fit_mcd, squared_distance
+from comeback.llm.robust import allow_for_noise, chi_square_quantile, fit_mcd, squared_distance
 from comeback.workspace import checkpoint
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -26,15 +26,17 @@ STATISTICS = (
     "n_capitals",
 )
 
-# The compared vector, with the spread of each coordinate that is never suspicious. The arcsine of
-# the root evens out the variance of a share. Length is left out, as long texts are not worse.
+# The compared vector. The arcsine of the root evens out the variance of a share. Length is left
+# out, as long texts are not worse. Each coordinate has a least spread, for cohorts in which most
+# texts agree exactly, and the spread that chance gives one text, which falls with its size.
+# Non-letters come a word at a time, as in numbers, and repeated words a phrase at a time.
 FEATURES = {
-    "ln(word_chars / n_words)": 0.06,
-    "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.18,
-    "asin(sqrt(n_repeat_words / n_words))": 0.18,
-    "asin(sqrt(n_non_letters / word_chars))": 0.07,
-    "asin(sqrt(n_capitals / word_chars))": 0.07,
+    "ln(word_chars / n_words)": (0.01, "0.5 / sqrt(n_words)"),
+    "asin(sqrt(n_symbols / word_chars))": (0.01, "0.5 / sqrt(word_chars)"),
+    "asin(sqrt(n_dup_lines / n_lines))": (0.04, "0.3 / sqrt(n_lines)"),
+    "asin(sqrt(n_repeat_words / n_words))": (0.04, "1.5 / sqrt(n_words)"),
+    "asin(sqrt(n_non_letters / word_chars))": (0.01, "0.5 / sqrt(n_words)"),
+    "asin(sqrt(n_capitals / word_chars))": (0.01, "0.5 / sqrt(word_chars)"),
 }
 
 # Sorted, equal windows of three words are neighbours. Nulls fill the last ones and match nothing.
@@ -115,6 +117,7 @@ def _decisions(docs: DataFrame, rules: QualityRules) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     # On a grid of 1/1024 the sums of products are exact, whatever the order of the rows.
     point = F.array(*(F.expr(f"rint(1024 * {feature}) / 1024") for feature in FEATURES))
+    floors, chances = zip(*FEATURES.values(), strict=True)
     measured = (
         stored(text_statistics(docs.select("doc_id", *keys, whole_text())), "text_statistics")
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
@@ -127,7 +130,7 @@ def _decisions(docs: DataFrame, rules: QualityRules) -> DataFrame:
     peers = measured.where(F.col("point").isNotNull()).select("digest", "point", cohorts).distinct()
     estimates = fit_mcd(
         stored(peers.select("cohort", "point"), "quality_points"),
-        list(FEATURES.values()),
+        floors,
         rules.support,
         rules.min_peers,
     )
@@ -142,6 +145,7 @@ def _decisions(docs: DataFrame, rules: QualityRules) -> DataFrame:
     limit = chi_square_quantile(1 - rules.false_reject_rate, len(FEATURES)) ** 0.5
     return (
         attach(measured, narrowest, ["lang", "source"], "left")
+        .withColumn("point", allow_for_noise([F.expr(chance) for chance in chances]))
         .withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit))
     )
@@ -154,6 +158,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     having no words. The others are measured against the texts of their `lang` and `source`, where
     null is a value like any other. With too few of those, the whole language serves, then the
     whole table; if that is too small as well, `distance` is null and the document is kept.
+    The fewer lines and words a text has, the further it may stray by chance.
 
     Copies of a text count once in an estimate and get the same decision, so a flood of them cannot
     become the norm. Texts of any length are read whole. Other columns are ignored, and an empty

@@ -52,6 +52,17 @@ def squared_distance(size: int) -> Column:
     return F.expr(f"abs({' + '.join(terms)})")
 
 
+def allow_for_noise(spreads: Sequence[Column]) -> Column:
+    """`point`, moved towards `centre` as if its own `spreads` were added to those estimated."""
+    point, centre, size = F.col("point"), F.col("centre"), len(spreads)
+    widenings = (
+        F.sqrt(1 + F.col("precision")[i * (size + 1)] * spread**2)
+        for i, spread in enumerate(spreads)
+    )
+    moved = (centre[i] + (point[i] - centre[i]) / by for i, by in enumerate(widenings))
+    return F.when(point.isNotNull(), F.array(*moved))
+
+
 def _moments(size: int) -> dict[str, str]:
     pairs = combinations_with_replacement(range(size), 2)
     firsts = {f"m{i}": f"point[{i}]" for i in range(size)}

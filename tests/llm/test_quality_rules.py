@@ -69,6 +69,22 @@ def test_clean_texts_stay_at_any_length_and_junk_goes(assessed):
     assert decisions(assessed, "menus", "shouting") == {False}
 
 
+def test_repetition_far_above_the_norm_goes_unless_chance_explains_it(spark):
+    rng = random.Random(4)
+
+    def lines(count, words=30):
+        return [" ".join(split_words(prose(rng, words))) for _ in range(count)]
+
+    # The padding and the repeated passages are made up for the test.
+    padded = [lines(19 - copies) + ["kato nari"] * (copies + 1) for copies in (8, 10, 12, 14)]
+    echoing = [[" ".join(lines(1, 360) + lines(1, 120) * 2)]]
+    clean = [lines(rng.randint(2, 20)) for _ in range(100)] + [lines(2) + ["kato nari"] * 2]
+    docs = documents(spark, map("\n".join, padded + echoing + clean))
+    rows = sorted(assess_quality(docs).collect())
+    assert not any(row.base_failed for row in rows)
+    assert [row.kept for row in rows] == [False] * 5 + [True] * len(clean)
+
+
 def test_a_flood_of_copies_does_not_become_the_norm(assessed):
     assert decisions(assessed, "flood") == {False}
 
