@@ -86,6 +86,11 @@ def _text(blocks: Sequence[Block], slot: Slot) -> _Part:
     return _Part(TEXT, weight * slot.prose_per_page(), frozenset(holds), slot=slot, blocks=blocks)
 
 
+def _known_text(blocks: Sequence[Block], slot: Slot) -> _Part:
+    """The page's own digests count too, so that only text equal to the template's is dropped."""
+    return _text(blocks, slot.merged(Slot.of(blocks)._replace(pages=0, chars=0, link_chars=0)))
+
+
 def _element(tag: str, role: str, children: Sequence[_Part], repeated: bool = False) -> _Part:
     weight = sum(child.weight for child in children)
     holds = frozenset().union(*(child.holds for child in children))
@@ -160,7 +165,7 @@ def _text_parts(parts: Sequence[_Part], in_prose: bool = False) -> Iterator[_Par
 
 def article_text(page: Sequence[Term], wrapper: Sequence[Term]) -> str:
     """A page's article, one block per line. The wrapper may be empty."""
-    root = _element("", "", list(_parts(align(page, wrapper, _text, widen=False))))
+    root = _element("", "", list(_parts(align(page, wrapper, _known_text, widen=False))))
     # If even the main text never changes, the pages are copies and reveal nothing of a template.
     if not root.holds:
         root = _element("", "", list(_parts(page)))

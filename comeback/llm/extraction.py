@@ -3,12 +3,13 @@
 Pages of one host come from one template. Aligning their token streams gives a union-free regular
 expression, the wrapper, which shows where the template has fixed text, links and free prose. All
 pages take part: Spark sums up those with the same layout, and a host's distinct layouts are then
-aligned in a tree of merges, so that no task gets all of a large host.
+aligned in a tree of merges, so that no task gets all of a large host. Layouts too varied for one
+wrapper get further ones, which pool their counts in the slots they share with the main wrapper.
 """
 
 import json
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,8 +22,7 @@ from comeback.llm.frames import attach, whole_text
 from comeback.llm.markup import read_page
 from comeback.workspace import checkpoint
 
-# A wrapper takes in no layout that would give it more slots than this. Such pages are still aligned
-# with it when they are extracted, and lose no text for it.
+# A layout that would widen a wrapper beyond this many slots goes into a further one.
 MAX_SLOTS = 1_000
 LAYOUTS_PER_MERGE = 200
 
@@ -30,6 +30,8 @@ _LAYOUT_SCHEMA = pa.schema(
     {"host": pa.string(), "pattern": pa.string(), "slots": pa.list_(pa.list_(pa.int64()))}
 )
 _LAYOUT_FIELDS = "host string, pattern string, slots array<array<long>>"
+_MERGED_SCHEMA = pa.schema([*_LAYOUT_SCHEMA, ("layouts", pa.list_(pa.int64())), ("full", "bool")])
+_MERGED_FIELDS = f"{_LAYOUT_FIELDS}, layouts array<long>, full boolean"
 
 
 def _host() -> Column:
@@ -47,11 +49,17 @@ def _page_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch["host"], patterns, slots], _LAYOUT_SCHEMA)
 
 
+def _summed_slot() -> Column:
+    merges = [F.sum] * 3 + [F.min] * 3 + [F.max] * 3
+    return F.array(*(merge(F.col("slot")[n]) for n, merge in enumerate(merges))).alias("slot")
+
+
+def _slots_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("place", "slot")))["slot"]
+
+
 def _distinct_layouts(pages: DataFrame) -> DataFrame:
     """One row per host and layout, with each slot summed up over the pages that have it."""
-    merges = [F.sum] * 3 + [F.min] * 3 + [F.max] * 3
-    slot = F.array(*(merge(F.col("slot")[index]) for index, merge in enumerate(merges)))
-    slots = F.sort_array(F.collect_list(F.struct("place", "slot")))["slot"]
     # The pattern travels with the first slot only.
     entries = F.transform(
         "slots",
@@ -65,14 +73,13 @@ def _distinct_layouts(pages: DataFrame) -> DataFrame:
         pages.select(_host(), whole_text("html"))
         .dropna(subset="host")
         .mapInArrow(_page_layouts, _LAYOUT_FIELDS)
-        .where(F.size("slots") <= MAX_SLOTS)
         .withColumn("layout", F.xxhash64("pattern"))
         .select("host", "layout", F.inline(entries))
         .groupBy("layout", "host", "place")
-        .agg(F.max("pattern").alias("pattern"), slot.alias("slot"))
+        .agg(F.max("pattern").alias("pattern"), _summed_slot())
         .groupBy("layout", "host")
-        .agg(F.max("pattern").alias("pattern"), slots.alias("slots"))
-        .drop("layout")
+        .agg(F.max("pattern").alias("pattern"), _slots_in_order().alias("slots"))
+        .select("host", "pattern", "slots", F.array("layout").alias("layouts"))
     )
 
 
@@ -80,59 +87,135 @@ def _decode(pattern: str, slots: list[list[int]]) -> list[wrappers.Term]:
     return wrappers.decode(pattern, map(Slot._make, slots))
 
 
-def _wrapper(layouts: Iterator[dict]) -> list[wrappers.Term]:
-    """Align the layouts, one after the other, into a single expression."""
-    first, met = next(layouts), []
-    wrapper, size = _decode(first["pattern"], first["slots"]), len(first["slots"])
+def _widened(known: dict, new: dict) -> dict | None:
+    """The wrapper that covers both, or None if it would outgrow both of them and `MAX_SLOTS`."""
+    met = []
 
-    def meet(known: Slot, new: Slot) -> Slot:
-        met.append(new)
-        return known.merged(new)
+    def meet(ours: Slot, theirs: Slot) -> Slot:
+        met.append(theirs)
+        return ours.merged(theirs)
 
-    for layout in layouts:
-        met.clear()
-        wider = wrappers.align(wrapper, _decode(layout["pattern"], layout["slots"]), meet)
-        if (wider_size := size + len(layout["slots"]) - len(met)) <= MAX_SLOTS:
-            wrapper, size = wider, wider_size
-    return wrapper
+    terms = wrappers.align(known["terms"], new["terms"], meet)
+    size = known["size"] + new["size"] - len(met)
+    if size > max(MAX_SLOTS, known["size"], new["size"]):
+        return None
+    return {"terms": terms, "size": size, "layouts": known["layouts"] + new["layouts"]}
+
+
+def _wrappers(rows: Iterator[dict]) -> list[dict]:
+    """Align each row into the first wrapper that has room for it, or else start a further one."""
+    found = []
+    for row in rows:
+        terms = _decode(row["pattern"], row["slots"])
+        new = {"terms": terms, "size": len(row["slots"]), "layouts": row["layouts"]}
+        for place, known in enumerate(found):
+            if wider := _widened(known, new):
+                found[place] = wider
+                break
+        else:
+            found.append(new)
+    return found
 
 
 def _merge_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in arrays.small_batches(batches, "pattern") for row in batch.to_pylist())
     merged = []
     for (host, _), layouts in groupby(rows, itemgetter("host", "part")):
-        pattern, slots = wrappers.encode(_wrapper(layouts))
-        merged.append({"host": host, "pattern": pattern, "slots": slots})
-        if len(merged) == LAYOUTS_PER_MERGE:
-            yield pa.RecordBatch.from_pylist(merged, _LAYOUT_SCHEMA)
+        for place, wrapper in enumerate(_wrappers(layouts)):
+            pattern, slots = wrappers.encode(wrapper["terms"])
+            # At most two wrappers of a merge go on to the next, so that merges stay small.
+            full = place > 0 and 2 * len(slots) > MAX_SLOTS
+            row = {"host": host, "pattern": pattern, "slots": slots}
+            merged.append(row | {"layouts": wrapper["layouts"], "full": full})
+        if len(merged) >= LAYOUTS_PER_MERGE:
+            yield pa.RecordBatch.from_pylist(merged, _MERGED_SCHEMA)
             merged = []
-    yield pa.RecordBatch.from_pylist(merged, _LAYOUT_SCHEMA)
+    yield pa.RecordBatch.from_pylist(merged, _MERGED_SCHEMA)
+
+
+def _places_in_main(patterns: pa.Array, main_patterns: pa.Array) -> pa.Array:
+    """For each slot of each pattern, the place of the slot that it meets in the main one, or -1."""
+    found = []
+    for pattern, main in zip(patterns, main_patterns, strict=True):
+        own, met = count(), {}
+        ours, theirs = wrappers.decode(pattern.as_py(), own), wrappers.decode(main.as_py(), count())
+        wrappers.align(ours, theirs, met.setdefault, widen=False)
+        found.append([met.get(place, -1) for place in range(next(own))])
+    return pa.array(found, pa.list_(pa.int32()))
+
+
+def _pooled(found: DataFrame) -> DataFrame:
+    """Make each host's commonest wrapper its main one, and sum up the slots that meet in that."""
+    rank = F.struct(F.array_max("slots"), F.col("layouts")[0].alias("layout"), "pattern")
+    mains = checkpoint(found.groupBy("host").agg(F.max(rank).alias("main")))
+    places = F.arrow_udf(_places_in_main, "array<int>")("pattern", "main.pattern").alias("places")
+    layouts = F.when(F.col("layouts")[0] != F.col("main.layout"), F.col("layouts")).alias("layouts")
+    placed = checkpoint(attach(found, mains, ["host"]).select(*found.columns[:3], layouts, places))
+    totals = checkpoint(
+        placed.select("host", F.inline(F.arrays_zip("places", "slots")).alias("place", "slot"))
+        .where("place >= 0")
+        .groupBy("host", "place")
+        .agg(_summed_slot())
+        .groupBy("host")
+        .agg(_slots_in_order().alias("totals"))
+    )
+    slots = F.zip_with("places", "slots", lambda at, own: F.coalesce(F.get("totals", at), own))
+    return attach(placed, totals, ["host"]).withColumn("slots", slots).select(found.columns)
 
 
 def infer_wrappers(pages: DataFrame, layouts_per_merge: int = LAYOUTS_PER_MERGE) -> DataFrame:
-    """One row per `host`: its wrapper's `pattern` and `slots`, as `wrappers.decode` takes them."""
-    layouts = checkpoint(_distinct_layouts(pages))
+    """One row per wrapper: `host`, the `pattern` and `slots` for `wrappers.decode`, and `layouts`.
+
+    Each host has one main wrapper, whose `layouts` is null. A further wrapper lists there the
+    hashes of the layouts that it holds.
+    """
+    layouts, full = checkpoint(_distinct_layouts(pages)), []
     parts = layouts.groupBy("host").count().agg(F.max("count")).first()[0] or 0
     while parts > 1:
         parts = -(-parts // layouts_per_merge)
-        layouts = checkpoint(
+        merged = checkpoint(
             layouts.withColumn("part", F.pmod(F.xxhash64("pattern", "slots"), F.lit(parts)))
             .repartition("host", "part")
             # The commonest layout comes first and sets the frame for the others.
             .sortWithinPartitions("host", "part", F.desc("slots"), "pattern")
-            .mapInArrow(_merge_layouts, _LAYOUT_FIELDS)
+            .mapInArrow(_merge_layouts, _MERGED_FIELDS)
         )
-    return layouts
+        full.append(merged.where(F.col("full")).drop("full"))
+        layouts = merged.where(~F.col("full")).drop("full")
+    for finished in full:
+        layouts = layouts.unionByName(finished)
+    if layouts.groupBy("host").count().where("count > 1").isEmpty():
+        return layouts.withColumn("layouts", F.lit(None).cast("array<long>"))
+    return checkpoint(_pooled(layouts))
+
+
+def _patterns(htmls: pa.Array) -> pa.Array:
+    return pa.array([wrappers.encode(read_page(html.as_py()))[0] for html in htmls], pa.string())
+
+
+def _with_wrappers(rows: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+    """Give each page the further `wrapper` that holds its layout, or else its host's main one."""
+    named = host_wrappers.withColumn("wrapper", F.col("layouts")[0])
+    lookup = named.select("host", "wrapper", "pattern", F.to_json("slots").alias("slots"))
+    routes = named.select("host", "wrapper", F.explode("layouts").alias("layout"))
+    if routes.isEmpty():
+        return attach(rows, lookup, ["host"], "left")
+    # Only the pages of hosts with further wrappers are parsed once more for their layout.
+    varied = routes.select("host", F.lit(True).alias("varied")).distinct()
+    pattern = F.arrow_udf(_patterns, "string")(F.when(F.col("varied"), F.col("html")).otherwise(""))
+    rows = attach(rows, varied, ["host"], "left").withColumn("layout", F.xxhash64(pattern))
+    rows = attach(rows, routes, ["host", "layout"], "left")
+    return attach(rows, lookup, ["host", "wrapper"], "left")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, "html"):
         decoded, texts = {}, []
-        for row, host in enumerate(batch["host"].to_pylist()):
-            if host not in decoded:
+        for row, key in enumerate(zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist())):
+            if key not in decoded:
                 pattern, slots = (batch[name][row].as_py() or "[]" for name in ("pattern", "slots"))
-                decoded[host] = _decode(pattern, json.loads(slots))
-            texts.append(article_text(read_page(batch["html"][row].as_py()), decoded[host]))
+                decoded[key] = _decode(pattern, json.loads(slots))
+            texts.append(article_text(read_page(batch["html"][row].as_py()), decoded[key]))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
@@ -148,7 +231,6 @@ def extract_articles(pages: DataFrame, host_wrappers: DataFrame | None = None) -
     """
     if host_wrappers is None:
         host_wrappers = infer_wrappers(pages)
-    lookup = host_wrappers.select("host", "pattern", F.to_json("slots").alias("slots"))
     keys = (F.col("page_id").cast("long"), F.col("url").cast("string"))
-    rows = attach(pages.select(*keys, _host(), whole_text("html")), lookup, ["host"], "left")
+    rows = _with_wrappers(pages.select(*keys, _host(), whole_text("html")), host_wrappers)
     return rows.mapInArrow(_extract, "page_id long, url string, text string")

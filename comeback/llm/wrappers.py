@@ -52,11 +52,12 @@ def _unify(left: Term, right: Term, combine: Combine, widen: bool, repeated: boo
     )
 
 
-def _skips(left: Sequence[Term], right: Sequence[Term]) -> tuple[int, int]:
+def _skips(left: Sequence[Term], right: Sequence[Term]) -> tuple[int, int] | None:
     """How many terms of each side to pass over at a mismatch; none if the first two may meet.
 
     Each side looks for its first term further on in the other, by its opening or else just by its
-    label. The shorter stretch that must be skipped for them to agree again wins.
+    label. The shorter stretch that must be skipped for them to agree again wins. If neither finds
+    it, the result is None.
     """
     for key in (attrgetter("opening"), attrgetter("label")):
         ours, theirs = list(map(key, left)), list(map(key, right))
@@ -64,7 +65,7 @@ def _skips(left: Sequence[Term], right: Sequence[Term]) -> tuple[int, int]:
         found += [(0, theirs.index(ours[0]))] if ours[0] in theirs else []
         if found:
             return min(found, key=sum)
-    return 1, 0
+    return None
 
 
 def _counterpart(terms: Sequence[Term], start: int, other: Term) -> tuple[Term, int]:
@@ -84,14 +85,20 @@ def align(
 
     What only one side has becomes optional. Without `widen`, what only `right` has is left out.
     """
-    merged, i, j = [], 0, 0
+    merged, i, j, last_places = [], 0, 0, None
     while i < len(left) or j < len(right):
         if i == len(left) or j == len(right):
             ours, theirs = len(left) - i, len(right) - j
         elif left[i].opening == right[j].opening:
             ours = theirs = 0
+        elif near := _skips(left[i : i + _LOOKAHEAD], right[j : j + _LOOKAHEAD]):
+            ours, theirs = near
+        elif widen:
+            ours, theirs = 1, 0
         else:
-            ours, theirs = _skips(left[i : i + _LOOKAHEAD], right[j : j + _LOOKAHEAD])
+            # In a wrapper, a page's terms can follow any number that only other pages have.
+            last_places = last_places or {term.opening: n for n, term in enumerate(right)}
+            ours, theirs = (0, 1) if last_places.get(left[i].opening, -1) > j else (1, 0)
         if ours or theirs:
             skipped = (*left[i : i + ours], *right[j : j + theirs * widen])
             merged += (term._replace(optional=True) for term in skipped)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from comeback.llm import queries, wrappers
 from comeback.llm.articles import Slot, article_text
-from comeback.llm.extraction import extract_articles, infer_wrappers
+from comeback.llm.extraction import MAX_SLOTS, extract_articles, infer_wrappers
 from comeback.llm.markup import read_page
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -103,6 +103,7 @@ def test_fixed_paragraphs_around_the_varying_ones_belong_to_the_template():
     layouts = [wrappers.decode(p, map(Slot.of, slots)) for p, slots in map(wrappers.encode, pages)]
     wrapper = reduce(partial(wrappers.align, combine=Slot.merged), layouts)
     assert article_text(pages[0], wrapper) == "Story 0\ngoes on."
+    assert article_text(read_page("<p>Unseen<p>story<p>Subscribe!"), wrapper) == "Unseen\nstory"
 
 
 TAGS = "p div h1 h2 ul li table tr td section br b".split()
@@ -147,11 +148,32 @@ def test_every_page_counts_in_wrappers_that_are_merged_in_steps(spark, sites, wi
     learned = infer_wrappers(pages, layouts_per_merge=4)
     counted = [max(slot[0] for slot in row.slots) for row in learned.collect()]
     assert counted == [30] * len(TEMPLATES)
-    table = wrappers.render(wrappers.decode(*learned.where("host = 'site4.example'").first()[1:]))
+    table = wrappers.render(wrappers.decode(*learned.where("host = 'site4.example'").first()[1:3]))
     assert table.startswith("<table><tr><td><ul>(<li>#text</>)+</></><td><h2>#text</>(")
     assert_same_rows(extract_articles(pages, learned).select("text"), [row[3:] for row in sites])
 
 
+@pytest.mark.parametrize("layouts_per_merge", [3, 200])
+def test_every_page_counts_where_layouts_do_not_fit_one_wrapper(spark, layouts_per_merge):
+    rng, rows = random.Random(6), []
+    # Each made-up section has boxes of its own, the last two more than fit one wrapper.
+    sections = [(name, MAX_SLOTS * 2 // 5, 3) for name in "abcde"]
+    for name, boxes, copies in [*sections, ("f", MAX_SLOTS + 1, 3), ("g", MAX_SLOTS + 1, 1)]:
+        classes = [name + "".join(rng.choices("qxzjkw", k=9)) for _ in range(boxes)]
+        notice = f'<div class="{name}">Small print of {name}.</div>' * (copies > 1)
+        for _ in range(copies):
+            title, *texts = (line(rng, 4) for _ in range(boxes + 1))
+            body = "".join(map('<div class="{}">{}</div>'.format, classes, texts))
+            html = f'<article><h1>{title}</h1><div class="y">Tell a friend.</div>{notice}{body}'
+            rows.append((len(rows), "http://varied.example/", html, "\n".join([title, *texts])))
+    pages = frame(spark, [row[:3] for row in rows], PAGES)
+    learned = infer_wrappers(pages, layouts_per_merge)
+    found = sorted(extract_articles(pages, learned).collect())
+    assert [row.page_id for row in found if row.text == rows[row.page_id][3]] == [*range(len(rows))]
+    assert learned.count() > 1
+    assert {row.slots[0][0] for row in learned.collect()} == {len(rows)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_articles(frame(spark, [], PAGES)).collect() == []
 
