@@ -6,6 +6,7 @@ fewest bits per character, and is rejected if even that is more than held-out te
 cost. Models see small letters and marks; any run of other characters is one word break.
 """
 
+import logging
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ from comeback.llm import arrays
 from comeback.llm.frames import attach, uniform, whole_text
 from comeback.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # Four symbols of 16 bits fill one integer, the last in the low bits. No symbol is 0, so the
@@ -154,6 +157,12 @@ def _commonest(masses: DataFrame, max_ngrams: int) -> pd.DataFrame:
         _, rarities, sizes = zip(*steps, strict=True)
         if (fitting := bisect_right(list(accumulate(sizes)), max_ngrams)) < len(sizes):
             is_pruned |= (F.col("trial") == trial) & (F.col("rarity") >= rarities[fitting])
+            logger.warning(
+                "The %s models keep %d of %d n-grams; raise max_ngrams for unpruned scores",
+                "calibration" if trial else "language",
+                sum(sizes[:fitting]),
+                sum(sizes),
+            )
     return rated.where(~is_pruned).select("trial", "lang", "gram", "mass").toArrow().to_pandas()
 
 
@@ -262,9 +271,10 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn a model for each non-null `lang` from every whole `text` that has it.
 
-    Together the models keep at most `max_ngrams` n-grams, of up to 24 bytes each. Trial models are
-    fitted alongside without some held-out texts, and a language's limit is set so that they would
-    reject at most `false_reject_rate` of those. Copies of a held-out text count once.
+    Together the models keep at most `max_ngrams` n-grams, of up to 24 bytes each, and a warning
+    tells if rarer ones had to go. Trial models are fitted alongside without some held-out texts,
+    and a language's limit is set so that they would reject at most `false_reject_rate` of those.
+    Copies of a held-out text count once.
     """
     # Copies of a text fall on the same side, so none is calibrated on a model that knows it.
     texts = labelled.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")

@@ -99,6 +99,15 @@ def test_a_pruned_model_keeps_its_bound_and_ties_go_to_the_first_name(spark):
     assert identify_languages(documents(spark, [prose(RNG, 50)]), pruned).first().lang_pred == "ka"
 
 
+def test_pruning_is_reported_with_its_extent(spark, caplog):
+    docs = frame(spark, TRAINING[:9], DOCUMENTS)
+    whole = fit_languages(docs)
+    assert "n-grams" not in caplog.text
+    pruned = fit_languages(docs, max_ngrams=300)
+    kept, counted = (sum(len(grams[0]) for grams, _ in m.tables.values()) for m in (pruned, whole))
+    assert f"language models keep {kept} of {counted} n-grams" in caplog.text
+
+
 def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark, models):
     empty = documents(spark, [])
     assert identify_languages(empty, models).collect() == []
