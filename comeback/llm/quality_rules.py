@@ -171,5 +171,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `assess_quality` keeps, repeats included, with all their columns unchanged."""
     keys = _decision_keys()
-    rejected = _decisions(docs, rules).where(~F.col("kept")).select(*keys).distinct()
+    # A direct filter spells `kept` out down to the counts, with each feature hundreds of times.
+    verdicts = stored(_decisions(docs, rules).select(*keys, "kept"), "quality_verdicts")
+    rejected = verdicts.where(~F.col("kept")).select(*keys).distinct()
     return without(docs, checkpoint(rejected), **keys)
