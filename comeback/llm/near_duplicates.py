@@ -143,8 +143,9 @@ def _similar_sets(texts: DataFrame, sets: DataFrame, search: NearDuplicateSearch
     paths = sets.select("doc_id", F.posexplode("roots").alias("root", "node"))
     # Most documents are alone in their first nodes, and leave before their signatures are moved.
     shared = checkpoint(paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
-    members = attach(paths, shared, ["node"]).join(sets.drop("roots"), "doc_id")
-    members = members.withColumns({"label": F.col("doc_id"), "tile": F.lit(0).cast("long")})
+    places = attach(paths, shared, ["node"]).withColumn("tile", F.lit(0).cast("long"))
+    signed = sets.select("doc_id", "n_shingles", "signature")
+    members = places.join(signed, "doc_id").withColumn("label", F.col("doc_id"))
     is_large = F.col("size") > search.leaf_size
     if shared.where(is_large).isEmpty():
         return _links(texts, members, search)
@@ -153,8 +154,9 @@ def _similar_sets(texts: DataFrame, sets: DataFrame, search: NearDuplicateSearch
     part = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("size") / search.leaf_size))
     parts = members.where(is_large & (F.col("root") < _CROWD_ROOTS)).withColumn("tile", part)
     crowds = checkpoint(_labels(_links(texts, parts, search)))
-    members = attach(members.drop("label"), crowds, ["doc_id"], "left")
-    members = members.withColumn("label", F.coalesce("label", "doc_id"))
+    # A set looks up its crowd once, not once for each of its roots.
+    labelled = stored(attach(signed, crowds, ["doc_id"], "left"), "labelled_sets")
+    members = places.join(labelled, "doc_id").withColumn("label", F.coalesce("label", "doc_id"))
     columns = ("node", "doc_id", "label", "n_shingles", "signature")
     large = members.where(is_large).select(*columns)
     below = chosen_path.leaves(large, search.threshold, search.leaf_size)

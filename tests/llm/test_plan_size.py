@@ -2,6 +2,7 @@
 
 import random
 
+from comeback.llm.near_duplicates import NearDuplicateSearch, find_near_duplicates
 from comeback.llm.quality_rules import assess_quality, drop_low_quality
 from tests.llm.corpus import documents, prose
 from tests.usage import recorded
@@ -14,3 +15,12 @@ def test_dropping_poor_texts_needs_no_larger_plan_than_assessing_them(spark):
     with recorded(spark) as dropping:
         assert drop_low_quality(docs).count() == kept
     assert max(map(len, dropping.plans)) < 2 * max(map(len, assessing.plans))
+
+
+def test_near_copies_look_up_their_crowd_once_each(spark):
+    text = prose(random.Random(1), 200)
+    docs = documents(spark, [f"{text} ending{number}" for number in range(60)])
+    with recorded(spark, nodes="LeftOuter") as usage:
+        found = find_near_duplicates(docs, NearDuplicateSearch(leaf_size=20)).collect()
+    assert [row.component_id for row in found] == [0] * 60
+    assert max(usage.node_rows) == 60
