@@ -101,7 +101,8 @@ def with_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column)
     return light.withColumns(by_window).unionByName(join_on_keys(heavy, F.broadcast(totals), keys))
 
 
-def _hashable_columns(rows: DataFrame) -> list[str]:
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of the columns that Spark can hash."""
     names = (name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant)", kind))
     return [f"`{name.replace('`', '``')}`" for name in names]
 
@@ -132,7 +133,7 @@ def join_salted(
         return join_on_keys(rows, lookup, keys, how)
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition number spreads exact copies too, and a retried task arrives at the same salts.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable_columns(rows)), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable_columns(rows)), F.lit(salts))
     all_salts = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
     # Mixed with the key's hash, salts stay distinct and make a quick first key for the join's sort.
     route = F.hash(*keys).bitwiseXOR(F.col(_ROUTE))

@@ -19,7 +19,7 @@ _SKETCH_SCHEMA = (
 def store_network_sketches(log: DataFrame, sketch_path: str) -> None:
     """Store one device sketch per network and day. Days that `log` lacks keep their sketches."""
     daily = sketches.daily_device_sketches(normalize(log), "network_id")
-    write_days(daily.hint("rebalance", DAY), sketch_path)
+    write_days(daily, sketch_path)
 
 
 def network_reach(spark: SparkSession, sketch_path: str, range_days: int = 8) -> DataFrame:

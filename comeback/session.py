@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# How much a Python worker is handed at once. Spark's limit of 10,000 rows is no help with files.
+PYTHON_BATCH_BYTES = 8 * 2**20
+# The stored bytes for a task that keeps all its rows. In memory, events take twenty times as much.
+TASK_INPUT_BYTES = 8 * 2**20
+
+# Shuffled rows are packed less tightly than Parquet, so a task can take this many times the bytes.
+_SHUFFLE_FACTOR = 2
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply `defaults` where the session has not chosen a value, and return those keys."""
@@ -30,6 +40,54 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def _changed_settings(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
+    chosen = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in chosen.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _exceeded(spark: SparkSession, limits: Mapping[str, int]) -> dict[str, int]:
+    """Those `limits`, in bytes, that the session's settings lie above."""
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {key: most for key, most in limits.items() if to_bytes(spark.conf.get(key)) > most}
+
+
+@contextmanager
+def small_python_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python workers at most `PYTHON_BATCH_BYTES` at a time, for the length of one block."""
+    limits = {"spark.sql.execution.arrow.maxBytesPerBatch": PYTHON_BATCH_BYTES}
+    with _changed_settings(spark, _exceeded(spark, limits)):
+        yield
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, input_bytes: int = 0) -> Iterator[None]:
+    """Cut the jobs of one block into tasks that can keep all their rows in memory.
+
+    Spark's sizes suit tasks that pass rows on or combine many into one. Here input splits and
+    merged partitions are smaller, and shuffles get enough partitions for `input_bytes`. Settings
+    that already ask for smaller tasks stay.
+    """
+    limits = {
+        "spark.sql.files.maxPartitionBytes": TASK_INPUT_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_FACTOR * TASK_INPUT_BYTES,
+    }
+    changes, partitions = _exceeded(spark, limits), ceil(input_bytes / TASK_INPUT_BYTES)
+    if partitions > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+        changes[_SHUFFLE_PARTITIONS] = partitions
+    with _changed_settings(spark, changes), small_python_batches(spark):
+        yield
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with `settings`, filling gaps from the recommended ones."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()

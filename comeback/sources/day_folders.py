@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comeback.operators.keyed import hashable_columns
 from comeback.schema import DAY
+from comeback.session import small_tasks
 from comeback.sources import files
 
 logger = logging.getLogger(__name__)
 
 REPLACED = "_replaced"
+MIN_SLICES_PER_DAY = 4
 
+_SLICE = "_slice"
 _DAY_FOLDER = re.compile(rf"{DAY}=(\d{{4}}-\d\d-\d\d)")
 
 
@@ -101,10 +105,23 @@ def replacing_days(spark: SparkSession, root: str, days: Iterable[date] = ()) ->
             logger.info("Published %s", target)
 
 
+def in_day_slices(rows: DataFrame) -> DataFrame:
+    """Regroup `rows` into tasks of bounded size, for writing them to day folders.
+
+    A writing task sorts all its rows by day, and a split of compressed input unpacks to gigabytes.
+    So a day is cut into a few slices, which Spark merges or divides further as their size asks.
+    That also avoids a file per input task and day. Spark cannot divide what one input task sends
+    to one partition, so write the result inside `small_tasks`.
+    """
+    day_slice = F.pmod(F.hash(*hashable_columns(rows)), F.lit(MIN_SLICES_PER_DAY))
+    return rows.withColumn(_SLICE, day_slice).hint("rebalance", DAY, _SLICE).drop(_SLICE)
+
+
 def write_days(rows: DataFrame, root: str, days: Iterable[date] = ()) -> None:
     """Store `rows` as Parquet by `d`, replacing the days they hold and all of `days`."""
-    with replacing_days(rows.sparkSession, root, days) as staging:
-        rows.write.partitionBy(DAY).parquet(staging)
+    spark = rows.sparkSession
+    with small_tasks(spark), replacing_days(spark, root, days) as staging:
+        in_day_slices(rows).write.partitionBy(DAY).parquet(staging)
 
 
 def read_days(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

@@ -4,8 +4,9 @@ import pytest
 
 from comeback.queries.tables import SCHEMAS
 from comeback.session import build_session
-from tests import odd_tables
+from tests import growing_logs, odd_tables
 from tests.builders import write_parquet
+from tests.usage import recorded
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -102,3 +103,36 @@ def settings(spark):
 def as_if_large(settings):
     """Plan as for large data: no broadcast joins and no merging of small partitions."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def growing_dirs(spark, tmp_path_factory) -> list[str]:
+    sizes = growing_logs.SIZES
+    return [growing_logs.write(spark, tmp_path_factory.mktemp("log"), rows) for rows in sizes]
+
+
+@pytest.fixture
+def memory_growth(spark, growing_dirs, settings, monkeypatch):
+    """By what factor a query's largest task grows with eight times the log, as if on one core.
+
+    The sizes of tasks are scaled down so far that the smaller log already fills them.
+    """
+    monkeypatch.setattr("comeback.session.TASK_INPUT_BYTES", 2**19, raising=False)
+    settings(
+        {
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.files.openCostInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+        }
+    )
+
+    def largest_task(query, data_dir: str) -> int:
+        with recorded(spark) as usage:
+            query(spark, data_dir).count()
+        return usage.task_memory
+
+    def growth(query) -> float:
+        small, large = (largest_task(query, data_dir) for data_dir in growing_dirs)
+        return large / small
+
+    return growth
