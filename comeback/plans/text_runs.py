@@ -14,6 +14,7 @@ from comeback.schema import (
     RETENTION_MASK_SCHEMA,
     RETENTION_SCHEMA,
 )
+from comeback.session import small_python_batches
 from comeback.sources import files, tsv
 from comeback.sources.day_folders import DayRange, distinct_days, list_days
 from comeback.sources.event_log import read_log
@@ -48,14 +49,14 @@ def retention_to_text(
     form: str = "flags",
 ) -> DataFrame:
     """Write the install retention of a whole log to a new folder. Options as in `retention_run`."""
-    with files.creating(spark, output_path) as draft:
+    with small_python_batches(spark), files.creating(spark, output_path) as draft:
         tsv.write_tsv(_retention(spark, input_path, None, cohort_day, form), draft, DEVICE)
     return tsv.read_tsv(spark, output_path, FORMS[form])
 
 
 def recurrence_to_text(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the event recurrence of a whole log to a new folder."""
-    with files.creating(spark, output_path) as draft:
+    with small_python_batches(spark), files.creating(spark, output_path) as draft:
         tsv.write_tsv(_recurrence(spark, input_path, None), draft)
     return tsv.read_tsv(spark, output_path, RECURRENCE_SCHEMA)
 
@@ -74,7 +75,8 @@ def retention_run(
     With a `cohort_day`, installs after that UTC day are ignored. `form` is one of `FORMS`.
     """
     rows = _retention(spark, log_path, DayRange(first_day, last_day), cohort_day, form)
-    tsv.replace_run(rows, output_root, first_day, DEVICE)
+    with small_python_batches(spark):
+        tsv.replace_run(rows, output_root, first_day, DEVICE)
     return tsv.read_run(spark, output_root, first_day, FORMS[form])
 
 
@@ -83,7 +85,8 @@ def recurrence_range_run(
 ) -> DataFrame:
     """Compute event recurrence over a range of days and replace the run `d=<first_day>`."""
     rows = _recurrence(spark, log_path, DayRange(first_day, last_day))
-    tsv.replace_run(rows, output_root, first_day)
+    with small_python_batches(spark):
+        tsv.replace_run(rows, output_root, first_day)
     return tsv.read_run(spark, output_root, first_day, RECURRENCE_SCHEMA)
 
 
