@@ -127,6 +127,8 @@ def memory_growth(spark, growing_dirs, settings, monkeypatch):
     )
 
     def largest_task(query, data_dir: str) -> int:
+        # A log with a new time is stored anew, even if an earlier test has published it.
+        os.utime(f"{data_dir}/attribution.parquet")
         with recorded(spark) as usage:
             query(spark, data_dir).count()
         return usage.task_memory

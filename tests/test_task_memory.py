@@ -5,3 +5,7 @@ from comeback.queries.catalogue import QUERIES
 
 def test_storing_the_table_for_all_probes(memory_growth):
     assert memory_growth(QUERIES["probe_named_table"]) < 1.5
+
+
+def test_storing_the_table_for_one_probe(memory_growth):
+    assert memory_growth(QUERIES["probe_missing_device"]) < 1.5
