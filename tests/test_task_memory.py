@@ -9,3 +9,7 @@ def test_storing_the_table_for_all_probes(memory_growth):
 
 def test_storing_the_table_for_one_probe(memory_growth):
     assert memory_growth(QUERIES["probe_missing_device"]) < 1.5
+
+
+def test_storing_clean_events(memory_growth):
+    assert memory_growth(QUERIES["normalize_events"]) < 1.5
