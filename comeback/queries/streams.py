@@ -8,6 +8,7 @@ from comeback.queries import definitions as sql
 from comeback.queries import tables
 from comeback.queries.recurrence import EVENT_RECURRENCE_SQL
 from comeback.queries.retention import INSTALL_RETENTION_SQL
+from comeback.session import small_batch_bytes, small_tasks
 from comeback.sources.versioned import VersionedTable
 from comeback.streaming import jobs
 from comeback.workspace import new_folder
@@ -56,7 +57,9 @@ FROM attribution GROUP BY ALL"""
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the stream once, however often it was sent."""
     table = VersionedTable(spark, new_folder(spark, "events"))
-    jobs.pass_new_events(tables.stream(spark, data_dir, "attribution"), table).awaitTermination()
+    log = tables.stream(spark, data_dir, "attribution", small_batch_bytes(spark))
+    with small_tasks(spark):
+        jobs.pass_new_events(log, table).awaitTermination()
     return table.read()
 
 

@@ -10,7 +10,7 @@ from comeback import schema
 from comeback.operators.normalize import normalize
 from comeback.plans.ingest import publish_event_table
 from comeback.sources import catalog, files
-from comeback.sources.streams import stream_parquet
+from comeback.sources.streams import MAX_BATCH_BYTES, stream_parquet
 from comeback.workspace import new_folder
 
 SCHEMAS = {
@@ -37,8 +37,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path(data_dir, name))
 
 
-def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, path(data_dir, name), SCHEMAS[name])
+def stream(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    return stream_parquet(spark, path(data_dir, name), SCHEMAS[name], batch_bytes=batch_bytes)
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:

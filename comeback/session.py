@@ -88,6 +88,11 @@ def small_tasks(spark: SparkSession, input_bytes: int = 0) -> Iterator[None]:
         yield
 
 
+def small_batch_bytes(spark: SparkSession) -> int:
+    """The batch size that keeps tasks small in a stream with state, whose partitions are fixed."""
+    return TASK_INPUT_BYTES * int(spark.conf.get(_SHUFFLE_PARTITIONS)) // 2
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with `settings`, filling gaps from the recommended ones."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()

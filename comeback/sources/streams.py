@@ -17,33 +17,40 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 
 
 def _reader(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None, batch_bytes: int
 ) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The rows of a Parquet folder, now and as files are added, or those of a single file."""
     if files.exists(spark, path) and not files.is_folder(spark, path):
         # The file source takes only folders and globs, so name the file by a glob.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return _reader(spark, schema, files_per_batch).parquet(path).select(*schema.names)
+    return _reader(spark, schema, files_per_batch, batch_bytes).parquet(path).select(*schema.names)
 
 
 def stream_avro_log(
-    spark: SparkSession, root: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    files_per_batch: int | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The events of the raw Avro files in a collector's day folders, each file as it lands.
 
     A file must get its visible name only once it is closed, since it is read just once. For that
     reason it cannot be checked ahead of Spark's Avro source, so a task takes it in whole.
     """
-    reader = _reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
+    reader = _reader(spark, _BINARY_FILE, files_per_batch, batch_bytes).format("binaryFile")
     landed = reader.load(root, recursiveFileLookup=True)
     # Taken from the path, since Spark would discover day folders only if some exist at the start.
     packed = landed.select(F.col("path").alias("file_id"), day_of_path("path"), "content")

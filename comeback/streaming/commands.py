@@ -3,18 +3,21 @@
 Each returns when it has taken in what is there, or with an `interval` runs until it is stopped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators.lookups import Watchlist
 from comeback.plans.incremental import RecurrenceTracker, RetentionTracker
 from comeback.schema import LANDED_FILE_SCHEMA, LOG_SCHEMA, RESULT_LINE_SCHEMA
+from comeback.session import small_batch_bytes, small_tasks
 from comeback.sources.streams import stream_avro_log, stream_parquet
 from comeback.sources.versioned import VersionedTable
 from comeback.streaming import jobs
 
 # A stream may start on an empty folder, so its format has to be named.
 LOG_FORMATS = {
-    "parquet": lambda spark, path: stream_parquet(spark, path, LOG_SCHEMA),
+    "parquet": partial(stream_parquet, schema=LOG_SCHEMA),
     "avro": stream_avro_log,
 }
 
@@ -48,8 +51,9 @@ def dedup(
     spark: SparkSession, log_format: str, log_path: str, target: str, interval: str | None = None
 ) -> None:
     """Append the events of a log's new files that were not seen before."""
-    log = LOG_FORMATS[log_format](spark, log_path)
-    jobs.pass_new_events(log, VersionedTable(spark, target), interval).awaitTermination()
+    log = LOG_FORMATS[log_format](spark, log_path, batch_bytes=small_batch_bytes(spark))
+    with small_tasks(spark):
+        jobs.pass_new_events(log, VersionedTable(spark, target), interval).awaitTermination()
 
 
 def watch(

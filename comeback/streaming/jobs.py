@@ -48,6 +48,8 @@ def pass_new_events(
 
     `dropDuplicates` would shuffle every copy to one task. An aggregate combines copies map-side,
     and an event is new for as long as the first and the last batch to hold it are the same.
+    A task keeps all its distinct events of a batch, so take in a large backlog in batches of
+    `small_batch_bytes`, and await the query inside `small_tasks`.
     """
     new_events = (
         log.withColumn("batch_time", F.current_timestamp())

@@ -13,3 +13,7 @@ def test_storing_the_table_for_one_probe(memory_growth):
 
 def test_storing_clean_events(memory_growth):
     assert memory_growth(QUERIES["normalize_events"]) < 1.5
+
+
+def test_passing_on_new_events(memory_growth):
+    assert memory_growth(QUERIES["stream_dedup_events"]) < 1.5
