@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from comeback.functions.devices import is_real_identifier
 from comeback.operators.lookups import MAX_BROADCAST_BYTES, Watchlist
 from comeback.schema import DAY
+from comeback.session import small_tasks
 from comeback.sources.day_folders import list_days, read_days, write_days
+from comeback.sources.files import input_bytes
 from comeback.sources.versioned import VersionedTable
 
 
@@ -43,8 +45,10 @@ def erase_devices(
     """
     spark = log.sparkSession
     named = Watchlist(requests.where(is_real_identifier(F.col("device_id"))), max_broadcast_bytes)
-    write_days(named.others(log), log_output, list_days(spark, log_output))
     kept_facts = VersionedTable(spark, facts_output)
-    kept_facts.overwrite(named.others(facts, ["device_id"]))
+    # With too many requests to broadcast, the joins sort the whole log as well.
+    with small_tasks(spark, input_bytes(log)):
+        write_days(named.others(log), log_output, list_days(spark, log_output))
+        kept_facts.overwrite(named.others(facts, ["device_id"]))
     events = _account("attribution", log, read_days(spark, log_output, log.schema))
     return events.union(_account("fact_user_retention", facts, kept_facts.read()))

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,6 +30,11 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from."""
+    return sum(total_bytes(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+
+
 def modification_time(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getModificationTime()

@@ -17,3 +17,7 @@ def test_storing_clean_events(memory_growth):
 
 def test_passing_on_new_events(memory_growth):
     assert memory_growth(QUERIES["stream_dedup_events"]) < 1.5
+
+
+def test_erasing_devices(memory_growth):
+    assert memory_growth(QUERIES["erase_requested_devices"]) < 1.5
