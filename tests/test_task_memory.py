@@ -21,3 +21,17 @@ def test_passing_on_new_events(memory_growth):
 
 def test_erasing_devices(memory_growth):
     assert memory_growth(QUERIES["erase_requested_devices"]) < 1.5
+
+
+def test_dropping_resent_events(memory_growth):
+    assert memory_growth(QUERIES["dedup_event_log"]) < 1.5
+
+
+def test_small_tasks_keep_stricter_settings_and_restore_the_others(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    before = spark.conf.getAll
+    with pytest.raises(InterruptedError), session.small_tasks(spark, 50 * session.TASK_INPUT_BYTES):
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+        raise InterruptedError
+    assert spark.conf.getAll == before
