@@ -14,7 +14,7 @@ from comeback.schema import (
     RETENTION_MASK_SCHEMA,
     RETENTION_SCHEMA,
 )
-from comeback.session import small_python_batches
+from comeback.session import small_python_batches, small_tasks
 from comeback.sources import files, tsv
 from comeback.sources.day_folders import DayRange, distinct_days, list_days
 from comeback.sources.event_log import read_log
@@ -117,5 +117,7 @@ def backfill_retention(
         seen = DayRange(run_days[0], run_days[-1] + timedelta(RUN_WINDOW_DAYS - 1))
         events = normalize(read_log(spark, log_path, seen))
         runs = sliding_retention(events, run_days, RUN_WINDOW_DAYS)
-        tsv.replace_runs(runs, output_root, run_days, DEVICE)
+        # Spans are kept in memory while they are combined, and again for each run that sees them.
+        with small_tasks(spark, files.input_bytes(events)):
+            tsv.replace_runs(runs, output_root, run_days, DEVICE)
     return tsv.read_runs(spark, output_root, RETENTION_SCHEMA)

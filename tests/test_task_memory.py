@@ -35,3 +35,7 @@ def test_small_tasks_keep_stricter_settings_and_restore_the_others(spark, settin
         assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_backfilling_runs(memory_growth):
+    assert memory_growth(QUERIES["retention_backfill"]) < 1.5
