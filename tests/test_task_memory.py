@@ -1,5 +1,8 @@
 """A longer log makes more tasks, not larger ones."""
 
+import pytest
+
+from comeback import session
 from comeback.queries.catalogue import QUERIES
 
 
