@@ -143,7 +143,9 @@ def _similar_sets(texts: DataFrame, sets: DataFrame, search: NearDuplicateSearch
     paths = sets.select("doc_id", F.posexplode("roots").alias("root", "node"))
     # Most documents are alone in their first nodes, and leave before their signatures are moved.
     shared = checkpoint(paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
-    places = attach(paths, shared, ["node"]).withColumn("tile", F.lit(0).cast("long"))
+    # Crowds, large nodes and small nodes each read these, and would each unfold all roots again.
+    places = stored(attach(paths, shared, ["node"]), "shared_places")
+    places = places.withColumn("tile", F.lit(0).cast("long"))
     signed = sets.select("doc_id", "n_shingles", "signature")
     members = places.join(signed, "doc_id").withColumn("label", F.col("doc_id"))
     is_large = F.col("size") > search.leaf_size

@@ -2,6 +2,7 @@
 
 import random
 
+from comeback.llm.chosen_path import root_tokens
 from comeback.llm.near_duplicates import NearDuplicateSearch, find_near_duplicates
 from comeback.llm.quality_rules import assess_quality, drop_low_quality
 from tests.llm.corpus import documents, prose
@@ -24,3 +25,14 @@ def test_near_copies_look_up_their_crowd_once_each(spark):
         found = find_near_duplicates(docs, NearDuplicateSearch(leaf_size=20)).collect()
     assert [row.component_id for row in found] == [0] * 60
     assert max(usage.node_rows) == 60
+
+
+def test_a_crowd_of_near_copies_causes_no_further_pass_over_all_roots(spark):
+    text, search = prose(random.Random(1), 200), NearDuplicateSearch(leaf_size=20)
+    crowd = [f"{text} ending{number}" for number in range(60)]
+    others = [prose(random.Random(seed), 200) for seed in range(2, 42)]
+    with recorded(spark, nodes="posexplode(roots") as usage:
+        found = sorted(find_near_duplicates(documents(spark, crowd + others), search).collect())
+    assert [row.component_id for row in found] == [0] * 60 + list(range(60, 100))
+    # One pass counts the members of each node, and one places the sets that share a node.
+    assert sum(usage.node_rows) == 2 * 100 * root_tokens(search.threshold, search.recall)
