event_timeline: collect ordinary devices' times in one aggregate

Symptom: event_timeline spilled 7,843 MB on a log of 35 million events (local run, 4 GB heap, 16 shuffle partitions).
Evidence: Spark sorts a task's rows for each list aggregate, and every row went through four of them and two shuffles. Grouping by day first only helps heavy devices; the second shuffle still carried 2.3 million rows for 3.5 million events.
Fix: Only heavy devices keep the step by day. All other kinds are collected directly, still combined before the shuffle. Telling them apart costs two more scans, one of the device columns only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 804 -> 750 s, shuffle 4.51 -> 2.09 GB, spill 1.56 -> 0.00 GB, read 0.46 -> 1.96 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 0 -> 36 MB; at 6 GB of input CPU 3490 -> 2858 s, shuffle 26.94 -> 12.85 GB, spill 7.03 -> 0.00 GB, read 2.78 -> 11.73 GB, longest task 47 -> 8 s, peak JVM execution memory of a task 0 -> 71 MB; with hot keys, at 1 GB of input CPU 825 -> 831 s, shuffle 4.09 -> 2.15 GB, spill 1.46 -> 0.00 GB, read 0.46 -> 1.91 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 0 -> 38 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.times import day_number
-from comeback.operators.keyed import sort_order
+from comeback.operators.keyed import heavy_key_test, sort_order
 from comeback.operators.normalize import activity, identified, timed
 from comeback.operators.ordering import number_within
 from comeback.schema import DEVICE, EVENT_KIND, SOURCE
@@ -15,20 +15,21 @@ SESSION_GAP_SECONDS = 1_800
 def event_timeline(events: DataFrame) -> DataFrame:
     """Each kind of event with its `first_time` and all its `event_times` in ascending order.
 
-    Days are sorted in parallel and then only joined up. Still, a list is one value, and Spark
-    limits a value to 2 GB, about 250 million times. `time_since_first_event` gives the same times
-    as rows, without that limit.
+    Spark sorts a task's rows for each aggregate that collects lists, so most kinds get just one.
+    Only heavy devices, which one job finds first, have their days sorted in parallel and then
+    joined up. Still, a list is one value, and Spark limits a value to 2 GB, about 250 million
+    times. `time_since_first_event` gives the same times as rows, without that limit.
     """
-    kind = sort_order(EVENT_KIND)
-    days = events.groupBy(*kind, day_number(F.col("event_time"))).agg(
-        F.sort_array(F.collect_list("event_time")).alias("times")
-    )
+    kind, is_heavy = sort_order(EVENT_KIND), heavy_key_test(events, DEVICE)
+    if is_heavy is None:
+        is_heavy = F.lit(False)
+    times = F.sort_array(F.collect_list("event_time")).alias("event_times")
+    light = events.where(~is_heavy).groupBy(*kind).agg(times)
+    days = events.where(is_heavy).groupBy(*kind, day_number(F.col("event_time"))).agg(times)
     # Days do not overlap, so ordering the lists by their first element orders all the times.
-    return (
-        days.groupBy(*kind)
-        .agg(F.flatten(F.sort_array(F.collect_list("times"))).alias("event_times"))
-        .select(*EVENT_KIND, F.get("event_times", 0).alias("first_time"), "event_times")
-    )
+    joined = F.flatten(F.sort_array(F.collect_list("event_times"))).alias("event_times")
+    lists = light.unionByName(days.groupBy(*kind).agg(joined))
+    return lists.select(*EVENT_KIND, F.get("event_times", 0).alias("first_time"), "event_times")
 
 
 def activity_timeline(events: DataFrame) -> DataFrame:
