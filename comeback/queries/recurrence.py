event_timeline: size the sorting tasks by the log

Symptom: event_timeline still spilled 3,023 MB on a log of 35 million events (local run, 4 GB heap, 16 shuffle partitions).
Evidence: Each task sorts all the rows that it reads. Nine scan tasks spilled 1,357 MB, and the fixed 16 partitions, of up to 1.25 million rows each, spilled 1,666 MB.
Fix: The new store_event_timeline runs the job with small splits and as many partitions as the log's size asks for. Those settings last for one block, so it stores the result and returns it as stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 804 -> 750 s, shuffle 4.51 -> 2.09 GB, spill 1.56 -> 0.00 GB, read 0.46 -> 1.96 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 0 -> 36 MB; at 6 GB of input CPU 3490 -> 2858 s, shuffle 26.94 -> 12.85 GB, spill 7.03 -> 0.00 GB, read 2.78 -> 11.73 GB, longest task 47 -> 8 s, peak JVM execution memory of a task 0 -> 71 MB; with hot keys, at 1 GB of input CPU 825 -> 831 s, shuffle 4.09 -> 2.15 GB, spill 1.46 -> 0.00 GB, read 0.46 -> 1.91 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 0 -> 38 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import recurrence, timelines
 from comeback.plans import text_runs
+from comeback.plans.timelines import store_event_timeline
 from comeback.queries import definitions as sql
 from comeback.queries import tables
 from comeback.workspace import new_folder
@@ -69,7 +70,7 @@ SELECT {sql.KIND}, event_time, first_time, age AS age_seconds, {sql.BAND} AS ban
 
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the times of each kind of event, as one ascending list."""
-    return timelines.event_timeline(tables.events(spark, data_dir))
+    return store_event_timeline(tables.events(spark, data_dir), new_folder(spark, "timeline"))
 
 
 EVENT_TIMELINE_SQL = f"""

@@ -8,6 +8,7 @@ from comeback.queries.catalogue import QUERIES
 from comeback.queries.recurrence import EVENT_TIMELINE_SQL
 from tests.builders import DAY, clean, event, write_parquet
 from tests.compare import assert_matches_sql, physical_plan
+from tests.usage import recorded
 
 # Made up for the test: missing and empty keys, repeats, and times that are odd or unusable.
 ODD_EVENTS = [
@@ -42,3 +43,23 @@ def test_ordinary_devices_are_combined_and_shuffled_once(spark):
 def test_a_heavy_device_is_sorted_day_by_day(spark):
     plan = physical_plan(event_timeline(clean(spark, ODD_EVENTS + HEAVY_EVENTS)))
     assert "collect_list(event_times" in plan
+
+
+def test_a_longer_log_gives_no_task_more_rows_to_sort(spark, growing_dirs, settings, monkeypatch):
+    # Scaled down so far that the smaller log already fills its tasks.
+    monkeypatch.setattr("comeback.session.TASK_INPUT_BYTES", 2**19)
+    settings(
+        {
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.shuffle.partitions": "1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+    def largest_tasks(data_dir: str) -> tuple[int, int]:
+        with recorded(spark) as usage:
+            QUERIES["event_timeline"](spark, data_dir).write.format("noop").mode("append").save()
+        return max(usage.rows_sent), max(usage.rows_fetched)
+
+    for small, large in zip(*map(largest_tasks, growing_dirs)):
+        assert large < 2 * small

@@ -7,9 +7,14 @@ from uuid import uuid4
 
 @dataclass
 class Usage:
-    """Filled on leaving the block: bytes of the largest task, plans, and rows per plan node."""
+    """Filled on leaving the block: bytes of the largest task, plans, and rows per plan node.
+
+    `rows_sent` and `rows_fetched` hold what each task wrote to a shuffle and read from one.
+    """
 
     task_memory: int = 0
+    rows_sent: list[int] = field(default_factory=list)
+    rows_fetched: list[int] = field(default_factory=list)
     plans: list[str] = field(default_factory=list)
     node_rows: list[int] = field(default_factory=list)
 
@@ -51,8 +56,10 @@ def recorded(spark, nodes: str | None = None):
         for stage in tracker.getJobInfo(job).stageIds:
             for task in _items(stages.taskList(stage, 0, 1_000)):
                 if task.taskMetrics().isDefined():
-                    peak = task.taskMetrics().get().peakExecutionMemory()
-                    usage.task_memory = max(usage.task_memory, peak)
+                    metrics = task.taskMetrics().get()
+                    usage.task_memory = max(usage.task_memory, metrics.peakExecutionMemory())
+                    usage.rows_sent.append(metrics.shuffleWriteMetrics().recordsWritten())
+                    usage.rows_fetched.append(metrics.shuffleReadMetrics().recordsRead())
     store = spark._jsparkSession.sharedState().statusStore()
     for execution in range(first_execution + 1, last_execution):
         usage.plans.append(store.execution(execution).get().physicalPlanDescription())
