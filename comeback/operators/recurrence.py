stream_event_recurrence: regroup a backlog's spans only once

Symptom: stream_event_recurrence shuffled 617 MB for a log of 49 MB.
Evidence: The same 2.5 million spans crossed three shuffles: to be combined (199 MB), to reach their buckets (230 MB) and, read back, to meet by kind (188 MB).
Fix: The first delivery's spans are partitioned so that each task holds whole kinds of one bucket, with more tasks for a larger delivery. They stay on the executors' disks while both the buckets and the masks are written. Later deliveries and the stored layout are as before.
Effect: at 1 GB of input CPU 897 -> 912 s, shuffle 6.23 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 3.30 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3992 -> 3736 s, shuffle 38.31 -> 25.31 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 19.51 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 821 -> 922 s, shuffle 5.66 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 3.05 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -22,13 +22,20 @@ def kind_spans(events: DataFrame, kind: Sequence[str] = EVENT_KIND) -> DataFrame
     return daily_spans(events, kind, seen=F.col("event_time"))
 
 
-def recurrence_masks(spans: DataFrame, kind: Sequence[str] = EVENT_KIND) -> DataFrame:
-    """Each kind's `first_time` and the `mask` of the bands after it in which the kind recurred."""
-    by_kind = Window.partitionBy(*sort_order(kind))
+def recurrence_masks(
+    spans: DataFrame, kind: Sequence[str] = EVENT_KIND, sorted_by: Sequence[str] = ()
+) -> DataFrame:
+    """Each kind's `first_time` and the `mask` of the bands after it in which the kind recurred.
+
+    If `spans` are already partitioned and sorted by columns that follow from the kind, name those
+    in `sorted_by`, and Spark does not shuffle them again.
+    """
+    by_kind = Window.partitionBy(*sorted_by, *sort_order(kind))
     return (
         spans.withColumn("first_time", F.min("first_seen").over(by_kind))
-        .groupBy(*kind, "first_time")
+        .groupBy(*sorted_by, *kind, "first_time")
         .agg(F.bit_or(seen_bits("first_time")).alias("mask"))
+        .drop(*sorted_by)
     )
 
 

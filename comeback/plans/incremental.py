@@ -12,19 +12,23 @@ touches, and picks its keys from them with a bitmap, so the stored spans are not
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.operators import recurrence, retention
 from comeback.operators.installs import INSTALL_ORDER
+from comeback.operators.keyed import sort_order
 from comeback.operators.normalize import normalize
 from comeback.operators.spans import merge_spans
 from comeback.schema import DAY, DEVICE, DEVICE_SOURCE, EVENT_KIND, EVENT_SCHEMA, FLAGS, empty_frame
+from comeback.session import small_task_count
 from comeback.sources import files
 from comeback.sources.day_folders import DayRange, DaySet, day_folder, list_days
 from comeback.sources.event_log import read_log
 from comeback.sources.versioned import Key, Marks, VersionedTable
+from comeback.workspace import cached
 
 # The buckets of a new tracker. A large log should get about one per gigabyte of spans.
 BUCKETS_SETTING = "spark.comeback.tracker.buckets"
@@ -61,15 +65,32 @@ class Tracker(ABC):
 
     def apply(self, log: DataFrame, marks: Marks | None = None) -> None:
         """Take in more log rows. `marks` are recorded together with the updated results."""
-        stored_buckets = self._spans.marks().get("buckets")
-        buckets = stored_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        slot = F.pmod(F.xxhash64(*self.span_keys), F.lit(_SLOTS)).cast("int")
-        spans = self._to_spans(normalize(log)).withColumns({"slot": slot, "bucket": slot % buckets})
+        if buckets := self._spans.marks().get("buckets"):
+            self.table.upsert(self._evaluate(self._history(self._deliver(log, buckets))), marks)
+        else:
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            self._apply_first(log, buckets, marks)
+
+    def _apply_first(self, log: DataFrame, buckets: int, marks: Marks | None) -> None:
+        """Take in the first delivery, which has no history to meet."""
+        self.table.upsert(self._evaluate(self._deliver(log, buckets)), marks)
+
+    def _deliver(self, log: DataFrame, buckets: int) -> DataFrame:
+        """Add the spans of `log`, and return them as stored."""
+        spans = self._with_buckets(self._to_spans(normalize(log)), buckets)
+        return self._store(_by_bucket(spans), buckets)
+
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self.span_keys), F.lit(_SLOTS)).cast("int")
+
+    def _with_buckets(self, spans: DataFrame, buckets: int) -> DataFrame:
+        return spans.withColumns({"slot": self._slot(), "bucket": self._slot() % buckets})
+
+    def _store(self, spans: DataFrame, buckets: int) -> DataFrame:
         self._spans.create(spans.schema, partition_by=["bucket"])
-        spans = self._spans.upsert(
-            _by_bucket(spans), {"buckets": buckets}, lambda old: _by_bucket(self._compact(old))
+        return self._spans.upsert(
+            spans, {"buckets": buckets}, lambda old: _by_bucket(self._compact(old))
         )
-        self.table.upsert(self._evaluate(self._history(spans) if stored_buckets else spans), marks)
 
     def _history(self, delivered: DataFrame) -> DataFrame:
         """All stored spans of the delivered keys. A shared slot only evaluates one more key."""
@@ -144,6 +165,17 @@ class RecurrenceTracker(Tracker):
     def _evaluate(self, spans: DataFrame) -> DataFrame:
         return recurrence.recurrence_masks(spans)
 
+    def _apply_first(self, log: DataFrame, buckets: int, marks: Marks | None) -> None:
+        """Regroup the backlog's spans once, both for their buckets and for their masks."""
+        needed = small_task_count(self.spark, files.estimated_input_bytes(log))
+        # With a multiple of the buckets, each task gets whole kinds of just one bucket.
+        tasks = buckets * ceil(needed / buckets)
+        spans = self._to_spans(normalize(log)).repartitionById(tasks, self._slot())
+        spans = self._with_buckets(spans, buckets)
+        with cached(spans.sortWithinPartitions("slot", *sort_order(EVENT_KIND))) as by_kind:
+            self._store(by_kind, buckets)
+            self.table.upsert(recurrence.recurrence_masks(by_kind, sorted_by=["slot"]), marks)
+
     def masks(self) -> DataFrame:
         """Every kind of event with its mask."""
         return self.table.read().drop("first_time")

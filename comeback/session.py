@@ -88,6 +88,11 @@ def small_tasks(spark: SparkSession, input_bytes: int = 0) -> Iterator[None]:
         yield
 
 
+def small_task_count(spark: SparkSession, input_bytes: int) -> int:
+    """How many tasks can keep all the rows of `input_bytes`; at least the session's partitions."""
+    return max(ceil(input_bytes / TASK_INPUT_BYTES), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
 def small_batch_bytes(spark: SparkSession) -> int:
     """The batch size that keeps tasks small in a stream with state, whose partitions are fixed."""
     return TASK_INPUT_BYTES * int(spark.conf.get(_SHUFFLE_PARTITIONS)) // 2

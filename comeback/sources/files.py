@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark assumes a vast size for what it cannot measure, so a larger estimate counts as none.
+_MAX_ESTIMATED_BYTES = 2**40
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of `path`, and the path as a Hadoop object."""
@@ -35,6 +38,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(total_bytes(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
 
 
+def estimated_input_bytes(rows: DataFrame) -> int:
+    """`input_bytes`, or Spark's estimate if `rows` name no files, as a stream's batch; else 0."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return input_bytes(rows) or (estimate if estimate <= _MAX_ESTIMATED_BYTES else 0)
+
+
 def modification_time(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getModificationTime()
